@@ -8,7 +8,7 @@ smaller forests that lie inside a large one, and explaining a prediction.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.models.training import training_set
 from shelfscore.operators.features import FEATURES, assemble_features
-from shelfscore.operators.frames import union_all
+from shelfscore.operators.frames import union_all, with_computed
 from shelfscore.operators.kernels import forest_credits, forest_means, to_lists, to_matrix
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import scratch_path
@@ -60,15 +60,13 @@ class Forest:
         self.spark, self.features, self.settings = spark, tuple(features), settings
         self.nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, the mean over the trees, neither rounded nor clipped."""
-        return rows.withColumn("prediction", self.prediction())
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the mean over the trees, neither rounded nor clipped."""
+        whole = self.predict_nested(rows, [(self.settings.num_trees, self.settings.max_depth)])
+        return whole.withColumn(name, F.col("predictions")[0]).drop("predictions")
 
-    def prediction(self) -> Column:
-        return self.nested_predictions([(self.settings.num_trees, self.settings.max_depth)])[0]
-
-    def nested_predictions(self, shapes: Sequence[tuple[int, int]]) -> Column:
-        """An array with the prediction of one smaller forest per (num_trees, max_depth).
+    def predict_nested(self, rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+        """Add the array ``predictions``, with that of one smaller forest per (num_trees, max_depth).
 
         Trees are grown independently and from the top down. So the first n trees, cut off at depth
         d, are a forest fitted with those settings.
@@ -76,8 +74,7 @@ class Forest:
         if any(trees > self.settings.num_trees or depth > self.settings.max_depth for trees, depth in shapes):
             raise ValueError(f"{shapes} do not all lie within {self.settings}")
         shared = self._broadcast
-        score = F.arrow_udf(lambda rows: to_lists(forest_means(shared.value, shapes, to_matrix(rows))), "array<double>")
-        return score(assemble_features(self.features))
+        return self._apply(rows, "predictions", lambda matrix: forest_means(shared.value, shapes, matrix))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value``, ``contributions`` in the order of the features, and their sum ``prediction``.
@@ -86,10 +83,11 @@ class Forest:
         """
         arrays, depth = self._arrays, self.settings.max_depth
         shared = self.spark.sparkContext.broadcast({**arrays, "credit": self._credits()})
-        credit = F.arrow_udf(lambda rows: to_lists(forest_credits(shared.value, depth, to_matrix(rows))), "array<double>")
-        base_value = F.lit(float(arrays["value"][arrays["roots"]].mean()))
-        explained = rows.withColumns({"base_value": base_value, "contributions": credit(assemble_features(self.features))})
-        return explained.withColumn("prediction", F.aggregate("contributions", "base_value", lambda a, b: a + b))
+        return (
+            self._apply(rows, "contributions", lambda matrix: forest_credits(shared.value, depth, matrix))
+            .withColumn("base_value", F.lit(float(arrays["value"][arrays["roots"]].mean())))
+            .withColumn("prediction", F.aggregate("contributions", "base_value", lambda total, part: total + part))
+        )
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's drop in squared error, averaged over the trees that split."""
@@ -112,6 +110,12 @@ class Forest:
         settings = ForestSettings(*values)
         return cls(spark, spark.read.parquet(files.join(path, "nodes")).toArrow(), features, settings)
 
+    def _apply(self, rows: DataFrame, name: str, kernel: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Add the array column ``name``, which ``kernel`` computes from a batch of feature rows."""
+        function = F.arrow_udf(lambda batch: to_lists(kernel(to_matrix(batch))), "array<double>")
+        assembled = with_computed(rows, _inputs=assemble_features(self.features))
+        return assembled.withColumn(name, function("_inputs")).drop("_inputs")
+
     @cached_property
     def _arrays(self) -> dict[str, np.ndarray]:
         """The nodes of all trees in one numbering, in which a leaf is its own child."""

@@ -52,6 +52,16 @@ def split_rows(
     return sided.withColumn("fold", F.when(F.col("side") == "train", fold_of(key, folds, seed)))
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are computed exactly once per row.
+
+    The optimizer copies an ordinary column's expression into the filters and function calls that
+    use it. These columns come out of a generator, which it does not look through.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

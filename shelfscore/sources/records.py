@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfscore.functions.numbers import parse_as
+from shelfscore.operators.frames import with_computed
 
 # Field contents that senders use for "no value".
 NULL_MARKS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None")
@@ -26,7 +27,7 @@ def type_records(records: DataFrame, schema: StructType, null_marks: Sequence[st
     carried = [name for name in records.columns if name != "fields"]
     cleared = F.transform("fields", lambda field: F.when(~field.isin(*null_marks), field))
     texts = [F.get("texts", index) for index in range(len(schema))]
-    values = [parse_as(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+    values = {field.name: parse_as(text, field.dataType) for text, field in zip(texts, schema)}
 
     unreadable = F.col(schema.names[0]).isNull()
     for text, field in zip(texts, schema):
@@ -38,6 +39,5 @@ def type_records(records: DataFrame, schema: StructType, null_marks: Sequence[st
         .when(unreadable, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    # A filter on the status stops at the generator; below it, it would parse every record again.
-    typed = records.select(*carried, cleared.alias("texts")).select("*", F.inline(F.array(F.struct(*values))))
+    typed = with_computed(records.select(*carried, cleared.alias("texts")), **values)
     return typed.select(*carried, *schema.names, status.alias("status"))

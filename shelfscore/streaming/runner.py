@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscore.runtime import files
+from shelfscore.runtime.scratch import materialize
 from shelfscore.sources.stored import AppendTable
 
 
@@ -27,10 +28,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def store_batches(
     stream: DataFrame,
     table: AppendTable,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start committing ``prepare`` of each micro-batch to ``table``, under the batch's number.
+    """Start committing each micro-batch, or ``prepare`` of it, to ``table`` under the batch's number.
 
     The stream's progress is kept in the table's folder. A batch that is replayed after a stop finds
     its commit finished and stores nothing. With ``every``, such as '1 minute', the stream keeps
@@ -38,13 +39,11 @@ def store_batches(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        try:
-            # Even a replayed batch has to run through once, so that Spark can commit its state.
-            batch.persist().count()
-            if number not in table.commits():
-                table.commit(prepare(batch), number)
-        finally:
-            batch.unpersist()
+        # Spark commits the stream's state as the batch is computed, so every batch runs exactly once.
+        if number in table.commits():
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.commit(prepare(materialize(batch, "batch")) if prepare else batch, number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.join(table.path, "_progress"))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
