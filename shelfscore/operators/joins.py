@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,8 @@ def skew_join(
     if (reads_little(left) and reads_little(right)) or will_broadcast(right):
         return left.join(right, keys, how)
 
+    has_key = reduce(and_, map(F.isnotnull, keys))
+    right = right if how == "full" else right.where(has_key)
     right = materialize(right.select(*keys).distinct() if how in _FILTERING_JOINS else right, "join-side")
     if will_broadcast(right):
         return left.join(right, keys, how)
@@ -56,8 +60,9 @@ def skew_join(
         return left.join(right, keys, how)
 
     grids = F.broadcast(small_frame(left.sparkSession, shapes, "_key bigint, _height int, _width int"))
-    left_cells = _in_cells(left, grids, key_hash, "_height", "_width", "_left_copies")
-    right_cells = _in_cells(right, grids, key_hash, "_width", "_height", "_right_copies")
+    left, right = (side.join(grids, key_hash == F.col("_key"), "left").drop("_key") for side in (left, right))
+    left_cells = _in_cells(left, has_key, "_height", "_width", "_left_copies")
+    right_cells = _in_cells(right, has_key, "_width", "_height", "_right_copies")
     joined = left_cells.join(right_cells, [*keys, "_height_at", "_width_at"], how)
     if how in ("left", "full"):
         # A row is copied only if its key has partners, so a copy that met none is not an unmatched row.
@@ -88,14 +93,14 @@ def _grid_shape(n_left: int, n_right: int, max_cells: int) -> tuple[int, int]:
     return height, min(math.ceil(cells / height), n_right)
 
 
-def _in_cells(rows: DataFrame, grids: DataFrame, key_hash: Column, dealt: str, copied: str, copies: str) -> DataFrame:
+def _in_cells(rows: DataFrame, has_key: Column, dealt: str, copied: str, copies: str) -> DataFrame:
     """Give each row one position along the grid side ``dealt``, and a copy for each along ``copied``."""
     # The partition parts identical rows. Unlike a random number, it is the same when a task is retried.
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     salt = F.xxhash64(F.spark_partition_id(), *hashable)
-    placed = rows.join(grids, key_hash == F.col("_key"), "left").select(
-        *rows.columns,
-        F.when(F.col(dealt) > 1, F.pmod(salt, dealt).cast("int")).otherwise(0).alias(f"{dealt}_at"),
-        F.coalesce(copied, F.lit(1)).alias(copies),
+    return (
+        rows.withColumn(f"{dealt}_at", F.when(F.col(dealt) > 1, F.pmod(salt, dealt).cast("int")).otherwise(0))
+        .withColumn(copies, F.when(has_key & (F.col(copied) > 1), F.col(copied)).otherwise(1))
+        .withColumn(f"{copied}_at", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
+        .drop(dealt, copied)
     )
-    return placed.withColumn(f"{copied}_at", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
