@@ -25,7 +25,7 @@ from shelfscore.plans import (
     steps,
     vocabulary,
 )
-from shelfscore.runtime.scratch import release_scratch
+from shelfscore.runtime.scratch import temporary_scratch
 from shelfscore.runtime.session import build_session
 from shelfscore.sources.outputs import write_table
 from shelfscore.streaming import jobs as streams
@@ -92,11 +92,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfscore").setLevel(logging.INFO)
 
     spark = build_session(f"shelfscore {job.__name__}")
-    try:
+    with temporary_scratch(spark):
         result = job(spark, **options)
         if result is not None and result_path:
             write_table(result, result_path)
         elif result is not None:
             result.show(truncate=40)
-    finally:
-        release_scratch(spark)

@@ -66,7 +66,9 @@ def _amount(number: Column) -> Column:
 
 
 def _conversions() -> Column:
-    entries = ";".join(f"{spelling.replace(' ', '')}={unit}:{factor}" for spelling, (unit, factor) in _SPELLINGS.items())
+    entries = ";".join(
+        f"{spelling.replace(' ', '')}={unit}:{factor}" for spelling, (unit, factor) in _SPELLINGS.items()
+    )
     return F.str_to_map(F.lit(entries), F.lit(";"), F.lit("="))
 
 

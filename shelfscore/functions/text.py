@@ -41,7 +41,10 @@ def word_count(text: Column | str) -> Column:
 
 def remove_stop_words(tokens: Column | str, stop_words: Sequence[str]) -> Column:
     """The tokens that are not in ``stop_words``, with their order and repeats."""
-    return F.filter(tokens, lambda token: ~token.isin(*stop_words))
+    # One SQL text is much quicker to hand to Spark than a literal per word, and hex needs no escaping.
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in stop_words)
+    is_kept = F.expr(f"token -> token NOT IN ({listed})" if stop_words else "token -> true")
+    return F.call_function("filter", tokens, is_kept)
 
 
 def mentions(text: Column | str, needle: str) -> Column:

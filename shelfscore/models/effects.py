@@ -15,7 +15,9 @@ from shelfscore.operators.joins import skew_join
 from shelfscore.runtime.scratch import materialize, materialize_with_totals
 
 
-def fit_effects(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7, max_iterations: int = 1000) -> DataFrame:
+def fit_effects(
+    ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8, max_iterations: int = 1000
+) -> DataFrame:
     """Add query_level, product_level and fitted to rows of non-null (query, product_uid, relevance).
 
     Every effect is within ``tolerance`` of the exact minimum: the system is diagonally dominant by

@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 
 from shelfscore.models.training import training_set
 from shelfscore.operators.features import FEATURES, assemble_features
-from shelfscore.operators.frames import union_all, with_computed
+from shelfscore.operators.frames import with_computed
 from shelfscore.operators.kernels import forest_credits, forest_means, to_lists, to_matrix
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import scratch_path
+from shelfscore.runtime.scratch import scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel, small_frame
 
 # Trees are independent, so they are grown in groves, side by side. A grove's split statistics fit
 # the processor's cache and its serial steps overlap with the others', which is several times as fast.
 TREES_PER_GROVE = 25
 
+# Where several forests are needed, two at a time keep the cores busy without caching every sample at once.
+FORESTS_AT_ONCE = 2
+
 # Bounds what is collected and broadcast; 200 trees of depth 10 have at most 409,400 nodes.
 MAX_NODES = 10_000_000
 
@@ -148,10 +152,11 @@ class Forest:
         return credit
 
 
-def read_nodes(spark: SparkSession, saved_model: str, first_tree: int = 0) -> DataFrame:
+def read_nodes(spark: SparkSession, saved_model: str, first_tree: int = 0) -> pa.Table:
     """The nodes of a saved ``RandomForestRegressionModel``; leaves have the feature -1."""
-    return spark.read.parquet(files.join(saved_model, "data")).selectExpr(
-        f"treeID + {first_tree} AS tree",
+    saved = spark.read.parquet(files.join(saved_model, "data"))
+    nodes = saved.selectExpr(
+        "treeID AS tree",
         "nodeData.id AS node",
         "nodeData.prediction AS value",
         "nodeData.split.featureIndex AS feature",
@@ -159,15 +164,18 @@ def read_nodes(spark: SparkSession, saved_model: str, first_tree: int = 0) -> Da
         "nodeData.leftChild AS `left`",
         "nodeData.rightChild AS `right`",
         "nodeData.gain * nodeData.impurityStats[0] AS error_drop",
-    )
+    ).toArrow()
+    return nodes.set_column(0, "tree", pc.add(nodes["tree"], first_tree))
 
 
-def fit_forest(rows: DataFrame, features: Sequence[str] = FEATURES, settings: ForestSettings = STANDARD_FOREST) -> Forest:
+def fit_forest(
+    rows: DataFrame, features: Sequence[str] = FEATURES, settings: ForestSettings = STANDARD_FOREST
+) -> Forest:
     """Learn ``label`` from the columns ``features`` of all rows that have one."""
     spark = rows.sparkSession
-    with training_set(rows, features) as examples:
+    with training_set(rows, features) as examples, temporary_scratch(spark):
 
-        def grow(first_tree: int) -> DataFrame:
+        def grow(first_tree: int) -> pa.Table:
             grove = RandomForestRegressor(
                 numTrees=min(TREES_PER_GROVE, settings.num_trees - first_tree),
                 maxDepth=settings.max_depth,
@@ -180,11 +188,4 @@ def fit_forest(rows: DataFrame, features: Sequence[str] = FEATURES, settings: Fo
             return read_nodes(spark, path, first_tree)
 
         groves = in_parallel(spark, grow, range(0, settings.num_trees, TREES_PER_GROVE))
-    return Forest(spark, union_all(groves).toArrow(), features, settings)
-
-
-def fit_forests(
-    tasks: Sequence[tuple[DataFrame, Sequence[str]]], settings: ForestSettings = STANDARD_FOREST
-) -> list[Forest]:
-    """One forest per (rows, features). Two at a time keep the cores busy without caching every set at once."""
-    return in_parallel(tasks[0][0].sparkSession, lambda task: fit_forest(*task, settings), tasks, at_once=2)
+    return Forest(spark, pa.concat_tables(groves), features, settings)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,23 +31,16 @@ def fit_linear(rows: DataFrame, features: Sequence[str] = FEATURES, penalty: flo
     A constant feature gets the weight 0.
     """
     names = [*features, "label"]
-    couples = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    n_rows, means, covariances = (
-        labelled(rows)
-        .selectExpr(
-            "count(1)",
-            f"array({', '.join(f'avg({name})' for name in names)})",
-            f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in couples)})",
-        )
-        .first()
-    )
-    if n_rows == 0:
+    values = labelled(rows).select(*names, F.posexplode(F.array(*names)).alias("index", "value"))
+    covariances = F.array(*[F.covar_pop("value", name) for name in names])
+    varies = F.min("value") < F.max("value")
+    moments = sorted(values.groupBy("index").agg(F.count("*"), F.avg("value"), covariances, varies).collect())
+    if not moments:
         raise ValueError("there is no row with a label to learn from")
-    scatter = np.zeros((len(names), len(names)))
-    for (i, j), covariance in zip(couples, covariances):
-        scatter[i, j] = scatter[j, i] = covariance * n_rows
+    _, (n_rows, *_), means, covariance, is_varying = zip(*moments)
+    scatter = n_rows * np.array(covariance)
 
-    varying = np.flatnonzero(np.diag(scatter)[:-1] > 0)
+    varying = np.flatnonzero(is_varying[:-1])
     system = scatter[np.ix_(varying, varying)] + penalty * np.eye(len(varying))
     weights = np.zeros(len(features))
     weights[varying] = np.linalg.lstsq(system, scatter[varying, -1], rcond=None)[0]

@@ -15,7 +15,7 @@ MAX_ITERATIONS = 100
 ATTEMPTS = 5
 
 # k-means stops once no centre moves further than this share of the vectors' overall spread.
-SETTLED = 0.004
+SETTLED = 0.015
 
 
 def assign_topics(rows: DataFrame, n_topics: int, size: int = VECTOR_SIZE, seed: int = 0) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.sampling import uniform_draw
-from shelfscore.functions.text import words
 from shelfscore.operators.catalog import brand_words
-from shelfscore.operators.frames import union_all
+from shelfscore.operators.frames import union_all, with_pair_words
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VECTOR_SIZE, Lexicon, VectorSpace
 from shelfscore.runtime.scratch import materialize, materialize_with_totals
@@ -81,12 +80,12 @@ def fit_shared_lexicon(sentences: Mapping[str, DataFrame], seed: int = 0) -> Lex
 
 def pair_sentences(pairs: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
     """The query, title and brand words of every pair, by field."""
-    texts = spread(pairs).select("product_uid", words("search_term").alias("query"), words("product_title").alias("title"))
-    texts = materialize(texts, "sentences")
+    texts = materialize(with_pair_words(spread(pairs)).select("product_uid", "query_words", "title_words"), "sentences")
+    brands = skew_join(texts.select("product_uid"), brand_words(attributes), "product_uid", "inner")
     return {
-        "query": texts.select(F.col("query").alias("words")),
-        "title": texts.select(F.col("title").alias("words")),
-        "brand": skew_join(texts.select("product_uid"), brand_words(attributes), "product_uid", "inner").select("words"),
+        "query": texts.selectExpr("query_words AS words"),
+        "title": texts.selectExpr("title_words AS words"),
+        "brand": brands.select("words"),
     }
 
 

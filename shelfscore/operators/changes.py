@@ -13,6 +13,11 @@ from shelfscore.operators.joins import skew_join
 ATTRIBUTE_KEY = ["product_uid", "name"]
 
 
+def as_unedited(rows: DataFrame) -> DataFrame:
+    """Add the columns that name a row's deciding edit, for rows that have had none."""
+    return rows.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS removed")
+
+
 def deciding_edits(edits: DataFrame, keys: Sequence[str] = ATTRIBUTE_KEY) -> DataFrame:
     """Each key's edit with the latest changed_at, then the highest change_id. Works on streams too."""
     latest = F.max(F.struct("changed_at", "change_id", "removed", "value")).alias("edit")
@@ -27,16 +32,24 @@ def unapplied_edits(edits: DataFrame, attributes: DataFrame) -> DataFrame:
     return compared.where(F.isnull("applied") | (version > F.col("applied"))).drop("applied")
 
 
-def changed_brands(attributes: DataFrame, edits: DataFrame) -> DataFrame:
+def changed_brands(attributes: DataFrame, applied: DataFrame, edits: DataFrame) -> DataFrame:
     """(product_uid, old_brand, new_brand) for the products whose brand the edits alter; '' for no brand.
 
-    An edit replaces all rows of its attribute, so the new brand is the edit's value, and only the
-    edited products have to be looked at.
+    The old brand comes from ``attributes``, unless an earlier refresh put another (product_uid, brand)
+    in ``applied``. An edit replaces all rows of its attribute, so the new brand is the edit's value,
+    and only the edited products have to be looked at.
     """
-    brand_edits = edits.where(F.col("name") == BRAND_ATTRIBUTE)
-    new = deciding_edits(brand_edits).selectExpr("product_uid", "if(removed, '', coalesce(value, '')) AS new_brand")
-    of_edited = skew_join(
-        attributes.where(F.col("name") == BRAND_ATTRIBUTE), brand_edits.select("product_uid"), "product_uid", "semi"
+    is_brand = F.col("name") == BRAND_ATTRIBUTE
+    brand_edits = edits.where(is_brand)
+    of_edited = skew_join(attributes.where(is_brand), brand_edits, "product_uid", "semi")
+    return (
+        deciding_edits(brand_edits, ["product_uid"])
+        .join(brand_lookup(of_edited), "product_uid", "left")
+        .join(applied.withColumnRenamed("brand", "applied"), "product_uid", "left")
+        .selectExpr(
+            "product_uid",
+            "coalesce(applied, brand, '') AS old_brand",
+            "if(removed, '', coalesce(value, '')) AS new_brand",
+        )
+        .where("old_brand <> new_brand")
     )
-    compared = new.join(brand_lookup(of_edited), "product_uid", "left")
-    return compared.selectExpr("product_uid", "coalesce(brand, '') AS old_brand", "new_brand").where("old_brand <> new_brand")

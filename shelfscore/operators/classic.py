@@ -17,7 +17,7 @@ from shelfscore.operators.catalog import of_products, select_attribute
 from shelfscore.operators.features import closeness
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VectorSpace
-from shelfscore.runtime.sizing import spread
+from shelfscore.runtime.sizing import spread, will_broadcast
 
 # Stand-in words: for a null or absent text, and for a product without any brand row.
 MISSING_TEXT = "nan"
@@ -98,6 +98,9 @@ def _brand_rows(attributes: DataFrame) -> DataFrame:
 
 
 def _join_catalog(pairs: DataFrame, descriptions: DataFrame, brands: DataFrame) -> DataFrame:
-    """Join the two catalog sides first, so that the far larger pairs are shuffled only once."""
+    """Left-join both catalog sides, shuffling the far larger pairs once at most."""
+    if will_broadcast(brands):
+        described = skew_join(spread(pairs), descriptions, "product_uid", left_keys=pairs)
+        return described.join(brands, "product_uid", "left")
     catalog = skew_join(descriptions, brands, "product_uid", "full")
     return skew_join(spread(pairs), catalog, "product_uid", left_keys=pairs)

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.text import match_score, overlap_points, overlaps, word_count, words
+from shelfscore.functions.text import match_score, overlap_points, overlaps, word_count
 from shelfscore.functions.vectors import cosine_similarity, euclidean_distance, or_zeros
 from shelfscore.operators.catalog import brand_words, description_words
-from shelfscore.operators.frames import union_all
+from shelfscore.operators.frames import stack, with_pair_words
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VectorSpace
 from shelfscore.runtime.sizing import spread
@@ -46,14 +46,13 @@ def closeness(field: str, size: int) -> dict[str, Column]:
 def catalog_texts(
     descriptions: DataFrame, attributes: DataFrame, stop_words: Sequence[str], space: VectorSpace | None = None
 ) -> DataFrame:
-    """The catalog as the features need it: (product_uid, field, words) per distinct text.
+    """The catalog as the features need it: (field, product_uid, words) per distinct text.
 
     With a ``space``, every row also holds its product's ``brand_vec``. Text is cut into words once
     per product here, and not once per pair.
     """
     brands = brand_words(attributes)
-    fields = {"brand": brands, "description": description_words(descriptions, stop_words)}
-    texts = union_all(rows.withColumn("field", F.lit(field)) for field, rows in fields.items())
+    texts = stack("field", {"brand": brands, "description": description_words(descriptions, stop_words)})
     if space is None:
         return texts
     vectors = space.brand.mean_by(brands, "product_uid", "words", "brand_vec")
@@ -88,7 +87,7 @@ def embed_pairs(pairs: DataFrame, attributes: DataFrame, space: VectorSpace) ->
     """The vectors of each pair's query, title and brand."""
     brands = space.brand.mean_by(brand_words(attributes), "product_uid", "words", "brand_vec")
     branded = skew_join(spread(pairs), brands, "product_uid", left_keys=pairs)
-    return _embed_own_text(_with_words(branded), space).select(
+    return _embed_own_text(with_pair_words(branded), space).select(
         *_kept(pairs), "query_vec", "title_vec", or_zeros("brand_vec", space.size).alias("brand_vec")
     )
 
@@ -97,13 +96,9 @@ def _kept(pairs: DataFrame) -> list[str]:
     return [name for name in pairs.columns if name not in _PAIR_COLUMNS]
 
 
-def _with_words(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({"query_words": words("search_term"), "title_words": words("product_title")})
-
-
 def _with_title_match(pairs: DataFrame) -> DataFrame:
     scores = {"title_match": match_score("query_words", "title_words"), "query_length": word_count("search_term")}
-    return _with_words(spread(pairs, *_kept(pairs))).withColumns(scores).drop("search_term", "product_title")
+    return with_pair_words(spread(pairs, *_kept(pairs))).withColumns(scores).drop("search_term", "product_title")
 
 
 def _embed_own_text(rows: DataFrame, space: VectorSpace) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from shelfscore.functions.numbers import parse_as
 from shelfscore.functions.sampling import FOLDS, TRAIN_SHARE, fold_of, side_of
-from shelfscore.functions.text import has_words, normalize
+from shelfscore.functions.text import has_words, normalize, words
+from shelfscore.runtime.session import small_frame
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
@@ -44,6 +45,11 @@ def with_query(rows: DataFrame) -> DataFrame:
     return rows.where(has_words("search_term")).withColumn("query", normalize("search_term"))
 
 
+def with_pair_words(pairs: DataFrame) -> DataFrame:
+    """Add ``query_words`` and ``title_words``."""
+    return pairs.withColumns({"query_words": words("search_term"), "title_words": words("product_title")})
+
+
 def split_rows(
     rows: DataFrame, key: str = "id", train_share: float = TRAIN_SHARE, folds: int = FOLDS, seed: int = 0
 ) -> DataFrame:
@@ -67,6 +73,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` with a first column ``tag`` that holds the name of each row's frame."""
+    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+
+
+def one_row_each(summary: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """A row for each of ``values`` in the column ``key``, with nulls where ``summary`` has none."""
+    return small_frame(summary.sparkSession, zip(values), f"{key} string").join(summary, key, "left")
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

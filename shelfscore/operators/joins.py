@@ -13,7 +13,7 @@ from pyspark.sql.types import MapType
 
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import small_frame
-from shelfscore.runtime.sizing import reads_little, shuffle_partitions, will_broadcast
+from shelfscore.runtime.sizing import is_stored, reads_little, shuffle_partitions, will_broadcast
 
 # A key that yields more joined rows than this is cut into cells of about this many.
 ROWS_PER_CELL = 50_000
@@ -50,7 +50,8 @@ def skew_join(
 
     has_key = reduce(and_, map(F.isnotnull, keys))
     right = right if how == "full" else right.where(has_key)
-    right = materialize(right.select(*keys).distinct() if how in _FILTERING_JOINS else right, "join-side")
+    right = right.select(*keys).distinct() if how in _FILTERING_JOINS else right
+    right = right if is_stored(right) else materialize(right, "join-side")
     if will_broadcast(right):
         return left.join(right, keys, how)
 

@@ -41,9 +41,11 @@ def descend(nodes: dict[str, np.ndarray], root: int, depth: int, rows: np.ndarra
     """The node of every row after each of ``depth`` steps down one tree. Leaves lead to themselves."""
     values, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
     at = np.full(len(rows), root)
+    # Every index is in range; "wrap" is merely the fastest of the ways in which numpy can take.
     for _ in range(depth):
-        goes_right = values.take(starts + nodes["feature"].take(at)) > nodes["threshold"].take(at)
-        at = nodes["children"].take(2 * at + goes_right)
+        tested = values.take(starts + nodes["feature"].take(at, mode="wrap"), mode="wrap")
+        goes_right = tested > nodes["threshold"].take(at, mode="wrap")
+        at = nodes["children"].take(at + at + goes_right, mode="wrap")
         yield at
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.vectors import dot
-from shelfscore.operators.frames import top_k
+from shelfscore.operators.frames import top_k, with_computed
 from shelfscore.operators.kernels import best_in_block, cells_in_reach, nearest_centre, to_matrix
 from shelfscore.operators.lexicon import VECTOR_SIZE
 from shelfscore.runtime.scratch import materialize, materialize_with_totals
@@ -62,7 +62,7 @@ def nearest_neighbours(
 
 def _as_units(rows: DataFrame, size: int) -> DataFrame:
     numbers = ", ".join(f"vector[{i}] / norm" for i in range(size))
-    measured = rows.withColumn("norm", F.sqrt(dot("vector", "vector", size))).where("norm > 0")
+    measured = with_computed(rows, norm=F.sqrt(dot("vector", "vector", size))).where("norm > 0")
     return measured.withColumn("unit", F.expr(f"array({numbers})")).drop("vector", "norm")
 
 

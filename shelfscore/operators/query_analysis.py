@@ -46,7 +46,9 @@ def spelling_fixes(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
     swapped = _edits("length(word) - 1", 2, "reverse(substr(word, i, 2))")
     sought = typos.select("word", "n_pairs", F.explode(F.concat(replaced, inserted, deleted, swapped)).alias("pattern"))
     offered = vocabulary.where(F.isnotnull("n_titles")).select(
-        F.col("word").alias("suggestion"), "n_titles", F.explode(F.array_append(replaced, F.col("word"))).alias("pattern")
+        F.col("word").alias("suggestion"),
+        "n_titles",
+        F.explode(F.array_append(replaced, F.col("word"))).alias("pattern"),
     )
     best = top_k(skew_join(sought, offered, "pattern"), ["word"], [F.desc_nulls_last("n_titles"), "suggestion"], 1)
     return best.select("word", "n_pairs", "suggestion", F.coalesce("n_titles", F.lit(0)).alias("n_titles"))
@@ -63,22 +65,22 @@ def brand_mentions(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str]
 
     # A phrase is cut out only where some brand of that length starts with the word at hand.
     terms = pairs.select("search_term").distinct().withColumn("words", words("search_term"))
-    starts = skew_join(terms.select("*", F.posexplode("words").alias("at", "word")), shapes, "word", "inner")
+    starts = skew_join(terms.select("*", F.posexplode_outer("words").alias("at", "word")), shapes, "word", "inner")
     phrases = starts.where("at + n_words <= size(words)").selectExpr(
         "search_term", "n_words", "array_join(slice(words, at + 1, n_words), ' ') AS brand"
     )
     asked = top_k(skew_join(phrases, names, "brand", "semi"), ["search_term"], [F.desc("n_words"), "brand"], 1)
 
-    asking = pairs.select(*keys, "product_uid", "search_term")
-    asking = materialize(skew_join(asking, asked.select("search_term", "brand"), "search_term", "inner").drop("search_term"))
-    branded = brands.selectExpr("product_uid", "false AS is_other").distinct()
+    asking = skew_join(pairs, asked, "search_term", "inner")
+    asking = materialize(asking.select(*keys, "product_uid", "brand"), "brand-mentions")
+    branded = brands.selectExpr("product_uid", "true AS has_brand").distinct()
     compared = skew_join(
         skew_join(asking, brands.withColumn("is_own", F.lit(True)), ["product_uid", "brand"]),
         branded,
         "product_uid",
         left_keys=asking,
     )
-    return compared.selectExpr(*keys, "brand AS asked_brand", "coalesce(is_own, is_other) AS is_same_brand")
+    return compared.selectExpr(*keys, "brand AS asked_brand", "coalesce(is_own, NOT has_brand) AS is_same_brand")
 
 
 def _attribute_sizes(attributes: DataFrame) -> DataFrame:
@@ -129,5 +131,5 @@ def size_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str] =
         .when(F.col("n_agreeing") == F.col("n_query_sizes"), "agrees")
         .otherwise("unknown")
     )
-    counted = by_size.groupBy(*keys).agg(*[F.expr(f"int(count_if({test}))").alias(name) for name, test in counts.items()])
-    return counted.withColumn("verdict", verdict)
+    totals = [F.expr(f"int(count_if({test}))").alias(name) for name, test in counts.items()]
+    return by_size.groupBy(*keys).agg(*totals).withColumn("verdict", verdict)

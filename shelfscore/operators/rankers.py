@@ -9,7 +9,7 @@ from shelfscore.functions.sampling import poisson_count, uniform_draw
 from shelfscore.operators.frames import top_k, with_query
 from shelfscore.operators.joins import skew_join
 from shelfscore.runtime.scratch import materialize
-from shelfscore.runtime.sizing import spread
+from shelfscore.runtime.sizing import shuffle_partitions
 
 LIVE_RANKER = "live"
 TOP_SLOTS = 10
@@ -67,7 +67,9 @@ def compare_with_live(results: DataFrame, rated: DataFrame, live: str = LIVE_RAN
         .agg(F.count("product_uid").alias("n_top"), F.count("in_live").alias("n_kept"))
     )
     served = materialize(_ndcg_by_query(top, rated).join(products, ["ranker", "query"]), "served")
-    baseline = served.where(is_live).selectExpr("query", "n_lists AS live_lists", "ndcg AS live_ndcg", "n_top AS live_top")
+    baseline = served.where(is_live).selectExpr(
+        "query", "n_lists AS live_lists", "ndcg AS live_ndcg", "n_top AS live_top"
+    )
     return served.where(~is_live).join(baseline, "query").selectExpr(
         "ranker",
         "query",
@@ -88,17 +90,22 @@ def bootstrap_mean_gain(gains: DataFrame, resamples: int = 1000, confidence: flo
     resample is decided where its row lies, so a task sends on one sum per ranker and resample.
     """
     gains = materialize(gains, "gains")
-    draws = spread(gains).withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    drawn = draws.withColumn("draw", uniform_draw("bootstrap", "ranker", "query", "resample", seed=seed))
     means = (
-        drawn.withColumn("times", poisson_count(F.col("draw")))
+        gains.select("ranker", "gain", F.xxhash64("ranker", "query").alias("query_hash"))
+        .repartition(shuffle_partitions(gains), "query_hash")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", uniform_draw("bootstrap", "query_hash", "resample", seed=seed))
+        .withColumn("times", poisson_count(F.col("draw")))
         .groupBy("ranker", "resample")
         .agg(F.expr("try_divide(sum(times * gain), sum(times))").alias("mean"))
     )
     tail = (1 - confidence) / 2
     bounds = means.groupBy("ranker").agg(F.percentile("mean", [tail, 1 - tail]).alias("bounds"))
     exact = gains.groupBy("ranker").agg(
-        F.count("*").alias("n_queries"), F.avg("gain").alias("mean_gain"), F.min("gain").alias("lowest"), F.max("gain").alias("highest")
+        F.count("*").alias("n_queries"),
+        F.avg("gain").alias("mean_gain"),
+        F.min("gain").alias("lowest"),
+        F.max("gain").alias("highest"),
     )
     return exact.join(bounds, "ranker").selectExpr(
         "ranker",

@@ -76,7 +76,9 @@ def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
     Anchors are built up word by word in sorted order, and only those that some query's anchor starts
     with are taken further.
     """
-    level = spread(stock).select("*", F.array().cast("array<string>").alias("anchor"), F.array_distinct("title_words").alias("rest"))
+    level = spread(stock).select(
+        "*", F.array().cast("array<string>").alias("anchor"), F.array_distinct("title_words").alias("rest")
+    )
     levels = []
     for length in range(1, ANCHOR_WORDS + 1):
         longer = level.select("*", F.posexplode("rest").alias("at", "word")).select(

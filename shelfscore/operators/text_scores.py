@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfscore.functions.text import match_score, mentions, words
+from shelfscore.functions.text import mentions, overlap_points, overlaps, words
 from shelfscore.functions.vectors import dot, euclidean_distance
 from shelfscore.operators.catalog import description_words
+from shelfscore.operators.frames import union_all
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VECTOR_SIZE
 from shelfscore.runtime.scratch import materialize, materialize_with_totals
@@ -21,8 +22,8 @@ from shelfscore.runtime.sizing import spread
 PAIR_KEY = ("source", "id")
 
 
-def _uses_of(word: str, among: str) -> Column:
-    return F.size(among) - F.size(F.array_remove(among, F.col(word)))
+def _uses_of(word: Column, among: str) -> Column:
+    return F.size(among) - F.size(F.array_remove(among, word))
 
 
 def _total(term: Column) -> Column:
@@ -33,27 +34,36 @@ def tfidf_similarity(pairs: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFr
     """shared_words, and the cosine ``similarity`` between the TF-IDF weights of query and title.
 
     The documents are the distinct titles, and a word weighs its count times ln((N + 1) / (df + 1)).
+    Words meet their frequencies once per distinct text, and the pairs then look up whole texts.
     """
-    titles = spread(pairs.select("product_title").dropna().distinct())
-    # Every title also lists the empty word, whose frequency is then the number of titles.
-    listed = titles.select(F.explode(F.array_append(F.array_distinct(words("product_title")), "")).alias("word"))
-    frequencies, totals = materialize_with_totals(
-        listed.groupBy("word").agg(F.count("*").alias("df")), "title-frequencies", titles=F.max("df")
+    titles, corpus = materialize_with_totals(
+        spread(pairs.select("product_title").dropna().distinct()), "titles", size=F.count("*")
     )
-    worded = spread(pairs, *keys).select(*keys, words("search_term").alias("query"), words("product_title").alias("title"))
-    terms = worded.select("*", F.explode_outer(F.array_union("query", "title")).alias("word")).select(
-        *keys, "word", _uses_of("word", "query").alias("in_query"), _uses_of("word", "title").alias("in_title")
+    title_words = titles.select(F.explode(F.array_distinct(words("product_title"))).alias("word"))
+    frequencies = materialize(title_words.groupBy("word").agg(F.count("*").alias("df")), "title-frequencies")
+    idf = F.log((corpus["size"] + 1) / (F.coalesce("df", F.lit(0)) + 1))
+    weight = F.col("uses") * idf
+    norm = F.sqrt(F.sum(weight * weight))
+
+    def terms_by(text: str, texts: DataFrame) -> GroupedData:
+        listed = texts.withColumn("words", words(text)).withColumn("word", F.explode(F.array_distinct("words")))
+        terms = listed.select(text, "word", _uses_of(F.col("word"), "words").alias("uses"))
+        return skew_join(terms, frequencies, "word").groupBy(text)
+
+    title_norms = terms_by("product_title", titles).agg(norm.alias("title_norm"))
+    queries = terms_by("search_term", spread(pairs.select("search_term").distinct(), "search_term")).agg(
+        norm.alias("query_norm"), F.collect_list(F.struct("word", (weight * idf).alias("per_use"))).alias("terms")
     )
-    idf = F.log(((totals["titles"] or 0) + 1) / (F.coalesce("df", F.lit(0)) + 1))
-    query, title = F.col("in_query") * idf, F.col("in_title") * idf
-    cosine = F.try_divide(F.sum(query * title), F.sqrt(F.sum(query * query) * F.sum(title * title)))
-    return (
-        skew_join(terms, frequencies, "word")
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.least("in_query", "in_title") > 0).cast("int").alias("shared_words"),
-            F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0)).alias("similarity"),
-        )
+    joined = skew_join(spread(pairs, *keys), title_norms, "product_title", left_keys=pairs)
+    joined = skew_join(joined, queries, "search_term", left_keys=pairs).withColumn("title", words("product_title"))
+
+    terms = F.coalesce("terms", F.array())
+    overlap = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.per_use * _uses_of(term.word, "title"))
+    cosine = F.try_divide(overlap, F.col("query_norm") * F.col("title_norm"))
+    return joined.select(
+        *keys,
+        F.size(F.filter(terms, lambda term: F.array_contains("title", term.word))).alias("shared_words"),
+        F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0)).alias("similarity"),
     )
 
 
@@ -106,7 +116,9 @@ def closest_words(
     The couples of one pair are streamed through its task and are never stored.
     """
     rows = spread(pairs, *keys).select(
-        *keys, F.array_distinct(words("search_term")).alias("query"), F.array_distinct(words("product_title")).alias("title")
+        *keys,
+        F.array_distinct(words("search_term")).alias("query"),
+        F.array_distinct(words("product_title")).alias("title"),
     )
     known = word_vectors.select("word", "embedding", F.sqrt(dot("embedding", "embedding", size)))
     for side in ("query", "title"):
@@ -130,19 +142,20 @@ def closest_words(
 def attribute_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
     """Match scores against all of a product's attributes, its colors and its materials, and the best one's name."""
     values = spread(attributes.dropna(), "product_uid", "name", "value").distinct()
-    described = values.select(
-        "product_uid",
-        "name",
-        words("value").alias("words"),
-        mentions("name", "color").alias("is_color"),
-        mentions("name", "material").alias("is_material"),
-    )
     asking = spread(pairs, *keys).select(*keys, "product_uid", words("search_term").alias("query"))
-    scored = skew_join(asking, described, "product_uid", left_keys=pairs).withColumn("score", match_score("query", "words"))
-    score = F.col("score")
-    return scored.groupBy(*keys).agg(
+    word, query_word, score = F.col("word"), F.col("query_word"), F.col("score")
+    scored = (
+        skew_join(asking, values.withColumn("words", words("value")), "product_uid", "inner", left_keys=pairs)
+        .withColumn("word", F.explode_outer("words"))
+        .withColumn("query_word", F.explode_outer("query"))
+        .where(overlaps(word, query_word))
+        .groupBy(*keys, "name", "value")
+        .agg(F.sum(overlap_points(word, query_word)).alias("score"))
+    )
+    every_pair = union_all([scored, pairs.select(*keys)])
+    return every_pair.groupBy(*keys).agg(
         _total(score).alias("attribute_match"),
-        _total(F.when(F.col("is_color"), score)).alias("color_match"),
-        _total(F.when(F.col("is_material"), score)).alias("material_match"),
+        _total(F.when(mentions("name", "color"), score)).alias("color_match"),
+        _total(F.when(mentions("name", "material"), score)).alias("material_match"),
         F.min(F.when(score > 0, F.struct(-score, "name")))["name"].alias("best_attribute"),
     )

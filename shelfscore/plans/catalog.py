@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.text import match_score, words
 from shelfscore.operators import catalog
-from shelfscore.operators.changes import ATTRIBUTE_KEY, changed_brands, unapplied_edits
+from shelfscore.operators.changes import ATTRIBUTE_KEY, as_unedited, changed_brands, unapplied_edits
 from shelfscore.operators.features import MATCH_COLUMNS, catalog_texts, match_features
 from shelfscore.operators.frames import drop_blank_rows, union_all
 from shelfscore.operators.joins import skew_join
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, materialize_with_totals, output_folder
-from shelfscore.runtime.sizing import spread
 from shelfscore.sources.outputs import write_table
 from shelfscore.sources.stored import KeyedTable
 from shelfscore.sources.tables import Tables
@@ -21,7 +20,8 @@ from shelfscore.sources.tables import Tables
 
 def merge_brand_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather all brand-like attribute values of each product into one text."""
-    return catalog.merge_attributes(Tables(spark, data_dir).attributes, ["brand"]).withColumnRenamed("text", "brand_text")
+    merged = catalog.merge_attributes(Tables(spark, data_dir).attributes, ["brand"])
+    return merged.withColumnRenamed("text", "brand_text")
 
 
 def product_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,12 +41,13 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_brands": catalog.select_attribute(tables.attributes),
     }
     mentions = union_all(rows.select("product_uid", F.lit(True).alias(name)) for name, rows in counted.items())
+    rows_per_pair = F.expr("greatest(n_descriptions, 1) * greatest(n_brands, 1)")
     return (
         catalog.of_products(mentions)
         .groupBy("product_uid")
         .agg(*[F.count(name).alias(name) for name in counted])
         .where("n_rated + n_unrated > 0 AND (n_descriptions <> 1 OR n_brands <> 1)")
-        .selectExpr("*", "(n_rated + n_unrated) * (greatest(n_descriptions, 1) * greatest(n_brands, 1) - 1) AS extra_rows")
+        .withColumn("extra_rows", F.expr("n_rated + n_unrated") * (rows_per_pair - 1))
     )
 
 
@@ -82,9 +83,9 @@ def merge_attribute_changes(spark: SparkSession, data_dir: str, output_dir: str
     The first run makes the copy. Every run writes only the edits that are newer than what is stored.
     """
     tables, store = Tables(spark, data_dir), attribute_store(spark, output_folder(spark, output_dir))
-    unedited = drop_blank_rows(tables.attributes)
-    store.start_with(unedited.selectExpr("*", "NULL AS change_id", "NULL AS changed_at", "false AS removed"))
-    news, totals = materialize_with_totals(unapplied_edits(tables.attribute_changes, store.read()), "edits", rows=F.count("*"))
+    store.start_with(as_unedited(drop_blank_rows(tables.attributes)))
+    unapplied = unapplied_edits(tables.attribute_changes, store.read())
+    news, totals = materialize_with_totals(unapplied, "edits", rows=F.count("*"))
     if totals["rows"]:
         store.commit(news)
     return store.read().where(~F.col("removed")).drop("changed_at", "removed")
@@ -99,18 +100,22 @@ def feature_store(spark: SparkSession, folder: str) -> KeyedTable:
 def refresh_changed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """After catalog edits, upsert the stored features of only those pairs whose product's brand changed.
 
-    The first run stores the features as they stand before the edits. The changed pairs are returned.
+    The first run stores the features as they stand before the edits. Every run returns the pairs that
+    it changed, and records their products' new brands for the next run to start from.
     """
-    tables, store = Tables(spark, data_dir), feature_store(spark, output_folder(spark, output_dir))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    store = feature_store(spark, folder)
+    applied = KeyedTable(spark, files.join(folder, "brands"), "product_uid bigint, brand string", ["product_uid"])
     if store.is_new():
         texts = catalog_texts(tables.descriptions, tables.attributes, tables.stop_words)
         store.start_with(match_features(tables.pairs, texts))
 
-    brands = changed_brands(tables.attributes, tables.attribute_changes)
-    affected = skew_join(spread(tables.pairs), brands, "product_uid", "inner", left_keys=tables.pairs)
-    scores = [match_score(words("search_term"), words(brand)).alias(f"{brand}_match") for brand in ("old_brand", "new_brand")]
-    changed = materialize(affected.select("source", "id", "product_uid", "old_brand", "new_brand", *scores), "changed-pairs")
+    brands = materialize(changed_brands(tables.attributes, applied.read(), tables.attribute_changes), "brands")
+    affected = skew_join(tables.pairs, brands, "product_uid", "inner").withColumn("query", words("search_term"))
+    scores = [match_score("query", words(brand)).alias(f"{brand}_match") for brand in ("old_brand", "new_brand")]
+    changed = materialize(affected.select(*store.keys, *brands.columns, *scores), "changed-pairs")
 
-    rescored = changed.selectExpr("source", "id", "new_brand_match AS brand_match")
+    rescored = changed.selectExpr(*store.keys, "new_brand_match AS brand_match")
     store.commit(store.read().drop("brand_match").join(rescored, store.keys))
+    applied.commit(brands.withColumnRenamed("new_brand", "brand"))
     return changed

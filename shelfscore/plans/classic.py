@@ -21,12 +21,12 @@ from shelfscore.models.training import labelled
 from shelfscore.models.tuning import STANDARD_GRID, Candidate
 from shelfscore.operators import classic
 from shelfscore.operators.features import FEATURES, MATCH_FEATURES, assemble_features
-from shelfscore.operators.frames import derive_label, union_all
+from shelfscore.operators.frames import derive_label, stack, union_all
 from shelfscore.operators.lexicon import VectorSpace
 from shelfscore.plans.ingest import load_feeds
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, materialize_with_totals, output_folder, scratch_path
-from shelfscore.runtime.session import in_parallel, small_frame
+from shelfscore.runtime.session import side_by_side, small_frame
 from shelfscore.sources.csv_files import read_csv, write_csv
 from shelfscore.sources.schemas import FEEDS
 from shelfscore.sources.tables import Tables
@@ -68,10 +68,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one set of word vectors each from the queries, titles and brands of the rated pairs."""
     tables = Tables(spark, data_dir)
     tokens = materialize(tokenized(tables, tables.rated).drop("description_tokens"), "tokens")
-    return union_all(
-        vectors.select(F.lit(field).alias("field"), F.col("word").alias("token"), "occurrences", "embedding")
-        for field, vectors in word2vec.fit_field_vectors(field_sentences(tokens)).items()
-    )
+    return stack("field", word2vec.fit_field_vectors(field_sentences(tokens))).withColumnRenamed("word", "token")
 
 
 def relevance_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,25 +120,19 @@ def run_from_files(
 ) -> DataFrame:
     """Run the whole job from raw deliveries to both CSV outputs, ``predictions`` and ``holdout_predictions``."""
     loaded, folder = scratch_path(spark, "loaded"), output_folder(spark, output_dir)
-    delivered = Tables(spark, data_dir)
-    load_feeds(delivered.deliveries, loaded, *FEEDS)
-    tables = Tables(spark, loaded)
-    tables.stop_words = delivered.stop_words
+    load_feeds(Tables(spark, data_dir).deliveries, loaded, *FEEDS)
+    tables = Tables(spark, loaded, data_dir)
 
     features, space = _rated_features(tables)
     rated = materialize(features, "features")
-    branches = [
+    tested, scored = side_by_side(
+        spark,
         lambda: _tune_and_test(rated, grid, folder, single_file),
         lambda: _score_unrated(tables, rated, space, settings, folder, single_file),
-    ]
-    tested, scored = in_parallel(spark, lambda branch: branch(), branches)
-    both = union_all(
-        [
-            tested.selectExpr("'rated' AS source", "id", "relevance", "side", "prediction"),
-            scored.selectExpr("'unrated' AS source", "id", "'scored' AS side", "prediction"),
-        ]
     )
-    return both.withColumn("holdout_rmse", F.lit(tested.first().holdout_rmse).cast("double"))
+    both = stack("source", {"rated": tested, "unrated": scored.withColumn("side", F.lit("scored"))})
+    holdout_rmse = tested.agg(rmse(label="relevance")).scalar().alias("holdout_rmse")
+    return both.select("source", "id", "relevance", "side", "prediction", holdout_rmse)
 
 
 def tokenized(tables: Tables, pairs: DataFrame) -> DataFrame:
@@ -183,10 +174,13 @@ def _tune_and_test(rated: DataFrame, grid: Sequence[Candidate], folder: str, sin
     sided, is_holdout = labelled(rated).withColumn("side", side_of("id")), F.col("side") == "holdout"
     tuned = tuning.tune_forest(sided.where(~is_holdout), grid)
     both = union_all([tuned.forest.predict(sided.where(is_holdout)), sided.where(~is_holdout)])
-    tested, errors = materialize_with_totals(both.select("id", "relevance", "side", "prediction"), "tested", rmse=rmse(label="relevance"))
+    tested, errors = materialize_with_totals(
+        both.select("id", "relevance", "side", "prediction"), "tested", rmse=rmse(label="relevance")
+    )
 
     path = files.join(folder, "holdout_predictions")
     n_written = write_csv(tested.where(is_holdout).select("id", "prediction"), path, single_file)
-    log.info("wrote %d holdout predictions to %s; holdout RMSE %s with %s", n_written, path, errors["rmse"], tuned.winner)
+    log.info("wrote %d holdout predictions to %s", n_written, path)
+    log.info("holdout RMSE %s with %s", errors["rmse"], tuned.winner)
     outcome = {name: F.lit(value) for name, value in asdict(tuned.winner).items()}
     return tested.withColumns({**outcome, "holdout_rmse": F.lit(errors["rmse"]).cast("double")})

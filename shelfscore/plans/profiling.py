@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.ratings import LOWEST_GRADE, TOP_GRADE
-from shelfscore.functions.text import has_words, normalize, words
-from shelfscore.models.training import labelled
-from shelfscore.operators.catalog import BRAND_ATTRIBUTE
+from shelfscore.functions.text import normalize, words
+from shelfscore.operators.distributions import compare_sources, describe_features
 from shelfscore.operators.features import FEATURES, MATCH_FEATURES
-from shelfscore.operators.frames import preview, union_all, with_query
+from shelfscore.operators.frames import preview, stack, with_query
 from shelfscore.operators.joins import skew_join
+from shelfscore.operators.sketches import quantile_cuts
+from shelfscore.operators.validation import INPUT_RULES
 from shelfscore.plans.features import clean_pair_features, model_features
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import output_folder
-from shelfscore.runtime.session import small_frame
 from shelfscore.sources.outputs import write_table
 from shelfscore.sources.tables import Tables
 
@@ -23,17 +22,7 @@ from shelfscore.sources.tables import Tables
 def preview_pairs(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Show the pairs with the lowest ids in each pair table, together with the table's full row count."""
     tables = Tables(spark, data_dir)
-    sources = {"rated": tables.rated, "unrated": tables.unrated}
-    return union_all(preview(rows, n, "id").select(F.lit(source).alias("source"), "*") for source, rows in sources.items())
-
-
-def _offenders(rows: DataFrame, repeat_key: list[str], among: Column, rules: dict[str, Column]) -> DataFrame:
-    """(rule, row as JSON) per broken rule. Rules may use ``repeated``: the key occurs twice ``among`` some rows."""
-    counts = rows.where(among).groupBy(*repeat_key).count()
-    flagged = skew_join(rows, counts.where("count > 1").selectExpr(*repeat_key, "true AS repeated"), repeat_key)
-    broken = F.array_compact(F.array(*[F.when(test, rule) for rule, test in rules.items()]))
-    as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return flagged.withColumn("rule", F.explode(broken)).select("rule", as_json.alias("row"))
+    return stack("source", {"rated": preview(tables.rated, n, "id"), "unrated": preview(tables.unrated, n, "id")})
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,78 +30,29 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     An input with a missing or mistyped column raises ``SchemaError`` before anything is written.
     """
-    tables, repeated, every_row = Tables(spark, data_dir), F.col("repeated"), F.lit(True)
-    pair_rules = {
-        "null_product": F.isnull("product_uid"),
-        "blank_title": ~has_words("product_title"),
-        "blank_query": ~has_words("search_term"),
-        "repeated_pair": repeated,
-    }
-    rating_rules = {"bad_rating": F.isnull("relevance") | ~F.col("relevance").between(LOWEST_GRADE, TOP_GRADE)}
-    description_rules = {"blank_description": ~has_words("product_description"), "repeated_product": repeated}
-    attribute_rules = {
-        "null_row": F.isnull("product_uid") & F.coalesce("name", "value").isNull(),
-        "null_product": F.isnull("product_uid") & F.coalesce("name", "value").isNotNull(),
-        "repeated_brand": repeated,
-    }
-    checks = {
-        "rated_pairs": (tables.rated, ["product_uid", "search_term"], every_row, pair_rules | rating_rules),
-        "unrated_pairs": (tables.unrated, ["product_uid", "search_term"], every_row, pair_rules),
-        "product_descriptions": (tables.descriptions, ["product_uid"], every_row, description_rules),
-        "product_attributes": (tables.attributes, ["product_uid", "name"], F.col("name") == BRAND_ATTRIBUTE, attribute_rules),
-    }
+    tables = Tables(spark, data_dir)
+    inputs = {name: tables.read(name) for name in INPUT_RULES}
     offenders = write_table(
-        union_all(_offenders(*check).select(F.lit(name).alias("table_name"), "*") for name, check in checks.items()),
+        stack("table_name", {name: rules.offenders(inputs[name]) for name, rules in INPUT_RULES.items()}),
         files.join(output_folder(spark, output_dir), "offending_rows"),
     )
-    sizes = union_all(
-        rows.agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.explode(F.lit(list(rules))).alias("rule"), "n_rows"
-        )
-        for name, (rows, _, _, rules) in checks.items()
-    )
+    checks = {
+        name: inputs[name].select(F.explode(F.lit(list(rules.faults))).alias("rule"), F.count("*").alias("n_rows"))
+        for name, rules in INPUT_RULES.items()
+    }
     faults = offenders.groupBy("table_name", "rule").agg(F.count("*").alias("n_bad"))
-    return sizes.join(faults, ["table_name", "rule"], "left").fillna(0)
+    return stack("table_name", checks).join(faults, ["table_name", "rule"], "left").fillna(0)
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each of the eight features on rated pairs, and how strongly it moves with the rating."""
     tables = Tables(spark, data_dir)
-    values = labelled(model_features(tables, tables.rated)).unpivot("label", list(FEATURES), "feature", "value")
-    statistics = values.groupBy("feature").agg(
-        F.count("*").alias("n_pairs"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_dev"),
-        F.try_divide(F.covar_pop("value", "label"), F.stddev_pop("value") * F.stddev_pop("label")).alias("correlation"),
-    )
-    names = small_frame(spark, [(name,) for name in FEATURES], "feature string")
-    return names.join(statistics, "feature", "left").fillna({"n_pairs": 0})
+    return describe_features(model_features(tables, tables.judged), FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the pairs to be scored differ from the rated pairs in each word-match feature.
-
-    ``max_gap`` is the Kolmogorov-Smirnov distance. The features are small whole numbers, so it is
-    taken exactly from their histograms and no pair is ever sorted.
-    """
-    values = clean_pair_features(spark, data_dir).unpivot("source", list(MATCH_FEATURES), "feature", "value")
-    sources, value = ("rated", "unrated"), F.col("value")
-    histogram = values.groupBy("feature", "value").agg(*[F.count_if(F.col("source") == name).alias(name) for name in sources])
-
-    whole = Window.partitionBy("feature")
-    rated_share, unrated_share = (
-        F.try_divide(F.sum(name).over(whole.orderBy(value)), F.sum(name).over(whole)) for name in sources
-    )
-    rated_value = F.when(F.col("rated") > 0, value)
-    is_outside = (value < F.min(rated_value).over(whole)) | (value > F.max(rated_value).over(whole))
-    compared = histogram.withColumns({"gap": F.abs(rated_share - unrated_share), "outside": is_outside.cast("int")})
-    return compared.groupBy("feature").agg(
-        *[F.try_divide(F.sum(value * F.col(name)), F.sum(name)).alias(f"{name}_mean") for name in sources],
-        F.max("gap").alias("max_gap"),
-        F.when(F.sum("unrated") > 0, F.sum(F.col("outside") * F.col("unrated"))).alias("n_out_of_range"),
-    )
+    """Measure how far the pairs to be scored differ from the rated pairs in each word-match feature."""
+    return compare_sources(clean_pair_features(spark, data_dir), MATCH_FEATURES)
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +61,8 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rated, unrated = tables.rated, tables.unrated.select("search_term", "product_uid")
     rated_texts = rated.select(F.explode(F.array("search_term", "product_title")).alias("text")).distinct()
     known_words = rated_texts.select(F.explode(words("text")).alias("word"), F.lit(True).alias("known")).distinct()
-    known_queries = with_query(rated.select("search_term").distinct()).selectExpr("query", "true AS query_seen").distinct()
+    rated_terms = rated.select("search_term").distinct()
+    known_queries = with_query(rated_terms).selectExpr("query", "true AS query_seen").distinct()
     known_products = rated.selectExpr("product_uid", "true AS product_seen").distinct()
 
     term_words = unrated.select("search_term").distinct().withColumn("word", F.explode(words("search_term")))
@@ -147,16 +88,7 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:
-    """Estimate the cut points that divide each feature into equally filled bins, as the forest sees it.
-
-    A cut is off by at most a thousandth of the rows.
-    """
+    """Estimate the cut points that divide each feature into equally filled bins, as the forest sees it."""
     tables = Tables(spark, data_dir)
-    shares = F.lit([cut / bins for cut in range(1, bins)])
-    sketches = [F.percentile_approx(F.col(name).cast("double"), shares, 1_000).alias(name) for name in FEATURES]
-    cuts = model_features(tables, tables.pairs).groupBy("source").agg(F.count("*").alias("n_pairs"), *sketches)
-    return (
-        cuts.unpivot(["source", "n_pairs"], list(FEATURES), "feature", "cuts")
-        .select("*", F.posexplode("cuts").alias("index", "cut_value"))
-        .selectExpr("source", "feature", "index + 1 AS cut_no", "n_pairs", "cut_value")
-    )
+    cuts = quantile_cuts(model_features(tables, tables.pairs), "source", FEATURES, bins)
+    return cuts.withColumnRenamed("n_rows", "n_pairs")

@@ -44,7 +44,9 @@ def ranker_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_mean_gain(gains.dropna()).withColumn("verdict", verdict)
 
 
-def ranker_predicted_relevance(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+def ranker_predicted_relevance(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Judge search algorithms without new ratings, by the predicted relevance of what they show per slot."""
     tables = Tables(spark, data_dir)
     shown = tables.search_results.drop("searched_at", "received_at").distinct()
@@ -77,6 +79,8 @@ def unrated_result_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     known = (
         with_query(spread(of_products(tables.pairs)))
         .groupBy(*keys)
-        .agg(F.some(F.isnotnull("relevance")).alias("is_rated"), F.some(F.col("source") == "unrated").alias("is_queued"))
+        .agg(
+            F.some(F.isnotnull("relevance")).alias("is_rated"), F.some(F.col("source") == "unrated").alias("is_queued")
+        )
     )
     return shown.join(known, keys, "left").fillna(False).where(~F.col("is_rated")).drop("is_rated")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.ratings import is_fully_relevant, is_poor
+from shelfscore.functions.ratings import grade_of, is_fully_relevant, is_poor
 from shelfscore.models.effects import fit_effects
 from shelfscore.operators.catalog import normalized_brands, of_products
 from shelfscore.operators.classic import MISSING_BRAND
@@ -17,7 +17,7 @@ from shelfscore.sources.tables import Tables
 
 def _ratings(tables: Tables) -> DataFrame:
     """(id, query, product_uid, relevance) of the rated pairs that have all of them."""
-    return with_query(tables.rated.dropna(subset=["product_uid", "relevance"])).select("id", "query", "product_uid", "relevance")
+    return with_query(of_products(tables.judged)).select("id", "query", "product_uid", "relevance")
 
 
 def split_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's distance from the mean of the n - 1 others in its group is n / (n - 1) times its distance
     from the mean of all n. So the errors follow from each group's moments, and nothing is joined.
     """
-    ratings = Tables(spark, data_dir).rated.dropna(subset=["relevance"])
+    ratings = Tables(spark, data_dir).judged
     overall_mean, n = ratings.agg(F.avg("relevance")).scalar(), F.col("n")
 
     def by_group(predictor: str, key: str) -> DataFrame:
@@ -48,11 +48,33 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sqrt(F.sum(n * F.col("mean_error")) / F.sum(n)).alias("rmse"),
         )
 
-    constant = ratings.selectExpr("'overall_mean' AS predictor", "count(*) AS n_pairs", "0L AS n_fallback", "stddev_pop(relevance) AS rmse")
+    constant = ratings.selectExpr(
+        "'overall_mean' AS predictor", "count(*) AS n_pairs", "0L AS n_fallback", "stddev_pop(relevance) AS rmse"
+    )
     predictors = [constant, by_group("query_mean", "search_term"), by_group("product_mean", "product_uid")]
     return union_all(predictors).fillna(0, ["n_pairs", "n_fallback"])
 
 
+def rating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far ratings of the same query and product differ, which is the least error any model can reach.
+
+    There is one row per grade of the mean rating. ``noise_rmse`` is the pooled standard deviation
+    within the ``n_repeated`` combinations that were rated more than once.
+    """
+    n, by_combination = F.col("n"), _ratings(Tables(spark, data_dir)).groupBy("query", "product_uid")
+    combinations = by_combination.agg(
+        F.count("*").alias("n"),
+        F.round(F.avg("relevance"), 9).alias("mean"),
+        F.var_pop("relevance").alias("variance"),
+    )
+    by_grade = combinations.where(n > 1).groupBy(grade_of("mean").alias("grade"))
+    return by_grade.agg(
+        F.count("*").alias("n_repeated"),
+        F.sum(n).alias("n_ratings"),
+        F.sqrt(F.sum(n * F.col("variance")) / F.sum(n - 1)).alias("noise_rmse"),
+    )
+
+
 def poorly_served_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the queries for which raters found no fitting product, with the candidates still to be scored."""
     pairs = Tables(spark, data_dir).pairs.where("source = 'unrated' OR relevance IS NOT NULL")
@@ -75,10 +97,8 @@ def poorly_served_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_relevance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize human ratings by brand, to see whose products search presents well or badly."""
     tables = Tables(spark, data_dir)
-    products = (
-        tables.rated.dropna(subset=["relevance"])
-        .groupBy("product_uid")
-        .agg(F.count("*").alias("n"), F.sum("relevance").alias("total"), F.count_if(is_poor("relevance")).alias("n_poor"))
+    products = tables.judged.groupBy("product_uid").agg(
+        F.count("*").alias("n"), F.sum("relevance").alias("total"), F.count_if(is_poor("relevance")).alias("n_poor")
     )
     branded = skew_join(products, normalized_brands(tables.attributes), "product_uid").fillna({"brand": MISSING_BRAND})
     return branded.groupBy("brand").agg(

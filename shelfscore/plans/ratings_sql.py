@@ -18,6 +18,15 @@ SELECT predictor, count(*) AS n_pairs, count(*) - count(guess) AS n_fallback,
     sqrt(avg((coalesce(guess, overall) - relevance) ** 2)) AS rmse
 FROM guesses GROUP BY predictor"""
 
+RATING_NOISE = f"""
+WITH repeated AS (
+    SELECT {normalized("search_term")} AS query, count(*) AS n, avg(relevance) AS mean, var_samp(relevance) AS variance
+    FROM rated_pairs WHERE query IS NOT NULL AND product_uid IS NOT NULL AND relevance IS NOT NULL
+    GROUP BY query, product_uid HAVING n > 1)
+SELECT floor(round(mean, 9) + 0.5)::INT AS grade, count(*) AS n_repeated, sum(n)::BIGINT AS n_ratings,
+    sqrt(sum((n - 1) * variance) / sum(n - 1)) AS noise_rmse
+FROM repeated GROUP BY grade"""
+
 POORLY_SERVED_QUERIES = f"""
 WITH used AS (
     SELECT {normalized("search_term")} AS query, product_uid, relevance FROM rated_pairs

@@ -21,7 +21,7 @@ from shelfscore.operators.lexicon import Lexicon
 from shelfscore.plans.features import model_features
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
-from shelfscore.runtime.session import in_parallel
+from shelfscore.runtime.session import side_by_side
 from shelfscore.sources.tables import Tables
 
 
@@ -35,19 +35,21 @@ def _unrated(features: DataFrame) -> DataFrame:
     return features.where(F.col("source") == "unrated")
 
 
+def _fit_model(tables: Tables, lexicon: Lexicon | None, settings: ForestSettings) -> RelevanceModel:
+    catalog = tables.descriptions, tables.attributes, tables.stop_words
+    return RelevanceModel.fit(tables.rated, *catalog, lexicon, settings)
+
+
 def standing_model(tables: Tables, model_dir: str, settings: ForestSettings = STANDARD_FOREST) -> RelevanceModel:
     """The model saved in ``model_dir``. If there is none, one is first trained on the supplied vectors."""
     if not saved_versions(tables.spark, model_dir):
-        catalog = tables.descriptions, tables.attributes
-        RelevanceModel.fit(tables.rated, *catalog, tables.stop_words, Lexicon(tables.word_vectors), settings).save(model_dir)
+        _fit_model(tables, Lexicon(tables.word_vectors), settings).save(model_dir)
     return RelevanceModel.load(tables.spark, model_dir)
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings: ForestSettings = STANDARD_FOREST) -> None:
     """Learn shared word vectors and a forest from the rated pairs, and save them as one model."""
-    tables = Tables(spark, data_dir)
-    model = RelevanceModel.fit(tables.rated, tables.descriptions, tables.attributes, tables.stop_words, settings=settings)
-    model.save(model_dir)
+    _fit_model(Tables(spark, data_dir), None, settings).save(model_dir)
 
 
 def score_pairs(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -84,11 +86,11 @@ def prediction_intervals(
     """
     features = _all_features(spark, data_dir).withColumn("side", F.when(F.col("source") == "rated", side_of("id")))
     train = features.where(F.col("side") == "train")
-    steps = [
+    forest, out_of_fold = side_by_side(
+        spark,
         lambda: fit_forest(train, settings=settings),
         lambda: materialize(out_of_fold_predictions(train, settings).select("label", "prediction"), "out-of-fold"),
-    ]
-    forest, out_of_fold = in_parallel(spark, lambda step: step(), steps)
+    )
     bounded = calibrate_intervals(out_of_fold, coverage).apply(forest.predict(features))
     return bounded.select("source", "id", "label", "side", "prediction", "lower_bound", "upper_bound")
 
@@ -100,7 +102,9 @@ def explain_predictions(spark: SparkSession, data_dir: str, settings: ForestSett
     return explained.select("id", assemble_features(), "prediction", "base_value", "contributions")
 
 
-def rerank_candidates(spark: SparkSession, data_dir: str, k: int = 10, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+def rerank_candidates(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Order each query's unrated candidate products by predicted relevance and keep the best ones."""
     tables = Tables(spark, data_dir)
     pairs = tables.pairs.withColumns({"term": F.col("search_term"), "candidate": F.col("product_uid")})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from shelfscore.operators.frames import union_all, with_query
 from shelfscore.operators.lexicon import Lexicon
 from shelfscore.operators.neighbours import nearest_neighbours
 from shelfscore.operators.search import search_titles
+from shelfscore.operators.sketches import frequent_items
 from shelfscore.runtime.scratch import materialize
-from shelfscore.runtime.sizing import shuffle_partitions, spread
+from shelfscore.runtime.sizing import spread
 from shelfscore.sources.tables import Tables
 
 
@@ -42,30 +41,19 @@ def approx_nearest_products(spark: SparkSession, data_dir: str, k: int = 10, rea
     lexicon = Lexicon(tables.word_vectors)
     queries = _embedded(_queries(tables.pairs), "query", lexicon).selectExpr("query AS seeker", "vector")
     products = _embedded(main_titles(tables.pairs), "title", lexicon).selectExpr("product_uid AS item", "vector")
-    return nearest_neighbours(queries, products, k, reach).selectExpr("seeker AS query", "place", "item AS product_uid", "cosine")
+    nearest = nearest_neighbours(queries, products, k, reach)
+    return nearest.selectExpr("seeker AS query", "place", "item AS product_uid", "cosine")
 
 
 def query_topic_clusters(spark: SparkSession, data_dir: str, n_topics: int = 20) -> DataFrame:
     """Sort all queries into topics by their text vectors; a query without a known word gets none."""
     tables = Tables(spark, data_dir)
-    queries = materialize(_embedded(spread(_queries(tables.pairs), "query"), "query", Lexicon(tables.word_vectors)), "queries")
+    queries = materialize(_embedded(_queries(tables.pairs), "query", Lexicon(tables.word_vectors)), "queries")
     has_meaning = is_nonzero("vector")
     return union_all([assign_topics(queries.where(has_meaning), n_topics), queries.where(~has_meaning)]).drop("vector")
 
 
 def approx_frequent_queries(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the head queries that fill at least ``share`` of the scoring backlog, without shuffling it.
-
-    Every task fills a frequent-items sketch, and the sketches are merged in two steps. Counts are
-    off by less than a quarter of ``share``, so no head query is missed, and none below half of
-    ``share`` is listed.
-    """
-    tracked = math.ceil(16 / share)
+    """Find the head queries that fill at least ``share`` of the scoring backlog, where relevance pays most."""
     queries = with_query(spread(Tables(spark, data_dir).unrated.select("search_term")))
-    merge_group = F.spark_partition_id() % math.isqrt(shuffle_partitions(queries))
-    partial = queries.withColumn("merge_group", merge_group).groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(query, {tracked})").alias("sketch"), F.count("*").alias("n")
-    )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_pairs")
-    listed = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (query, estimated_pairs)", "total_pairs")
-    return listed.where(F.col("estimated_pairs") >= 0.75 * share * F.col("total_pairs"))
+    return frequent_items(queries, "query", share).toDF("query", "estimated_pairs", "total_pairs")

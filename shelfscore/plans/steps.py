@@ -32,10 +32,8 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the four input tables."""
     tables = Tables(spark, data_dir)
-    return frames.union_all(
-        tables.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("n_rows"))
-        for table in FEEDS.values()
-    )
+    counts = {table: tables.read(table).agg(F.count("*").alias("n_rows")) for table in FEEDS.values()}
+    return frames.stack("table_name", counts)
 
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,9 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every search term both ways: into tokens, which may be empty, and into words."""
     pairs = spread(Tables(spark, data_dir).pairs, "id")
-    return pairs.select("source", "id", text.tokenize("search_term").alias("tokens"), text.words("search_term").alias("words"))
+    return pairs.select(
+        "source", "id", text.tokenize("search_term").alias("tokens"), text.words("search_term").alias("words")
+    )
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,45 +8,45 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import remove_stop_words, words
 from shelfscore.models.word2vec import fit_word_vectors
 from shelfscore.operators.catalog import select_attribute
-from shelfscore.operators.frames import top_k, union_all
+from shelfscore.operators.features import catalog_texts
+from shelfscore.operators.frames import one_row_each, stack, top_k, with_pair_words
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.neighbours import nearest_neighbours
 from shelfscore.operators.query_analysis import spelling_fixes
+from shelfscore.operators.sketches import vocabulary_sizes
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
-from shelfscore.runtime.session import small_frame
 from shelfscore.runtime.sizing import spread
 from shelfscore.sources.outputs import write_table
 from shelfscore.sources.tables import Tables
 
 TEXT_FIELDS = ("query", "title", "description", "brand")
 
-# HyperLogLog with 2^14 buckets has a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def _field_texts(tables: Tables) -> DataFrame:
     """(field, text) for every non-null text of the four fields, repeats included."""
-    texts = (
-        tables.pairs.select("search_term"),
-        tables.pairs.select("product_title"),
-        tables.descriptions.select("product_description"),
-        select_attribute(tables.attributes).select("value"),
-    )
-    tagged = union_all(rows.dropna().select(F.lit(field), "*").toDF("field", "text") for field, rows in zip(TEXT_FIELDS, texts))
-    return spread(tagged)
+    texts = {
+        "query": tables.pairs.selectExpr("search_term AS text"),
+        "title": tables.pairs.selectExpr("product_title AS text"),
+        "description": tables.descriptions.selectExpr("product_description AS text"),
+        "brand": select_attribute(tables.attributes).selectExpr("value AS text"),
+    }
+    return spread(stack("field", texts).dropna())
 
 
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word per text field, and show which are stop words and which have a supplied vector."""
     tables = Tables(spark, data_dir)
-    worded = _field_texts(tables).select("field", words("text").alias("words"))
     # One pass counts both ways: a row lists all its words, and then each distinct one once more.
-    listed = worded.select(
-        "field", F.size("words").alias("n_uses"), F.posexplode(F.concat("words", F.array_distinct("words"))).alias("at", "word")
+    listed = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("at", "word")
+    is_use = F.col("at") < F.size("words")
+    counts = (
+        _field_texts(tables)
+        .withColumn("words", words("text"))
+        .select("*", listed)
+        .groupBy("field", "word")
+        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("n_rows"))
     )
-    is_use = F.col("at") < F.col("n_uses")
-    counts = listed.groupBy("field", "word").agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("n_rows"))
     return counts.join(tables.word_vectors.selectExpr("word", "true AS listed"), "word", "left").select(
         *counts.columns,
         F.col("word").isin(tables.stop_words).alias("is_stop_word"),
@@ -55,29 +55,9 @@ def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words and texts per field, to size a word-vector model before fitting it.
-
-    One pass builds a sketch per field, and the row for 'all' merges those sketches.
-    """
-    uses = _field_texts(Tables(spark, data_dir)).select(
-        "field", F.xxhash64("text").alias("text_hash"), words("text").alias("words")
-    ).select("*", F.posexplode_outer("words").alias("at", "word"))
-    once_per_text = F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text_hash"))
-    sketches = uses.groupBy("field").agg(
-        F.count("word").alias("n_words"),
-        F.hll_sketch_agg(F.when(F.isnotnull("word"), F.xxhash64("word")), SKETCH_BITS).alias("words"),
-        F.hll_sketch_agg(once_per_text, SKETCH_BITS).alias("texts"),
-    )
-    estimates = (
-        sketches.withColumn("field", F.explode(F.array("field", F.lit("all"))))
-        .groupBy("field")
-        .agg(
-            F.sum("n_words").alias("n_words"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("words", "texts")],
-        )
-    )
-    fields = small_frame(spark, [(field,) for field in (*TEXT_FIELDS, "all")], "field string")
-    return fields.join(estimates, "field", "left").fillna(0)
+    """Estimate the distinct words and texts per field, to size a word-vector model before fitting it."""
+    sizes = vocabulary_sizes(_field_texts(Tables(spark, data_dir)))
+    return one_row_each(sizes, "field", [*TEXT_FIELDS, "all"]).fillna(0)
 
 
 def query_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,43 +69,48 @@ def query_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find query words that the paired products' text lacks; well-rated misses point to synonyms."""
     tables = Tables(spark, data_dir)
-    rated = spread(tables.rated.dropna(subset=["relevance"]), "id").withColumn("title_words", words("product_title"))
-    asked = rated.withColumn("word", F.explode(remove_stop_words(F.array_distinct(words("search_term")), tables.stop_words)))
-    # Both sides of the join have at most two rows per product and word, however hot the product is.
-    checks = asked.groupBy("product_uid", "word", F.array_contains("title_words", F.col("word")).alias("in_title")).agg(
-        F.count("*").alias("n"), F.sum("relevance").alias("total")
+    rated = spread(tables.judged, "id").withColumn("title_words", words("product_title"))
+    word, asked = F.col("word"), remove_stop_words(F.array_distinct(words("search_term")), tables.stop_words)
+    # However many pairs a product has, its texts are searched only once or twice for each word.
+    checks = (
+        rated.withColumn("word", F.explode(asked))
+        .groupBy("product_uid", "word", F.array_contains("title_words", word).alias("in_title"))
+        .agg(F.count("*").alias("n"), F.sum("relevance").alias("total"))
+    )
+    checks = materialize(checks, "asked-words")
+    texts = catalog_texts(tables.descriptions, tables.attributes, tables.stop_words)
+    outcomes = (
+        skew_join(checks, texts, "product_uid")
+        .groupBy(*checks.columns)
+        .agg((F.count_if(F.col("in_title") | F.array_contains("words", word)) > 0).alias("matched"))
     )
-    texts = spread(tables.descriptions.union(select_attribute(tables.attributes)).toDF("product_uid", "text"))
-    catalog_words = texts.select("product_uid", F.explode(words("text")).alias("word"), F.lit(True).alias("in_catalog")).distinct()
-
-    matched, n, total = F.col("in_title") | F.isnotnull("in_catalog"), F.col("n"), F.col("total")
-    kinds = {"unmatched": ~matched, "matched": matched}
-    counts = {kind: F.sum(F.when(test, n).otherwise(0)) for kind, test in kinds.items()}
-    means = {kind: F.try_divide(F.sum(F.when(test, total)), counts[kind]) for kind, test in kinds.items()}
-    return (
-        checks.join(catalog_words, ["product_uid", "word"], "left")
-        .groupBy("word")
-        .agg(*[counts[kind].alias(f"n_{kind}") for kind in kinds], *[means[kind].alias(f"{kind}_relevance") for kind in kinds])
-        .where("n_unmatched > 0")
+    kinds = {"unmatched": ~F.col("matched"), "matched": F.col("matched")}
+    counts = {kind: F.sum(F.when(test, F.col("n")).otherwise(0)) for kind, test in kinds.items()}
+    means = {kind: F.try_divide(F.sum(F.when(test, F.col("total"))), counts[kind]) for kind, test in kinds.items()}
+    by_word = outcomes.groupBy("word").agg(
+        *[count.alias(f"n_{kind}") for kind, count in counts.items()],
+        *[mean.alias(f"{kind}_relevance") for kind, mean in means.items()],
     )
+    return by_word.where("n_unmatched > 0")
 
 
 def learned_related_words(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, min_uses: int = 5
 ) -> DataFrame:
     """Learn ``word_vectors`` from queries and their titles, and list each query word's closest title words."""
-    pairs = spread(Tables(spark, data_dir).pairs, "source", "id")
-    worded = materialize(pairs.select(words("search_term").alias("query"), words("product_title").alias("title")), "sentences")
+    pairs = with_pair_words(spread(Tables(spark, data_dir).pairs, "source", "id"))
+    worded = materialize(pairs.select("query_words", "title_words"), "sentences")
     vectors = write_table(
-        fit_word_vectors(worded.select(F.concat("query", "title").alias("words"))),
+        fit_word_vectors(worded.select(F.concat("query_words", "title_words").alias("words"))),
         files.join(output_folder(spark, output_dir), "word_vectors"),
     )
 
-    def common_in(field: str) -> DataFrame:
+    def common_in(field: str, role: str) -> DataFrame:
         counts = worded.select(F.explode(field).alias("word")).groupBy("word").count()
-        return vectors.join(counts.where(F.col("count") >= min_uses), "word", "semi").select("word", "embedding")
+        common = vectors.join(counts.where(F.col("count") >= min_uses), "word", "semi")
+        return common.selectExpr(f"word AS {role}", "embedding AS vector")
 
     # One more than needed, because a word that titles use too is its own nearest neighbour.
-    near = nearest_neighbours(common_in("query").toDF("seeker", "vector"), common_in("title").toDF("item", "vector"), k + 1)
-    others = near.where("seeker <> item").selectExpr("seeker AS word", "item AS related_word", "cosine")
-    return top_k(others, ["word"], [F.desc("cosine"), "related_word"], k).select("word", "place", "related_word", "cosine")
+    near = nearest_neighbours(common_in("query_words", "seeker"), common_in("title_words", "item"), k + 1)
+    others = top_k(near.where("seeker <> item"), ["seeker"], ["place"], k)
+    return others.selectExpr("seeker AS word", "place", "item AS related_word", "cosine")

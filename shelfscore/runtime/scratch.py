@@ -8,25 +8,46 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfscore.runtime import files
 
-_RUN_FOLDER = f"shelfscore-{uuid.uuid4().hex}"
+_current_folder = ContextVar("scratch_folder", default=f"shelfscore-{uuid.uuid4().hex}")
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscore-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A location that nothing has used yet and that every executor can reach."""
-    if _shared_folder(spark) is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscore-"))
-    return files.join(_shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_shared_folder(spark), _current_folder.get(), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder, and remove that folder when the block ends.
+
+    Frames that were made inside the block must not be used after it.
+    """
+    own_folder = f"shelfscore-{uuid.uuid4().hex}"
+    system, path = files.resolve(spark, files.join(_shared_folder(spark), own_folder))
+    outer = _current_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _current_folder.reset(outer)
+        system.delete(path, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -46,11 +67,3 @@ def materialize_with_totals(rows: DataFrame, label: str, /, **totals: Column) ->
     observation = Observation()
     observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
     return materialize(observed, label), observation.get
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made; frames that read from it stop working."""
-    shared = _shared_folder(spark)
-    if shared is not None:
-        system, own_folder = files.resolve(spark, files.join(shared, _RUN_FOLDER))
-        system.delete(own_folder, True)

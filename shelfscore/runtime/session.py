@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str = "shelfscore", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session; whatever ``settings`` or the cluster set wins over the defaults."""
+    """Start a session without a web page. ``settings`` and the cluster's own win over ``SESSION_DEFAULTS``."""
     conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
     conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
     conf.setAll(list((settings or {}).items()))
@@ -51,5 +52,10 @@ def in_parallel(
 ) -> list[Result]:
     """Submit the Spark jobs of independent pieces of work side by side; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """``in_parallel`` for a few different steps that take no argument."""
+    return in_parallel(spark, lambda step: step(), steps)

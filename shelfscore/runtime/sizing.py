@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Less stored input than this is not worth a task of its own.
+LEAST_BYTES_PER_TASK = 16 << 10
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -28,7 +31,16 @@ def reads_little(rows: DataFrame) -> bool:
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's own size check lets it broadcast ``rows`` in a join."""
-    return _bytes_of(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+    estimate = _bytes_of(rows._jdf.queryExecution().optimizedPlan())
+    return estimate <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from Parquet files, so that a few columns can be read cheaply."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,15 +48,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal ``rows`` out to all cores ahead of costly per-row work, if their scan cannot fill them.
+    """Deal ``rows`` out to the cores ahead of costly per-row work, if their scan cannot fill them.
 
-    Inputs that are large enough to give every core a full split are left alone, so this never
-    shuffles a big table.
+    An input with a file or a full split for every core is left alone, so this never shuffles a big table.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if size >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, *by)
+    wanted = min(cores, size // LEAST_BYTES_PER_TASK)
+    return rows.repartition(wanted, *by) if wanted > len(rows._jdf.inputFiles()) else rows
 
 
 def training_partitions(spark: SparkSession, amount: int, least: int, most: int) -> int:
@@ -54,4 +68,4 @@ def training_partitions(spark: SparkSession, amount: int, least: int, most: int)
     cost more than they save.
     """
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(amount / most))
-    return max(2, min(wanted, math.ceil(amount / least)))
+    return max(1, min(wanted, math.ceil(amount / least)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.operators.frames import union_all
 from shelfscore.runtime import files
-from shelfscore.runtime.sizing import shuffle_partitions, spread
+from shelfscore.runtime.sizing import spread
 from shelfscore.sources.records import ACCEPTED, type_records
 from shelfscore.sources.schemas import FEEDS, TABLES
 
@@ -39,9 +39,7 @@ def _records(deliveries: DataFrame) -> DataFrame:
         return some.select("file_id", "feed", numbered).where(F.col("record_no") > 0)
 
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    of_large_files = cut(deliveries.where(is_large)).repartition(
-        shuffle_partitions(deliveries), "file_id", "record_no"
-    )
+    of_large_files = cut(deliveries.where(is_large)).repartition("file_id", "record_no")
     return cut(spread(deliveries.where(~is_large))).unionByName(of_large_files)
 
 

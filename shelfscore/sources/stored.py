@@ -55,8 +55,9 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        writer = typed.write.partitionBy(self.partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.join(self.path, f"{kind}-{number:012d}-{uuid.uuid4().hex}"))
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        folder = files.join(self.path, f"{kind}-{number:012d}-{uuid.uuid4().hex}")
+        writer.parquet(folder, partitionBy=self.partition_by)
 
     def _read(self, *folders: str) -> DataFrame:
         if not folders:

@@ -1,4 +1,4 @@
-"""The input tables of one data folder."""
+"""Finding and opening the input tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfscore.operators.frames import union_all
+from shelfscore.operators.frames import stack
 from shelfscore.runtime import files
 from shelfscore.sources.csv_files import read_input_csv
 from shelfscore.sources.deliveries import read_delivery_folder
@@ -29,30 +28,36 @@ MAX_STOP_WORDS = 10_000
 class Tables:
     """Finds each table as ``<name>.parquet`` or, for pairs and catalog, as ISO-8859-1 CSV.
 
-    Tables are opened on first use, and their columns and types are checked then.
+    The folders are searched in order. A table is opened on first use, and its columns and types are
+    checked then.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, str(data_dir)
+    def __init__(self, spark: SparkSession, *data_dirs: str):
+        self.spark, self.data_dirs = spark, [str(folder) for folder in data_dirs]
 
     def read(self, table: str) -> DataFrame:
-        if self._has(f"{table}.parquet"):
-            return check_schema(self.spark.read.parquet(self._path(f"{table}.parquet")), table)
-        for name in CSV_NAMES.get(table, ()):
-            if self._has(name):
-                return read_input_csv(self.spark, self._path(name), TABLES[table])
-        raise FileNotFoundError(f"{self.data_dir} has no table {table}")
+        path = self._find(f"{table}.parquet", *CSV_NAMES.get(table, ()))
+        if path is None:
+            raise FileNotFoundError(f"there is no table {table} in {', '.join(self.data_dirs)}")
+        if path.endswith(".csv"):
+            return read_input_csv(self.spark, path, TABLES[table])
+        return check_schema(self.spark.read.parquet(path), table)
 
     def stream(self, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
-        """The table's Parquet files as a stream, which also picks up files that are added later."""
+        """The table's Parquet files in the first folder as a stream, with those that are added later."""
         reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
         # Written as a pattern, the location may be a single file as well as a folder.
-        return reader.parquet(self._path(f"{table}.{{parquet}}"))
+        return reader.parquet(files.join(self.data_dirs[0], f"{table}.{{parquet}}"))
 
     @cached_property
     def rated(self) -> DataFrame:
         return self.read("rated_pairs")
 
+    @cached_property
+    def judged(self) -> DataFrame:
+        """The rated pairs whose rating is not null."""
+        return self.rated.where("relevance IS NOT NULL")
+
     @cached_property
     def unrated(self) -> DataFrame:
         return self.read("unrated_pairs")
@@ -60,8 +65,7 @@ class Tables:
     @cached_property
     def pairs(self) -> DataFrame:
         """Both pair tables, told apart by ``source``; unrated pairs have a null relevance."""
-        sources = {"rated": self.rated, "unrated": self.unrated}
-        return union_all(rows.select(F.lit(source).alias("source"), "*") for source, rows in sources.items())
+        return stack("source", {"rated": self.rated, "unrated": self.unrated})
 
     @cached_property
     def descriptions(self) -> DataFrame:
@@ -74,8 +78,8 @@ class Tables:
     @cached_property
     def deliveries(self) -> DataFrame:
         """The table ``input_files``, or the files in a folder of that name."""
-        if self._has("input_files") and not self._has("input_files.parquet"):
-            return read_delivery_folder(self.spark, self._path("input_files"))
+        if not self._find("input_files.parquet") and (folder := self._find("input_files")):
+            return read_delivery_folder(self.spark, folder)
         return self.read("input_files")
 
     @cached_property
@@ -93,15 +97,13 @@ class Tables:
     @cached_property
     def stop_words(self) -> list[str]:
         """The words of the table ``stop_words``, or Spark's English list without that table."""
-        if not self._has("stop_words.parquet"):
+        if not self._find("stop_words.parquet"):
             return sorted(StopWordsRemover.loadDefaultStopWords("english"))
         listed = self.read("stop_words").take(MAX_STOP_WORDS + 1)
         if len(listed) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words lists more than {MAX_STOP_WORDS} words")
         return sorted(row.word for row in listed)
 
-    def _path(self, name: str) -> str:
-        return files.join(self.data_dir, name)
-
-    def _has(self, name: str) -> bool:
-        return files.exists(self.spark, self._path(name))
+    def _find(self, *names: str) -> str | None:
+        paths = (files.join(folder, name) for folder in self.data_dirs for name in names)
+        return next((path for path in paths if files.exists(self.spark, path)), None)

@@ -14,7 +14,7 @@ from shelfscore.functions.ratings import is_poor
 from shelfscore.functions.text import match_score, normalize, words
 from shelfscore.models.forest import STANDARD_FOREST, ForestSettings
 from shelfscore.operators.catalog import BRAND_ATTRIBUTE, brand_lookup
-from shelfscore.operators.changes import deciding_edits
+from shelfscore.operators.changes import as_unedited, deciding_edits
 from shelfscore.operators.features import FEATURE_COLUMNS
 from shelfscore.operators.frames import with_query
 from shelfscore.operators.joins import skew_join
@@ -38,7 +38,7 @@ def stream_file_ingest(
         "feed string, id bigint, product_uid bigint, product_title string, search_term string, relevance double",
     )
     records = accepted_records(Tables(spark, data_dir).stream("input_files"), *PAIR_FEEDS)
-    store_batches(first_arrivals(records.drop("file_id")), table, every=every).awaitTermination()
+    store_batches(first_arrivals(records.drop("file_id")), table, every=every)
     return table.read()
 
 
@@ -54,7 +54,7 @@ def stream_score_pairs(
     model = standing_model(tables, files.join(folder, "model"), settings)
     catalog = materialize(model.prepare_catalog(tables.descriptions, tables.attributes), "catalog")
     table = AppendTable(spark, files.join(folder, "pair_scores"), f"id bigint, {FEATURE_COLUMNS}, prediction double")
-    store_batches(tables.stream("unrated_pairs"), table, lambda batch: model.score(batch, catalog), every).awaitTermination()
+    store_batches(tables.stream("unrated_pairs"), table, lambda batch: model.score(batch, catalog), every)
     return table.read()
 
 
@@ -78,7 +78,7 @@ def stream_query_ratings(
         F.max("relevance").alias("max_relevance"),
         F.count_if(is_poor("relevance")).alias("n_poor"),
     )
-    store_batches(scoreboard, table, every=every).awaitTermination()
+    store_batches(scoreboard, table, every=every)
     return table.read()
 
 
@@ -99,7 +99,8 @@ def stream_ranker_daily_quality(
     ratings = materialize(mean_ratings(tables.rated), "ratings")
 
     def updated_days(results: DataFrame) -> DataFrame:
-        added = skew_join(results, ratings, ["query", "product_uid"]).groupBy(*keys).agg(
+        judged = skew_join(results, ratings, ["query", "product_uid"])
+        added = judged.groupBy(*keys).agg(
             F.count("*").alias("n_results"),
             F.count_if("no_match").alias("n_no_match"),
             F.count("rating").alias("n_judged"),
@@ -118,7 +119,7 @@ def stream_ranker_daily_quality(
         "product_uid",
         (match_score(words("search_term"), words("product_title")) == 0).alias("no_match"),
     )
-    store_batches(first_arrivals(log), table, updated_days, every).awaitTermination()
+    store_batches(first_arrivals(log), table, updated_days, every)
     return table.read().withColumn("mean_relevance", F.try_divide("rating_sum", "n_judged")).drop("rating_sum")
 
 
@@ -137,8 +138,8 @@ def stream_brand_upserts(
         "product_uid bigint, brand string, change_id bigint, changed_at timestamp, removed boolean",
         keys=["product_uid"],
     )
-    table.start_with(brand_lookup(tables.attributes).selectExpr("*", "NULL AS change_id", "NULL AS changed_at", "false AS removed"))
+    table.start_with(as_unedited(brand_lookup(tables.attributes)))
     edits = tables.stream("attribute_changes").where(F.col("name") == BRAND_ATTRIBUTE)
     latest = deciding_edits(edits, ["product_uid"]).withColumn("brand", F.coalesce("value", F.lit("")))
-    store_batches(latest, table, every=every).awaitTermination()
+    store_batches(latest, table, every=every)
     return table.read().where(~F.col("removed")).drop("removed")

@@ -6,10 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import materialize
+from shelfscore.runtime.scratch import materialize, temporary_scratch
 from shelfscore.sources.stored import AppendTable
 
 
@@ -30,21 +29,26 @@ def store_batches(
     table: AppendTable,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     every: str | None = None,
-) -> StreamingQuery:
-    """Start committing each micro-batch, or ``prepare`` of it, to ``table`` under the batch's number.
+) -> None:
+    """Commit each micro-batch, or ``prepare`` of it, to ``table`` under the batch's number.
 
     The stream's progress is kept in the table's folder. A batch that is replayed after a stop finds
-    its commit finished and stores nothing. With ``every``, such as '1 minute', the stream keeps
-    running; without, it stops once it has caught up.
+    its commit finished and stores nothing. With ``every``, such as '1 minute', this runs until
+    the stream is stopped; without, it returns once the stream has caught up.
     """
 
     def store(batch: DataFrame, number: int) -> None:
         # Spark commits the stream's state as the batch is computed, so every batch runs exactly once.
         if number in table.commits():
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with temporary_scratch(batch.sparkSession):
             table.commit(prepare(materialize(batch, "batch")) if prepare else batch, number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.join(table.path, "_progress"))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(store).start()
+    query = timed.foreachBatch(store).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

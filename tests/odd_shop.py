@@ -132,7 +132,11 @@ FILES = [
     ),
     (2, "unrated", b'\nid,product_uid,product_title,search_term\n1,7,"""",""""""\n+2,07.00,\x85,na\n1,7,"""",""""""\n'),
     (3, "unrated", b"id,product_uid,product_title,search_term\n"),
-    (4, "descriptions", b'"product_uid","product\ndescription"\n7,"' + b'long ""text"",\n' * 3000 + b'"\n8,NaN\n9\n""\n'),
+    (
+        4,
+        "descriptions",
+        b'"product_uid","product\ndescription"\n7,"' + b'long ""text"",\n' * 3000 + b'"\n8,NaN\n9\n""\n',
+    ),
     (5, "attributes", b"product_uid,name,value\n7.0,MFG Brand Name,007\n,,\n8,,\n,Color,Red\n9,Size,1.50\n.,a,b\n"),
     (6, "attributes", b"product_uid,name,value"),
 ]

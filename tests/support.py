@@ -70,7 +70,9 @@ def assert_rows(found, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(result, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    assert result.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)
+    ]
     assert_rows(result, as_tuples(expected))
 
 

@@ -14,7 +14,17 @@ from shelfscore.operators.components import connected_components
 from shelfscore.operators.features import FEATURES
 from shelfscore.operators.frames import split_rows
 from shelfscore.operators.rankers import bootstrap_mean_gain
-from shelfscore.plans import evaluation, features, features_sql, profiling, rankers, rankers_sql, ratings, search, vocabulary
+from shelfscore.plans import (
+    evaluation,
+    features,
+    features_sql,
+    profiling,
+    rankers,
+    rankers_sql,
+    ratings,
+    search,
+    vocabulary,
+)
 from shelfscore.runtime.session import small_frame
 from tests.odd_shop import BRAND
 from tests.support import as_tuples, assert_rows, query_of, read_rows, run_sql, words_of, write_tables
@@ -26,7 +36,9 @@ def data_dir(request) -> str:
 
 
 def usable_ratings(data_dir: str) -> list[tuple]:
-    rows = [(id_, query_of(term), product, rating) for id_, product, _, term, rating in read_rows(data_dir, "rated_pairs")]
+    rows = [
+        (id_, query_of(term), product, rating) for id_, product, _, term, rating in read_rows(data_dir, "rated_pairs")
+    ]
     return [row for row in rows if row[1] and None not in row]
 
 
@@ -75,7 +87,9 @@ def test_intent_groups_follow_every_chain(spark, data_dir):
 
 def test_components_of_long_chains_and_a_hub(spark):
     scrambled = random.Random(0).sample(range(-300, 0), 300)
-    edges = [*zip(range(200), range(1, 201)), *zip(scrambled, scrambled[1:]), *[(2**63 - 1, n) for n in range(500, 900)]]
+    edges = [
+        *zip(range(200), range(1, 201)), *zip(scrambled, scrambled[1:]), *[(2**63 - 1, n) for n in range(500, 900)]
+    ]
     found = connected_components(small_frame(spark, [*edges, *edges[:9], (1000, 1000)], "a bigint, b bigint"))
     assert_rows(found, [(node, min(group)) for node, group in components_of(edges).items() if node != min(group)])
 
@@ -121,10 +135,14 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_head_queries_are_found_among_more_than_a_sketch_holds(spark, tmp_path):
-    counts = {"hot": 100_000, **{f"query {n}": n for n in range(100, 400, 5)}, **{f"rare {n}": 1 for n in range(185_000)}}
+    counts = {
+        "hot": 100_000, **{f"query {n}": n for n in range(100, 400, 5)}, **{f"rare {n}": 1 for n in range(185_000)}
+    }
     terms = [*Counter(counts).elements(), None, " "]
     random.Random(0).shuffle(terms)
-    data_dir = write_tables(tmp_path, unrated_pairs=[(n, None, None, term and f" {term.upper()}") for n, term in enumerate(terms)])
+    data_dir = write_tables(
+        tmp_path, unrated_pairs=[(n, None, None, term and f" {term.upper()}") for n, term in enumerate(terms)]
+    )
     found, total = search.approx_frequent_queries(spark, data_dir).collect(), sum(counts.values())
     assert {query for query, n in counts.items() if n >= 0.001 * total} <= {row.query for row in found}
     for query, estimate, total_pairs in found:
@@ -136,7 +154,9 @@ def test_the_bootstrap_agrees_with_the_normal_interval(spark):
     spreads = dict(gains.groupBy("ranker").agg(F.stddev_pop("gain") / math.sqrt(450)).collect())
     for ranker, n_queries, mean, lower, upper in bootstrap_mean_gain(gains).collect():
         error = spreads.pop(ranker)
-        assert (n_queries, lower, upper) == pytest.approx((450, mean - 1.96 * error, mean + 1.96 * error), abs=error / 2)
+        assert (n_queries, lower, upper) == pytest.approx(
+            (450, mean - 1.96 * error, mean + 1.96 * error), abs=error / 2
+        )
     assert not spreads
 
 
@@ -167,7 +187,9 @@ def test_query_sizes_are_compared_with_title_and_attributes(spark, tmp_path):
         tmp_path,
         rated_pairs=[],
         unrated_pairs=[(n, *pair) for n, (pair, _) in enumerate(cases)],
-        product_attributes=[(1, "Width (in.)", "0.5"), (1, "Width (in.)", "0.5"), (1, None, "32 oz."), (None, "Size", "12 V")],
+        product_attributes=[
+            (1, "Width (in.)", "0.5"), (1, "Width (in.)", "0.5"), (1, None, "32 oz."), (None, "Size", "12 V")
+        ],
     )
     expected = [("unrated", n, *outcome) for n, (_, outcome) in enumerate(cases)]
     assert_rows(features.measure_match_features(spark, data_dir), expected)

@@ -56,6 +56,7 @@ STATEMENTS = {
     vocabulary.query_spelling_fixes: vocabulary_sql.SPELLING_FIXES,
     vocabulary.unmatched_query_words: vocabulary_sql.UNMATCHED_WORDS,
     ratings.baseline_rmse: ratings_sql.BASELINE_ERRORS,
+    ratings.rating_noise: ratings_sql.RATING_NOISE,
     ratings.poorly_served_queries: ratings_sql.POORLY_SERVED_QUERIES,
     ratings.brand_relevance_summary: ratings_sql.BRAND_RATINGS,
     search.catalog_search: search_sql.BEST_WORD_MATCHES,

@@ -22,7 +22,9 @@ SMALL = ForestSettings(num_trees=30, max_depth=4)
 @pytest.fixture(scope="module")
 def examples(spark):
     """The label follows title_match and, less, title_cosine; query_length is constant."""
-    rows = spark.range(0, 1500, 1, 2).withColumns({name: F.round(F.rand(100 * n), 2) for n, name in enumerate(FEATURES)})
+    rows = spark.range(0, 1500, 1, 2).withColumns(
+        {name: F.round(F.rand(100 * n), 2) for n, name in enumerate(FEATURES)}
+    )
     label = 1 + F.col("title_match") + F.col("title_cosine") / 2 + F.rand(1000) / 4
     return materialize(rows.withColumns({"label": label, "query_length": F.lit(3)}))
 
@@ -36,7 +38,7 @@ def test_predictions_and_importances_equal_spark_ml(spark, examples, tmp_path):
     vectors = with_ml_vector(examples, FEATURES)
     model = RandomForestRegressor(numTrees=7, maxDepth=10, seed=1).fit(vectors)
     model.save(str(tmp_path / "model"))
-    forest = Forest(spark, read_nodes(spark, tmp_path / "model").toArrow(), FEATURES, ForestSettings(7, 10))
+    forest = Forest(spark, read_nodes(spark, tmp_path / "model"), FEATURES, ForestSettings(7, 10))
     expected = as_tuples(model.transform(vectors).select("id", "prediction"))
     assert_rows(forest.predict(examples).select("id", "prediction"), expected, 1e-12)
     assert list(forest.importances().values()) == pytest.approx(model.featureImportances.toArray())
@@ -49,7 +51,9 @@ def test_groves_add_up_to_one_forest_of_different_trees(forest):
 
 
 def test_a_cut_off_forest_is_the_forest_grown_that_deep(examples):
-    deep, shallow = (fit_forest(examples, ["title_match"], ForestSettings(trees, depth)) for trees, depth in [(30, 5), (25, 2)])
+    deep, shallow = (
+        fit_forest(examples, ["title_match"], ForestSettings(trees, depth)) for trees, depth in [(30, 5), (25, 2)]
+    )
     cut = deep.predict_nested(examples, [(25, 2)]).select("id", F.col("predictions")[0])
     assert_rows(cut, as_tuples(shallow.predict(examples).select("id", "prediction")))
     with pytest.raises(ValueError, match="lie within"):

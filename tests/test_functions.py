@@ -58,7 +58,9 @@ def test_cutting_agrees_with_spark_ml_and_python(spark, texts):
 
 def test_stop_words_go_as_in_spark_ml(spark):
     remover = StopWordsRemover(inputCol="t", outputCol="by_spark_ml")
-    rows = remover.transform(small_frame(spark, [(["the", "bolt", "", "in", "in.", "it's", "bolt"],)], "t array<string>"))
+    rows = remover.transform(
+        small_frame(spark, [(["the", "bolt", "", "in", "in.", "it's", "bolt"],)], "t array<string>")
+    )
     kept = rows.select("by_spark_ml", text.remove_stop_words("t", remover.getStopWords())).first()
     assert kept[0] == kept[1] == ["bolt", "", "in.", "bolt"]
     assert len(rows.select(text.remove_stop_words("t", [])).first()[0]) == 7

@@ -29,7 +29,9 @@ STATUSES = ("wrong_width", "blank", "bad_number", "accepted")
 def read_record(fields: list[str], kinds: str) -> tuple[str, tuple]:
     if len(fields) != len(kinds):
         return "wrong_width", ()
-    texts = [None if field in ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None") else field for field in fields]
+    texts = [
+        None if field in ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None") else field for field in fields
+    ]
     if not any(texts):
         return "blank", ()
     values = []
@@ -72,7 +74,9 @@ def data_dir(request) -> str:
 def test_feeds_become_typed_tables(spark, data_dir, tmp_path):
     files = read_rows(data_dir, "input_files")
     assert_rows(ingest.ingest_pair_files(spark, data_dir, tmp_path), accepted_pairs(files))
-    for feed, job in {"descriptions": ingest.ingest_description_files, "attributes": ingest.ingest_attribute_files}.items():
+    for feed, job in {
+        "descriptions": ingest.ingest_description_files, "attributes": ingest.ingest_attribute_files
+    }.items():
         expected = [(file_id, *values) for file_id, name, _, values in read_files(files) if name == feed and values]
         assert_rows(job(spark, data_dir, tmp_path), expected)
     assert Tables(spark, tmp_path).pairs.count() == len(accepted_pairs(files))
@@ -82,7 +86,9 @@ def test_report_accounts_for_every_record(spark, data_dir, tmp_path):
     files = read_rows(data_dir, "input_files")
     outcomes = Counter((file_id, status) for file_id, _, status, _ in read_files(files))
     counts = {(file_id, feed): [outcomes[file_id, status] for status in STATUSES] for file_id, feed, _ in files}
-    assert_rows(ingest.ingest_file_report(spark, data_dir, tmp_path), [(*file, sum(n), *n) for file, n in counts.items()])
+    assert_rows(
+        ingest.ingest_file_report(spark, data_dir, tmp_path), [(*file, sum(n), *n) for file, n in counts.items()]
+    )
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     faults = [outcome for outcome in outcomes.elements() if outcome[1] in ("wrong_width", "bad_number")]
@@ -110,7 +116,9 @@ def test_input_csv_is_typed_by_position(spark, tmp_path):
     assert_rows(read_input_csv(spark, path, TABLES["product_descriptions"]), expected)
 
 
-@pytest.mark.parametrize(("record", "fault"), [("12.5,x", "bad_number"), ("1,x,y", "wrong_width"), ("1", "wrong_width")])
+@pytest.mark.parametrize(
+    ("record", "fault"), [("12.5,x", "bad_number"), ("1,x,y", "wrong_width"), ("1", "wrong_width")]
+)
 def test_input_csv_never_drops_a_record_silently(spark, tmp_path, record, fault):
     (tmp_path / "bad.csv").write_text(f"k,v\n{record}\n")
     with pytest.raises(PySparkException, match=fault):

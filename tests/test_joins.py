@@ -9,7 +9,9 @@ from tests.support import as_tuples, assert_rows, session_settings
 
 # Keys that are hot on the left, on the right, on both sides and without any partner, with copies and nulls.
 LEFT = [(key, n % 7) for key, rows in {1: 40, 2: 1, 3: 9, 4: 20, 6: 1, 8: 1, None: 15}.items() for n in range(rows)]
-RIGHT = [(key, f"v{n % 5}") for key, rows in {1: 1, 2: 30, 3: 8, 5: 20, 6: 1, 9: 1, None: 15}.items() for n in range(rows)]
+RIGHT = [
+    (key, f"v{n % 5}") for key, rows in {1: 1, 2: 30, 3: 8, 5: 20, 6: 1, 9: 1, None: 15}.items() for n in range(rows)
+]
 
 
 @pytest.mark.usefixtures("as_if_huge")

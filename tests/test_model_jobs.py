@@ -44,7 +44,10 @@ def root_mean_square(errors) -> float:
 
 
 def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
-    return [tuple(None if pd.isna(value) else value for value in row) for row in frame[list(columns)].itertuples(index=False)]
+    return [
+        tuple(None if pd.isna(value) else value for value in row)
+        for row in frame[list(columns)].itertuples(index=False)
+    ]
 
 
 def written(folder) -> list[tuple]:
@@ -55,7 +58,9 @@ def written(folder) -> list[tuple]:
 
 def check_scores(scores: pd.DataFrame, vectors: pd.DataFrame, used=FEATURES) -> pd.DataFrame:
     """One prediction on the scale per unrated pair, decided by its features and rising with the title match."""
-    joined = vectors.query("source == 'unrated'").merge(scores, "outer", on="id", suffixes=("", "_found"), validate="1:1")
+    joined = vectors.query("source == 'unrated'").merge(
+        scores, "outer", on="id", suffixes=("", "_found"), validate="1:1"
+    )
     assert joined["prediction"].between(1, 3).all() and joined["source"].notna().all()
     assert joined["prediction"].corr(joined["title_match"]) > 0.2
     assert used is None or joined.groupby(list(used))["prediction"].nunique().max() == 1
@@ -123,7 +128,9 @@ def test_cross_validate_grid(spark, shop, lexical):
 @pytest.mark.slow
 def test_run_from_files(spark, shop, tmp_path):
     records = read_files(read_rows(shop, "input_files"))
-    typed = {table: [values for _, name, _, values in records if name == feed and values] for feed, table in FEEDS.items()}
+    typed = {
+        table: [values for _, name, _, values in records if name == feed and values] for feed, table in FEEDS.items()
+    }
     enriched = run_sql(write_tables(tmp_path / "typed", **typed, stop_words=[]), classic_sql.ENRICHED_PAIRS).to_pandas()
 
     found = classic.run_from_files(spark, shop, tmp_path).toPandas()
@@ -132,7 +139,9 @@ def test_run_from_files(spark, shop, tmp_path):
     scored, holdout = found.query("side == 'scored'"), found.query("side == 'holdout'")
     assert_rows(written(tmp_path / "predictions"), rows_of(scored, "id", "prediction"))
     assert_rows(written(tmp_path / "holdout_predictions"), rows_of(holdout, "id", "prediction"))
-    assert found["holdout_rmse"].to_numpy() == pytest.approx(root_mean_square(holdout["prediction"] - holdout["relevance"]))
+    assert found["holdout_rmse"].to_numpy() == pytest.approx(
+        root_mean_square(holdout["prediction"] - holdout["relevance"])
+    )
 
 
 @pytest.mark.slow
@@ -210,7 +219,9 @@ def test_candidates_are_ranked_by_their_best_prediction(spark, small_shop, monke
     expected = [
         (query, place, len(scores), product, scores[product])
         for query, scores in best.items()
-        for place, (_, product) in enumerate(sorted((-score, product) for product, score in scores.items())[:10], start=1)
+        for place, (_, product) in enumerate(
+            sorted((-score, product) for product, score in scores.items())[:10], start=1
+        )
     ]
     assert_rows(scoring.rerank_candidates(spark, small_shop), expected)
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from shelfscore.plans import catalog, catalog_sql, features_sql, profiling
 from shelfscore.runtime.session import small_frame
 from shelfscore.sources.stored import AppendTable, KeyedTable
-from tests.odd_shop import CHANGES, ODD_SHOP
+from tests.odd_shop import BRAND, CHANGES, ODD_SHOP, at
 from tests.support import as_tuples, assert_matches_sql, assert_rows, run_sql, write_tables
 
 SCHEMA = "key int, value string"
@@ -48,7 +48,9 @@ def test_edits_may_be_merged_in_any_portions_and_again(spark, odd_shop, tmp_path
     data, out = tmp_path / "data", tmp_path / "out"
     newest_first = sorted(CHANGES, key=lambda edit: (edit[5], edit[0]), reverse=True)
     for edits in (newest_first[:-3], newest_first[-3:]):
-        merged = catalog.merge_attribute_changes(spark, write_tables(data, **ODD_SHOP | {"attribute_changes": edits}), out)
+        merged = catalog.merge_attribute_changes(
+            spark, write_tables(data, **ODD_SHOP | {"attribute_changes": edits}), out
+        )
     assert_matches_sql(merged, odd_shop, catalog_sql.MERGED_ATTRIBUTES)
 
     stored_files = sorted(out.rglob("*"))
@@ -66,6 +68,15 @@ def test_refreshed_features_equal_a_full_rebuild(spark, odd_shop, tmp_path):
     assert_rows(spark.read.parquet(str(upserted)).select("source", "id"), as_tuples(changed.select("source", "id")))
 
 
+def test_a_later_refresh_takes_back_an_earlier_one(spark, tmp_path):
+    edits = [(1, 6, BRAND, "Nut Co", False, at(1), at(1)), (2, 6, BRAND, "Empty", False, at(2), at(2))]
+    for known in (edits[:1], edits):
+        data_dir = write_tables(tmp_path / "data", **ODD_SHOP | {"attribute_changes": known})
+        changed = catalog.refresh_changed_features(spark, data_dir, tmp_path / "out")
+    assert set(as_tuples(changed.select("old_brand", "new_brand"))) == {("Nut Co", "Empty")}
+    assert_matches_sql(catalog.feature_store(spark, tmp_path / "out").read(), data_dir, features_sql.MATCH_FEATURES)
+
+
 def test_profiles_replace_the_earlier_table(spark, odd_shop, small_shop, tmp_path):
     catalog.product_profiles(spark, small_shop, tmp_path)
     catalog.product_profiles(spark, odd_shop, tmp_path)
@@ -74,6 +85,8 @@ def test_profiles_replace_the_earlier_table(spark, odd_shop, small_shop, tmp_pat
 
 def test_offending_rows_are_stored_whole(spark, odd_shop, tmp_path):
     profiling.validate_inputs(spark, odd_shop, tmp_path)
-    stored = spark.read.parquet(str(tmp_path / "offending_rows")).where("table_name = 'rated_pairs' AND rule = 'bad_rating'")
+    stored = spark.read.parquet(str(tmp_path / "offending_rows")).where(
+        "table_name = 'rated_pairs' AND rule = 'bad_rating'"
+    )
     expected = [row for row in ODD_SHOP["rated_pairs"] if row[0] in (12, 16, 17)]
     assert_rows([tuple(json.loads(row.row).values()) for row in stored.collect()], expected)

@@ -34,7 +34,9 @@ def test_resent_files_store_no_record_twice(spark, tmp_path):
 
 
 def test_all_sample_deliveries_are_streamed(spark, shop):
-    assert_rows(jobs.stream_file_ingest(spark, shop), {row[1:] for row in accepted_pairs(read_rows(shop, "input_files"))})
+    assert_rows(
+        jobs.stream_file_ingest(spark, shop), {row[1:] for row in accepted_pairs(read_rows(shop, "input_files"))}
+    )
 
 
 def test_ratings_are_neither_lost_nor_counted_twice(spark, odd_shop, tmp_path):
@@ -62,6 +64,8 @@ def test_streamed_scores_equal_a_batch_with_the_one_saved_model(spark, odd_shop,
     assert len(saved_versions(spark, tmp_path / "out" / "model")) == 1
 
     tables, model = Tables(spark, odd_shop), RelevanceModel.load(spark, tmp_path / "out" / "model")
-    assert_rows(stored, as_tuples(model.score(tables.unrated, model.prepare_catalog(tables.descriptions, tables.attributes))))
-    features = f"SELECT * EXCLUDE (source, label, features) FROM ({features_sql.FEATURE_VECTORS}) WHERE source = 'unrated'"
-    assert_matches_sql(stored.drop("prediction"), odd_shop, features)
+    assert_rows(
+        stored, as_tuples(model.score(tables.unrated, model.prepare_catalog(tables.descriptions, tables.attributes)))
+    )
+    unrated = f"FROM ({features_sql.FEATURE_VECTORS}) WHERE source = 'unrated'"
+    assert_matches_sql(stored.drop("prediction"), odd_shop, f"SELECT * EXCLUDE (source, label, features) {unrated}")

@@ -37,7 +37,9 @@ def true_neighbours(seekers: dict, items: dict, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
 def test_texts_are_averaged_alike_by_broadcast_and_by_join(spark, max_broadcast_bytes):
-    vectors = small_frame(spark, [("a", [2.0, 0.0]), ("b", [None, 4.0]), ("c", [3.0])], "word string, embedding array<float>")
+    vectors = small_frame(
+        spark, [("a", [2.0, 0.0]), ("b", [None, 4.0]), ("c", [3.0])], "word string, embedding array<float>"
+    )
     cases = [
         (["a", "b"], [1.0, 2.0]),
         (["a", "b"], [1.0, 2.0]),
@@ -69,19 +71,25 @@ def test_no_sentences_give_no_vectors(spark):
 def test_field_vectors_cover_all_tokens_and_bring_neighbours_close(spark, shop):
     rated = [row for row in run_sql(shop, classic_sql.PAIR_TOKENS).to_pylist() if row["source"] == "rated"]
     learned = as_tuples(classic.fit_word_vectors(spark, shop))
-    counts = Counter((field, token) for row in rated for field in ("query", "title", "brand") for token in row[f"{field}_tokens"])
+    counts = Counter(
+        (field, token) for row in rated for field in ("query", "title", "brand") for token in row[f"{field}_tokens"]
+    )
     assert_rows([row[:3] for row in learned], [(*key, count) for key, count in counts.items()])
 
     vectors = {token: embedding for field, token, _, embedding in learned if field == "title"}
     firsts, seconds = zip(*[couple for row in rated for couple in zip(row["title_tokens"], row["title_tokens"][1:])])
     shuffled = np.random.default_rng(0).permutation(seconds)
-    near, apart = (np.mean([cosine_of(vectors[a], vectors[b]) for a, b in zip(firsts, others)]) for others in (seconds, shuffled))
+    near, apart = (
+        np.mean([cosine_of(vectors[a], vectors[b]) for a, b in zip(firsts, others)]) for others in (seconds, shuffled)
+    )
     assert near > apart
 
 
 def test_equal_tokens_get_equal_learned_vectors(spark, odd_shop):
     embedded = steps.embed_text(spark, odd_shop).collect()
-    assert_rows([row[:2] for row in embedded], [row[:2] for row in as_tuples(run_sql(odd_shop, classic_sql.PAIR_TOKENS))])
+    assert_rows(
+        [row[:2] for row in embedded], [row[:2] for row in as_tuples(run_sql(odd_shop, classic_sql.PAIR_TOKENS))]
+    )
     queries = {row.id: row.query_vec for row in embedded if row.source == "rated"}
     assert queries[1] == queries[14] != queries[10] == [0.0] * 10
 
@@ -90,7 +98,9 @@ def test_neighbours_are_exact_with_copies_and_split_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
     random = np.random.default_rng(0)
     items = dict(enumerate([*random.normal(size=(900, 10)), *[np.ones(10)] * 450, np.zeros(10)]))
-    seekers = {f"s{n}": vector for n, vector in enumerate([*random.normal(size=(200, 10)), *[np.ones(10)] * 100, np.zeros(10)])}
+    seekers = {
+        f"s{n}": vector for n, vector in enumerate([*random.normal(size=(200, 10)), *[np.ones(10)] * 100, np.zeros(10)])
+    }
     found = neighbours.nearest_neighbours(
         small_frame(spark, seekers.items(), "seeker string, vector array<double>"),
         small_frame(spark, items.items(), "item bigint, vector array<double>"),
@@ -103,8 +113,12 @@ def test_neighbours_are_exact_with_copies_and_split_cells(spark, monkeypatch):
 def test_related_words_agree_with_the_stored_vectors(spark, request, data, tmp_path):
     data_dir = request.getfixturevalue(data)
     related = vocabulary.learned_related_words(spark, data_dir, tmp_path)
-    vectors = {row.word: np.array(row.embedding) for row in spark.read.parquet(str(tmp_path / "word_vectors")).collect()}
-    in_titles, in_queries = (Counter(word for row in all_pairs(data_dir) for word in words_of(row[at])) for at in (2, 3))
+    vectors = {
+        row.word: np.array(row.embedding) for row in spark.read.parquet(str(tmp_path / "word_vectors")).collect()
+    }
+    in_titles, in_queries = (
+        Counter(word for row in all_pairs(data_dir) for word in words_of(row[at])) for at in (2, 3)
+    )
     assert set(vectors) == set(in_titles | in_queries)
     common = [{word: vectors[word] for word, uses in counts.items() if uses >= 5} for counts in (in_queries, in_titles)]
     assert_rows(related, true_neighbours(*common, 5))
@@ -123,13 +137,17 @@ def test_nearest_products_are_nearly_the_true_ones(spark, request, data):
     found = sorted(as_tuples(search.approx_nearest_products(spark, data_dir)))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([cosine_of(queries[row[0]], products[row[2]]) for row in found], abs=1e-9)
+    assert [row[3] for row in found] == pytest.approx(
+        [cosine_of(queries[row[0]], products[row[2]]) for row in found], abs=1e-9
+    )
     assert np.mean([cosine >= tenth_best[query] - 1e-6 for query, _, _, cosine in found]) >= 0.95
 
 
 def test_topics_are_settled_k_means_clusters(spark, shop):
     lexicon, found = dict(read_rows(shop, "word_vectors")), search.query_topic_clusters(spark, shop).toPandas()
-    assert dict(zip(found["query"], found["n_pairs"])) == Counter(filter(None, (query_of(row[3]) for row in all_pairs(shop))))
+    assert dict(zip(found["query"], found["n_pairs"])) == Counter(
+        filter(None, (query_of(row[3]) for row in all_pairs(shop)))
+    )
     vectors = np.array([vector_of(query.split(" "), lexicon) for query in found["query"]])
     assert (found["topic"].notna() == vectors.any(axis=1)).all()
 
