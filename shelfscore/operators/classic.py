@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.text import match_score, remove_stop_words, tokenize, word_count
 from shelfscore.operators.catalog import of_products, select_attribute
 from shelfscore.operators.features import closeness
+from shelfscore.operators.frames import with_computed
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VectorSpace
 from shelfscore.runtime.sizing import spread, will_broadcast
@@ -71,10 +72,10 @@ def tokenize_pairs(
 
 def with_match_scores(tokenized: DataFrame) -> DataFrame:
     """Add the three match scores, and drop the description, which nothing else needs."""
-    scores: dict[str, Column] = {
+    scores = {
         f"{field}_match": match_score("query_tokens", f"{field}_tokens") for field in ("title", "brand", "description")
     }
-    return tokenized.withColumns(scores).drop("description_tokens")
+    return with_computed(tokenized, **scores).drop("description_tokens")
 
 
 def with_text_vectors(tokenized: DataFrame, space: VectorSpace) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import match_score, overlap_points, overlaps, word_count
 from shelfscore.functions.vectors import cosine_similarity, euclidean_distance, or_zeros
 from shelfscore.operators.catalog import brand_words, description_words
-from shelfscore.operators.frames import stack, with_pair_words
+from shelfscore.operators.frames import stack, with_computed, with_pair_words
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VectorSpace
 from shelfscore.runtime.sizing import spread
@@ -98,7 +98,7 @@ def _kept(pairs: DataFrame) -> list[str]:
 
 def _with_title_match(pairs: DataFrame) -> DataFrame:
     scores = {"title_match": match_score("query_words", "title_words"), "query_length": word_count("search_term")}
-    return with_pair_words(spread(pairs, *_kept(pairs))).withColumns(scores).drop("search_term", "product_title")
+    return with_computed(with_pair_words(spread(pairs, *_kept(pairs))), **scores).drop("search_term", "product_title")
 
 
 def _embed_own_text(rows: DataFrame, space: VectorSpace) -> DataFrame:

@@ -48,22 +48,20 @@ def skew_join(
     if (reads_little(left) and reads_little(right)) or will_broadcast(right):
         return left.join(right, keys, how)
 
-    has_key = reduce(and_, map(F.isnotnull, keys))
-    right = right if how == "full" else right.where(has_key)
-    right = right.select(*keys).distinct() if how in _FILTERING_JOINS else right
-    right = right if is_stored(right) else materialize(right, "join-side")
+    left_keys = (left if left_keys is None else left_keys).select(*keys)
+    right = _stored_partners(right, left_keys, how)
     if will_broadcast(right):
         return left.join(right, keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType.simpleString()) for key in keys])
-    shapes = _hot_key_grids(left if left_keys is None else left_keys, right, key_hash)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in left_keys.dtypes])
+    shapes = _hot_key_grids(left_keys, right, key_hash)
     if not shapes:
         return left.join(right, keys, how)
 
     grids = F.broadcast(small_frame(left.sparkSession, shapes, "_key bigint, _height int, _width int"))
     left, right = (side.join(grids, key_hash == F.col("_key"), "left").drop("_key") for side in (left, right))
-    left_cells = _in_cells(left, has_key, "_height", "_width", "_left_copies")
-    right_cells = _in_cells(right, has_key, "_width", "_height", "_right_copies")
+    left_cells = _in_cells(left, keys, "_height", "_width", "_left_copies")
+    right_cells = _in_cells(right, keys, "_width", "_height", "_right_copies")
     joined = left_cells.join(right_cells, [*keys, "_height_at", "_width_at"], how)
     if how in ("left", "full"):
         # A row is copied only if its key has partners, so a copy that met none is not an unmatched row.
@@ -72,6 +70,23 @@ def skew_join(
     return joined.drop("_height_at", "_width_at", "_left_copies", "_right_copies")
 
 
+def _is_filled(keys: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, keys))
+
+
+def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str) -> DataFrame:
+    """The right side as a stored table, less the rows that plainly cannot matter."""
+    keys = left_keys.columns
+    if how != "full":
+        # A small left side, such as a micro-batch, picks its partners out of a scan without a shuffle.
+        wanted = left_keys.distinct()
+        is_selective = reads_little(wanted) and will_broadcast(wanted)
+        right = right.join(wanted, keys, "semi") if is_selective else right.where(_is_filled(keys))
+    if how in _FILTERING_JOINS:
+        right = right.select(*keys).distinct()
+    return right if is_stored(right) else materialize(right, "join-side")
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, key_hash: Column) -> list[tuple[int, int, int]]:
     """(key hash, parts of its left rows, parts of its right rows) for the keys with the most work."""
     sides = left.select(key_hash.alias("key"), F.lit(True).alias("is_left")).union(
@@ -94,14 +109,14 @@ def _grid_shape(n_left: int, n_right: int, max_cells: int) -> tuple[int, int]:
     return height, min(math.ceil(cells / height), n_right)
 
 
-def _in_cells(rows: DataFrame, has_key: Column, dealt: str, copied: str, copies: str) -> DataFrame:
+def _in_cells(rows: DataFrame, keys: Sequence[str], dealt: str, copied: str, copies: str) -> DataFrame:
     """Give each row one position along the grid side ``dealt``, and a copy for each along ``copied``."""
     # The partition parts identical rows. Unlike a random number, it is the same when a task is retried.
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     salt = F.xxhash64(F.spark_partition_id(), *hashable)
     return (
         rows.withColumn(f"{dealt}_at", F.when(F.col(dealt) > 1, F.pmod(salt, dealt).cast("int")).otherwise(0))
-        .withColumn(copies, F.when(has_key & (F.col(copied) > 1), F.col(copied)).otherwise(1))
+        .withColumn(copies, F.when(_is_filled(keys) & (F.col(copied) > 1), F.col(copied)).otherwise(1))
         .withColumn(f"{copied}_at", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
         .drop(dealt, copied)
     )

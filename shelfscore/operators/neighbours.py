@@ -39,12 +39,11 @@ def nearest_neighbours(
     items that are at least ``reach`` times as far away as the k-th one returned.
     """
     # Of the items that share a vector, only the k lowest can ever be returned.
-    sides = [_as_units(seekers, size), top_k(_as_units(items, size), ["unit"], ["item"], k).drop("place")]
-    (seekers, _), (items, totals) = in_parallel(
-        items.sparkSession, lambda rows: materialize_with_totals(rows, "units", rows=F.count("*")), sides
-    )
+    items = top_k(_as_units(items, size), ["unit"], ["item"], k).drop("place")
+    items, totals = materialize_with_totals(items, "items", rows=F.count("*"))
     centres = _choose_centres(items, min(math.ceil(math.sqrt(totals["rows"]) / 4), MAX_CELLS), size)
-    items, seekers = (rows.withColumn("cell", _home_cell(centres)) for rows in (items, seekers))
+    filed = [rows.withColumn("cell", _home_cell(centres)) for rows in (items, _as_units(seekers, size))]
+    items, seekers = in_parallel(items.sparkSession, materialize, filed)
 
     at_home = materialize(_search(seekers.withColumn("floor", F.lit(-1.0)), items, k), "neighbours")
     floors = at_home.where(F.col("place") == k).selectExpr("seeker", "cosine AS floor")

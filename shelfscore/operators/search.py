@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.text import match_score, remove_stop_words, words
-from shelfscore.operators.frames import top_k, union_all
+from shelfscore.operators.frames import top_k
 from shelfscore.operators.joins import skew_join
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import in_parallel
@@ -17,6 +17,9 @@ from shelfscore.runtime.sizing import spread
 # A query meets only the titles that hold this many of its rarest words; the rest is checked row by row.
 ANCHOR_WORDS = 3
 
+# Fills up the anchor of a query with fewer words.
+_NO_WORD = ""
+
 
 def search_titles(queries: DataFrame, titles: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
     """(query, place, product_uid, title_match, n_hits): the ``k`` best hits of each query.
@@ -58,35 +61,36 @@ def _with_anchors(queries: DataFrame, stock: DataFrame) -> DataFrame:
     rarity = stock.select(F.explode(F.array_distinct("title_words")).alias("word")).groupBy("word").count()
     counted = skew_join(queries.select("query", F.explode("needed").alias("word")), rarity, "word")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    padded = F.concat(F.sort_array(F.slice("needed", 1, ANCHOR_WORDS)), F.lit([_NO_WORD] * ANCHOR_WORDS))
     return (
         counted.groupBy("query")
         .agg(rarest_first.alias("needed"), F.every(F.isnotnull("count")).alias("all_in_stock"))
         .where("all_in_stock")
         .select(
             "query",
-            F.sort_array(F.slice("needed", 1, ANCHOR_WORDS)).alias("anchor"),
+            F.slice(padded, 1, ANCHOR_WORDS).alias("anchor"),
             F.slice("needed", ANCHOR_WORDS + 1, F.size("needed")).alias("needed"),
         )
     )
 
 
 def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
-    """One row per title and beginning of an anchor that it holds.
+    """One row per title and anchor that it could answer.
 
     Anchors are built up word by word in sorted order, and only those that some query's anchor starts
     with are taken further.
     """
-    level = spread(stock).select(
-        "*", F.array().cast("array<string>").alias("anchor"), F.array_distinct("title_words").alias("rest")
-    )
-    levels = []
-    for length in range(1, ANCHOR_WORDS + 1):
-        longer = level.select("*", F.posexplode("rest").alias("at", "word")).select(
+
+    def extend(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.array_append("rest", _NO_WORD)).alias("at", "word")).select(
             *stock.columns,
             F.array_append("anchor", F.col("word")).alias("anchor"),
             F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
         )
+
+    start = {"anchor": F.array().cast("array<string>"), "rest": F.array_distinct("title_words")}
+    level = extend(spread(stock).withColumns(start))
+    for length in range(1, ANCHOR_WORDS):
         wanted = anchored.select(F.slice("anchor", 1, length).alias("anchor")).distinct()
-        level = skew_join(longer, wanted, "anchor", "semi")
-        levels.append(level.drop("rest"))
-    return union_all(levels)
+        level = extend(skew_join(level, wanted, "anchor", "semi"))
+    return level.drop("rest")

@@ -47,15 +47,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
     """Deal ``rows`` out to the cores ahead of costly per-row work, if their scan cannot fill them.
 
-    An input with a file or a full split for every core is left alone, so this never shuffles a big table.
+    An input is left alone if it has a file for every core or, being ``splittable``, a full split. So
+    this never shuffles a big table.
     """
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    if size >= cores * _settings(rows).filesMaxPartitionBytes():
+    if splittable and size >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
     wanted = min(cores, size // LEAST_BYTES_PER_TASK)
     return rows.repartition(wanted, *by) if wanted > len(rows._jdf.inputFiles()) else rows

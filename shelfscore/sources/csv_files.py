@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfscore.runtime.sizing import spread
 from shelfscore.sources.outputs import check_replaceable
 from shelfscore.sources.records import ACCEPTED, BLANK, NULL_MARKS, type_records
 
@@ -47,7 +48,7 @@ def read_input_csv(
     reader = spark.read.options(
         **_DIALECT, encoding=encoding, multiLine=multi_line, columnNameOfCorruptRecord="misshapen"
     )
-    records = reader.csv(str(path), schema=as_text).select(
+    records = spread(reader.csv(str(path), schema=as_text), splittable=not multi_line).select(
         F.coalesce("misshapen", F.concat_ws(",", *schema.names)).alias("record"),
         F.when(F.isnull("misshapen"), F.array(*schema.names)).otherwise(F.array()).alias("fields"),
     )

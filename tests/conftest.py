@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfscore.operators import joins
 from shelfscore.runtime.session import build_session
 from tests.odd_shop import ODD_SHOP
-from tests.support import session_settings, write_tables
+from tests.support import planned_as_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +39,6 @@ def odd_shop(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Plan as for tables too large to broadcast, in which a handful of rows already make a key hot."""
-    monkeypatch.setattr(joins, "ROWS_PER_CELL", 2)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with planned_as_huge(spark):
         yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from shelfscore.operators import joins
 from shelfscore.sources.schemas import TABLES
 
 
@@ -88,6 +90,14 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def planned_as_huge(spark):
+    """Plan as for tables too large to broadcast, in which a handful of rows already make a key hot."""
+    never_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, never_broadcast), mock.patch.object(joins, "ROWS_PER_CELL", 2):
+        yield
+
+
 def words_of(text: str | None) -> list[str]:
     return [piece.decode() for piece in (text or "").lower().encode().split()]
 

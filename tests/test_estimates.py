@@ -32,6 +32,8 @@ from tests.support import as_tuples, assert_rows, query_of, read_rows, run_sql,
 
 @pytest.fixture(params=["shop", "odd_shop"])
 def data_dir(request) -> str:
+    if request.param == "odd_shop":
+        request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
 
 

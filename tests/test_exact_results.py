@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from shelfscore.plans import (
@@ -26,7 +29,7 @@ from shelfscore.plans import (
 )
 from shelfscore.streaming import jobs as streams
 from shelfscore.streaming import jobs_sql as streams_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned_as_huge
 
 STATEMENTS = {
     classic.enrich_pairs: classic_sql.ENRICHED_PAIRS,
@@ -87,12 +90,33 @@ STATEMENTS = {
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def check_selected_jobs(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """Compare the jobs of the selected tests with their SQL. Alone, each would leave most cores idle."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def check(job: Callable) -> None:
+        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, shop):
+    return check_selected_jobs(request, spark, shop)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_shop):
+    with planned_as_huge(spark):
+        return check_selected_jobs(request, spark, odd_shop)
+
+
 @each_job
-def test_on_the_sample_shop(spark, shop, job):
-    assert_matches_sql(job(spark, shop), shop, STATEMENTS[job])
+def test_on_the_sample_shop(sample_checks, job):
+    sample_checks[job].result()
 
 
 @each_job
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_odd_rows_with_salted_joins(spark, odd_shop, job):
-    assert_matches_sql(job(spark, odd_shop), odd_shop, STATEMENTS[job])
+def test_on_odd_rows_with_salted_joins(odd_checks, job):
+    odd_checks[job].result()

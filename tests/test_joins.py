@@ -40,6 +40,15 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_key, hot_side):
     assert max(sizes) < 0.15 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_small_left_side_needs_no_shuffle_of_a_large_right_side(spark, how, capsys):
+    left, right = small_frame(spark, LEFT, "key bigint, a int"), spark.range(3, 3_000_000).selectExpr("id AS key", "id")
+    joined = skew_join(left, right, "key", how)
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(joined, as_tuples(left.join(right, "key", how)))
+
+
 def test_rejects_a_join_it_cannot_salt(spark):
     with pytest.raises(ValueError, match="how must be"):
         skew_join(spark.range(1), spark.range(1), "id", "cross")
