@@ -10,7 +10,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
+from shelfscore.models.forest import ForestSettings
 from shelfscore.plans import (
     catalog,
     classic,
@@ -75,10 +77,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation.removesuffix(" | None")
+    flag, kind = _flag(parameter.name), parameter.annotation.removesuffix(" | None")
     if kind == "bool":
         command.add_argument(flag, action="store_true")
+    elif isinstance(parameter.default, ForestSettings):
+        for name, default in asdict(parameter.default).items():
+            command.add_argument(_flag(name), type=int, default=default, help="of the forest; default: %(default)s")
     elif parameter.default is parameter.empty or parameter.name == "output_dir":
         command.add_argument(flag, required=True)
     elif kind in _OPTION_TYPES:
@@ -88,6 +97,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, result_path = options.pop("job"), options.pop("result")
+    if "settings" in inspect.signature(job).parameters:
+        options["settings"] = ForestSettings(*[options.pop(field.name) for field in fields(ForestSettings)])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscore").setLevel(logging.INFO)
 

@@ -41,8 +41,9 @@ def read_input_csv(
 ) -> DataFrame:
     """Read an input table from a sender's files, naming and typing columns by position.
 
-    Null marks become null, keys may be written as '7.0', and blank records are dropped. Any other
-    unreadable record fails the job: dirty files belong in ``deliveries``, which sets such records aside.
+    Null marks become null, keys may be written as '7.0', and blank records are dropped. As in a stored
+    table, only a pair's id must be filled. A record that cannot be read fails the job: dirty files
+    belong in ``deliveries``, which sets such records aside.
     """
     as_text = StructType([StructField(name, StringType()) for name in [*schema.names, "misshapen"]])
     reader = spark.read.options(
@@ -55,7 +56,8 @@ def read_input_csv(
     status = F.col("status")
     complaint = F.concat(F.lit(f"{path}: "), status, F.lit(" in record "), "record")
     usable = F.when(status == ACCEPTED, True).when(status == BLANK, False).otherwise(F.raise_error(complaint))
-    return type_records(records, schema, null_marks).where(usable).select(*schema.names)
+    key = "id" if "id" in schema.names else None
+    return type_records(records, schema, key, null_marks).where(usable).select(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, encoding: str = "UTF-8") -> int:

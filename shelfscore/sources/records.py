@@ -18,18 +18,20 @@ NULL_MARKS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None")
 WRONG_WIDTH, BLANK, BAD_NUMBER, ACCEPTED = STATUSES = ("wrong_width", "blank", "bad_number", "accepted")
 
 
-def type_records(records: DataFrame, schema: StructType, null_marks: Sequence[str] = NULL_MARKS) -> DataFrame:
+def type_records(
+    records: DataFrame, schema: StructType, key: str | None, null_marks: Sequence[str] = NULL_MARKS
+) -> DataFrame:
     """Replace the text array ``fields`` by the typed columns of ``schema`` and a ``status``.
 
-    The first column is the record's key and must be filled. A record that cannot be used only gets
-    another status; it never fails the job.
+    The column ``key``, if any, must be filled. A record that cannot be used only gets another status;
+    it never fails the job.
     """
     carried = [name for name in records.columns if name != "fields"]
     cleared = F.transform("fields", lambda field: F.when(~field.isin(*null_marks), field))
     texts = [F.get("texts", index) for index in range(len(schema))]
     values = {field.name: parse_as(text, field.dataType) for text, field in zip(texts, schema)}
 
-    unreadable = F.col(schema.names[0]).isNull()
+    unreadable = F.isnull(key) if key else F.lit(False)
     for text, field in zip(texts, schema):
         if field.dataType != StringType():
             unreadable |= text.isNotNull() & F.col(field.name).isNull()

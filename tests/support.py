@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -39,6 +40,11 @@ def as_tuples(rows) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
+    rows = frame[list(columns)].itertuples(index=False)
+    return [tuple(None if pd.isna(value) else value for value in row) for row in rows]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

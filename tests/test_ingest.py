@@ -9,6 +9,7 @@ from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -18,9 +19,9 @@ from shelfscore.runtime.session import small_frame
 from shelfscore.sources import deliveries
 from shelfscore.sources.csv_files import read_csv, read_input_csv, write_csv
 from shelfscore.sources.schemas import TABLES, SchemaError
-from shelfscore.sources.tables import Tables
+from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import FILES
-from tests.support import as_tuples, assert_rows, read_rows
+from tests.support import as_tuples, assert_rows, read_rows, rows_of
 
 KINDS = {"rated": "iissf", "unrated": "iiss", "descriptions": "is", "attributes": "iss"}
 STATUSES = ("wrong_width", "blank", "bad_number", "accepted")
@@ -111,8 +112,8 @@ def test_deliveries_may_be_plain_files(spark, tmp_path):
 
 def test_input_csv_is_typed_by_position(spark, tmp_path):
     path = tmp_path / "descriptions.csv"
-    path.write_bytes(b'K,V\n1.0,"caf\xe9 3"" pipe, steel"\n,\n\n2,"two\nlines"\n3,N/A\n4,\n5,"c:\\"\n6, spaced ')
-    expected = [(1, 'café 3" pipe, steel'), (2, "two\nlines"), (3, None), (4, None), (5, "c:\\"), (6, " spaced ")]
+    path.write_bytes(b'K,V\n1.0,"caf\xe9 3"" pipe, steel"\n,\n\n2,"two\nlines"\n3,N/A\n4,\n5,"c:\\"\n, spaced ')
+    expected = [(1, 'café 3" pipe, steel'), (2, "two\nlines"), (3, None), (4, None), (5, "c:\\"), (None, " spaced ")]
     assert_rows(read_input_csv(spark, path, TABLES["product_descriptions"]), expected)
 
 
@@ -125,6 +126,14 @@ def test_input_csv_never_drops_a_record_silently(spark, tmp_path, record, fault)
         read_input_csv(spark, tmp_path / "bad.csv", TABLES["product_descriptions"]).collect()
 
 
+def test_tables_exported_by_pandas_are_read_whole(spark, shop, tmp_path):
+    for table, names in CSV_NAMES.items():
+        stored = pd.read_parquet(f"{shop}/{table}.parquet")
+        stored.to_csv(tmp_path / names[-1], index=False, encoding="latin-1", errors="replace")
+        by_pandas = pd.read_csv(tmp_path / names[-1], encoding="latin-1").dropna(how="all")
+        assert_rows(Tables(spark, tmp_path).read(table), rows_of(by_pandas, *stored.columns))
+
+
 def test_written_csv_is_read_alike_by_python_and_spark(spark, tmp_path):
     texts = ['"', '""', 'a"b', '\\"', "\\", " a ", "a,b", "a\rb", "a\r\nb", "\n", "#", "\t", "nan", "é🔨", "", None]
     rows, path = small_frame(spark, enumerate(texts), "id bigint, text string"), tmp_path / "out"

@@ -18,7 +18,7 @@ from shelfscore.plans import classic, classic_sql, evaluation, features_sql, ran
 from shelfscore.sources.schemas import FEEDS
 from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import ODD_SHOP
-from tests.support import as_tuples, assert_rows, match_of, query_of, read_rows, run_sql, words_of, write_tables
+from tests.support import as_tuples, assert_rows, match_of, query_of, read_rows, rows_of, run_sql, words_of, write_tables
 from tests.test_ingest import read_files
 
 TINY_FOREST = ForestSettings(num_trees=5, max_depth=3)
@@ -43,13 +43,6 @@ def root_mean_square(errors) -> float:
     return math.sqrt(np.mean(np.square(errors)))
 
 
-def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
-    return [
-        tuple(None if pd.isna(value) else value for value in row)
-        for row in frame[list(columns)].itertuples(index=False)
-    ]
-
-
 def written(folder) -> list[tuple]:
     frames = [pd.read_csv(path) for path in folder.glob("*.csv")]
     assert all(list(frame.columns) == ["id", "prediction"] for frame in frames)

@@ -8,10 +8,13 @@ from types import SimpleNamespace
 import pytest
 
 from shelfscore import cli
+from shelfscore.models.forest import ForestSettings
+from shelfscore.models.relevance import RelevanceModel
 from shelfscore.plans import catalog_sql
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel
+from tests.odd_shop import UNRATED
 from tests.support import assert_matches_sql
 
 
@@ -43,6 +46,14 @@ def test_a_job_runs_from_the_command_line(spark, odd_shop, tmp_path, capsys):
     assert capsys.readouterr().out.count("rated|") == 2
 
 
+def test_a_model_outlives_the_scratch_of_the_run_that_trained_it(spark, odd_shop, tmp_path):
+    model_dir, result = str(tmp_path / "model"), str(tmp_path / "scores")
+    cli.main(["train_model", odd_shop, "--model-dir", model_dir, "--num-trees", "3", "--max-depth", "2"])
+    cli.main(["score_pairs", odd_shop, "--model-dir", model_dir, "--result", result])
+    assert RelevanceModel.load(spark, model_dir).forest.settings == ForestSettings(3, 2)
+    assert spark.read.parquet(result).count() == len(UNRATED)
+
+
 def test_a_job_that_stores_something_needs_to_be_told_where(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train_and_score", "data"])
