@@ -82,7 +82,8 @@ def _flag(name: str) -> str:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = _flag(parameter.name), parameter.annotation.removesuffix(" | None")
+    flag = _flag(parameter.name)
+    kind = parameter.annotation.removesuffix(" | None")
     if kind == "bool":
         command.add_argument(flag, action="store_true")
     elif isinstance(parameter.default, ForestSettings):
@@ -96,7 +97,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, result_path = options.pop("job"), options.pop("result")
+    job = options.pop("job")
+    result_path = options.pop("result")
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = ForestSettings(*[options.pop(field.name) for field in fields(ForestSettings)])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -19,7 +19,8 @@ class ScoringRun:
     """
 
     def __init__(self, model: RelevanceModel, folder: str):
-        spark, self.model = model.forest.spark, model
+        spark = model.forest.spark
+        self.model = model
         self.backlog = AppendTable(
             spark, files.join(folder, "backlog"), f"id bigint, {FEATURE_COLUMNS}, portion int", partition_by=["portion"]
         )

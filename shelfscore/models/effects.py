@@ -28,7 +28,8 @@ def fit_effects(
         "rating-cells",
         mean=F.try_divide(F.sum("total"), F.sum("n")),
     )
-    mean, n = totals["mean"] or 0.0, F.col("n")
+    mean = totals["mean"] or 0.0
+    n = F.col("n")
     excess = F.col("total") - n * mean
     queries = cells.groupBy("query").agg((F.sum(n) + penalty).alias("mass"), F.sum(excess).alias("query_excess"))
     cells = materialize(skew_join(cells, queries, "query", "inner"), "rating-cells")

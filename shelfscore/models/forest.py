@@ -61,7 +61,9 @@ class Forest:
     """A fitted forest that reads the columns ``features``."""
 
     def __init__(self, spark: SparkSession, nodes: pa.Table, features: Sequence[str], settings: ForestSettings):
-        self.spark, self.features, self.settings = spark, tuple(features), settings
+        self.spark = spark
+        self.features = tuple(features)
+        self.settings = settings
         self.nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -85,7 +87,8 @@ class Forest:
 
         Each step down a tree credits the change in the node's mean label to the feature split on.
         """
-        arrays, depth = self._arrays, self.settings.max_depth
+        arrays = self._arrays
+        depth = self.settings.max_depth
         shared = self.spark.sparkContext.broadcast({**arrays, "credit": self._credits()})
         return (
             self._apply(rows, "contributions", lambda matrix: forest_credits(shared.value, depth, matrix))
@@ -125,7 +128,8 @@ class Forest:
         """The nodes of all trees in one numbering, in which a leaf is its own child."""
         column = {name: self.nodes[name].to_numpy() for name in self.nodes.column_names}
         own = np.arange(len(self.nodes))
-        root, is_leaf = own - column["node"], column["feature"] < 0
+        root = own - column["node"]
+        is_leaf = column["feature"] < 0
         children = [np.where(is_leaf, own, root + column[side]) for side in ("left", "right")]
         return {
             "roots": np.unique(root),
@@ -141,7 +145,9 @@ class Forest:
 
     def _credits(self) -> np.ndarray:
         """For every node, what each feature has been credited on the way from the root."""
-        value, feature, level = self._arrays["value"], self._arrays["feature"], self._arrays["roots"]
+        value = self._arrays["value"]
+        feature = self._arrays["feature"]
+        level = self._arrays["roots"]
         children = self._arrays["children"].reshape(-1, 2)
         credit = np.zeros((len(value), len(self.features)))
         while len(parents := level[children[level, 0] != level]):

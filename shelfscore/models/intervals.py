@@ -24,7 +24,8 @@ class IntervalRule:
 
     def apply(self, predicted: DataFrame) -> DataFrame:
         """Add ``lower_bound`` and ``upper_bound``, which enclose the prediction and stay on the scale."""
-        prediction, band = F.col("prediction"), _band(self.cuts)
+        prediction = F.col("prediction")
+        band = _band(self.cuts)
         lower = F.greatest(prediction + F.get(F.lit(self.below), band), F.lit(self.lowest))
         upper = F.least(prediction + F.get(F.lit(self.above), band), F.lit(self.highest))
         return predicted.withColumns(

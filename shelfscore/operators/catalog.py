@@ -79,7 +79,8 @@ def merge_attributes(attributes: DataFrame, needles: Sequence[str] = ("brand",))
 
 def product_profiles(pairs: DataFrame, descriptions: DataFrame, attributes: DataFrame) -> DataFrame:
     """One wide row per product that any of the tables names."""
-    name, value = F.col("name"), F.col("value")
+    name = F.col("name")
+    value = F.col("value")
     facts = union_all(
         [
             pairs.select("product_uid").distinct(),

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if totals == before:
             return current.selectExpr("high AS node", "low AS root")
-        oriented, before = _small_star(materialize(_large_star(current), "edges")), totals
+        oriented = _small_star(materialize(_large_star(current), "edges"))
+        before = totals
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:

@@ -32,7 +32,8 @@ def compare_sources(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     ``max_gap`` is the Kolmogorov-Smirnov distance. The features must be small whole numbers: it is
     taken exactly from their histograms, and no pair is ever sorted.
     """
-    sources, value = ("rated", "unrated"), F.col("value")
+    sources = ("rated", "unrated")
+    value = F.col("value")
     histogram = (
         rows.unpivot("source", list(features), "feature", "value")
         .groupBy("feature", "value")

@@ -48,16 +48,13 @@ def catalog_texts(
 ) -> DataFrame:
     """The catalog as the features need it: (field, product_uid, words) per distinct text.
 
-    With a ``space``, every row also holds its product's ``brand_vec``. Text is cut into words once
-    per product here, and not once per pair.
+    With a ``space``, the brand rows also hold their product's ``brand_vec``. Text is cut into words
+    once per product here, and not once per pair.
     """
     brands = brand_words(attributes)
-    texts = stack("field", {"brand": brands, "description": description_words(descriptions, stop_words)})
-    if space is None:
-        return texts
-    vectors = space.brand.mean_by(brands, "product_uid", "words", "brand_vec")
-    products = descriptions.select("product_uid").union(brands.select("product_uid"))
-    return skew_join(texts, vectors, "product_uid", left_keys=products)
+    if space is not None:
+        brands = skew_join(brands, space.brand.mean_by(brands, "product_uid", "words", "brand_vec"), "product_uid")
+    return stack("field", {"brand": brands, "description": description_words(descriptions, stop_words)})
 
 
 def match_features(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -68,7 +65,8 @@ def match_features(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     rows = _with_title_match(pairs).drop("title_words")
     joined = skew_join(rows, catalog.select("product_uid", "field", "words"), "product_uid", left_keys=pairs)
-    return _sum_catalog_matches(joined, _kept(pairs)).select(*_kept(pairs), *MATCH_FEATURES)
+    settled = {name: F.max(name) for name in ("title_match", "query_length")}
+    return _sum_catalog_matches(joined, _kept(pairs), settled).select(*_kept(pairs), *MATCH_FEATURES)
 
 
 def pair_features(pairs: DataFrame, catalog: DataFrame, space: VectorSpace) -> DataFrame:
@@ -77,10 +75,12 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, space: VectorSpace) -> D
     rows = embedded.withColumns(closeness("title", space.size)).drop("title_words", "title_vec")
     joined = (
         skew_join(rows, catalog, "product_uid", left_keys=pairs)
-        .withColumn("brand_vec", or_zeros("brand_vec", space.size))
+        .withColumns({"has_brand": F.isnotnull("brand_vec"), "brand_vec": or_zeros("brand_vec", space.size)})
         .withColumns(closeness("brand", space.size))
     )
-    return _sum_catalog_matches(joined, _kept(pairs)).select(*_kept(pairs), *FEATURES)
+    # A brand row knows all six. Any other row does too, for a product without a brand.
+    settled = {name: F.max_by(name, "has_brand") for name in ("title_match", "query_length", *VECTOR_FEATURES)}
+    return _sum_catalog_matches(joined, _kept(pairs), settled).select(*_kept(pairs), *FEATURES)
 
 
 def embed_pairs(pairs: DataFrame, attributes: DataFrame, space: VectorSpace) -> DataFrame:
@@ -105,17 +105,18 @@ def _embed_own_text(rows: DataFrame, space: VectorSpace) -> DataFrame:
     return space.title.embed(space.query.embed(rows, "query_words", "query_vec"), "title_words", "title_vec")
 
 
-def _sum_catalog_matches(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold rows of (pair, catalog text) into one per pair, with brand_match and description_match.
+def _sum_catalog_matches(joined: DataFrame, keys: Sequence[str], settled: dict[str, Column]) -> DataFrame:
+    """Fold rows of (pair, catalog text) into one per pair: brand_match, description_match and ``settled``.
 
     A match score is a sum, so a product's texts are never gathered into one value. The word pairings
-    are streamed through generated code and added up inside the task, which is about three times as
+    are streamed through generated code and added up inside the task, which is over twice as
     fast as array lambdas on long texts. Only one narrow row per pair is shuffled.
     """
     pairings = joined.select("*", F.posexplode_outer("words").alias("word_no", "word")).select(
         "*", F.posexplode_outer("query_words").alias("query_word_no", "query_word")
     )
-    word, query_word = F.col("word"), F.col("query_word")
+    word = F.col("word")
+    query_word = F.col("query_word")
     # The first pairing always passes, so that a pair without any match keeps its row.
     is_first = F.coalesce("word_no", F.lit(0)) + F.coalesce("query_word_no", F.lit(0)) == 0
     points = F.when(overlaps(word, query_word), overlap_points(word, query_word)).otherwise(0)
@@ -123,5 +124,5 @@ def _sum_catalog_matches(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("field") == field, points).otherwise(0)).cast("int").alias(f"{field}_match")
         for field in ("brand", "description")
     ]
-    finished = [F.max(name).alias(name) for name in FEATURES if name in joined.columns]
-    return pairings.where(is_first | overlaps(word, query_word)).groupBy(*keys).agg(*totals, *finished)
+    others = [value.alias(name) for name, value in settled.items()]
+    return pairings.where(is_first | overlaps(word, query_word)).groupBy(*keys).agg(*totals, *others)

@@ -13,13 +13,15 @@ from pyspark.sql.types import MapType
 
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import small_frame
-from shelfscore.runtime.sizing import is_stored, reads_little, shuffle_partitions, will_broadcast
+from shelfscore.runtime.sizing import input_bytes, is_stored, reads_little, shuffle_partitions, will_broadcast
 
-# A key that yields more joined rows than this is cut into cells of about this many.
-ROWS_PER_CELL = 50_000
+# A key is hot if it yields more than one cell's worth of the joined rows. That also bounds the
+# broadcast list of hot keys: there are fewer of them than this many per shuffle partition.
+CELLS_PER_PARTITION = 8
+LEAST_ROWS_PER_CELL = 1_000
 
-# Bounds the broadcast list of hot keys. Any other key yields under 1/10,000 of the joined rows.
-MAX_HOT_KEYS = 10_000
+# A left side that reads less than this is joined sooner than its keys are counted.
+TINY_BYTES = 1 << 20
 
 _FILTERING_JOINS = ("semi", "anti")
 _JOINS = ("inner", "left", "full", *_FILTERING_JOINS)
@@ -45,12 +47,16 @@ def skew_join(
     if how not in _JOINS:
         raise ValueError(f"how must be one of {_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if (reads_little(left) and reads_little(right)) or will_broadcast(right):
+
+    def is_broadcast(side: DataFrame) -> bool:
+        return how != "full" and will_broadcast(side)
+
+    if (input_bytes(left) < TINY_BYTES and reads_little(right)) or is_broadcast(right):
         return left.join(right, keys, how)
 
     left_keys = (left if left_keys is None else left_keys).select(*keys)
     right = _stored_partners(right, left_keys, how)
-    if will_broadcast(right):
+    if is_broadcast(right):
         return left.join(right, keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in left_keys.dtypes])
@@ -80,7 +86,7 @@ def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str) -> DataFr
     if how != "full":
         # A small left side, such as a micro-batch, picks its partners out of a scan without a shuffle.
         wanted = left_keys.distinct()
-        is_selective = reads_little(wanted) and will_broadcast(wanted)
+        is_selective = 10 * input_bytes(wanted) < input_bytes(right) and will_broadcast(wanted)
         right = right.join(wanted, keys, "semi") if is_selective else right.where(_is_filled(keys))
     if how in _FILTERING_JOINS:
         right = right.select(*keys).distinct()
@@ -88,7 +94,7 @@ def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str) -> DataFr
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, key_hash: Column) -> list[tuple[int, int, int]]:
-    """(key hash, parts of its left rows, parts of its right rows) for the keys with the most work."""
+    """(key hash, parts of its left rows, parts of its right rows) for every hot key."""
     sides = left.select(key_hash.alias("key"), F.lit(True).alias("is_left")).union(
         right.select(key_hash, F.lit(False))
     )
@@ -97,14 +103,14 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, key_hash: Column) -> list[
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("n_right"),
     )
     work = F.col("n_left").cast("double") * F.col("n_right")
-    hot = counts.where(work > ROWS_PER_CELL).orderBy(work.desc()).take(MAX_HOT_KEYS)
-    max_cells = 4 * shuffle_partitions(left)
-    return [(key, *_grid_shape(n_left, n_right, max_cells)) for key, n_left, n_right in hot]
+    cell_rows = counts.agg(F.sum(work)).scalar() / (CELLS_PER_PARTITION * shuffle_partitions(left))
+    cells = F.ceil(work / F.greatest(cell_rows, F.lit(LEAST_ROWS_PER_CELL)))
+    hot = counts.withColumn("cells", cells).where("cells > 1").collect()
+    return [(key, *_grid_shape(*sizes)) for key, *sizes in hot]
 
 
-def _grid_shape(n_left: int, n_right: int, max_cells: int) -> tuple[int, int]:
+def _grid_shape(n_left: int, n_right: int, cells: int) -> tuple[int, int]:
     """Cells as near to square as the counts allow, which copies the fewest rows."""
-    cells = min(math.ceil(n_left * n_right / ROWS_PER_CELL), max_cells)
     height = min(max(1, int(math.sqrt(cells * n_left / n_right))), cells, n_left)
     return height, min(math.ceil(cells / height), n_right)
 

@@ -31,7 +31,8 @@ def mean_vectors(texts: pa.Array, row_of: dict[str, int], table: np.ndarray) ->
     """Average the rows of ``table`` for each list of words. Its last row stands for unknown words."""
     coded = texts.flatten().dictionary_encode()
     known = table[[row_of.get(word, -1) for word in coded.dictionary.to_pylist()]]
-    codes, lengths = coded.indices.to_numpy(), texts.value_lengths().fill_null(0).to_numpy()
+    codes = coded.indices.to_numpy()
+    lengths = texts.value_lengths().fill_null(0).to_numpy()
     owners = np.repeat(np.arange(len(texts)), lengths)
     sums = np.column_stack([np.bincount(owners, numbers.take(codes), len(texts)) for numbers in known.T])
     return to_lists(sums / np.maximum(lengths, 1)[:, None])
@@ -39,7 +40,8 @@ def mean_vectors(texts: pa.Array, row_of: dict[str, int], table: np.ndarray) ->
 
 def descend(nodes: dict[str, np.ndarray], root: int, depth: int, rows: np.ndarray) -> Iterator[np.ndarray]:
     """The node of every row after each of ``depth`` steps down one tree. Leaves lead to themselves."""
-    values, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+    values = rows.ravel()
+    starts = np.arange(len(rows)) * rows.shape[1]
     at = np.full(len(rows), root)
     # Every index is in range; "wrap" is merely the fastest of the ways in which numpy can take.
     for _ in range(depth):
@@ -79,7 +81,8 @@ def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def cells_in_reach(units: np.ndarray, homes: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> pa.Array:
     """For each vector, the other cells whose border with its home cell is at most ``reach`` away."""
-    counts, cells = [[0]], []
+    counts = [[0]]
+    cells = []
     for chunk in _chunks(len(units)):
         closeness = units[chunk] @ centres.T
         at_home = np.arange(len(closeness)), homes[chunk]
@@ -96,8 +99,10 @@ def best_in_block(seekers: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each seeker's ``k`` closest items that reach its floor, and any that tie with the last."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(seekers) and len(items):
-        units, candidates = to_matrix(seekers["unit"]), to_matrix(items["unit"]).T
-        floors, kth = seekers["floor"].to_numpy(), -min(k, len(items))
+        units = to_matrix(seekers["unit"])
+        candidates = to_matrix(items["unit"]).T
+        floors = seekers["floor"].to_numpy()
+        kth = -min(k, len(items))
         for chunk in _chunks(len(units)):
             cosines = units[chunk] @ candidates
             hopeful = np.flatnonzero(cosines.max(axis=1) >= floors[chunk] - 1e-12)

@@ -30,7 +30,8 @@ class Lexicon:
     def __init__(self, vectors: DataFrame, size: int = VECTOR_SIZE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         numbers = ", ".join(f"coalesce(double(get(embedding, {i})), 0d)" for i in range(size))
         self.vectors = vectors.selectExpr("word", f"array({numbers}) AS embedding")
-        self.size, self.max_broadcast_bytes = size, max_broadcast_bytes
+        self.size = size
+        self.max_broadcast_bytes = max_broadcast_bytes
 
     def embed(self, rows: DataFrame, words: str, name: str) -> DataFrame:
         """Add the vector of the array column ``words`` as ``name``.

@@ -92,7 +92,8 @@ def bm25_scores(
     sought = skew_join(uses, query_words.distinct(), "word", "semi")
     postings = materialize(sought.groupBy("product_uid", "length", "word").agg(F.count("*").alias("tf")), "postings")
 
-    tf, df = F.col("tf"), F.col("df")
+    tf = F.col("tf")
+    df = F.col("df")
     idf = F.log1p((corpus["documents"] - df + 0.5) / (df + 0.5))
     saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / corpus["mean_length"]))
     weights = skew_join(postings, postings.groupBy("word").agg(F.count("*").alias("df")), "word").select(
@@ -143,7 +144,9 @@ def attribute_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[st
     """Match scores against all of a product's attributes, its colors and its materials, and the best one's name."""
     values = spread(attributes.dropna(), "product_uid", "name", "value").distinct()
     asking = spread(pairs, *keys).select(*keys, "product_uid", words("search_term").alias("query"))
-    word, query_word, score = F.col("word"), F.col("query_word"), F.col("score")
+    word = F.col("word")
+    query_word = F.col("query_word")
+    score = F.col("score")
     scored = (
         skew_join(asking, values.withColumn("words", words("value")), "product_uid", "inner", left_keys=pairs)
         .withColumn("word", F.explode_outer("words"))

@@ -55,7 +55,8 @@ def attribute_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely each attribute is filled and how varied its values are, to pick ones worth using."""
     used = Tables(spark, data_dir).attributes.dropna(subset=["product_uid", "name"])
     by_value = used.groupBy("name", "value").agg(F.count_distinct("product_uid").alias("n"))
-    has_value, n = F.isnotnull("value"), F.col("n")
+    has_value = F.isnotnull("value")
+    n = F.col("n")
     values = by_value.groupBy("name").agg(
         F.sum(F.when(has_value, 0).otherwise(n)).alias("n_null_values"),
         F.count("value").alias("n_distinct_values"),
@@ -82,7 +83,8 @@ def merge_attribute_changes(spark: SparkSession, data_dir: str, output_dir: str
 
     The first run makes the copy. Every run writes only the edits that are newer than what is stored.
     """
-    tables, store = Tables(spark, data_dir), attribute_store(spark, output_folder(spark, output_dir))
+    tables = Tables(spark, data_dir)
+    store = attribute_store(spark, output_folder(spark, output_dir))
     store.start_with(as_unedited(drop_blank_rows(tables.attributes)))
     unapplied = unapplied_edits(tables.attribute_changes, store.read())
     news, totals = materialize_with_totals(unapplied, "edits", rows=F.count("*"))
@@ -103,7 +105,8 @@ def refresh_changed_features(spark: SparkSession, data_dir: str, output_dir: str
     The first run stores the features as they stand before the edits. Every run returns the pairs that
     it changed, and records their products' new brands for the next run to start from.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir)
     store = feature_store(spark, folder)
     applied = KeyedTable(spark, files.join(folder, "brands"), "product_uid bigint, brand string", ["product_uid"])
     if store.is_new():

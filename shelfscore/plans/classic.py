@@ -44,9 +44,11 @@ def export_enriched_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Hand the enriched rated pairs to outside tools as CSV in ``enriched_pairs``, and read them back."""
-    tables, path = Tables(spark, data_dir), files.join(output_folder(spark, output_dir), "enriched_pairs")
+    tables = Tables(spark, data_dir)
+    path = files.join(output_folder(spark, output_dir), "enriched_pairs")
     enriched = classic.enrich_pairs(tables.rated, tables.descriptions, tables.attributes).drop("query_length")
-    log.info("wrote %d enriched pairs to %s", write_csv(enriched, path, single_file), path)
+    n_written = write_csv(enriched, path, single_file)
+    log.info("wrote %d enriched pairs to %s", n_written, path)
     return read_csv(spark, path, enriched.schema)
 
 
@@ -81,7 +83,13 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, grid: Sequence[Candi
     """Show the two-fold cross-validated error of every forest candidate, and which one is best."""
     rated, _ = _rated_features(Tables(spark, data_dir))
     rows, totals = materialize_with_totals(labelled(rated), "features", rows=F.count("*"))
-    return grid_report(spark, tuning.cross_validate(rows, grid), totals["rows"])
+    errors = tuning.cross_validate(rows, grid)
+    best = tuning.best_candidate(errors)
+    return small_frame(
+        spark,
+        [(*astuple(candidate), totals["rows"], error, candidate == best) for candidate, error in errors.items()],
+        "max_depth int, num_trees int, feature_set string, n_rows bigint, mean_rmse double, is_best boolean",
+    )
 
 
 def train_and_score(
@@ -119,7 +127,8 @@ def run_from_files(
     grid: Sequence[Candidate] = STANDARD_GRID,
 ) -> DataFrame:
     """Run the whole job from raw deliveries to both CSV outputs, ``predictions`` and ``holdout_predictions``."""
-    loaded, folder = scratch_path(spark, "loaded"), output_folder(spark, output_dir)
+    loaded = scratch_path(spark, "loaded")
+    folder = output_folder(spark, output_dir)
     load_feeds(Tables(spark, data_dir).deliveries, loaded, *FEEDS)
     tables = Tables(spark, loaded, data_dir)
 
@@ -143,15 +152,6 @@ def field_sentences(tokens: DataFrame) -> dict[str, DataFrame]:
     return {field: tokens.select(F.col(f"{field}_tokens").alias("words")) for field in classic.EMBEDDED_FIELDS}
 
 
-def grid_report(spark: SparkSession, errors: dict[Candidate, float], n_rows: int) -> DataFrame:
-    best = tuning.best_candidate(errors)
-    return small_frame(
-        spark,
-        [(*astuple(candidate), n_rows, error, candidate == best) for candidate, error in errors.items()],
-        "max_depth int, num_trees int, feature_set string, n_rows bigint, mean_rmse double, is_best boolean",
-    )
-
-
 def _rated_features(tables: Tables) -> tuple[DataFrame, VectorSpace]:
     """The rated rows with features and label, and the word vectors that were learned from them."""
     matched = materialize(classic.with_match_scores(tokenized(tables, tables.rated)), "tokens")
@@ -163,15 +163,18 @@ def _score_unrated(
     tables: Tables, rated: DataFrame, space: VectorSpace, settings: ForestSettings, folder: str, single_file: bool
 ) -> DataFrame:
     """Unrated pairs use the rated pairs' word vectors, so the forest meets the features it learned on."""
-    forest, path = fit_forest(rated, settings=settings), files.join(folder, "predictions")
+    forest = fit_forest(rated, settings=settings)
+    path = files.join(folder, "predictions")
     unrated = classic.with_vector_features(classic.with_match_scores(tokenized(tables, tables.unrated)), space)
     predictions = forest.predict(unrated).select("id", "prediction")
-    log.info("wrote %d predictions to %s", write_csv(predictions, path, single_file), path)
+    n_written = write_csv(predictions, path, single_file)
+    log.info("wrote %d predictions to %s", n_written, path)
     return read_csv(tables.spark, path, predictions.schema, multi_line=False)
 
 
 def _tune_and_test(rated: DataFrame, grid: Sequence[Candidate], folder: str, single_file: bool) -> DataFrame:
-    sided, is_holdout = labelled(rated).withColumn("side", side_of("id")), F.col("side") == "holdout"
+    sided = labelled(rated).withColumn("side", side_of("id"))
+    is_holdout = F.col("side") == "holdout"
     tuned = tuning.tune_forest(sided.where(~is_holdout), grid)
     both = union_all([tuned.forest.predict(sided.where(is_holdout)), sided.where(~is_holdout)])
     tested, errors = materialize_with_totals(

@@ -44,7 +44,8 @@ def ingest_attribute_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ingest_file_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every record of every delivery, and put unreadable ones in ``quarantine`` for repair."""
-    deliveries, status = Tables(spark, data_dir).deliveries, F.col("status")
+    deliveries = Tables(spark, data_dir).deliveries
+    status = F.col("status")
     is_faulty = status.isin(WRONG_WIDTH, BAD_NUMBER)
     fault = F.when(is_faulty, F.struct("record_no", "record")).alias("fault")
     records = union_all(parse_feed(deliveries, feed).select("file_id", "status", fault) for feed in FEEDS)

@@ -58,7 +58,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many pairs to be scored have a query, product or words that no rated pair has."""
     tables = Tables(spark, data_dir)
-    rated, unrated = tables.rated, tables.unrated.select("search_term", "product_uid")
+    rated = tables.rated
+    unrated = tables.unrated.select("search_term", "product_uid")
     rated_texts = rated.select(F.explode(F.array("search_term", "product_title")).alias("text")).distinct()
     known_words = rated_texts.select(F.explode(words("text")).alias("word"), F.lit(True).alias("known")).distinct()
     rated_terms = rated.select("search_term").distinct()

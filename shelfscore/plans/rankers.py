@@ -62,7 +62,8 @@ def ranker_predicted_relevance(
 
 def unrated_result_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the query-product pairs that search has shown but nobody has rated, as the next batch to score."""
-    tables, keys = Tables(spark, data_dir), ["query", "product_uid"]
+    tables = Tables(spark, data_dir)
+    keys = ["query", "product_uid"]
     log = with_query(spread(of_products(tables.search_results)))
     by_ranker = (
         log.select("search_id", "slot", "ranker", "searched_at", *keys)

@@ -32,7 +32,8 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     from the mean of all n. So the errors follow from each group's moments, and nothing is joined.
     """
     ratings = Tables(spark, data_dir).judged
-    overall_mean, n = ratings.agg(F.avg("relevance")).scalar(), F.col("n")
+    overall_mean = ratings.agg(F.avg("relevance")).scalar()
+    n = F.col("n")
 
     def by_group(predictor: str, key: str) -> DataFrame:
         groups = ratings.groupBy(key).agg(
@@ -61,7 +62,8 @@ def rating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per grade of the mean rating. ``noise_rmse`` is the pooled standard deviation
     within the ``n_repeated`` combinations that were rated more than once.
     """
-    n, by_combination = F.col("n"), _ratings(Tables(spark, data_dir)).groupBy("query", "product_uid")
+    n = F.col("n")
+    by_combination = _ratings(Tables(spark, data_dir)).groupBy("query", "product_uid")
     combinations = by_combination.agg(
         F.count("*").alias("n"),
         F.round(F.avg("relevance"), 9).alias("mean"),

@@ -54,7 +54,8 @@ def train_model(spark: SparkSession, data_dir: str, model_dir: str, settings: Fo
 
 def score_pairs(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Score the unrated pairs with a saved model. This reads no ratings and learns nothing."""
-    tables, model = Tables(spark, data_dir), RelevanceModel.load(spark, model_dir)
+    tables = Tables(spark, data_dir)
+    model = RelevanceModel.load(spark, model_dir)
     scored = model.score(tables.unrated, model.prepare_catalog(tables.descriptions, tables.attributes))
     return scored.select("id", "title_match", "title_cosine", "prediction")
 

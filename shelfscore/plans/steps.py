@@ -24,7 +24,8 @@ from shelfscore.sources.tables import Tables
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the unrated pairs as headed CSV in ``unrated_pairs``, for raters to work on, and read them back."""
-    unrated, path = Tables(spark, data_dir).unrated, files.join(output_folder(spark, output_dir), "unrated_pairs")
+    unrated = Tables(spark, data_dir).unrated
+    path = files.join(output_folder(spark, output_dir), "unrated_pairs")
     write_csv(unrated, path, single_file)
     return read_csv(spark, path, unrated.schema)
 

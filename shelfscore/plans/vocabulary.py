@@ -70,7 +70,8 @@ def unmatched_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find query words that the paired products' text lacks; well-rated misses point to synonyms."""
     tables = Tables(spark, data_dir)
     rated = spread(tables.judged, "id").withColumn("title_words", words("product_title"))
-    word, asked = F.col("word"), remove_stop_words(F.array_distinct(words("search_term")), tables.stop_words)
+    word = F.col("word")
+    asked = remove_stop_words(F.array_distinct(words("search_term")), tables.stop_words)
     # However many pairs a product has, its texts are searched only once or twice for each word.
     checks = (
         rated.withColumn("word", F.explode(asked))

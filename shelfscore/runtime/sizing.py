@@ -25,7 +25,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all inputs together are under the broadcast threshold, so skew cannot hurt."""
+    """Whether all inputs together are under the broadcast threshold."""
     return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
@@ -55,7 +55,8 @@ def spread(rows: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
     if splittable and size >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
     wanted = min(cores, size // LEAST_BYTES_PER_TASK)

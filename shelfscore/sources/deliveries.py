@@ -51,7 +51,8 @@ def parse_feed(deliveries: DataFrame, feed: str) -> DataFrame:
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1), unquote)
-    records, schema = _records(deliveries.where(F.col("feed") == feed)), TABLES[FEEDS[feed]]
+    records = _records(deliveries.where(F.col("feed") == feed))
+    schema = TABLES[FEEDS[feed]]
     return type_records(records.withColumn("fields", fields), schema, key=schema.names[0])
 
 

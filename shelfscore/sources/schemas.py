@@ -23,7 +23,9 @@ def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-_KEY, _TEXT, _TIME = LongType(), StringType(), TimestampType()
+_KEY = LongType()
+_TEXT = StringType()
+_TIME = TimestampType()
 
 TABLES = {
     "rated_pairs": _columns(

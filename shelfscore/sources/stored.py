@@ -27,7 +27,9 @@ class AppendTable:
     """A table whose rows are those of all its commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema = spark, str(path), StructType.fromDDL(schema)
+        self.spark = spark
+        self.path = str(path)
+        self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self._complete: set[str] = set()
 
@@ -46,7 +48,8 @@ class AppendTable:
     def _folders(self, kind: str) -> dict[int, str]:
         found = {}
         for name in files.names_in(self.spark, self.path):
-            parts, folder = re.fullmatch(_FOLDER, name), files.join(self.path, name)
+            parts = re.fullmatch(_FOLDER, name)
+            folder = files.join(self.path, name)
             if parts and parts[1] == kind:
                 if name in self._complete or files.exists(self.spark, files.join(folder, "_SUCCESS")):
                     self._complete.add(name)
@@ -76,7 +79,8 @@ class KeyedTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_every: int = 32):
         super().__init__(spark, path, schema)
-        self.keys, self.compact_every = keys, compact_every
+        self.keys = keys
+        self.compact_every = compact_every
 
     def is_new(self) -> bool:
         return not self._folders("snapshot") and not self.commits()

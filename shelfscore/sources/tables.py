@@ -33,7 +33,8 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, *data_dirs: str):
-        self.spark, self.data_dirs = spark, [str(folder) for folder in data_dirs]
+        self.spark = spark
+        self.data_dirs = [str(folder) for folder in data_dirs]
 
     def read(self, table: str) -> DataFrame:
         path = self._find(f"{table}.parquet", *CSV_NAMES.get(table, ()))

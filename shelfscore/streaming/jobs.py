@@ -50,7 +50,8 @@ def stream_score_pairs(
     settings: ForestSettings = STANDARD_FOREST,
 ) -> DataFrame:
     """Score unrated pairs as they arrive, with a model that is trained and saved before the first start."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir)
     model = standing_model(tables, files.join(folder, "model"), settings)
     catalog = materialize(model.prepare_catalog(tables.descriptions, tables.attributes), "catalog")
     table = AppendTable(spark, files.join(folder, "pair_scores"), f"id bigint, {FEATURE_COLUMNS}, prediction double")
@@ -89,7 +90,8 @@ def stream_ranker_daily_quality(
 
     The table holds sums, to which every micro-batch adds those of its new rows.
     """
-    tables, keys = Tables(spark, data_dir), ["ranker", "search_day"]
+    tables = Tables(spark, data_dir)
+    keys = ["ranker", "search_day"]
     table = KeyedTable(
         spark,
         files.join(output_folder(spark, output_dir), "ranker_daily_quality"),

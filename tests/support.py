@@ -100,7 +100,7 @@ def session_settings(spark, settings: dict[str, str]):
 def planned_as_huge(spark):
     """Plan as for tables too large to broadcast, in which a handful of rows already make a key hot."""
     never_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, never_broadcast), mock.patch.object(joins, "ROWS_PER_CELL", 2):
+    with session_settings(spark, never_broadcast), mock.patch.object(joins, "LEAST_ROWS_PER_CELL", 2):
         yield
 
 

@@ -58,7 +58,8 @@ def test_the_split_is_even_and_depends_on_the_id_alone(spark, shop):
     split = sorted(as_tuples(ratings.split_rated_pairs(spark, shop)))
     assert [row[0] for row in split] == sorted(row[0] for row in read_rows(shop, "rated_pairs"))
     for rows in (split, split[: len(split) // 2]):
-        parts, slack = Counter(row[1:] for row in rows), math.sqrt(len(rows))
+        parts = Counter(row[1:] for row in rows)
+        slack = math.sqrt(len(rows))
         assert set(parts) == {("train", 0), ("train", 1), ("holdout", None)}
         assert abs(parts["holdout", None] - 0.3 * len(rows)) <= 2 * slack
         assert abs(parts["train", 0] - parts["train", 1]) <= 4 * slack
@@ -69,7 +70,8 @@ def test_the_split_is_even_and_depends_on_the_id_alone(spark, shop):
 def test_effects_equal_the_exact_minimum(spark, data_dir):
     used = usable_ratings(data_dir)
     index = {node: at for at, node in enumerate({node for row in used for node in row[1:3]})}
-    design, mean = np.zeros((len(used), len(index))), np.mean([row[3] for row in used])
+    design = np.zeros((len(used), len(index)))
+    mean = np.mean([row[3] for row in used])
     for at, (_, query, product, _) in enumerate(used):
         design[at, [index[query], index[product]]] = 1
     solution = np.linalg.solve(design.T @ design + 5 * np.eye(len(index)), design.T @ [row[3] - mean for row in used])
@@ -145,7 +147,8 @@ def test_head_queries_are_found_among_more_than_a_sketch_holds(spark, tmp_path):
     data_dir = write_tables(
         tmp_path, unrated_pairs=[(n, None, None, term and f" {term.upper()}") for n, term in enumerate(terms)]
     )
-    found, total = search.approx_frequent_queries(spark, data_dir).collect(), sum(counts.values())
+    found = search.approx_frequent_queries(spark, data_dir).collect()
+    total = sum(counts.values())
     assert {query for query, n in counts.items() if n >= 0.001 * total} <= {row.query for row in found}
     for query, estimate, total_pairs in found:
         assert total_pairs == total and counts[query] >= 0.0005 * total >= abs(estimate - counts[query])

@@ -136,7 +136,8 @@ def test_tables_exported_by_pandas_are_read_whole(spark, shop, tmp_path):
 
 def test_written_csv_is_read_alike_by_python_and_spark(spark, tmp_path):
     texts = ['"', '""', 'a"b', '\\"', "\\", " a ", "a,b", "a\rb", "a\r\nb", "\n", "#", "\t", "nan", "é🔨", "", None]
-    rows, path = small_frame(spark, enumerate(texts), "id bigint, text string"), tmp_path / "out"
+    rows = small_frame(spark, enumerate(texts), "id bigint, text string")
+    path = tmp_path / "out"
     assert write_csv(rows, path) == len(texts)
     assert_rows(read_csv(spark, path, rows.schema), [(number, text or None) for number, text in enumerate(texts)])
 

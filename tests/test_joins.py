@@ -17,8 +17,10 @@ RIGHT = [
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "full", "semi", "anti"])
 def test_gives_the_rows_of_a_plain_join(spark, how):
-    left, right = small_frame(spark, LEFT, "key bigint, a int"), small_frame(spark, RIGHT, "key int, b string")
-    plain, salted = left.join(right, "key", how), skew_join(left, right, "key", how)
+    left = small_frame(spark, LEFT, "key bigint, a int")
+    right = small_frame(spark, RIGHT, "key int, b string")
+    plain = left.join(right, "key", how)
+    salted = skew_join(left, right, "key", how)
     assert salted.dtypes == plain.dtypes
     assert_rows(salted, as_tuples(plain))
 
@@ -26,7 +28,7 @@ def test_gives_the_rows_of_a_plain_join(spark, how):
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_key, hot_side):
-    skewed = spark.range(1_500_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "id")
+    skewed = spark.range(150_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "id")
     even = spark.range(1000).selectExpr("id AS key", "id AS value")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,13 +38,14 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_key, hot_side):
     with session_settings(spark, settings):
         joined = skew_join(*((skewed, even) if hot_side == "left" else (even, skewed)), "key", "full")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 1_500_000
-    assert max(sizes) < 0.15 * sum(sizes)
+    assert sum(sizes) == 150_000
+    assert max(sizes) < 0.1 * sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_small_left_side_needs_no_shuffle_of_a_large_right_side(spark, how, capsys):
-    left, right = small_frame(spark, LEFT, "key bigint, a int"), spark.range(3, 3_000_000).selectExpr("id AS key", "id")
+    left = small_frame(spark, LEFT, "key bigint, a int")
+    right = spark.range(3, 3_000_000).selectExpr("id AS key", "id")
     joined = skew_join(left, right, "key", how)
     joined.explain()
     assert "hashpartitioning" not in capsys.readouterr().out

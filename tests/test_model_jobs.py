@@ -18,7 +18,17 @@ from shelfscore.plans import classic, classic_sql, evaluation, features_sql, ran
 from shelfscore.sources.schemas import FEEDS
 from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import ODD_SHOP
-from tests.support import as_tuples, assert_rows, match_of, query_of, read_rows, rows_of, run_sql, words_of, write_tables
+from tests.support import (
+    as_tuples,
+    assert_rows,
+    match_of,
+    query_of,
+    read_rows,
+    rows_of,
+    run_sql,
+    words_of,
+    write_tables,
+)
 from tests.test_ingest import read_files
 
 TINY_FOREST = ForestSettings(num_trees=5, max_depth=3)
@@ -85,7 +95,8 @@ def test_classic_jobs_take_csv_and_replace_their_output(spark, odd_shop, tmp_pat
     for table, names in CSV_NAMES.items():
         with open(tmp_path / names[-1], "w", encoding="latin-1", errors="replace", newline="") as file:
             csv.writer(file).writerows([list("ABCDE")[: len(ODD_SHOP[table][0])], *ODD_SHOP[table]])
-    out, grid = tmp_path / "out", param_grid(depths=[2], trees=[3, 5], feature_sets=["lexical"])
+    out = tmp_path / "out"
+    grid = param_grid(depths=[2], trees=[3, 5], feature_sets=["lexical"])
     from_parquet = classic.train_and_score(spark, odd_shop, out, settings=TINY_FOREST).collect()
     from_csv = classic.train_and_score(spark, tmp_path, out, single_file=True, settings=TINY_FOREST).collect()
     assert sorted(row.id for row in from_csv) == sorted(row.id for row in from_parquet)
@@ -100,7 +111,8 @@ def test_classic_jobs_take_csv_and_replace_their_output(spark, odd_shop, tmp_pat
 def test_tune_and_evaluate(spark, shop, lexical, tmp_path):
     found = classic.tune_and_evaluate(spark, shop, tmp_path).toPandas()
     assert_rows(rows_of(found, "id", "relevance"), rows_of(lexical.dropna(subset="relevance"), "id", "relevance"))
-    train, holdout = found.query("side == 'train'"), found.query("side == 'holdout'")
+    train = found.query("side == 'train'")
+    holdout = found.query("side == 'holdout'")
     assert abs(len(train) - 0.7 * len(found)) <= 2 * math.sqrt(len(found)) and train["prediction"].isna().all()
     ((depth, trees, feature_set, error),) = set(rows_of(found, "max_depth", "num_trees", "feature_set", "holdout_rmse"))
     assert depth in (5, 10) and trees in (40, 100, 200) and feature_set in ("lexical", "semantic")
@@ -129,7 +141,8 @@ def test_run_from_files(spark, shop, tmp_path):
     found = classic.run_from_files(spark, shop, tmp_path).toPandas()
     expected = enriched.query("source == 'unrated' or relevance.notna()")
     assert_rows(rows_of(found, "source", "id", "relevance"), rows_of(expected, "source", "id", "relevance"))
-    scored, holdout = found.query("side == 'scored'"), found.query("side == 'holdout'")
+    scored = found.query("side == 'scored'")
+    holdout = found.query("side == 'holdout'")
     assert_rows(written(tmp_path / "predictions"), rows_of(scored, "id", "prediction"))
     assert_rows(written(tmp_path / "holdout_predictions"), rows_of(holdout, "id", "prediction"))
     assert found["holdout_rmse"].to_numpy() == pytest.approx(
@@ -144,7 +157,8 @@ def test_score_with_saved_model(spark, shop, vectors):
 
 
 def test_a_loaded_model_scores_as_before_and_without_ratings(spark, odd_shop, tmp_path):
-    tables, model_dir = Tables(spark, odd_shop), tmp_path / "model"
+    tables = Tables(spark, odd_shop)
+    model_dir = tmp_path / "model"
     catalog = tables.descriptions, tables.attributes
     scoring.train_model(spark, odd_shop, model_dir, ForestSettings(1, 1))
     model = RelevanceModel.fit(tables.rated, *catalog, tables.stop_words, settings=TINY_FOREST)
@@ -189,7 +203,8 @@ def test_prediction_intervals(spark, shop, vectors, examples):
 def test_a_stopped_run_resumes_with_its_saved_model(spark, shop, vectors, tmp_path):
     found = scoring.resume_scoring_run(spark, shop, tmp_path)
     assert set(check_scores(found.toPandas(), vectors)["attempt"]) == {1, 2}
-    tables, model = Tables(spark, shop), RelevanceModel.load(spark, tmp_path / "model")
+    tables = Tables(spark, shop)
+    model = RelevanceModel.load(spark, tmp_path / "model")
     unbroken = model.score(tables.unrated, model.prepare_catalog(tables.descriptions, tables.attributes))
     assert_rows(found.select("id", "prediction"), as_tuples(unbroken.select("id", "prediction")), 0)
 
@@ -241,7 +256,8 @@ def test_forest_feature_importance(spark, shop, examples):
 @pytest.mark.slow
 def test_compare_embedding_spaces(spark, shop, examples):
     found = evaluation.compare_embedding_spaces(spark, shop).toPandas()
-    train, holdout = examples.query("side == 'train'"), examples.query("side == 'holdout'")
+    train = examples.query("side == 'train'")
+    holdout = examples.query("side == 'holdout'")
     baseline = root_mean_square(holdout["label"] - train["label"].mean())
     expected = [(space, len(examples), len(holdout), baseline) for space in ("none", "supplied", "shared", "per_field")]
     assert_rows(rows_of(found, "space", "n_pairs", "n_holdout", "baseline_rmse"), expected)
@@ -251,7 +267,8 @@ def test_compare_embedding_spaces(spark, shop, examples):
 @pytest.mark.slow
 def test_compare_model_families(spark, shop, examples):
     found = evaluation.compare_model_families(spark, shop).toPandas().set_index("model")
-    mean, learned = found.loc["mean"], found.loc[["linear", "forest", "boosted"]]
+    mean = found.loc["mean"]
+    learned = found.loc[["linear", "forest", "boosted"]]
     assert mean["train_rmse"] == pytest.approx(examples.query("side == 'train'")["label"].std(ddof=0))
     assert (learned["train_rmse"] < mean["train_rmse"]).all() and (learned["holdout_rmse"] < mean["holdout_rmse"]).all()
     assert (found["holdout_mae"] <= found["holdout_rmse"]).all()

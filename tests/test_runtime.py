@@ -47,7 +47,8 @@ def test_a_job_runs_from_the_command_line(spark, odd_shop, tmp_path, capsys):
 
 
 def test_a_model_outlives_the_scratch_of_the_run_that_trained_it(spark, odd_shop, tmp_path):
-    model_dir, result = str(tmp_path / "model"), str(tmp_path / "scores")
+    model_dir = str(tmp_path / "model")
+    result = str(tmp_path / "scores")
     cli.main(["train_model", odd_shop, "--model-dir", model_dir, "--num-trees", "3", "--max-depth", "2"])
     cli.main(["score_pairs", odd_shop, "--model-dir", model_dir, "--result", result])
     assert RelevanceModel.load(spark, model_dir).forest.settings == ForestSettings(3, 2)

@@ -45,7 +45,8 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
 
 
 def test_edits_may_be_merged_in_any_portions_and_again(spark, odd_shop, tmp_path):
-    data, out = tmp_path / "data", tmp_path / "out"
+    data = tmp_path / "data"
+    out = tmp_path / "out"
     newest_first = sorted(CHANGES, key=lambda edit: (edit[5], edit[0]), reverse=True)
     for edits in (newest_first[:-3], newest_first[-3:]):
         merged = catalog.merge_attribute_changes(

@@ -59,11 +59,13 @@ def test_an_older_edit_never_wins(spark, odd_shop, tmp_path, newest_first):
 
 
 def test_streamed_scores_equal_a_batch_with_the_one_saved_model(spark, odd_shop, tmp_path):
-    portions, forest = [UNRATED[::2], UNRATED[1::2]], ForestSettings(num_trees=5, max_depth=3)
+    portions = [UNRATED[::2], UNRATED[1::2]]
+    forest = ForestSettings(num_trees=5, max_depth=3)
     stored = run_in_portions(spark, jobs.stream_score_pairs, tmp_path, "unrated_pairs", portions, settings=forest)
     assert len(saved_versions(spark, tmp_path / "out" / "model")) == 1
 
-    tables, model = Tables(spark, odd_shop), RelevanceModel.load(spark, tmp_path / "out" / "model")
+    tables = Tables(spark, odd_shop)
+    model = RelevanceModel.load(spark, tmp_path / "out" / "model")
     assert_rows(
         stored, as_tuples(model.score(tables.unrated, model.prepare_catalog(tables.descriptions, tables.attributes)))
     )

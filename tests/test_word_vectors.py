@@ -27,7 +27,8 @@ def units(vectors: dict) -> tuple[list, np.ndarray]:
 
 def true_neighbours(seekers: dict, items: dict, k: int) -> list[tuple]:
     """(seeker, place, item, cosine) by comparing everything with everything."""
-    (names, asked), (keys, offered) = units(seekers), units(items)
+    (names, asked) = units(seekers)
+    (keys, offered) = units(items)
     found = []
     for name, cosines in zip(names, (asked @ offered.T).round(12)):
         best = [at for at in np.argsort(-cosines, kind="stable")[: k + 1] if keys[at] != name][:k]
@@ -144,14 +145,16 @@ def test_nearest_products_are_nearly_the_true_ones(spark, request, data):
 
 
 def test_topics_are_settled_k_means_clusters(spark, shop):
-    lexicon, found = dict(read_rows(shop, "word_vectors")), search.query_topic_clusters(spark, shop).toPandas()
+    lexicon = dict(read_rows(shop, "word_vectors"))
+    found = search.query_topic_clusters(spark, shop).toPandas()
     assert dict(zip(found["query"], found["n_pairs"])) == Counter(
         filter(None, (query_of(row[3]) for row in all_pairs(shop)))
     )
     vectors = np.array([vector_of(query.split(" "), lexicon) for query in found["query"]])
     assert (found["topic"].notna() == vectors.any(axis=1)).all()
 
-    vectors, found = vectors[vectors.any(axis=1)], found.dropna()
+    vectors = vectors[vectors.any(axis=1)]
+    found = found.dropna()
     topics = found["topic"].astype(int).to_numpy()
     assert set(topics) == set(range(20))
     means = np.array([vectors[topics == topic].mean(axis=0) for topic in range(20)])
