@@ -44,8 +44,11 @@ _UNIT = "|".join(spelling.replace(" ", r"\.? ?") for spelling in sorted(_SPELLIN
 # A size may be glued to a word or follow an 'x', but the digits of a model code like 'TH80581' are none.
 _START = r"(?:(?<![\p{L}\d./])|(?<=\p{L}{3})|(?<=\p{L}\.)|(?<=[^\p{L}]x))"
 _MORE_SIDES = rf"(?: ?x ?{_NUMBER})"
-_SIZE = rf"{_START}({_NUMBER})(?={_MORE_SIDES}*+[- ]?(?!in[- ]1(?![\d/.-]))({_UNIT})(?![\p{{L}}&&[^x]]))"
-_SIDES_WITHOUT_UNIT = rf"{_START}{_NUMBER}{_MORE_SIDES}++(?![- ]?(?:{_UNIT})(?!\p{{L}}))"
+# The 'in' of '3-in-1' is no unit. Only an inch mark may run into a word, and any unit into an 'x'.
+_NOT_IN_ONE = r"(?!in[- ]1(?![\d/.-]))"
+_END = r'(?:(?<=")|(?![\p{L}&&[^x]]))'
+_SIZE = rf"{_START}({_NUMBER})(?={_MORE_SIDES}*+[- ]?{_NOT_IN_ONE}({_UNIT}){_END})"
+_SIDES_WITHOUT_UNIT = rf"{_START}{_NUMBER}{_MORE_SIDES}++(?![- ]?(?:{_UNIT}){_END})"
 
 
 def _plain(text: Column | str) -> Column:

@@ -52,7 +52,7 @@ def brand_words(attributes: DataFrame) -> DataFrame:
 
 def description_words(descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """(product_uid, words) with one row per distinct description of a product, less the stop words."""
-    distinct = spread(descriptions.dropna(), "product_uid", "product_description").distinct()
+    distinct = spread(descriptions.dropna().distinct())
     return distinct.select("product_uid", remove_stop_words(words("product_description"), stop_words).alias("words"))
 
 

@@ -9,7 +9,7 @@ from shelfscore.functions.sampling import poisson_count, uniform_draw
 from shelfscore.operators.frames import top_k, with_query
 from shelfscore.operators.joins import skew_join
 from shelfscore.runtime.scratch import materialize
-from shelfscore.runtime.sizing import shuffle_partitions
+from shelfscore.runtime.sizing import shuffle_partitions, spread
 
 LIVE_RANKER = "live"
 TOP_SLOTS = 10
@@ -24,7 +24,7 @@ def mean_ratings(rated: DataFrame) -> DataFrame:
 def _top_results(results: DataFrame) -> DataFrame:
     """One row per list and product in its top slots, at its best slot. All other rows fold into a null product."""
     shown = F.when(F.col("slot") <= TOP_SLOTS, F.col("product_uid")).alias("product_uid")
-    return with_query(results).groupBy("search_id", "ranker", "query", shown).agg(F.min("slot").alias("slot"))
+    return with_query(spread(results)).groupBy("search_id", "ranker", "query", shown).agg(F.min("slot").alias("slot"))
 
 
 def _ndcg_by_query(top: DataFrame, rated: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def bm25_scores(
         documents=F.count("*"),
         mean_length=F.coalesce(F.avg("length"), F.lit(1.0)),
     )
-    measured = spread(skew_join(texts, lengths, "product_uid", "inner"), "product_uid")
+    measured = skew_join(texts, lengths, "product_uid", "inner")
     uses = measured.select("product_uid", "length", F.explode("words").alias("word"))
     query_words = pairs.select("search_term").distinct().select(F.explode(words("search_term")).alias("word"))
     sought = skew_join(uses, query_words.distinct(), "word", "semi")
@@ -142,7 +142,7 @@ def closest_words(
 
 def attribute_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
     """Match scores against all of a product's attributes, its colors and its materials, and the best one's name."""
-    values = spread(attributes.dropna(), "product_uid", "name", "value").distinct()
+    values = spread(attributes.dropna()).distinct()
     asking = spread(pairs, *keys).select(*keys, "product_uid", words("search_term").alias("query"))
     word = F.col("word")
     query_word = F.col("query_word")

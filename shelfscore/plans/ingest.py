@@ -9,7 +9,7 @@ from shelfscore.operators.frames import union_all
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
 from shelfscore.runtime.session import in_parallel
-from shelfscore.sources.deliveries import PAIR_FEEDS, accepted_records, parse_feed
+from shelfscore.sources.deliveries import PAIR_FEEDS, accepted_records, parse_deliveries
 from shelfscore.sources.outputs import write_table
 from shelfscore.sources.records import BAD_NUMBER, STATUSES, WRONG_WIDTH
 from shelfscore.sources.schemas import FEEDS
@@ -48,7 +48,7 @@ def ingest_file_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     status = F.col("status")
     is_faulty = status.isin(WRONG_WIDTH, BAD_NUMBER)
     fault = F.when(is_faulty, F.struct("record_no", "record")).alias("fault")
-    records = union_all(parse_feed(deliveries, feed).select("file_id", "status", fault) for feed in FEEDS)
+    records = parse_deliveries(deliveries, *FEEDS).select("file_id", "status", fault)
     # Files are parsed once: sound records shrink to a count, and faulty ones keep their text.
     outcomes = materialize(records.groupBy("file_id", "status", "fault").count(), "record-outcomes")
 

@@ -12,6 +12,7 @@ from shelfscore.operators.classic import MISSING_BRAND
 from shelfscore.operators.components import group_linked_queries
 from shelfscore.operators.frames import split_rows, union_all, with_query
 from shelfscore.operators.joins import skew_join
+from shelfscore.runtime.sizing import spread
 from shelfscore.sources.tables import Tables
 
 
@@ -81,7 +82,7 @@ def poorly_served_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the queries for which raters found no fitting product, with the candidates still to be scored."""
     pairs = Tables(spark, data_dir).pairs.where("source = 'unrated' OR relevance IS NOT NULL")
     candidates = (
-        with_query(of_products(pairs))
+        with_query(spread(of_products(pairs)))
         .groupBy("query", "product_uid")
         .agg(F.count("relevance").alias("n"), F.sum("relevance").alias("total"), F.max("relevance").alias("best"))
     )

@@ -48,19 +48,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
-    """Deal ``rows`` out to the cores ahead of costly per-row work, if their scan cannot fill them.
+    """Deal a modest input or a micro-batch out evenly to the cores, ahead of costly per-row work.
 
-    An input is left alone if it has a file for every core or, being ``splittable``, a full split. So
-    this never shuffles a big table.
+    An input with a full split for every core is left alone, so this never shuffles a big table. Files
+    that are not ``splittable`` are one split each.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(cores, *by)
     size = input_bytes(rows)
-    if splittable and size >= cores * _settings(rows).filesMaxPartitionBytes():
-        return rows
+    splits = size // _settings(rows).filesMaxPartitionBytes() if splittable else len(rows._jdf.inputFiles())
     wanted = min(cores, size // LEAST_BYTES_PER_TASK)
-    return rows.repartition(wanted, *by) if wanted > len(rows._jdf.inputFiles()) else rows
+    return rows.repartition(wanted, *by) if wanted > max(splits, 1) else rows
 
 
 def training_partitions(spark: SparkSession, amount: int, least: int, most: int) -> int:

@@ -50,14 +50,15 @@ def read_input_csv(
         **_DIALECT, encoding=encoding, multiLine=multi_line, columnNameOfCorruptRecord="misshapen"
     )
     records = spread(reader.csv(str(path), schema=as_text), splittable=not multi_line).select(
+        F.lit("file").alias("feed"),
         F.coalesce("misshapen", F.concat_ws(",", *schema.names)).alias("record"),
         F.when(F.isnull("misshapen"), F.array(*schema.names)).otherwise(F.array()).alias("fields"),
     )
     status = F.col("status")
     complaint = F.concat(F.lit(f"{path}: "), status, F.lit(" in record "), "record")
     usable = F.when(status == ACCEPTED, True).when(status == BLANK, False).otherwise(F.raise_error(complaint))
-    key = "id" if "id" in schema.names else None
-    return type_records(records, schema, key, null_marks).where(usable).select(*schema.names)
+    typed = type_records(records, {"file": schema}, needs_key=schema.names[0] == "id", null_marks=null_marks)
+    return typed.where(usable).select(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, encoding: str = "UTF-8") -> int:

@@ -6,10 +6,9 @@ record that cannot be read keeps its exact text for the sender to repair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.operators.frames import union_all
 from shelfscore.runtime import files
 from shelfscore.runtime.sizing import spread
 from shelfscore.sources.records import ACCEPTED, type_records
@@ -17,9 +16,6 @@ from shelfscore.sources.schemas import FEEDS, TABLES
 
 PAIR_FEEDS = ("rated", "unrated")
 
-# Files above this size have their records dealt out to all tasks before the fields are parsed.
-LARGE_FILE_BYTES = 4 << 20
-
 # Possessive quantifiers keep both patterns linear in time and flat on the stack.
 _RECORD = r'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
@@ -32,31 +28,25 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.select(F.xxhash64("path").alias("file_id"), feed.alias("feed"), "content")
 
 
-def _records(deliveries: DataFrame) -> DataFrame:
-    def cut(some: DataFrame) -> DataFrame:
-        lines = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 1)
-        numbered = F.posexplode(F.array_remove(lines, "")).alias("record_no", "record")
-        return some.select("file_id", "feed", numbered).where(F.col("record_no") > 0)
-
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    of_large_files = cut(deliveries.where(is_large)).repartition("file_id", "record_no")
-    return cut(spread(deliveries.where(~is_large))).unionByName(of_large_files)
-
-
-def parse_feed(deliveries: DataFrame, feed: str) -> DataFrame:
-    """Every record of one feed: file_id, feed, record_no, its text, its typed columns and a status."""
-
-    def unquote(field):
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1), unquote)
-    records = _records(deliveries.where(F.col("feed") == feed))
-    schema = TABLES[FEEDS[feed]]
-    return type_records(records.withColumn("fields", fields), schema, key=schema.names[0])
+def parse_deliveries(deliveries: DataFrame, *feeds: str) -> DataFrame:
+    """Every record of ``feeds`` from one scan: file_id, feed, record_no, its text, typed columns and a status."""
+    lines = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 1)
+    records = (
+        deliveries.where(F.col("feed").isin(*feeds))
+        .select("file_id", "feed", F.posexplode(F.array_remove(lines, "")).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+    )
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1), _unquote)
+    # Records are dealt out, not files, so one large file does not hold up the rest.
+    cut = spread(records, "file_id", "record_no").withColumn("fields", fields)
+    return type_records(cut, {feed: TABLES[FEEDS[feed]] for feed in feeds}, needs_key=True)
 
 
 def accepted_records(deliveries: DataFrame, *feeds: str) -> DataFrame:
     """The usable records of ``feeds`` with their file_id and feed; columns a feed lacks are null."""
-    parsed = union_all(parse_feed(deliveries, feed) for feed in feeds)
-    return parsed.where(F.col("status") == ACCEPTED).drop("record_no", "record", "status")
+    return parse_deliveries(deliveries, *feeds).where(F.col("status") == ACCEPTED).drop("record_no", "record", "status")
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

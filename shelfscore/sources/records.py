@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,27 +19,35 @@ WRONG_WIDTH, BLANK, BAD_NUMBER, ACCEPTED = STATUSES = ("wrong_width", "blank", "
 
 
 def type_records(
-    records: DataFrame, schema: StructType, key: str | None, null_marks: Sequence[str] = NULL_MARKS
+    records: DataFrame, layouts: Mapping[str, StructType], needs_key: bool, null_marks: Sequence[str] = NULL_MARKS
 ) -> DataFrame:
-    """Replace the text array ``fields`` by the typed columns of ``schema`` and a ``status``.
+    """Replace the text array ``fields`` by typed columns and a ``status``, for all feeds in one pass.
 
-    The column ``key``, if any, must be filled. A record that cannot be used only gets another status;
-    it never fails the job.
+    Each record is read by the layout of its ``feed``, and is null in the columns of the others. With
+    ``needs_key``, its first field must be filled. A record that cannot be used only gets another
+    status; it never fails the job.
     """
-    carried = [name for name in records.columns if name != "fields"]
-    cleared = F.transform("fields", lambda field: F.when(~field.isin(*null_marks), field))
-    texts = [F.get("texts", index) for index in range(len(schema))]
-    values = {field.name: parse_as(text, field.dataType) for text, field in zip(texts, schema)}
-
-    unreadable = F.isnull(key) if key else F.lit(False)
-    for text, field in zip(texts, schema):
-        if field.dataType != StringType():
-            unreadable |= text.isNotNull() & F.col(field.name).isNull()
+    types = {field.name: field.dataType for layout in layouts.values() for field in layout}
+    positions = {name: {} for name in types}
+    for feed, layout in layouts.items():
+        for position, name in enumerate(layout.names):
+            positions[name][feed] = position
+    texts = {name: F.get("texts", _by_feed(positions[name])) for name in types}
+
+    unreadable = F.get("texts", 0).isNull() & F.lit(needs_key)
+    for name, data_type in types.items():
+        if data_type != StringType():
+            unreadable |= texts[name].isNotNull() & F.isnull(name)
     status = (
-        F.when(F.size("texts") != len(schema), WRONG_WIDTH)
-        .when(F.coalesce(*texts).isNull(), BLANK)
+        F.when(F.size("texts") != _by_feed({feed: len(layout) for feed, layout in layouts.items()}), WRONG_WIDTH)
+        .when(F.coalesce(*texts.values()).isNull(), BLANK)
         .when(unreadable, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    typed = with_computed(records.select(*carried, cleared.alias("texts")), **values)
-    return typed.select(*carried, *schema.names, status.alias("status"))
+    cleared = records.withColumn("texts", F.transform("fields", lambda field: F.when(~field.isin(*null_marks), field)))
+    typed = with_computed(cleared, **{name: parse_as(texts[name], data_type) for name, data_type in types.items()})
+    return typed.withColumn("status", status).drop("fields", "texts")
+
+
+def _by_feed(numbers: Mapping[str, int]) -> Column:
+    return F.coalesce(*[F.when(F.col("feed") == feed, number) for feed, number in numbers.items()])

@@ -22,6 +22,7 @@ from shelfscore.operators.rankers import mean_ratings
 from shelfscore.plans.scoring import standing_model
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
+from shelfscore.runtime.sizing import spread
 from shelfscore.sources.deliveries import PAIR_FEEDS, accepted_records
 from shelfscore.sources.stored import AppendTable, KeyedTable
 from shelfscore.sources.tables import Tables
@@ -112,7 +113,7 @@ def stream_ranker_daily_quality(
         sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
         return added.unionByName(so_far).groupBy(*keys).agg(*sums)
 
-    log = tables.stream("search_results").select(
+    log = spread(tables.stream("search_results")).select(
         "search_id",
         "slot",
         "ranker",

@@ -130,7 +130,7 @@ def test_sizes_are_found_in_any_spelling(spark):
         "5 gal. 2 qt 1 pt": [("gal", 5), ("gal", 0.5), ("gal", 0.125)],
         "3 sq. ft. 3sqft 4 cu ft": [("sq ft", 3), ("cu ft", 4)],
         "12,000 BTU 18-Volt (6-Pack)": [("btu", 12000), ("volt", 18), ("pack", 6)],
-        "Acme30 in": [("in", 30)],
+        'Acme30 in 2"molding': [("in", 30), ("in", 2)],
         "TH80581 in blue": [],
         "3-in-1 oil, 2 inserts, 5 wall plates, 1/0 in": [],
         None: [],

@@ -15,8 +15,8 @@ from pyspark.errors import PySparkException
 
 from shelfscore.operators.frames import apply_schema
 from shelfscore.plans import ingest
+from shelfscore.runtime import sizing
 from shelfscore.runtime.session import small_frame
-from shelfscore.sources import deliveries
 from shelfscore.sources.csv_files import read_csv, read_input_csv, write_csv
 from shelfscore.sources.schemas import TABLES, SchemaError
 from shelfscore.sources.tables import CSV_NAMES, Tables
@@ -98,8 +98,8 @@ def test_report_accounts_for_every_record(spark, data_dir, tmp_path):
     assert all(row.record in contents[row.file_id] for row in quarantine.collect())
 
 
-def test_large_files_give_the_same_records(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 100)
+def test_records_that_are_dealt_out_stay_the_same(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(sizing, "LEAST_BYTES_PER_TASK", 1)
     assert_rows(ingest.ingest_pair_files(spark, odd_shop), accepted_pairs(FILES))
 
 
