@@ -42,7 +42,7 @@ _SPELLINGS = {spelling: (unit, factor) for unit, factor, spellings in UNITS for
 _NUMBER = r"(?>(?:\d+[- ]+)?\d+/\d+|\d{1,3}(?:,\d{3})+|\d*\.\d+|\d+)"
 _UNIT = "|".join(spelling.replace(" ", r"\.? ?") for spelling in sorted(_SPELLINGS, key=len, reverse=True))
 # A size may be glued to a word or follow an 'x', but the digits of a model code like 'TH80581' are none.
-_START = r"(?:(?<![\p{L}\d./])|(?<=\p{L}{3})|(?<=\p{L}\.)|(?<=[^\p{L}]x))"
+_START = r"(?=[\d.])(?:(?<![\p{L}\d./])|(?<=\p{L}{3})|(?<=\p{L}\.)|(?<=[^\p{L}]x))"
 _MORE_SIDES = rf"(?: ?x ?{_NUMBER})"
 # The 'in' of '3-in-1' is no unit. Only an inch mark may run into a word, and any unit into an 'x'.
 _NOT_IN_ONE = r"(?!in[- ]1(?![\d/.-]))"

@@ -28,8 +28,8 @@ from shelfscore.runtime import files
 from shelfscore.runtime.scratch import scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel, small_frame
 
-# Trees are independent, so they are grown in groves, side by side. A grove's split statistics fit
-# the processor's cache and its serial steps overlap with the others', which is several times as fast.
+# Trees are independent, so they are grown in groves, side by side. A task then holds far fewer split
+# statistics, and the serial steps of one grove overlap with the tasks of the others.
 TREES_PER_GROVE = 25
 
 # Where several forests are needed, two at a time keep the cores busy without caching every sample at once.

@@ -29,7 +29,8 @@ from shelfscore.plans import (
 )
 from shelfscore.streaming import jobs as streams
 from shelfscore.streaming import jobs_sql as streams_sql
-from tests.support import assert_matches_sql, planned_as_huge
+from tests.odd_shop import ODD_SHOP
+from tests.support import assert_matches_sql, planned_as_huge, write_tables
 
 STATEMENTS = {
     classic.enrich_pairs: classic_sql.ENRICHED_PAIRS,
@@ -120,3 +121,20 @@ def test_on_the_sample_shop(sample_checks, job):
 @each_job
 def test_on_odd_rows_with_salted_joins(odd_checks, job):
     odd_checks[job].result()
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows", "figures"),
+    [
+        (ratings.baseline_rmse, 3, (0, 0, None)),
+        (profiling.validate_inputs, 14, (0, 0)),
+        (profiling.feature_statistics, 8, (0, None, None, None, None, None)),
+        (profiling.feature_drift, 4, (None, None, None, None)),
+        (vocabulary.approx_vocabulary_size, 5, (0, 0, 0)),
+        (search.approx_frequent_queries, 0, ()),
+        (search.approx_nearest_products, 0, ()),
+    ],
+)
+def test_empty_tables_give_empty_figures(spark, tmp_path, job, n_rows, figures):
+    rows = job(spark, write_tables(tmp_path, **dict.fromkeys(ODD_SHOP, []))).collect()
+    assert [row[-len(figures) :] for row in rows] == [figures] * n_rows

@@ -18,6 +18,7 @@ from shelfscore.plans import classic, classic_sql, evaluation, features_sql, ran
 from shelfscore.sources.schemas import FEEDS
 from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import ODD_SHOP
+from tests.plain_csv import read_files
 from tests.support import (
     as_tuples,
     assert_rows,
@@ -29,7 +30,6 @@ from tests.support import (
     words_of,
     write_tables,
 )
-from tests.test_ingest import read_files
 
 TINY_FOREST = ForestSettings(num_trees=5, max_depth=3)
 
@@ -121,6 +121,16 @@ def test_tune_and_evaluate(spark, shop, lexical, tmp_path):
     assert_rows(written(tmp_path / "holdout_predictions"), rows_of(holdout, "id", "prediction"))
 
 
+def test_holdout_ratings_do_not_reach_the_model(spark, odd_shop, tmp_path):
+    grid = param_grid(depths=[1, 3], trees=[5], feature_sets=["lexical"])
+    before = classic.tune_and_evaluate(spark, odd_shop, grid=grid).drop("relevance", "holdout_rmse").collect()
+    held_out = {row.id for row in before if row.side == "holdout"}
+    assert held_out
+    rerated = [(*row[:4], 1.11) if row[0] in held_out else row for row in ODD_SHOP["rated_pairs"]]
+    after = classic.tune_and_evaluate(spark, write_tables(tmp_path, **ODD_SHOP | {"rated_pairs": rerated}), grid=grid)
+    assert_rows(after.drop("relevance", "holdout_rmse"), before)
+
+
 @pytest.mark.slow
 def test_cross_validate_grid(spark, shop, lexical):
     found = classic.cross_validate_grid(spark, shop).toPandas()

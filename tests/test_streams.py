@@ -10,8 +10,8 @@ from shelfscore.plans import features_sql
 from shelfscore.sources.tables import Tables
 from shelfscore.streaming import jobs, jobs_sql
 from tests.odd_shop import CHANGES, FILES, ODD_SHOP, RATED, RESULTS, UNRATED
+from tests.plain_csv import accepted_pairs
 from tests.support import as_tuples, assert_matches_sql, assert_rows, read_rows, write_rows, write_tables
-from tests.test_ingest import accepted_pairs
 
 
 def run_in_portions(spark, job, folder, table, portions, **options):
