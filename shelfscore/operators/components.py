@@ -10,40 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.joins import skew_join
-from shelfscore.runtime.scratch import materialize, materialize_with_totals
+from shelfscore.runtime.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From integer edges (a, b): (node, root) for every node but the roots, the lowest of each component."""
     oriented = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    before = None
-    while True:
-        # A step only ever lowers or merges edges, so equal totals mean that nothing has moved.
-        current, totals = materialize_with_totals(
-            oriented.distinct(),
-            "edges",
-            edges=F.count("*"),
-            ends=F.expr("sum(CAST(high AS decimal(38, 0)) + low)"),
-        )
-        if totals == before:
-            return current.selectExpr("high AS node", "low AS root")
-        oriented = _small_star(materialize(_large_star(current), "edges"))
-        before = totals
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return skew_join(edges, lowest, end)
+    current = materialize(oriented.distinct(), "edges")
+    while not _is_forest_of_stars(current):
+        current = _small_star(_large_star(current))
+    return current.selectExpr("high AS node", "low AS root")
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.bool_or("is_high").alias("has_lower"), F.count("*").alias("degree"))
+    return nodes.where("has_lower AND degree > 1").count() == 0
+
+
+def _rewire(edges: DataFrame, end: str, *new_ends: str) -> DataFrame:
+    """Replace the stored ``edges`` by ``new_ends``, in which ``lowest`` is the lowest neighbour of ``end``."""
+    lowest = materialize(edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")), "lowest")
+    rewired = materialize(skew_join(edges, lowest, end).selectExpr(*new_ends).distinct(), "edges")
+    discard(edges, lowest)
+    return rewired
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    return _with_lowest_neighbour(edges, "low").selectExpr("high", "coalesce(lowest, low) AS low")
+    return _rewire(edges, "low", "high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its lower neighbours, and itself, on to its lowest one."""
-    return _with_lowest_neighbour(edges, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+    return _rewire(edges, "high", "if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def group_linked_queries(links: DataFrame) -> DataFrame:

@@ -11,12 +11,21 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfscore.runtime import files
 
 _current_folder = ContextVar("scratch_folder", default=f"shelfscore-{uuid.uuid4().hex}")
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in of a local session that names no folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfscore-", ignore_cleanup_errors=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,8 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscore-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -55,11 +63,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_path(spark, "output") if output_dir is None else str(output_dir)
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "table", **write_options) -> DataFrame:
     """Compute ``rows`` once and return the stored copy."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**write_options).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def materialize_with_totals(rows: DataFrame, label: str, /, **totals: Column) -> tuple[DataFrame, dict]:
@@ -67,3 +77,14 @@ def materialize_with_totals(rows: DataFrame, label: str, /, **totals: Column) ->
     observation = Observation()
     observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
     return materialize(observed, label), observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of frames that ``materialize`` returned, once nothing will read them again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if location := _written.pop(table, None):
+            system, path = files.resolve(table.sparkSession, location)
+            system.delete(path, True)
