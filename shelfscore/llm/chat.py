@@ -34,9 +34,9 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 256) -> DataFrame:
     unless so many rows share turn numbers that a section has to be split further.
 
     Returns (conv_id, speaker, first_turn, piece, n_turns, text, loss_spans). Repeated rows count once, and
-    rows with the same turn number go by role and text. A null turn comes first, a null role is ``unknown``,
-    a null text is empty, and rows without conv_id form one conversation. Texts are never shortened, and "<|"
-    inside one becomes "< |", so that it cannot forge a marker. Other columns are ignored. A conversation
+    rows with the same turn number go by role and text. Null turns form a first section, a null role is
+    ``unknown``, a null text is empty, and rows without conv_id form one conversation. Texts are never shortened,
+    and "<|" inside one becomes "< |", so that it cannot forge a marker. Other columns are ignored. A conversation
     without participants gives no rows, and so does an empty table.
     """
     rows = turns.select(

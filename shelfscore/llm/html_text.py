@@ -27,15 +27,15 @@ GROUPINGS = frozenset("blockquote details dl figure hgroup ol table tbody tfoot
 CONTAINERS = frozenset("article aside body center div footer form header hr html main nav section td th".split())
 BLOCKS = PARAGRAPHS | GROUPINGS | CONTAINERS
 NEVER_CONTENT = frozenset(
-    "aside button canvas dialog footer form iframe menu nav noscript object script select style svg template "
-    "textarea title".split()
+    "aside button canvas dialog footer iframe menu nav noscript object script select style svg template textarea "
+    "title".split()
 )
 
 # Start tags, with the open elements that they end even without an end tag.
 ENDS_OPEN = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_OPEN["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role: of what is never the article, of the frame around it, and of the article.
+# Words in a class, id or role: of what is inserted into a page, of its frame, and of its article.
 CLUTTER_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog modal newsletter notice pagination popup promo related replies reply share "
@@ -75,19 +75,25 @@ class Element:
     parent: Element | None = None
     # The nearest block element, which may be this one.
     block: Element | None = None
-    is_clutter: bool = False
-    in_frame: bool = False
+    is_hidden: bool = False
     in_link: bool = False
-    in_article: bool = False
+    # How strongly its names speak against it, and how strongly it or anything inside it claims to be the article.
+    doubt: int = 0
+    claim: int = 0
     bonus: float = 0.0
     points: float = 0.0
     length: int = 0
     link_length: int = 0
+    longest_prose: int = 0
 
     @property
     def link_density(self) -> float:
         return self.link_length / max(self.length, 1)
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.tag in GROUPINGS | CONTAINERS and self.link_density > 0.5 and self.longest_prose < LONG_PARAGRAPH
+
     @property
     def score(self) -> float:
         return (self.points + self.bonus) * (1 - self.link_density) if self.points else 0.0
@@ -103,33 +109,56 @@ class Paragraph:
 def main_text(html: str) -> str:
     page = _Page()
     page.read(html)
-    # A frame word may also describe a wrapper of the whole page, as in "has-sidebar".
-    paragraphs = [paragraph for paragraph in page.paragraphs if not paragraph.element.in_frame]
-    paragraphs = paragraphs or [paragraph for paragraph in page.paragraphs if paragraph.element.in_article]
-    _score(page.elements, paragraphs)
+    paragraphs = _outside_clutter(page.elements, page.paragraphs)
+    _measure(page.elements, paragraphs)
+    _award_points(paragraphs)
     best = max(page.elements, key=lambda element: element.score)
     if best.score <= 0:
         return ""
-    kept = _with_siblings(_whole_article(best), page.elements)
+    kept, around_best = _with_siblings(_whole_article(best), page.elements), set(_containers(best))
     for element in page.elements:
-        is_link_list = element.tag not in PARAGRAPHS and element.link_density > 0.5
-        if element.parent in kept and not (is_link_list and element.tag in BLOCKS):
+        if element.parent in kept and (element in around_best or not element.is_link_list):
             kept.add(element)
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
 
 
-def _score(elements: list[Element], paragraphs: list[Paragraph]) -> None:
+def _outside_clutter(elements: list[Element], paragraphs: list[Paragraph]) -> list[Paragraph]:
+    """Leave out the doubtful elements, but for wrappers like "has-sidebar" that hold the article and most text."""
+    _measure(elements, paragraphs)
+    prose, clutter = elements[0].length - elements[0].link_length, set()
+    for element in elements:
+        is_wrapper = element.claim >= element.doubt and 2 * (element.length - element.link_length) > prose
+        if element.tag == "h1" and element.parent.tag == "header" and element.parent.parent.tag == "article":
+            is_clutter = element.parent.parent in clutter
+        else:
+            is_clutter = element.parent in clutter or (element.doubt > 0 and not is_wrapper)
+        if is_clutter:
+            clutter.add(element)
+    return [paragraph for paragraph in paragraphs if paragraph.element not in clutter]
+
+
+def _measure(elements: list[Element], paragraphs: list[Paragraph]) -> None:
+    for element in elements:
+        element.length = element.link_length = element.longest_prose = 0
     for paragraph in paragraphs:
         holder, length = paragraph.element, len(paragraph.text)
         holder.length += length
         holder.link_length += min(paragraph.link_length, length)
-        commas = sum(map(paragraph.text.count, ",،、，"))
+        holder.longest_prose = max(holder.longest_prose, length - paragraph.link_length)
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.length += element.length
+        parent.link_length += element.link_length
+        parent.longest_prose = max(parent.longest_prose, element.longest_prose)
+        parent.claim = max(parent.claim, element.claim)
+
+
+def _award_points(paragraphs: list[Paragraph]) -> None:
+    for paragraph in paragraphs:
+        length, commas = len(paragraph.text), sum(map(paragraph.text.count, ",،、，"))
         points = min(length / SHORT_PARAGRAPH, 1) * (1 + commas + min(length // 100, 3))
-        for share, ancestor in zip(ANCESTOR_SHARES, _containers(holder)):
+        for share, ancestor in zip(ANCESTOR_SHARES, _containers(paragraph.element)):
             ancestor.points += share * points
-    for element in reversed(elements[1:]):
-        element.parent.length += element.length
-        element.parent.link_length += element.link_length
 
 
 def _containers(element: Element | None) -> Iterator[Element]:
@@ -203,7 +232,7 @@ class _Page(HTMLParser):
             self._current = self._current.parent
 
     def handle_data(self, data: str) -> None:
-        if not self._current.is_clutter:
+        if not self._current.is_hidden:
             self._pieces.append(data)
             self._link_length += len(data.strip()) + 1 if self._current.in_link else 0
 
@@ -216,19 +245,18 @@ class _Page(HTMLParser):
 def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     words = set() if tag in ("body", "html") else {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    is_article = tag in ("article", "main")
-    is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    is_named_article = is_article or bool(words & ARTICLE_WORDS and not words & FRAME_WORDS)
+    doubt = 2 if words & CLUTTER_WORDS or tag == "header" else int(bool(words & FRAME_WORDS) or tag == "form")
+    is_main = tag == "main" or attributes.get("role") == "main" or (tag == "h1" and parent.tag == "article")
+    is_article = not doubt and (tag in ("article", "main") or bool(words & ARTICLE_WORDS))
+    is_unseen = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
     element = Element(
         tag,
         parent,
-        is_clutter=parent.is_clutter or is_hidden or tag in NEVER_CONTENT or bool(words & CLUTTER_WORDS),
-        in_frame=tag != "main" and (parent.in_frame or tag == "header" or bool(words & FRAME_WORDS)),
+        is_hidden=parent.is_hidden or is_unseen or tag in NEVER_CONTENT or (doubt > 1 and tag not in BLOCKS),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_article=parent.in_article or is_named_article,
-        bonus=ARTICLE_BONUS * is_named_article,
+        doubt=doubt,
+        claim=2 if is_main else int(is_article),
+        bonus=ARTICLE_BONUS * is_article,
     )
-    if tag == "h1" and parent.tag == "header" and parent.parent.tag == "article":
-        element.in_frame = parent.parent.in_frame
     element.block = element if tag in BLOCKS else parent.block
     return element

@@ -5,16 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.llm import chat, decontamination, html_text, line_dedup, mixing, personal_data
+from shelfscore.llm import (
+    chat,
+    decontamination,
+    html_text,
+    jaccard_join,
+    katz,
+    line_dedup,
+    mixing,
+    multi_index,
+    personal_data,
+    toxicity,
+)
+from shelfscore.llm.columns import is_held_out
 from shelfscore.runtime import files
 
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_SPACING = 50
+
+# One document in so many is held out, to measure each model on text that it has not seen.
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 80% of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find about the five nearest of all embeddings for every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return multi_index.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation from each participant's point of view, with the spans to learn from."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
@@ -50,6 +78,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train the toxicity model on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"), TOXICITY_FOLDS))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model could not see."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    held_out = is_held_out(F.col("doc_id"), TOXICITY_FOLDS).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
@@ -71,3 +112,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a Katz model of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = is_held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS)
+    model = katz.fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.discounts.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
