@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
 from shelfscore.models.forest import ForestSettings
+from shelfscore.models.tuning import Candidate, param_grid
 from shelfscore.plans import (
     catalog,
     classic,
@@ -72,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="store the returned rows as Parquet here, instead of showing a few")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -89,22 +91,41 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(parameter.default, ForestSettings):
         for name, default in asdict(parameter.default).items():
             command.add_argument(_flag(name), type=int, default=default, help="of the forest; default: %(default)s")
+    elif parameter.name == "grid":
+        _add_grid_options(command, parameter.default)
     elif parameter.default is parameter.empty or parameter.name == "output_dir":
         command.add_argument(flag, required=True)
     elif kind in _OPTION_TYPES:
         command.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
 
 
+def _add_grid_options(command: argparse.ArgumentParser, grid: Sequence[Candidate]) -> None:
+    depths, trees = (sorted({getattr(tried, name) for tried in grid}) for name in ("max_depth", "num_trees"))
+    lists = list(dict.fromkeys(f"{tried.feature_set}={','.join(tried.features)}" for tried in grid))
+    command.add_argument("--depths", type=int, nargs="+", default=depths, help="to try; default: %(default)s")
+    command.add_argument("--trees", type=int, nargs="+", default=trees, help="to try; default: %(default)s")
+    command.add_argument(
+        "--feature-lists", nargs="+", default=lists, metavar="NAME=COLUMN,...", help="to try; default: %(default)s"
+    )
+
+
+def _as_mapping(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job = options.pop("job")
     result_path = options.pop("result")
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = ForestSettings(*[options.pop(field.name) for field in fields(ForestSettings)])
+    if "grid" in inspect.signature(job).parameters:
+        lists = {name: columns.split(",") for name, columns in _as_mapping(options.pop("feature_lists")).items()}
+        options["grid"] = param_grid(options.pop("depths"), options.pop("trees"), lists)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscore").setLevel(logging.INFO)
 
-    spark = build_session(f"shelfscore {job.__name__}")
+    spark = build_session(f"shelfscore {job.__name__}", _as_mapping(options.pop("conf")))
     with temporary_scratch(spark):
         result = job(spark, **options)
         if result is not None and result_path:

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INCHES_PER_FOOT = 12
+
 # Units of a hardware shop: the unit they are converted to, their size in it, and their spellings.
 UNITS = (
     ("in", 1, ("in", "inch", "inches", '"', "''", "”", "″")),
-    ("in", 12, ("ft", "foot", "feet", "'", "′")),
+    ("in", INCHES_PER_FOOT, ("ft", "foot", "feet", "'", "′")),
     ("in", 36, ("yd", "yard", "yards")),
     ("in", 1 / 25.4, ("mm", "millimeter", "millimeters")),
     ("in", 1 / 2.54, ("cm", "centimeter", "centimeters")),
-    ("in", 1 / 0.0254, ("meter", "meters")),
+    ("in", 1 / 0.0254, ("m", "meter", "meters")),
     ("sq ft", 1, ("sq ft", "square foot", "square feet")),
     ("cu ft", 1, ("cu ft", "cubic foot", "cubic feet")),
     ("gal", 1, ("gal", "gallon", "gallons")),
     ("gal", 1 / 4, ("qt", "quart", "quarts")),
     ("gal", 1 / 8, ("pt", "pint", "pints")),
     ("gal", 1 / 128, ("fl oz",)),
-    ("gal", 1 / 3.785411784, ("liter", "liters")),
+    ("gal", 1 / 3.785411784, ("l", "liter", "liters")),
     ("lb", 1, ("lb", "lbs", "pound", "pounds")),
     ("lb", 1 / 16, ("oz", "ounce", "ounces")),
     ("lb", 1 / 0.45359237, ("kg",)),
     ("volt", 1, ("v", "volt", "volts")),
-    ("amp", 1, ("amp", "amps")),
+    ("amp", 1, ("a", "amp", "amps")),
     ("watt", 1, ("w", "watt", "watts")),
     ("watt", 1000, ("kw",)),
     ("btu", 1, ("btu", "btus")),
@@ -41,21 +46,25 @@ TOLERANCE = 0.005
 _SPELLINGS = {spelling: (unit, factor) for unit, factor, spellings in UNITS for spelling in spellings}
 _NUMBER = r"(?>(?:\d+[- ]+)?\d+/\d+|\d{1,3}(?:,\d{3})+|\d*\.\d+|\d+)"
 _UNIT = "|".join(spelling.replace(" ", r"\.? ?") for spelling in sorted(_SPELLINGS, key=len, reverse=True))
-# A size may be glued to a word or follow an 'x', but the digits of a model code like 'TH80581' are none.
-_START = r"(?=[\d.])(?:(?<![\p{L}\d./])|(?<=\p{L}{3})|(?<=\p{L}\.)|(?<=[^\p{L}]x))"
+# A size may be glued to a word or follow an 'x', but the digits of a model code like 'TH80581' or of a gauge
+# like '#8' are none.
+_START = r"(?=[\d.])(?:(?<![\p{L}\d./#])|(?<=\p{L}{3})|(?<=\p{L}\.)|(?<=[^\p{L}]x))"
 _MORE_SIDES = rf"(?: ?x ?{_NUMBER})"
-# The 'in' of '3-in-1' is no unit. Only an inch mark may run into a word, and any unit into an 'x'.
-_NOT_IN_ONE = r"(?!in[- ]1(?![\d/.-]))"
-_END = r'(?:(?<=")|(?![\p{L}&&[^x]]))'
-_SIZE = rf"{_START}({_NUMBER})(?={_MORE_SIDES}*+[- ]?{_NOT_IN_ONE}({_UNIT}){_END})"
-_SIDES_WITHOUT_UNIT = rf"{_START}{_NUMBER}{_MORE_SIDES}++(?![- ]?(?:{_UNIT}){_END})"
+# No units: the 'in' of '3-in-1', the 'w' of 'w/' for 'with', and an 'a' that stands alone.
+_NO_UNIT = r"(?!in[- ]1(?![\d/.-])|w/|(?<= )a(?!mp))"
+# Only an inch mark may run into a word, and any unit into an 'x'. A single letter runs into no digit.
+_END = r'(?:(?<=")|(?![\p{L}&&[^x]])(?!(?<=\P{L}[aml])\d))'
+_SIZE = rf"{_START}({_NUMBER})(?=({_MORE_SIDES}*+)[- ]?{_NO_UNIT}({_UNIT}){_END})"
+_SIDES_WITHOUT_UNIT = rf"{_START}{_NUMBER}{_MORE_SIDES}++(?![- ]?{_NO_UNIT}(?:{_UNIT}){_END})"
+# A count before the word 'in', as in 'pack of 4 in white'.
+_COUNT_BEFORE_IN = r"(?<= of )\d+(?= in \p{L})"
 
 
 def _plain(text: Column | str) -> Column:
     plain = F.lower(text)
     for sign, fraction in FRACTION_SIGNS.items():
         plain = F.replace(plain, F.lit(sign), F.lit(f" {fraction}"))
-    plain = F.regexp_replace(plain, r"(?U)\s+", " ")
+    plain = F.regexp_replace(F.regexp_replace(plain, r"(?U)\s+", " "), _COUNT_BEFORE_IN, "")
     return F.regexp_replace(plain, _SIDES_WITHOUT_UNIT, '$0"')
 
 
@@ -75,25 +84,37 @@ def _conversions() -> Column:
     return F.str_to_map(F.lit(entries), F.lit(";"), F.lit("="))
 
 
-def _size(number: Column, spelling: Column) -> Column:
+def _size(number: Column, more_sides: Column, spelling: Column) -> Column:
     conversion = _conversions()[F.translate(spelling, ". ", "")]
-    amount = _amount(number) * F.substring_index(conversion, ":", -1).cast("double")
-    return F.struct(F.substring_index(conversion, ":", 1).alias("unit"), F.round(amount, 6).alias("amount"))
+    unit, factor = F.substring_index(conversion, ":", 1), F.substring_index(conversion, ":", -1).cast("double")
+    may_be_inches = (more_sides != "") & (unit == "in") & (factor == INCHES_PER_FOOT)
+    return F.struct(
+        unit.alias("unit"),
+        F.round(_amount(number) * factor, 6).alias("amount"),
+        F.when(may_be_inches, F.round(_amount(number), 6)).alias("alternative"),
+    )
 
 
 def sizes_in(text: Column | str) -> Column:
-    """The distinct sizes that a text states, as ``array<struct<unit, amount>>`` in common units.
+    """The distinct sizes that a text states, as ``array<struct<unit, amount, alternative>>`` in common units.
 
-    All sides of '12 x 24 in.' take the last unit, and sides without any unit are inches.
+    All sides of '12 x 24 in.' take the last unit, and sides without any unit are inches. Before feet, a bare side
+    has the ``alternative`` of being inches: '4 x 8 ft' is a sheet, but '2 x 4 x 8 ft' is a stud.
     """
 
     def find(plain: Column) -> Column:
-        numbers, spellings = (F.regexp_extract_all(plain, F.lit(_SIZE), group) for group in (1, 2))
-        return F.filter(F.zip_with(numbers, spellings, _size), lambda size: size["amount"] > 0)
+        parts = F.arrays_zip(*[F.regexp_extract_all(plain, F.lit(_SIZE), group) for group in (1, 2, 3)])
+        sizes = F.transform(parts, lambda part: _size(part["0"], part["1"], part["2"]))
+        return F.filter(sizes, lambda size: size["amount"] > 0)
 
     has_number = F.rlike(text, F.lit(f"[0-9{''.join(FRACTION_SIGNS)}]"))
     return F.when(has_number, F.array_distinct(F.transform(F.array(_plain(text)), find)[0])).otherwise(F.array())
 
 
-def same_amount(amount: Column, other: Column) -> Column:
-    return F.abs(amount - other) <= TOLERANCE * F.greatest(amount, other)
+def same_size(size: Column, other: Column) -> Column:
+    """Whether two sizes of one unit agree in any of their readings."""
+
+    def readings(of: Column) -> list[Column]:
+        return [of["amount"], F.coalesce(of["alternative"], of["amount"])]
+
+    return reduce(or_, [F.abs(a - b) <= TOLERANCE * F.greatest(a, b) for a in readings(size) for b in readings(other)])

@@ -6,9 +6,6 @@ however often its task is retried.
 
 from __future__ import annotations
 
-import itertools
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +26,3 @@ def side_of(key: Column | str, train_share: float = TRAIN_SHARE, seed: int = 0)
 def fold_of(key: Column | str, folds: int = FOLDS, seed: int = 0) -> Column:
     """A fold from 0 to ``folds - 1``, each equally likely."""
     return F.floor(uniform_draw("fold", key, seed=seed) * folds).cast("int")
-
-
-def poisson_count(draw: Column) -> Column:
-    """Turn a uniform draw into a Poisson count with mean 1."""
-    cumulative = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(18))
-    return sum((draw >= share).cast("int") for share in cumulative)

@@ -6,42 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.models.relevance import RelevanceModel
-from shelfscore.operators.features import FEATURE_COLUMNS
 from shelfscore.runtime import files
+from shelfscore.runtime.scratch import temporary_scratch
 from shelfscore.sources.stored import AppendTable
 
 
 class ScoringRun:
     """A run whose whole state lies in ``folder``, so any later process can take it up.
 
-    The features are stored once, in a folder per portion, which fixes what the run has to score.
-    Each portion's scores are one commit of ``scores``, and those commits record what is finished.
+    Planning stores the prepared catalog and the bare pairs, in a folder per portion, which fixes what the run
+    has to score. All costly work, from the join to the forest, is done portion by portion. Each portion's
+    scores are one commit of ``scores``, and those commits record what is finished.
     """
 
     def __init__(self, model: RelevanceModel, folder: str):
-        spark = model.forest.spark
+        def table(name: str, schema: str, *partition_by: str) -> AppendTable:
+            return AppendTable(model.forest.spark, files.join(folder, name), schema, partition_by)
+
         self.model = model
-        self.backlog = AppendTable(
-            spark, files.join(folder, "backlog"), f"id bigint, {FEATURE_COLUMNS}, portion int", partition_by=["portion"]
-        )
-        self.scores = AppendTable(
-            spark, files.join(folder, "scores"), "id bigint, title_match int, prediction double, attempt int"
+        self.catalog = table("catalog", "field string, product_uid bigint, words array<string>, brand_vec array<double>")
+        self.backlog = table(
+            "backlog", "id bigint, product_uid bigint, product_title string, search_term string, portion int", "portion"
         )
+        self.scores = table("scores", "id bigint, title_match int, prediction double, attempt int")
 
     def is_planned(self) -> bool:
-        return bool(self.backlog.commits())
+        return self.backlog.has_commit(0)
 
     def plan(self, pairs: DataFrame, descriptions: DataFrame, attributes: DataFrame, portions: int) -> None:
-        features = self.model.features(pairs, self.model.prepare_catalog(descriptions, attributes))
-        self.backlog.commit(features.withColumn("portion", F.pmod(F.xxhash64("id"), F.lit(portions))), 0)
+        self.catalog.commit(self.model.prepare_catalog(descriptions, attributes), 0)
+        self.backlog.commit(pairs.withColumn("portion", F.pmod(F.xxhash64("id"), F.lit(portions))), 0)
 
     def unfinished(self) -> list[int]:
-        portions = {row.portion for row in self.backlog.read().select("portion").distinct().collect()}
-        return sorted(portions - self.scores.commits())
+        portions = [row.portion for row in self.backlog.read().select("portion").distinct().collect()]
+        return sorted(portion for portion in portions if not self.scores.has_commit(portion))
 
     def advance(self, stop_after: int | None = None) -> None:
         """Score the unfinished portions, or only the first ``stop_after`` of them, as the next attempt."""
         attempt = (self.scores.read().agg(F.max("attempt")).first()[0] or 0) + 1
-        scored = self.model.forest.predict(self.backlog.read()).withColumn("attempt", F.lit(attempt))
+        pairs, catalog = self.backlog.read(), self.catalog.read()
         for portion in self.unfinished()[:stop_after]:
-            self.scores.commit(scored.where(F.col("portion") == portion), portion)
+            with temporary_scratch(pairs.sparkSession):
+                scored = self.model.score(pairs.where(F.col("portion") == portion), catalog)
+                self.scores.commit(scored.withColumn("attempt", F.lit(attempt)), portion)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
-from shelfscore.models.training import training_set
+from shelfscore.models.training import fit_in_turn, training_set
 from shelfscore.operators.features import FEATURES
 
 
@@ -16,4 +16,4 @@ def fit_boosted_trees(
 ) -> GBTRegressionModel:
     """Learn ``label`` for squared error. The model reads the column that ``with_ml_vector`` adds."""
     with training_set(rows, features) as examples:
-        return GBTRegressor(lossType="squared", maxIter=trees, maxDepth=max_depth, seed=seed).fit(examples)
+        return fit_in_turn(GBTRegressor(lossType="squared", maxIter=trees, maxDepth=max_depth, seed=seed), examples)

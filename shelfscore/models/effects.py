@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.joins import skew_join
-from shelfscore.runtime.scratch import materialize, materialize_with_totals
+from shelfscore.runtime.scratch import discard, materialize, materialize_with_totals
 
 
 def fit_effects(
@@ -65,7 +65,7 @@ def _multiply(cells: DataFrame, state: DataFrame) -> DataFrame:
 def _solve(cells: DataFrame, start: DataFrame, largest_residual: float, max_iterations: int) -> DataFrame:
     """(product_uid, effect), once no residual exceeds ``largest_residual``."""
     state = start.selectExpr("*", "0d AS effect", "0d AS direction", "0d AS direction_image")
-    step = last_energy = None
+    stored, step, last_energy = start, None, None
     for _ in range(max_iterations):
         state, sums = materialize_with_totals(
             _multiply(cells, state.withColumn("scaled", F.expr("residual / diagonal"))),
@@ -74,6 +74,8 @@ def _solve(cells: DataFrame, start: DataFrame, largest_residual: float, max_iter
             curvature=F.expr("sum(image * scaled)"),
             worst=F.expr("coalesce(max(abs(residual)), 0d)"),
         )
+        discard(stored)
+        stored = state
         if sums["worst"] <= largest_residual:
             return state.select("product_uid", "effect")
         energy = sums["energy"]

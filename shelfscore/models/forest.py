@@ -1,39 +1,31 @@
-"""Random-forest regression (Breiman, 2001).
+"""Random-forest regression (Breiman, 2001), grown and applied by Spark ML.
 
-Spark ML grows the trees. They are then held as a table of nodes, because three things need the
-inner nodes, which a Spark ML model does not expose: joining groves into one forest, scoring the
-smaller forests that lie inside a large one, and explaining a prediction.
+Trees are independent, so a forest is made of *groves*: small Spark ML forests with seeds of their own. A task then
+holds far fewer split statistics, the serial steps of one grove overlap with the tasks of the others, and forests
+of different sizes have their first groves in common.
 """
 
 from __future__ import annotations
 
+import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.models.training import training_set
-from shelfscore.operators.features import FEATURES, assemble_features
-from shelfscore.operators.frames import with_computed
-from shelfscore.operators.kernels import forest_credits, forest_means, to_lists, to_matrix
+from shelfscore.models.training import fit_in_turn, training_set, with_ml_vector
+from shelfscore.models.tree_nodes import TreeNodes
+from shelfscore.operators.features import FEATURES
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel, small_frame
 
-# Trees are independent, so they are grown in groves, side by side. A task then holds far fewer split
-# statistics, and the serial steps of one grove overlap with the tasks of the others.
-TREES_PER_GROVE = 25
-
-# Where several forests are needed, two at a time keep the cores busy without caching every sample at once.
-FORESTS_AT_ONCE = 2
+TREES_PER_GROVE = 20
 
 # Bounds what is collected and broadcast; 200 trees of depth 10 have at most 409,400 nodes.
 MAX_NODES = 10_000_000
@@ -41,6 +33,17 @@ MAX_NODES = 10_000_000
 _SETTINGS_SCHEMA = "num_trees int, max_depth int, seed bigint, features array<string>"
 
 
+class Grove(NamedTuple):
+    num_trees: int
+    max_depth: int
+    seed: int
+
+    @property
+    def column(self) -> str:
+        """Where the fitted grove puts its prediction."""
+        return f"_grove_{self.num_trees}_{self.max_depth}_{self.seed:x}"
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int = 200
@@ -53,61 +56,67 @@ class ForestSettings:
         if self.num_trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"{self} could grow beyond {MAX_NODES} nodes")
 
+    @property
+    def groves(self) -> list[Grove]:
+        return [
+            Grove(
+                min(TREES_PER_GROVE, self.num_trees - first_tree),
+                self.max_depth,
+                random.Random(f"{self.seed}:{first_tree}").getrandbits(62),
+            )
+            for first_tree in range(0, self.num_trees, TREES_PER_GROVE)
+        ]
+
+    @property
+    def mean_of_trees(self) -> str:
+        """The SQL for the forest's prediction, from the columns of its groves."""
+        weighted = " + ".join(f"{grove.num_trees} * {grove.column}" for grove in self.groves)
+        return f"({weighted}) / {self.num_trees}"
+
 
 STANDARD_FOREST = ForestSettings()
 
+FittedGroves = Mapping[Grove, RandomForestRegressionModel]
+
 
 class Forest:
     """A fitted forest that reads the columns ``features``."""
 
-    def __init__(self, spark: SparkSession, nodes: pa.Table, features: Sequence[str], settings: ForestSettings):
+    def __init__(self, spark: SparkSession, groves: FittedGroves, features: Sequence[str], settings: ForestSettings):
         self.spark = spark
+        self.groves = groves
         self.features = tuple(features)
         self.settings = settings
-        self.nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the mean over the trees, neither rounded nor clipped."""
-        whole = self.predict_nested(rows, [(self.settings.num_trees, self.settings.max_depth)])
-        return whole.withColumn(name, F.col("predictions")[0]).drop("predictions")
-
-    def predict_nested(self, rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
-        """Add the array ``predictions``, with that of one smaller forest per (num_trees, max_depth).
-
-        Trees are grown independently and from the top down. So the first n trees, cut off at depth
-        d, are a forest fitted with those settings.
-        """
-        if any(trees > self.settings.num_trees or depth > self.settings.max_depth for trees, depth in shapes):
-            raise ValueError(f"{shapes} do not all lie within {self.settings}")
-        shared = self._broadcast
-        return self._apply(rows, "predictions", lambda matrix: forest_means(shared.value, shapes, matrix))
+        scored = with_grove_predictions(rows, self.features, self.groves)
+        return scored.withColumn(name, F.expr(self.settings.mean_of_trees)).drop(*[g.column for g in self.groves])
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value``, ``contributions`` in the order of the features, and their sum ``prediction``.
 
         Each step down a tree credits the change in the node's mean label to the feature split on.
         """
-        arrays = self._arrays
-        depth = self.settings.max_depth
-        shared = self.spark.sparkContext.broadcast({**arrays, "credit": self._credits()})
-        return (
-            self._apply(rows, "contributions", lambda matrix: forest_credits(shared.value, depth, matrix))
-            .withColumn("base_value", F.lit(float(arrays["value"][arrays["roots"]].mean())))
-            .withColumn("prediction", F.aggregate("contributions", "base_value", lambda total, part: total + part))
-        )
+        explained = self.nodes.with_contributions(rows)
+        return explained.withColumn("prediction", F.aggregate("contributions", "base_value", lambda a, b: a + b))
+
+    def predict_with_spread(self, rows: DataFrame) -> DataFrame:
+        """Add the mean ``prediction`` of the trees and their standard deviation ``spread``, a measure of doubt."""
+        return self.nodes.with_moments(rows)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree's drop in squared error, averaged over the trees that split."""
-        splits = self.nodes.to_pandas().query("feature >= 0")
-        drops = np.zeros((self.settings.num_trees, len(self.features)))
-        np.add.at(drops, (splits["tree"], splits["feature"]), splits["error_drop"])
-        drops = drops[drops.sum(axis=1) > 0]
-        shares = (drops / drops.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(drops), 1)
-        return dict(zip(self.features, shares.tolist()))
+        """Each feature's share of a tree's drop in squared error, averaged over the trees; 0 if none splits."""
+        shares = sum(grove.num_trees * model.featureImportances.toArray() for grove, model in self.groves.items())
+        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
+
+    @cached_property
+    def nodes(self) -> TreeNodes:
+        return TreeNodes.of(self.spark, list(self.groves.values()), self.features)
 
     def save(self, path: str) -> None:
-        """Store the nodes, the settings and the order of the features in a new folder."""
-        self.spark.createDataFrame(self.nodes).write.parquet(files.join(path, "nodes"))
+        """Store the groves, the settings and the order of the features in a new folder."""
+        in_parallel(self.spark, lambda grove: self.groves[grove].save(_folder_of(grove, path)), self.groves)
         row = (self.settings.num_trees, self.settings.max_depth, self.settings.seed, list(self.features))
         small_frame(self.spark, [row], _SETTINGS_SCHEMA).write.json(files.join(path, "settings"))
 
@@ -115,83 +124,42 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> Forest:
         *values, features = spark.read.json(files.join(path, "settings"), _SETTINGS_SCHEMA).first()
         settings = ForestSettings(*values)
-        return cls(spark, spark.read.parquet(files.join(path, "nodes")).toArrow(), features, settings)
-
-    def _apply(self, rows: DataFrame, name: str, kernel: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Add the array column ``name``, which ``kernel`` computes from a batch of feature rows."""
-        function = F.arrow_udf(lambda batch: to_lists(kernel(to_matrix(batch))), "array<double>")
-        assembled = with_computed(rows, _inputs=assemble_features(self.features))
-        return assembled.withColumn(name, function("_inputs")).drop("_inputs")
-
-    @cached_property
-    def _arrays(self) -> dict[str, np.ndarray]:
-        """The nodes of all trees in one numbering, in which a leaf is its own child."""
-        column = {name: self.nodes[name].to_numpy() for name in self.nodes.column_names}
-        own = np.arange(len(self.nodes))
-        root = own - column["node"]
-        is_leaf = column["feature"] < 0
-        children = [np.where(is_leaf, own, root + column[side]) for side in ("left", "right")]
-        return {
-            "roots": np.unique(root),
-            "children": np.column_stack(children).ravel(),
-            "feature": np.maximum(column["feature"], 0).astype(np.int64),
-            "threshold": column["threshold"],
-            "value": column["value"],
-        }
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(self._arrays)
-
-    def _credits(self) -> np.ndarray:
-        """For every node, what each feature has been credited on the way from the root."""
-        value = self._arrays["value"]
-        feature = self._arrays["feature"]
-        level = self._arrays["roots"]
-        children = self._arrays["children"].reshape(-1, 2)
-        credit = np.zeros((len(value), len(self.features)))
-        while len(parents := level[children[level, 0] != level]):
-            for child in children[parents].T:
-                credit[child] = credit[parents]
-                credit[child, feature[parents]] += value[child] - value[parents]
-            level = children[parents].ravel()
-        return credit
-
-
-def read_nodes(spark: SparkSession, saved_model: str, first_tree: int = 0) -> pa.Table:
-    """The nodes of a saved ``RandomForestRegressionModel``; leaves have the feature -1."""
-    saved = spark.read.parquet(files.join(saved_model, "data"))
-    nodes = saved.selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS node",
-        "nodeData.prediction AS value",
-        "nodeData.split.featureIndex AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0d) AS threshold",
-        "nodeData.leftChild AS `left`",
-        "nodeData.rightChild AS `right`",
-        "nodeData.gain * nodeData.impurityStats[0] AS error_drop",
-    ).toArrow()
-    return nodes.set_column(0, "tree", pc.add(nodes["tree"], first_tree))
+        models = in_parallel(spark, RandomForestRegressionModel.load, [_folder_of(g, path) for g in settings.groves])
+        return cls(spark, dict(zip(settings.groves, models)), features, settings)
 
 
 def fit_forest(
     rows: DataFrame, features: Sequence[str] = FEATURES, settings: ForestSettings = STANDARD_FOREST
 ) -> Forest:
     """Learn ``label`` from the columns ``features`` of all rows that have one."""
-    spark = rows.sparkSession
-    with training_set(rows, features) as examples, temporary_scratch(spark):
+    return Forest(rows.sparkSession, fit_groves(rows, features, settings.groves), features, settings)
 
-        def grow(first_tree: int) -> pa.Table:
-            grove = RandomForestRegressor(
-                numTrees=min(TREES_PER_GROVE, settings.num_trees - first_tree),
-                maxDepth=settings.max_depth,
-                seed=random.Random(f"{settings.seed}:{first_tree}").getrandbits(62),
+
+def fit_groves(rows: DataFrame, features: Sequence[str], groves: Sequence[Grove]) -> FittedGroves:
+    """Grow the groves side by side, but only as many at once as it takes to keep the cores busy."""
+    spark = rows.sparkSession
+    with training_set(rows, features) as examples:
+
+        def grow(grove: Grove) -> RandomForestRegressionModel:
+            estimator = RandomForestRegressor(
+                numTrees=grove.num_trees,
+                maxDepth=grove.max_depth,
+                seed=grove.seed,
+                predictionCol=grove.column,
+                featureSubsetStrategy="onethird",
                 cacheNodeIds=True,
                 checkpointInterval=-1,
             )
-            path = scratch_path(spark, "grove")
-            grove.fit(examples).save(path)
-            return read_nodes(spark, path, first_tree)
+            return fit_in_turn(estimator, examples).setFeaturesCol("_features")
+
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / examples.rdd.getNumPartitions())
+        return dict(zip(groves, in_parallel(spark, grow, groves, at_once)))
+
+
+def with_grove_predictions(rows: DataFrame, features: Sequence[str], groves: FittedGroves) -> DataFrame:
+    vectors = with_ml_vector(rows, features, "_features")
+    return PipelineModel(list(groves.values())).transform(vectors).drop("_features")
+
 
-        groves = in_parallel(spark, grow, range(0, settings.num_trees, TREES_PER_GROVE))
-    return Forest(spark, pa.concat_tables(groves), features, settings)
+def _folder_of(grove: Grove, path: str) -> str:
+    return files.join(path, f"grove-{grove.seed:x}")

@@ -60,7 +60,7 @@ class RelevanceModel:
         spark = self.forest.spark
         version = files.join(model_dir, f"version-{len(files.names_in(spark, model_dir)):06d}-{uuid.uuid4().hex}")
         self.forest.save(files.join(version, "forest"))
-        self.lexicon.vectors.write.parquet(files.join(version, "word_vectors"))
+        self.lexicon.save(files.join(version, "word_vectors"))
         # Written last: a version without it was interrupted and is never loaded.
         text = small_frame(spark, [(self.lexicon.size, list(self.stop_words))], _TEXT_SCHEMA)
         text.write.json(files.join(version, "text"))
@@ -72,7 +72,7 @@ class RelevanceModel:
         if not versions:
             raise FileNotFoundError(f"{model_dir} holds no saved model")
         size, stop_words = spark.read.json(files.join(versions[-1], "text"), _TEXT_SCHEMA).first()
-        lexicon = Lexicon(spark.read.parquet(files.join(versions[-1], "word_vectors")), size)
+        lexicon = Lexicon.load(spark, files.join(versions[-1], "word_vectors"), size)
         return cls(lexicon, stop_words, Forest.load(spark, files.join(versions[-1], "forest")))
 
 

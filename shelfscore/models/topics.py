@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.vectors import euclidean_distance
+from shelfscore.operators.frames import with_computed
 from shelfscore.operators.lexicon import VECTOR_SIZE
 from shelfscore.runtime.session import small_frame
 
@@ -17,11 +17,15 @@ ATTEMPTS = 5
 # k-means stops once no centre moves further than this share of the vectors' overall spread.
 SETTLED = 0.015
 
+# Topics count as settled if at least this share of the rows lies nearest to the mean of its own topic.
+LEAST_SHARE_AT_HOME = 0.98
+
 
 def assign_topics(rows: DataFrame, n_topics: int, size: int = VECTOR_SIZE, seed: int = 0) -> DataFrame:
     """Add ``topic``, numbered from 0, and the ``distance`` from ``vector`` to the mean of that topic.
 
-    All rows weigh equally. They are read several times and should be a stored table.
+    All rows weigh equally. They are read several times and should be a stored table. There are fewer than
+    ``n_topics`` only if there are fewer distinct vectors; topics that will not settle raise ``RuntimeError``.
     """
     spark = rows.sparkSession
     distinct = rows.groupBy("vector").agg(F.count("*").alias("weight"))
@@ -33,13 +37,21 @@ def assign_topics(rows: DataFrame, n_topics: int, size: int = VECTOR_SIZE, seed:
     numbers = [F.col("vector")[i] for i in range(size)]
     spread = rows.agg(F.sqrt(sum(F.var_pop(number) for number in numbers))).first()[0]
     as_features = {"features": array_to_vector("vector")}
-    kmeans = KMeans(k=n_topics, maxIter=MAX_ITERATIONS, tol=SETTLED * spread, weightCol="weight", predictionCol="topic")
-    # Now and then a cluster runs empty, and another start mends that.
+    # If a cluster runs empty or the topics are still moving, start again elsewhere and go on for longer.
     for attempt in range(ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).fit(distinct.withColumns(as_features))
-        assigned = model.transform(rows.withColumns(as_features))
-        means = assigned.groupBy("topic").agg(F.array(*map(F.avg, numbers))).collect()
-        if len(means) == n_topics:
-            break
-    centred = assigned.join(F.broadcast(small_frame(spark, means, "topic int, mean array<double>")), "topic")
-    return centred.select(*rows.columns, "topic", euclidean_distance("vector", "mean", size).alias("distance"))
+        kmeans = KMeans(k=n_topics, maxIter=MAX_ITERATIONS << attempt, tol=SETTLED * spread / 4**attempt)
+        kmeans.setParams(seed=seed + attempt, weightCol="weight", predictionCol="topic")
+        assigned = kmeans.fit(distinct.withColumns(as_features)).transform(rows.withColumns(as_features))
+        means = dict(assigned.groupBy("topic").agg(F.array(*map(F.avg, numbers))).collect())
+        if len(means) < n_topics:
+            continue
+        listed = F.array(*[F.lit(means[topic]) for topic in range(n_topics)])
+        measured = with_computed(assigned, distances=F.transform(listed, lambda mean: _distance(numbers, mean)))
+        own = F.col("distances")[F.col("topic")]
+        if measured.agg(F.avg((own <= F.array_min("distances")).cast("int"))).first()[0] >= LEAST_SHARE_AT_HOME:
+            return measured.select(*rows.columns, "topic", own.alias("distance"))
+    raise RuntimeError(f"k-means did not settle on {n_topics} topics in {ATTEMPTS} attempts")
+
+
+def _distance(numbers: list[Column], mean: Column) -> Column:
+    return F.sqrt(sum(F.pow(number - mean[i], 2) for i, number in enumerate(numbers)))

@@ -1,10 +1,12 @@
-"""Laying rows out for a Spark ML estimator."""
+"""Laying rows out for a Spark ML estimator, and bounding how many estimators run at once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Semaphore
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,35 +14,50 @@ from pyspark.sql import functions as F
 from shelfscore.operators.features import assemble_features
 from shelfscore.runtime.sizing import training_partitions
 
-LEAST_ROWS_PER_TASK = 100_000
+LEAST_ROWS_PER_TASK = 50_000
 MOST_ROWS_PER_TASK = 2_000_000
 
+# Every running fit caches its own binned copy of the rows, so this setting bounds the memory of all jobs together.
+CONCURRENT_FITS_SETTING = "spark.shelfscore.concurrentFits"
+CONCURRENT_FITS = 10
+
+_slots_by_limit: dict[int, Semaphore] = {}
+
 
 def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("label"))
 
 
-def with_ml_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``features`` column in the form that Spark ML models read."""
-    return rows.withColumn("features", array_to_vector(assemble_features(features)))
+def with_ml_vector(rows: DataFrame, features: Sequence[str], name: str = "features") -> DataFrame:
+    """Add the columns ``features`` as one vector, in the form that Spark ML models read."""
+    return rows.withColumn(name, array_to_vector(assemble_features(features)))
 
 
 @contextmanager
 def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
     """The labelled rows as cached (label, features), for as long as the block lasts.
 
-    Partitions are sorted, so one that is rebuilt after losing an executor comes back in the same
-    order and draws the same bootstrap sample. ``rows`` is read twice and should be a stored table.
+    Rows are dealt out and sorted by their contents. So a partition that is rebuilt after losing an executor,
+    or on another machine, draws the same bootstrap sample. ``rows`` is read twice and should be a stored table.
     """
-    examples = labelled(rows).select("label", *features)
+    examples = labelled(rows)
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("there is no row with a label to learn from")
     partitions = training_partitions(rows.sparkSession, n_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    ordered = examples.repartition(partitions).sortWithinPartitions(*features, "label")
-    prepared = with_ml_vector(ordered, features).select("label", "features").persist()
+    # An id, where there is one, parts the equal rows of a hot pair.
+    dealt = examples.repartition(partitions, *{"id"}.intersection(rows.columns), *features, "label")
+    prepared = with_ml_vector(dealt.sortWithinPartitions(*features, "label"), features)
+    prepared = prepared.select("label", "features").persist()
     try:
         prepared.count()
         yield prepared
     finally:
         prepared.unpersist()
+
+
+def fit_in_turn(estimator: Estimator, examples: DataFrame) -> Model:
+    """Fit as soon as fewer fits than ``CONCURRENT_FITS_SETTING`` are running in this process."""
+    limit = int(examples.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))
+    with _slots_by_limit.setdefault(limit, Semaphore(max(limit, 1))):
+        return estimator.fit(examples)

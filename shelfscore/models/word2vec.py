@@ -1,116 +1,101 @@
-"""Skip-gram word vectors (Mikolov et al., 2013), learned with Spark ML."""
+"""Skip-gram word vectors (Mikolov et al., 2013), learned with Spark ML for every word, however rare."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.functions.sampling import uniform_draw
 from shelfscore.operators.catalog import brand_words
 from shelfscore.operators.frames import union_all, with_pair_words
 from shelfscore.operators.joins import skew_join
-from shelfscore.operators.lexicon import VECTOR_SIZE, Lexicon, VectorSpace
-from shelfscore.runtime.scratch import materialize, materialize_with_totals
+from shelfscore.operators.lexicon import VECTOR_SIZE, LearnedLexicon, Lexicon, VectorSpace
+from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import in_parallel, small_frame
 from shelfscore.runtime.sizing import spread, training_partitions
 
 WINDOW = 5
 
-# Spark ML keeps a copy of the whole model in every task, so the trained vocabulary is bounded.
-MAX_TRAINED_WORDS = 1_000_000
+# What Spark ML holds for each word besides its two vectors: its text, its index and its path in the Huffman tree.
+BYTES_PER_WORD = 600
 
-LEAST_WORDS_PER_TASK = 100_000
+LEAST_WORDS_PER_TASK = 250_000
 MOST_WORDS_PER_TASK = 200_000_000
 
 
-def fit_word_vectors(
-    sentences: DataFrame, size: int = VECTOR_SIZE, seed: int = 0, max_trained_words: int = MAX_TRAINED_WORDS
-) -> DataFrame:
-    """(word, occurrences, embedding) for every word in the array column ``words``, from one pass.
+class VocabularyTooLarge(MemoryError):
+    """The model would not fit in memory. No word is ever left out to make it fit."""
 
-    No word is dropped for being rare. If there are more than ``max_trained_words``, the most
-    frequent ones are trained, and each of the others gets the mean vector of the words around it.
+
+def fit_lexicon(sentences: DataFrame, size: int = VECTOR_SIZE, seed: int = 0) -> Lexicon:
+    """Learn a vector for every word in the array column ``words``, in one pass.
+
+    Sentences are taken in the order of a hash of all their columns, so the result does not depend on how they
+    are laid out. Another column, such as an id, keeps equal sentences from coming in one run. A fit in one
+    partition repeats exactly; with more, Spark ML lets the tasks of an executor update the same arrays.
     """
     spark = sentences.sparkSession
-    counts, totals = materialize_with_totals(
-        sentences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences")),
-        "word-counts",
-        words=F.count("*"),
-        uses=F.sum("occurrences"),
-        highest=F.max("occurrences"),
+    n_words, n_uses = _word_counts(sentences).agg(F.count("*"), F.sum("occurrences")).first()
+    if not n_words:
+        return Lexicon(small_frame(spark, [], "word string, embedding array<double>"), size)
+    _check_room(spark, n_words, size)
+    partitions = training_partitions(spark, n_uses, LEAST_WORDS_PER_TASK, MOST_WORDS_PER_TASK)
+    drawn = sentences.where("size(words) > 0").select("words", F.xxhash64(*sentences.columns).alias("draw"))
+    skip_gram = Word2Vec(
+        inputCol="words", vectorSize=size, windowSize=WINDOW, minCount=0, numPartitions=partitions, seed=seed
     )
-    min_count = 0 if totals["words"] <= max_trained_words else _count_that_keeps(counts, max_trained_words)
-    trained = small_frame(spark, [], "word string, embedding array<double>")
-    if totals["words"] and min_count <= totals["highest"]:
-        model = Word2Vec(
-            inputCol="words",
-            vectorSize=size,
-            windowSize=WINDOW,
-            minCount=min_count,
-            numPartitions=training_partitions(spark, totals["uses"], LEAST_WORDS_PER_TASK, MOST_WORDS_PER_TASK),
-            seed=seed,
-        ).fit(sentences.select("words").dropna())
-        trained = model.getVectors().select("word", vector_to_array("vector").alias("embedding"))
-    if min_count:
-        trained = materialize(trained, "trained-words")
-        rare = counts.where(F.col("occurrences") < min_count).select("word")
-        trained = trained.unionByName(_fold_in(rare, sentences, Lexicon(trained, size), seed))
-    return materialize(counts.join(trained, "word"), "word-vectors")
+    return LearnedLexicon(skip_gram.fit(drawn.repartition(partitions, "draw").sortWithinPartitions("draw")))
+
+
+def fit_word_vectors(sentences: DataFrame, size: int = VECTOR_SIZE, seed: int = 0) -> DataFrame:
+    """The result of ``fit_lexicon`` as a table of (word, occurrences, embedding)."""
+    vectors = fit_lexicon(sentences, size, seed).vectors
+    return materialize(_word_counts(sentences).join(vectors, "word"), "word-vectors")
 
 
 def fit_field_vectors(sentences: Mapping[str, DataFrame], seed: int = 0) -> dict[str, DataFrame]:
-    """A separate set of word vectors for each field's sentences."""
+    """A separate table of word vectors for each field's sentences."""
     spark = next(iter(sentences.values())).sparkSession
     return dict(zip(sentences, in_parallel(spark, lambda rows: fit_word_vectors(rows, seed=seed), sentences.values())))
 
 
 def fit_per_field_space(sentences: Mapping[str, DataFrame], seed: int = 0) -> VectorSpace:
     """Query, title and brand each get their own vectors, whose axes are unrelated."""
-    return VectorSpace(**{field: Lexicon(vectors) for field, vectors in fit_field_vectors(sentences, seed).items()})
+    spark = next(iter(sentences.values())).sparkSession
+    lexicons = in_parallel(spark, lambda rows: fit_lexicon(rows, seed=seed), sentences.values())
+    return VectorSpace(**dict(zip(sentences, lexicons)))
 
 
 def fit_shared_lexicon(sentences: Mapping[str, DataFrame], seed: int = 0) -> Lexicon:
     """One set of vectors for all fields, in which closeness across fields means something."""
-    return Lexicon(fit_word_vectors(union_all(sentences.values()), seed=seed))
+    return fit_lexicon(union_all(sentences.values()), seed=seed)
 
 
 def pair_sentences(pairs: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
-    """The query, title and brand words of every pair, by field."""
-    texts = materialize(with_pair_words(spread(pairs)).select("product_uid", "query_words", "title_words"), "sentences")
-    brands = skew_join(texts.select("product_uid"), brand_words(attributes), "product_uid", "inner")
+    """(id, words) for the query, title and brands of every pair, by field."""
+    worded = with_pair_words(spread(pairs)).select("id", "product_uid", "query_words", "title_words")
+    texts = materialize(worded, "sentences")
+    brands = skew_join(texts.select("id", "product_uid"), brand_words(attributes), "product_uid", "inner")
     return {
-        "query": texts.selectExpr("query_words AS words"),
-        "title": texts.selectExpr("title_words AS words"),
-        "brand": brands.select("words"),
+        "query": texts.selectExpr("id", "query_words AS words"),
+        "title": texts.selectExpr("id", "title_words AS words"),
+        "brand": materialize(brands.select("id", "words"), "sentences"),
     }
 
 
-def _count_that_keeps(counts: DataFrame, n_words: int) -> int:
-    """The lowest minimum count that at most ``n_words`` words reach.
+def _word_counts(sentences: DataFrame) -> DataFrame:
+    return sentences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
 
-    n uses of words make for fewer than sqrt(2n) different counts, which bounds what is collected.
-    """
-    kept = 0
-    for occurrences, words_with_it in sorted(counts.groupBy("occurrences").count().collect(), reverse=True):
-        kept += words_with_it
-        if kept > n_words:
-            return occurrences + 1
-    return 0
-
-
-def _fold_in(rare: DataFrame, sentences: DataFrame, trained: Lexicon, seed: int) -> DataFrame:
-    """Vectors for untrained words: the mean of their context, added to skip-gram's small random start."""
-    uses = sentences.select("words", F.posexplode("words").alias("at", "word"))
-    first = F.greatest(F.col("at") - WINDOW, F.lit(0))
-    contexts = uses.select("word", F.slice("words", first + 1, F.col("at") + WINDOW + 1 - first).alias("context"))
-    of_rare = skew_join(contexts, trained.vectors.select("word"), "word", "anti").withColumnRenamed("word", "rare")
-    means = trained.mean_by(of_rare, "rare", "context", "mean").withColumnRenamed("rare", "word")
-    numbers = [
-        F.coalesce(F.col("mean")[i], F.lit(0.0)) + (uniform_draw(f"start-{i}", "word", seed=seed) - 0.5) / trained.size
-        for i in range(trained.size)
-    ]
-    return rare.join(means, "word", "left").select("word", F.array(*numbers).alias("embedding"))
+
+def _check_room(spark: SparkSession, n_words: int, size: int) -> None:
+    """Spark ML keeps the whole model in the session's JVM, with all vectors in one array."""
+    needed, heap = n_words * (BYTES_PER_WORD + 8 * size), spark._jvm.Runtime.getRuntime().maxMemory()
+    if n_words * size >= 2**31:
+        raise VocabularyTooLarge(f"{n_words} words of {size} numbers are more than Spark ML can hold in one array")
+    if needed > heap:
+        raise VocabularyTooLarge(
+            f"{n_words} words need about {needed >> 20} MB in the session's JVM and in every executor, "
+            f"but the session's JVM has {heap >> 20} MB"
+        )

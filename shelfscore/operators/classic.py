@@ -80,9 +80,7 @@ def with_match_scores(tokenized: DataFrame) -> DataFrame:
 
 def with_text_vectors(tokenized: DataFrame, space: VectorSpace) -> DataFrame:
     """Add query_vec, title_vec and brand_vec."""
-    for field in EMBEDDED_FIELDS:
-        tokenized = getattr(space, field).embed(tokenized, f"{field}_tokens", f"{field}_vec")
-    return tokenized
+    return space.embed(tokenized, **{field: f"{field}_tokens" for field in EMBEDDED_FIELDS})
 
 
 def with_vector_features(tokenized: DataFrame, space: VectorSpace) -> DataFrame:

@@ -34,7 +34,7 @@ def assemble_features(names: Sequence[str] = FEATURES) -> Column:
     return F.array(*names).cast("array<double>").alias("features")
 
 
-def closeness(field: str, size: int) -> dict[str, Column]:
+def closeness(field: str, size: int | None = None) -> dict[str, Column]:
     """Distance and cosine from ``query_vec`` to a field's vector; the cosine of a zero vector is 0."""
     vector = f"{field}_vec"
     return {
@@ -102,7 +102,7 @@ def _with_title_match(pairs: DataFrame) -> DataFrame:
 
 
 def _embed_own_text(rows: DataFrame, space: VectorSpace) -> DataFrame:
-    return space.title.embed(space.query.embed(rows, "query_words", "query_vec"), "title_words", "title_vec")
+    return space.embed(rows, query="query_words", title="title_words")
 
 
 def _sum_catalog_matches(joined: DataFrame, keys: Sequence[str], settled: dict[str, Column]) -> DataFrame:

@@ -9,17 +9,21 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import small_frame
-from shelfscore.runtime.sizing import input_bytes, is_stored, reads_little, shuffle_partitions, will_broadcast
+from shelfscore.runtime.sizing import input_bytes, is_costly, is_stored, reads_little, shuffle_partitions, will_broadcast
 
-# A key is hot if it yields more than one cell's worth of the joined rows. That also bounds the
+# A key is hot if it yields more than one cell's worth of the joined bytes. That also bounds the
 # broadcast list of hot keys: there are fewer of them than this many per shuffle partition.
 CELLS_PER_PARTITION = 8
 LEAST_ROWS_PER_CELL = 1_000
 
+# What a joined row weighs without the right side's texts and arrays, and what an array element adds.
+ROW_BYTES = 64
+ELEMENT_BYTES = 16
+
 # A left side that reads less than this is joined sooner than its keys are counted.
 TINY_BYTES = 1 << 20
 
@@ -42,7 +46,7 @@ def skew_join(
     to one grid column, and the two meet in exactly one cell.
 
     ``left_keys`` is a frame with the same keys as ``left`` that is cheaper to compute. It is read in
-    its place for the count.
+    its place for the count. Without it, a ``left`` that is costly to compute is stored first.
     """
     if how not in _JOINS:
         raise ValueError(f"how must be one of {_JOINS}, not {how!r}")
@@ -54,10 +58,14 @@ def skew_join(
     if (input_bytes(left) < TINY_BYTES and reads_little(right)) or is_broadcast(right):
         return left.join(right, keys, how)
 
+    is_recomputed = left_keys is None and is_costly(left)
     left_keys = (left if left_keys is None else left_keys).select(*keys)
-    right = _stored_partners(right, left_keys, how)
+    right = _stored_partners(right, left_keys, how, may_probe=not is_recomputed)
     if is_broadcast(right):
         return left.join(right, keys, how)
+    if is_recomputed:
+        left = materialize(left, "join-side")
+        left_keys = left.select(*keys)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in left_keys.dtypes])
     shapes = _hot_key_grids(left_keys, right, key_hash)
@@ -80,13 +88,13 @@ def _is_filled(keys: Sequence[str]) -> Column:
     return reduce(and_, map(F.isnotnull, keys))
 
 
-def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str) -> DataFrame:
+def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str, may_probe: bool) -> DataFrame:
     """The right side as a stored table, less the rows that plainly cannot matter."""
     keys = left_keys.columns
     if how != "full":
         # A small left side, such as a micro-batch, picks its partners out of a scan without a shuffle.
         wanted = left_keys.distinct()
-        is_selective = 10 * input_bytes(wanted) < input_bytes(right) and will_broadcast(wanted)
+        is_selective = may_probe and 10 * input_bytes(wanted) < input_bytes(right) and will_broadcast(wanted)
         right = right.join(wanted, keys, "semi") if is_selective else right.where(_is_filled(keys))
     if how in _FILTERING_JOINS:
         right = right.select(*keys).distinct()
@@ -95,20 +103,27 @@ def _stored_partners(right: DataFrame, left_keys: DataFrame, how: str) -> DataFr
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, key_hash: Column) -> list[tuple[int, int, int]]:
     """(key hash, parts of its left rows, parts of its right rows) for every hot key."""
-    sides = left.select(key_hash.alias("key"), F.lit(True).alias("is_left")).union(
-        right.select(key_hash, F.lit(False))
+    sides = left.select(key_hash.alias("key"), F.lit(None).cast("long").alias("bytes")).union(
+        right.select(key_hash, _row_bytes(right))
     )
     counts = sides.groupBy("key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("n_left"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("n_right"),
+        F.greatest(F.count_if(F.isnull("bytes")), F.lit(1)).alias("n_left"),
+        F.greatest(F.count("bytes"), F.lit(1)).alias("n_right"),
+        F.greatest(F.sum("bytes"), F.lit(ROW_BYTES)).alias("bytes"),
     )
-    work = F.col("n_left").cast("double") * F.col("n_right")
-    cell_rows = counts.agg(F.sum(work)).scalar() / (CELLS_PER_PARTITION * shuffle_partitions(left))
-    cells = F.ceil(work / F.greatest(cell_rows, F.lit(LEAST_ROWS_PER_CELL)))
-    hot = counts.withColumn("cells", cells).where("cells > 1").collect()
+    work = F.col("n_left").cast("double") * F.col("bytes")
+    cell_bytes = counts.agg(F.sum(work)).scalar() / (CELLS_PER_PARTITION * shuffle_partitions(left))
+    cells = F.ceil(work / F.greatest(cell_bytes, F.lit(LEAST_ROWS_PER_CELL * ROW_BYTES)))
+    hot = counts.select("key", "n_left", "n_right", cells.alias("cells")).where("cells > 1").collect()
     return [(key, *_grid_shape(*sizes)) for key, *sizes in hot]
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = [F.octet_length(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
+    arrays = [F.size(field.name) * ELEMENT_BYTES for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    return sum((F.greatest(size, F.lit(0)) for size in texts + arrays), F.lit(ROW_BYTES).cast("long"))
+
+
 def _grid_shape(n_left: int, n_right: int, cells: int) -> tuple[int, int]:
     """Cells as near to square as the counts allow, which copies the fewest rows."""
     height = min(max(1, int(math.sqrt(cells * n_left / n_right))), cells, n_left)

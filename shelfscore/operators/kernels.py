@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,37 +38,58 @@ def mean_vectors(texts: pa.Array, row_of: dict[str, int], table: np.ndarray) ->
     return to_lists(sums / np.maximum(lengths, 1)[:, None])
 
 
-def descend(nodes: dict[str, np.ndarray], root: int, depth: int, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The node of every row after each of ``depth`` steps down one tree. Leaves lead to themselves."""
+def first_of_each(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per value of ``keys``."""
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+        yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+
+def leaves_reached(nodes: dict[str, np.ndarray], depth: int, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the node of every row after ``depth`` steps down. Leaves lead to themselves."""
     values = rows.ravel()
     starts = np.arange(len(rows)) * rows.shape[1]
-    at = np.full(len(rows), root)
-    # Every index is in range; "wrap" is merely the fastest of the ways in which numpy can take.
-    for _ in range(depth):
-        tested = values.take(starts + nodes["feature"].take(at, mode="wrap"), mode="wrap")
-        goes_right = tested > nodes["threshold"].take(at, mode="wrap")
-        at = nodes["children"].take(at + at + goes_right, mode="wrap")
+    for root in nodes["roots"]:
+        at = np.full(len(rows), root)
+        # Every index is in range; "wrap" is merely the fastest of the ways in which numpy can take.
+        for _ in range(depth):
+            tested = values.take(starts + nodes["feature"].take(at, mode="wrap"), mode="wrap")
+            goes_right = tested > nodes["threshold"].take(at, mode="wrap")
+            at = nodes["children"].take(at + at + goes_right, mode="wrap")
         yield at
 
 
-def forest_means(nodes: dict[str, np.ndarray], shapes: Sequence[tuple[int, int]], rows: np.ndarray) -> np.ndarray:
-    """One column per (trees, depth): the mean of the first ``trees`` trees, cut off at ``depth``."""
-    totals = np.zeros((len(shapes), len(rows)))
-    for tree, root in enumerate(nodes["roots"]):
-        for level, at in enumerate(descend(nodes, root, max(depth for _, depth in shapes), rows), start=1):
-            for total, (trees, depth) in zip(totals, shapes):
-                if level == depth and tree < trees:
-                    total += nodes["value"].take(at)
-    return totals.T / [trees for trees, _ in shapes]
+def forest_moments(nodes: dict[str, np.ndarray], depth: int, rows: np.ndarray) -> np.ndarray:
+    """Per row, the mean and the population standard deviation of the trees' predictions (Welford, 1962)."""
+    mean, squares = np.zeros((2, len(rows)))
+    for count, leaves in enumerate(leaves_reached(nodes, depth, rows), start=1):
+        gap = nodes["value"].take(leaves) - mean
+        mean += gap / count
+        squares += gap * gap * (1 - 1 / count)
+    return np.column_stack([mean, np.sqrt(squares / len(nodes["roots"]))])
 
 
 def forest_credits(nodes: dict[str, np.ndarray], depth: int, rows: np.ndarray) -> np.ndarray:
     """Per row, the mean over the trees of the ``credit`` vector of the leaf that it reaches."""
-    totals = np.zeros(rows.shape)
-    for root in nodes["roots"]:
-        *_, leaves = descend(nodes, root, depth, rows)
-        totals += nodes["credit"].take(leaves, axis=0)
-    return totals / len(nodes["roots"])
+    credits = (nodes["credit"].take(leaves, axis=0) for leaves in leaves_reached(nodes, depth, rows))
+    return sum(credits) / len(nodes["roots"])
+
+
+def split_draws(buckets: pa.Table, resamples: int) -> pa.Table:
+    """Share out each resample's draws, as many as the buckets have rows, in proportion to their ``size``."""
+    buckets = buckets.sort_by("bucket")
+    sizes = buckets["size"].to_numpy()
+    random = np.random.default_rng(buckets["bucket"].to_numpy().view(np.uint64)[:1].tolist() + [1])
+    draws = random.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+    return pa.table({"bucket": buckets["bucket"], "draws": to_lists(draws.T)})
+
+
+def resampled_sums(rows: pa.Table, shares: pa.Table) -> pa.Table:
+    """For each resample, the sum of the ``gain`` of its ``draws`` from one bucket's rows, with replacement."""
+    gains = np.sort(rows["gain"].to_numpy())
+    random = np.random.default_rng(shares["bucket"].to_numpy().view(np.uint64).tolist() + [2])
+    sums = [gains[random.integers(len(gains), size=count)].sum() for count in shares["draws"][0].as_py()]
+    return pa.table({"ranker": rows["ranker"][:1], "sums": [sums]})
 
 
 def _chunks(length: int) -> Iterator[slice]:
@@ -79,20 +100,45 @@ def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(units[chunk] @ centres.T).argmax(axis=1) for chunk in _chunks(len(units))])
 
 
-def cells_in_reach(units: np.ndarray, homes: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> pa.Array:
-    """For each vector, the other cells whose border with its home cell is at most ``reach`` away."""
-    counts = [[0]]
-    cells = []
-    for chunk in _chunks(len(units)):
-        closeness = units[chunk] @ centres.T
-        at_home = np.arange(len(closeness)), homes[chunk]
-        apart = np.sqrt(np.maximum(2 - 2 * centres[homes[chunk]] @ centres.T, 0))
-        reached = closeness[at_home][:, None] - closeness <= reach[chunk, None] * apart + 1e-7
-        reached[at_home] = False
-        counts.append(reached.sum(axis=1))
-        cells.append(np.nonzero(reached)[1])
-    offsets = np.concatenate(counts).cumsum()
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(cells).astype(np.int32))
+def train_centres(units: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
+    """Up to ``count`` unit centres by spherical k-means, starting from the first of the distinct ``units``."""
+    centres = units[:count]
+    for _ in range(iterations):
+        nearest = nearest_centre(units, centres)
+        sums = np.column_stack([np.bincount(nearest, numbers, len(centres)) for numbers in units.T])
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-300), centres)
+    return centres[np.unique(nearest_centre(units, centres))]
+
+
+def _within_reach(units: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector and centre, whether the border between that centre and the nearest is within ``reach``."""
+    closeness = units @ centres.T
+    apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0))
+    return closeness.max(axis=1, keepdims=True) - closeness <= reach[:, None] * apart + 1e-7
+
+
+def home_cells(units: np.ndarray, regions: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
+    """The nearest of the ``cells`` of the nearest region, numbered through all regions."""
+    firsts, homes = np.cumsum([0, *map(len, cells)]), np.empty(len(units), np.int32)
+    nearest = nearest_centre(units, regions)
+    for region in np.unique(nearest):
+        homes[nearest == region] = firsts[region] + nearest_centre(units[nearest == region], cells[region])
+    return homes
+
+
+def cells_in_reach(units: np.ndarray, reach: np.ndarray, regions: np.ndarray, cells: list[np.ndarray]) -> pa.Array:
+    """For each vector, the cells that neither their region's border nor their own puts beyond ``reach``."""
+    firsts = np.cumsum([0, *map(len, cells)])
+    in_region = np.vstack([_within_reach(units[chunk], reach[chunk], regions) for chunk in _chunks(len(units))])
+    found = []
+    for region in np.flatnonzero(in_region.any(axis=0)):
+        rows = np.flatnonzero(in_region[:, region])
+        row, cell = np.nonzero(_within_reach(units[rows], reach[rows], cells[region]))
+        found.append((rows[row], firsts[region] + cell))
+    row, cell = map(np.concatenate, zip(*found))
+    offsets = np.append(0, np.bincount(row, minlength=len(units)).cumsum())
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), cell[np.argsort(row, kind="stable")].astype(np.int32))
 
 
 def best_in_block(seekers: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.vectors import or_zeros
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.kernels import mean_vectors, to_matrix
+from shelfscore.runtime import files
+from shelfscore.runtime.scratch import materialize
+from shelfscore.runtime.sizing import is_stored
 
 VECTOR_SIZE = 10
 
@@ -33,18 +38,21 @@ class Lexicon:
         self.size = size
         self.max_broadcast_bytes = max_broadcast_bytes
 
+    @cached_property
+    def fits_in_tasks(self) -> bool:
+        n_bytes = self.vectors.agg(F.sum(F.octet_length("word") + 8 * self.size)).first()[0] or 0
+        return n_bytes <= self.max_broadcast_bytes
+
     def embed(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        """Add the vector of the array column ``words`` as ``name``.
-
-        A lexicon within the size limit is broadcast, and ``rows`` are not shuffled. A larger one is
-        joined to the distinct word lists.
-        """
-        shared = self._broadcast
-        if shared is not None:
-            average = F.arrow_udf(lambda texts: mean_vectors(texts, *shared.value), "array<double>")
-            return rows.withColumn(name, average(words))
-        means = self.mean_by(rows.select(words).distinct(), words, words, name)
-        return skew_join(rows, means, words).select(*rows.columns, or_zeros(name, self.size).alias(name))
+        """Add the vector of the array column ``words`` as ``name``; see ``embed_columns``."""
+        return embed_columns(rows, {name: (self, words)})
+
+    def embed_in_place(self, rows: DataFrame, words: str, name: str) -> DataFrame:
+        """``embed`` without a shuffle, for a lexicon that fits in the tasks."""
+        # Spark broadcasts a large closure by itself, and releases it along with the plan.
+        row_of, table = self._local
+        average = F.arrow_udf(lambda texts: mean_vectors(texts, row_of, table), "array<double>")
+        return rows.withColumn(name, average(words))
 
     def mean_by(self, rows: DataFrame, key: str, words: str, name: str) -> DataFrame:
         """One row per ``key`` that has words, with the vector of all its rows' words together."""
@@ -52,17 +60,60 @@ class Lexicon:
         means = ", ".join(f"coalesce(sum(embedding[{i}]), 0d) / count(1)" for i in range(self.size))
         return uses.groupBy(key).agg(F.expr(f"array({means})").alias(name))
 
+    def save(self, path: str) -> None:
+        self.vectors.write.parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, size: int = VECTOR_SIZE) -> Lexicon:
+        if files.exists(spark, files.join(path, "metadata")):
+            return LearnedLexicon(Word2VecModel.load(path))
+        return Lexicon(spark.read.parquet(path), size)
+
     @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        n_bytes = self.vectors.agg(F.sum(F.octet_length("word") + 8 * self.size)).first()[0] or 0
-        if n_bytes > self.max_broadcast_bytes:
-            return None
+    def _local(self) -> tuple[dict[str, int], np.ndarray]:
         local = self.vectors.toArrow()
         table = np.zeros((len(local) + 1, self.size))
         if len(local):
             table[:-1] = to_matrix(local["embedding"])
-        row_of = {word: row for row, word in enumerate(local["word"].to_pylist())}
-        return self.vectors.sparkSession.sparkContext.broadcast((row_of, table))
+        return {word: row for row, word in enumerate(local["word"].to_pylist())}, table
+
+
+class LearnedLexicon(Lexicon):
+    """The vectors of a Spark ML model, which averages them itself. Training has shown that it fits in a task."""
+
+    fits_in_tasks = True
+
+    def __init__(self, model: Word2VecModel):
+        vectors = model.getVectors().select("word", vector_to_array("vector").alias("embedding"))
+        super().__init__(vectors, model.getVectorSize())
+        self.model = model
+
+    def embed_in_place(self, rows: DataFrame, words: str, name: str) -> DataFrame:
+        worded = rows.withColumn("_words", F.coalesce(words, F.array()))
+        averaged = self.model.transform(worded, {self.model.inputCol: "_words", self.model.outputCol: "_mean"})
+        return averaged.withColumn(name, vector_to_array("_mean")).drop("_words", "_mean")
+
+    def save(self, path: str) -> None:
+        self.model.save(path)
+
+
+def embed_columns(rows: DataFrame, wanted: Mapping[str, tuple[Lexicon, str]]) -> DataFrame:
+    """Add a vector column for each name: (lexicon, column of words), computing ``rows`` only once.
+
+    Lexicons that fit in the tasks are broadcast, and shuffle nothing. If any is larger, ``rows`` are stored, and
+    it is joined to the distinct word lists of that one column.
+    """
+    if not (all(lexicon.fits_in_tasks for lexicon, _ in wanted.values()) or is_stored(rows)):
+        rows = materialize(rows, "texts")
+    embedded = rows
+    for name, (lexicon, words) in wanted.items():
+        if lexicon.fits_in_tasks:
+            embedded = lexicon.embed_in_place(embedded, words, name)
+        else:
+            means = lexicon.mean_by(materialize(rows.select(words).distinct(), "texts"), words, words, name)
+            joined = skew_join(embedded, means, words, left_keys=rows)
+            embedded = joined.select(*embedded.columns, or_zeros(name, lexicon.size).alias(name))
+    return embedded
 
 
 @dataclass(frozen=True)
@@ -80,3 +131,7 @@ class VectorSpace:
     @property
     def size(self) -> int:
         return self.query.size
+
+    def embed(self, rows: DataFrame, **words: str) -> DataFrame:
+        """Add ``<field>_vec`` for each field, from the named column of words."""
+        return embed_columns(rows, {f"{field}_vec": (getattr(self, field), column) for field, column in words.items()})

@@ -1,7 +1,8 @@
 """Nearest neighbours by cosine, without comparing everything with everything.
 
-Items are filed in cells around centres. A seeker first searches its own cell, which gives a floor
-for its k-th best cosine, and then only those cells whose border is near enough to beat that floor.
+Items are filed in cells of about the same size, around centres that are trained in two levels: regions, and the
+cells of each region. A seeker first searches its own cell, which gives a floor for its k-th best cosine, and then
+only those cells whose borders are near enough to beat that floor.
 """
 
 from __future__ import annotations
@@ -11,19 +12,24 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.functions.sampling import uniform_draw
 from shelfscore.functions.vectors import dot
 from shelfscore.operators.frames import top_k, with_computed
-from shelfscore.operators.kernels import best_in_block, cells_in_reach, nearest_centre, to_matrix
+from shelfscore.operators.kernels import best_in_block, cells_in_reach, home_cells, nearest_centre, to_matrix, train_centres
 from shelfscore.operators.lexicon import VECTOR_SIZE
-from shelfscore.runtime.scratch import materialize, materialize_with_totals
+from shelfscore.runtime.scratch import discard, materialize, materialize_with_totals
 from shelfscore.runtime.session import in_parallel, small_frame
 from shelfscore.runtime.sizing import shuffle_partitions
 
-# Bounds the centres and the per-cell counts, which are collected and broadcast.
-MAX_CELLS = 16_384
+ITEMS_PER_CELL = 128
+
+# Bound the centres, their counts and the sample that trains them, which are collected. Beyond, cells grow.
+MAX_CELLS = 1 << 18
+SAMPLE_PER_CELL = 32
+MAX_SAMPLE = 1 << 20
 
 # Larger cells are cut into blocks, so a task compares about this many seekers and items at most.
 BLOCK_ROWS = 8_192
@@ -41,8 +47,9 @@ def nearest_neighbours(
     # Of the items that share a vector, only the k lowest can ever be returned.
     items = top_k(_as_units(items, size), ["unit"], ["item"], k).drop("place")
     items, totals = materialize_with_totals(items, "items", rows=F.count("*"))
-    centres = _choose_centres(items, min(math.ceil(math.sqrt(totals["rows"]) / 4), MAX_CELLS), size)
-    filed = [rows.withColumn("cell", _home_cell(centres)) for rows in (items, _as_units(seekers, size))]
+    centres = _train_cells(items, totals["rows"], size)
+    home = F.arrow_udf(lambda unit: pa.array(home_cells(to_matrix(unit), *centres.value)), "int")
+    filed = [rows.withColumn("cell", home("unit")) for rows in (items, _as_units(seekers, size))]
     items, seekers = in_parallel(items.sparkSession, materialize, filed)
 
     at_home = materialize(_search(seekers.withColumn("floor", F.lit(-1.0)), items, k), "neighbours")
@@ -50,12 +57,11 @@ def nearest_neighbours(
     bounded = seekers.join(floors, "seeker", "left").fillna({"floor": -1.0})
     # The sine of the floor's angle is how far a better item can be from a border through the origin.
     radius = F.when(F.col("floor") > 0, reach * F.expr("sqrt(1 - floor * floor)")).otherwise(1.0)
-    visits = F.arrow_udf(
-        lambda unit, home, far: cells_in_reach(to_matrix(unit), home.to_numpy(), far.to_numpy(), centres.value),
-        "array<int>",
-    )
-    routes = materialize(bounded.withColumn("cell", visits("unit", "cell", radius)), "routes")
+    visits = F.arrow_udf(lambda unit, far: cells_in_reach(to_matrix(unit), far.to_numpy(), *centres.value), "array<int>")
+    routes = materialize(bounded.withColumn("cell", F.array_remove(visits("unit", radius), F.col("cell"))), "routes")
+    centres.destroy()
     elsewhere = _search(routes.withColumn("cell", F.explode("cell")), items, k)
+    discard(seekers)
     return _best(at_home.unionByName(elsewhere), k)
 
 
@@ -65,14 +71,17 @@ def _as_units(rows: DataFrame, size: int) -> DataFrame:
     return measured.withColumn("unit", F.expr(f"array({numbers})")).drop("vector", "norm")
 
 
-def _home_cell(centres: Broadcast) -> Column:
-    return F.arrow_udf(lambda unit: pa.array(nearest_centre(to_matrix(unit), centres.value), pa.int32()), "int")("unit")
-
-
-def _choose_centres(items: DataFrame, n_cells: int, size: int) -> Broadcast:
-    """Items picked at random, so that crowded regions get more cells."""
-    picked = items.select("unit").distinct().orderBy(F.xxhash64("unit")).take(n_cells)
-    return items.sparkSession.sparkContext.broadcast(np.array([row.unit for row in picked] or np.eye(1, size)))
+def _train_cells(items: DataFrame, n_items: int, size: int) -> Broadcast:
+    """The centres of the regions and those of each region's cells. A crowded region gets more cells."""
+    n_cells = min(math.ceil(n_items / ITEMS_PER_CELL), MAX_CELLS) or 1
+    wanted, draw = min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), uniform_draw("centres", "unit")
+    picked = items.where(draw * n_items < 2 * wanted).select("unit").distinct().orderBy(draw).limit(wanted).toArrow()
+    sample = to_matrix(picked["unit"]) if len(picked) else np.eye(1, size)
+    regions = train_centres(sample, math.ceil(math.sqrt(n_cells)))
+    nearest = nearest_centre(sample, regions)
+    members = [sample[nearest == region] for region in range(len(regions))]
+    cells = [train_centres(own, math.ceil(n_cells * len(own) / len(sample))) for own in members]
+    return items.sparkSession.sparkContext.broadcast((regions, cells))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.measures import same_amount, sizes_in
+from shelfscore.functions.measures import same_size, sizes_in
 from shelfscore.functions.text import words
 from shelfscore.operators.catalog import normalized_brands
 from shelfscore.operators.frames import top_k, union_all
@@ -86,8 +86,9 @@ def brand_mentions(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str]
 def _attribute_sizes(attributes: DataFrame) -> DataFrame:
     """The distinct (product_uid, unit, stated). A bare number takes the unit of its name, as in 'Width (in.)'."""
     text = F.concat_ws(" ", "value", F.regexp_extract("name", r"\(([^()]*)\)\s*$", 1))
-    stated = spread(attributes.dropna(subset=["product_uid", "value"])).select("product_uid", F.inline(sizes_in(text)))
-    return stated.withColumnRenamed("amount", "stated").distinct()
+    filled = spread(attributes.dropna(subset=["product_uid", "value"]))
+    stated = filled.select("product_uid", F.explode(sizes_in(text)).alias("stated"))
+    return stated.select("product_uid", "stated.unit", "stated").distinct()
 
 
 def size_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
@@ -99,22 +100,23 @@ def size_matches(pairs: DataFrame, attributes: DataFrame, keys: Sequence[str] =
     'conflicts' (any does) or 'unknown'.
     """
     asked = spread(pairs, *keys).select(
-        *keys, "product_uid", "product_title", F.inline_outer(sizes_in("search_term"))
+        *keys, "product_uid", "product_title", F.explode_outer(sizes_in("search_term")).alias("asked")
     )
+    asked = asked.withColumn("unit", F.col("asked.unit"))
     of_kind = F.filter(sizes_in("product_title"), lambda size: size["unit"] == F.col("unit"))
-    titled = asked.withColumn("title_sizes", F.when(F.isnotnull("unit"), of_kind["amount"])).select(
+    titled = asked.withColumn("title_sizes", F.when(F.isnotnull("unit"), of_kind)).select(
         *keys,
         "product_uid",
         "unit",
-        "amount",
+        "asked",
         (F.size("title_sizes") > 0).alias("kind_in_title"),
-        F.exists("title_sizes", lambda stated: same_amount(F.col("amount"), stated)).alias("in_title"),
+        F.exists("title_sizes", lambda stated: same_size(F.col("asked"), stated)).alias("in_title"),
     )
     by_size = (
         skew_join(titled, _attribute_sizes(attributes), ["product_uid", "unit"])
-        .groupBy(*keys, "unit", "amount", "in_title", "kind_in_title")
+        .groupBy(*keys, "unit", "asked", "in_title", "kind_in_title")
         .agg(
-            (F.count_if(same_amount(F.col("amount"), F.col("stated"))) > 0).alias("in_attributes"),
+            (F.count_if(same_size(F.col("asked"), F.col("stated"))) > 0).alias("in_attributes"),
             (F.count("stated") > 0).alias("kind_in_attributes"),
         )
     )

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.sampling import poisson_count, uniform_draw
 from shelfscore.operators.frames import top_k, with_query
 from shelfscore.operators.joins import skew_join
+from shelfscore.operators.kernels import resampled_sums, split_draws
 from shelfscore.runtime.scratch import materialize
-from shelfscore.runtime.sizing import shuffle_partitions, spread
+from shelfscore.runtime.sizing import spread
 
 LIVE_RANKER = "live"
 TOP_SLOTS = 10
 
+# One task resamples about this many queries.
+QUERIES_PER_BUCKET = 100_000
+
 
 def mean_ratings(rated: DataFrame) -> DataFrame:
     """(query, product_uid, rating): the mean relevance of every rated query and product."""
@@ -86,31 +89,38 @@ def compare_with_live(results: DataFrame, rated: DataFrame, live: str = LIVE_RAN
 def bootstrap_mean_gain(gains: DataFrame, resamples: int = 1000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
     """From (ranker, query, gain): n_queries, mean_gain and its bootstrap interval for each ranker.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006). How often a query is drawn into a
-    resample is decided where its row lies, so a task sends on one sum per ranker and resample.
+    Every resample is exactly ``n_queries`` draws with replacement. A multinomial draw shares them out over hash
+    buckets of the queries, and each bucket makes its own, so a task sends on one sum per resample.
     """
     gains = materialize(gains, "gains")
-    means = (
-        gains.select("ranker", "gain", F.xxhash64("ranker", "query").alias("query_hash"))
-        .repartition(shuffle_partitions(gains), "query_hash")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", uniform_draw("bootstrap", "query_hash", "resample", seed=seed))
-        .withColumn("times", poisson_count(F.col("draw")))
+    exact = materialize(
+        gains.groupBy("ranker").agg(
+            F.count("*").alias("n_queries"),
+            F.avg("gain").alias("mean_gain"),
+            F.min("gain").alias("lowest"),
+            F.max("gain").alias("highest"),
+        ),
+        "rankers",
+    )
+    part = F.pmod(F.xxhash64("query"), F.ceil(F.col("n_queries") / QUERIES_PER_BUCKET))
+    bucket = F.xxhash64(F.lit(seed), "ranker", part).alias("bucket")
+    bucketed = materialize(skew_join(gains, exact, "ranker").select("ranker", bucket, "gain"), "gains")
+    sizes = bucketed.groupBy("ranker", "bucket").agg(F.count("*").alias("size")).groupBy("ranker")
+    shares = sizes.applyInArrow(lambda buckets: split_draws(buckets, resamples), "bucket long, draws array<long>")
+    totals = (
+        bucketed.groupBy("bucket")
+        .cogroup(shares.groupBy("bucket"))
+        .applyInArrow(resampled_sums, "ranker string, sums array<double>")
+        .select("ranker", F.posexplode("sums").alias("resample", "sum"))
         .groupBy("ranker", "resample")
-        .agg(F.expr("try_divide(sum(times * gain), sum(times))").alias("mean"))
+        .agg(F.sum("sum").alias("sum"))
     )
     tail = (1 - confidence) / 2
-    bounds = means.groupBy("ranker").agg(F.percentile("mean", [tail, 1 - tail]).alias("bounds"))
-    exact = gains.groupBy("ranker").agg(
-        F.count("*").alias("n_queries"),
-        F.avg("gain").alias("mean_gain"),
-        F.min("gain").alias("lowest"),
-        F.max("gain").alias("highest"),
-    )
+    bounds = totals.groupBy("ranker").agg(F.percentile("sum", [tail, 1 - tail]).alias("sums"))
     return exact.join(bounds, "ranker").selectExpr(
         "ranker",
         "n_queries",
         "mean_gain",
-        "least(greatest(bounds[0], lowest), highest) AS lower_bound",
-        "greatest(least(bounds[1], highest), lowest) AS upper_bound",
+        "least(greatest(sums[0] / n_queries, lowest), highest) AS lower_bound",
+        "greatest(least(sums[1] / n_queries, highest), lowest) AS upper_bound",
     )

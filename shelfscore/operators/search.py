@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.text import match_score, remove_stop_words, words
-from shelfscore.operators.frames import top_k
+from shelfscore.operators.frames import top_k, union_all
 from shelfscore.operators.joins import skew_join
-from shelfscore.runtime.scratch import materialize
+from shelfscore.runtime.scratch import discard, materialize
 from shelfscore.runtime.session import in_parallel
 from shelfscore.runtime.sizing import spread
 
 # A query meets only the titles that hold this many of its rarest words; the rest is checked row by row.
 ANCHOR_WORDS = 3
 
-# Fills up the anchor of a query with fewer words.
-_NO_WORD = ""
-
 
 def search_titles(queries: DataFrame, titles: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
     """(query, place, product_uid, title_match, n_hits): the ``k`` best hits of each query.
@@ -29,22 +26,22 @@ def search_titles(queries: DataFrame, titles: DataFrame, stop_words: Sequence[st
     then by product, and ``n_hits`` counts them all.
     """
     needed = F.array_distinct(remove_stop_words(F.split("query", " "), stop_words))
-    stock, queries = in_parallel(
-        queries.sparkSession, materialize, [_alike_titles(titles, k), queries.select("query", needed.alias("needed"))]
-    )
+    alike = _alike_titles(titles, k).withColumn("title_id", F.monotonically_increasing_id())
+    stock, queries = in_parallel(queries.sparkSession, materialize, [alike, queries.select("query", needed.alias("needed"))])
     anchored = materialize(_with_anchors(queries, stock), "anchors")
-    candidates = skew_join(_titles_by_anchor(stock, anchored), anchored, "anchor", "inner")
-    hits = candidates.where(F.forall("needed", lambda word: F.array_contains("title_words", word)))
-    scored = hits.select(
-        "query", "products", "n_products", match_score(F.split("query", " "), "title_words").alias("title_match")
-    )
-    scored = materialize(scored, "hits")
+    asking = anchored.select("query", "needed", F.element_at("prefixes", -1).alias("anchor"))
+    answering = _titles_by_anchor(stock, anchored)
+    offered = skew_join(spread(answering), stock, "title_id", "inner", left_keys=answering)
+    candidates = skew_join(offered, asking, "anchor", "inner", left_keys=answering)
 
+    # Hits are never stored or shuffled: each task sends on only its best ones and its counts.
+    hits = candidates.where(F.forall("needed", lambda word: F.array_contains("title_words", word)))
+    scored = hits.select("query", "products", match_score(F.split("query", " "), "title_words").alias("title_match"))
     # The best k products lie within the best k groups, when groups are ranked by their lowest product.
     groups = top_k(scored, ["query"], [F.desc("title_match"), F.col("products")[0]], k)
     products = groups.select("query", "title_match", F.explode("products").alias("product_uid"))
     best = top_k(products, ["query"], [F.desc("title_match"), "product_uid"], k)
-    n_hits = scored.groupBy("query").agg(F.sum("n_products").alias("n_hits"))
+    n_hits = hits.groupBy("query").agg(F.sum("n_products").alias("n_hits"))
     return best.join(n_hits, "query").select("query", "place", "product_uid", "title_match", "n_hits")
 
 
@@ -56,41 +53,48 @@ def _alike_titles(titles: DataFrame, k: int) -> DataFrame:
     return products.join(worded.groupBy("title_words").agg(F.count("*").alias("n_products")), "title_words")
 
 
+def _word_ids(listed: Column | str) -> Column:
+    """The sorted, distinct hashes of some words. A collision only adds a candidate, which the exact check drops."""
+    return F.sort_array(F.array_distinct(F.transform(listed, lambda word: F.xxhash64(word))))
+
+
 def _with_anchors(queries: DataFrame, stock: DataFrame) -> DataFrame:
-    """Split each query's needed words into its rarest ones, the sorted ``anchor``, and the others."""
+    """Add the ``prefixes`` of each query's anchor, which is the sum by exclusive or of its rarest words' ids.
+
+    Queries with a word that no title has are left out.
+    """
     rarity = stock.select(F.explode(F.array_distinct("title_words")).alias("word")).groupBy("word").count()
     counted = skew_join(queries.select("query", F.explode("needed").alias("word")), rarity, "word")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    padded = F.concat(F.sort_array(F.slice("needed", 1, ANCHOR_WORDS)), F.lit([_NO_WORD] * ANCHOR_WORDS))
+    no_word = F.lit(0).cast("long")
+    prefixes = F.transform("ids", lambda _, at: F.aggregate(F.slice("ids", 1, at + 1), no_word, lambda a, b: a.bitwiseXOR(b)))
     return (
         counted.groupBy("query")
         .agg(rarest_first.alias("needed"), F.every(F.isnotnull("count")).alias("all_in_stock"))
         .where("all_in_stock")
-        .select(
-            "query",
-            F.slice(padded, 1, ANCHOR_WORDS).alias("anchor"),
-            F.slice("needed", ANCHOR_WORDS + 1, F.size("needed")).alias("needed"),
-        )
+        .withColumn("ids", _word_ids(F.slice("needed", 1, ANCHOR_WORDS)))
+        .select("query", "needed", prefixes.alias("prefixes"))
     )
 
 
 def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
-    """One row per title and anchor that it could answer.
+    """(title_id, anchor) for every anchor of a query that a title holds.
 
-    Anchors are built up word by word in sorted order, and only those that some query's anchor starts
-    with are taken further.
+    Anchors are built up word by word in the order of their ids. Each level is stored once, and keeps only what
+    some query's anchor starts with.
     """
-
-    def extend(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode(F.array_append("rest", _NO_WORD)).alias("at", "word")).select(
-            *stock.columns,
-            F.array_append("anchor", F.col("word")).alias("anchor"),
-            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-        )
-
-    start = {"anchor": F.array().cast("array<string>"), "rest": F.array_distinct("title_words")}
-    level = extend(spread(stock).withColumns(start))
-    for length in range(1, ANCHOR_WORDS):
-        wanted = anchored.select(F.slice("anchor", 1, length).alias("anchor")).distinct()
-        level = extend(skew_join(level, wanted, "anchor", "semi"))
-    return level.drop("rest")
+    prefixes = anchored.select(F.size("prefixes").alias("length"), F.posexplode("prefixes").alias("level", "anchor"))
+    is_whole = F.col("level") + 1 == F.col("length")
+    wanted = prefixes.groupBy("level", "anchor").agg(F.some(is_whole).alias("is_whole"), F.some(~is_whole).alias("goes_on"))
+    wanted = materialize(wanted, "prefixes")
+
+    growing = stock.select("title_id", F.lit(0).cast("long").alias("anchor"), _word_ids("title_words").alias("rest"))
+    levels = []
+    for level in range(ANCHOR_WORDS):
+        longer = spread(growing).select("*", F.posexplode("rest").alias("at", "word"))
+        longer = longer.selectExpr("title_id", "anchor ^ word AS anchor", "slice(rest, at + 2, size(rest)) AS rest")
+        carried = longer.drop("rest") if level + 1 == ANCHOR_WORDS else longer
+        levels.append(materialize(skew_join(carried, wanted.where(F.col("level") == level), "anchor", "inner"), "level"))
+        growing = levels[-1].where("goes_on")
+    discard(wanted)
+    return union_all(level.where("is_whole").select("title_id", "anchor") for level in levels)

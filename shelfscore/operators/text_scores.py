@@ -79,24 +79,23 @@ def bm25_scores(
 
     A product's document is all words of its distinct descriptions, less the stop words.
     """
-    texts = materialize(description_words(descriptions, stop_words), "descriptions")
+    uses = description_words(descriptions, stop_words).select("product_uid", F.explode("words").alias("word"))
+    postings = materialize(uses.groupBy("product_uid", "word").agg(F.count("*").alias("tf")), "postings")
     lengths, corpus = materialize_with_totals(
-        texts.groupBy("product_uid").agg(F.sum(F.size("words")).alias("length")).where("length > 0"),
+        postings.groupBy("product_uid").agg(F.sum("tf").alias("length")),
         "lengths",
         documents=F.count("*"),
         mean_length=F.coalesce(F.avg("length"), F.lit(1.0)),
     )
-    measured = skew_join(texts, lengths, "product_uid", "inner")
-    uses = measured.select("product_uid", "length", F.explode("words").alias("word"))
     query_words = pairs.select("search_term").distinct().select(F.explode(words("search_term")).alias("word"))
-    sought = skew_join(uses, query_words.distinct(), "word", "semi")
-    postings = materialize(sought.groupBy("product_uid", "length", "word").agg(F.count("*").alias("tf")), "postings")
+    frequencies = postings.groupBy("word").agg(F.count("*").alias("df")).join(query_words.distinct(), "word", "semi")
+    sought = skew_join(postings, frequencies, "word", "inner")
 
     tf = F.col("tf")
     df = F.col("df")
     idf = F.log1p((corpus["documents"] - df + 0.5) / (df + 0.5))
     saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / corpus["mean_length"]))
-    weights = skew_join(postings, postings.groupBy("word").agg(F.count("*").alias("df")), "word").select(
+    weights = skew_join(sought, lengths, "product_uid", left_keys=postings).select(
         "product_uid", "word", (idf * saturation).alias("weight")
     )
     asked = spread(pairs, *keys).select(
@@ -116,15 +115,15 @@ def closest_words(
 
     The couples of one pair are streamed through its task and are never stored.
     """
-    rows = spread(pairs, *keys).select(
+    rows = worded = spread(pairs, *keys).select(
         *keys,
         F.array_distinct(words("search_term")).alias("query"),
         F.array_distinct(words("product_title")).alias("title"),
     )
     known = word_vectors.select("word", "embedding", F.sqrt(dot("embedding", "embedding", size)))
     for side in ("query", "title"):
-        one_word = rows.withColumn(side, F.explode_outer(side))
-        rows = skew_join(one_word, known.toDF(side, f"{side}_vec", f"{side}_norm"), side)
+        one_word, uses = (frame.withColumn(side, F.explode_outer(side)) for frame in (rows, worded))
+        rows = skew_join(one_word, known.toDF(side, f"{side}_vec", f"{side}_norm"), side, left_keys=uses)
 
     is_couple = F.expr("query <> title AND query_vec IS NOT NULL AND title_vec IS NOT NULL")
     measured = rows.withColumns(

@@ -28,7 +28,7 @@ def product_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
     """Fold titles, descriptions and attributes into ``product_profiles``, with one wide row per product."""
     tables = Tables(spark, data_dir)
     profiles = catalog.product_profiles(tables.pairs, tables.descriptions, tables.attributes)
-    return write_table(profiles, files.join(output_folder(spark, output_dir), "product_profiles"), replace=True)
+    return write_table(profiles, files.join(output_folder(spark, output_dir), "product_profiles"))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +86,7 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, grid: Sequence[Candi
     best = tuning.best_candidate(errors)
     return small_frame(
         spark,
-        [(*astuple(candidate), totals["rows"], error, candidate == best) for candidate, error in errors.items()],
+        [(*tried.summary.values(), totals["rows"], error, tried == best) for tried, error in errors.items()],
         "max_depth int, num_trees int, feature_set string, n_rows bigint, mean_rmse double, is_best boolean",
     )
 
@@ -149,7 +148,7 @@ def tokenized(tables: Tables, pairs: DataFrame) -> DataFrame:
 
 
 def field_sentences(tokens: DataFrame) -> dict[str, DataFrame]:
-    return {field: tokens.select(F.col(f"{field}_tokens").alias("words")) for field in classic.EMBEDDED_FIELDS}
+    return {field: tokens.selectExpr("id", f"{field}_tokens AS words") for field in classic.EMBEDDED_FIELDS}
 
 
 def _rated_features(tables: Tables) -> tuple[DataFrame, VectorSpace]:
@@ -185,5 +184,5 @@ def _tune_and_test(rated: DataFrame, grid: Sequence[Candidate], folder: str, sin
     n_written = write_csv(tested.where(is_holdout).select("id", "prediction"), path, single_file)
     log.info("wrote %d holdout predictions to %s", n_written, path)
     log.info("holdout RMSE %s with %s", errors["rmse"], tuned.winner)
-    outcome = {name: F.lit(value) for name, value in asdict(tuned.winner).items()}
+    outcome = {name: F.lit(value) for name, value in tuned.winner.summary.items()}
     return tested.withColumns({**outcome, "holdout_rmse": F.lit(errors["rmse"]).cast("double")})

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from shelfscore.operators.frames import union_all
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import materialize, output_folder
+from shelfscore.runtime.scratch import discard, materialize, output_folder
 from shelfscore.runtime.session import in_parallel
-from shelfscore.sources.deliveries import PAIR_FEEDS, accepted_records, parse_deliveries
+from shelfscore.sources.deliveries import PAIR_FEEDS, Deliveries
 from shelfscore.sources.outputs import write_table
-from shelfscore.sources.records import BAD_NUMBER, STATUSES, WRONG_WIDTH
-from shelfscore.sources.schemas import FEEDS
+from shelfscore.sources.records import ACCEPTED, BAD_NUMBER, STATUSES, WRONG_WIDTH
+from shelfscore.sources.schemas import FEEDS, TABLES
 from shelfscore.sources.tables import Tables
 
 
-def load_feeds(deliveries: DataFrame, folder: str, *feeds: str) -> list[DataFrame]:
+def load_feeds(deliveries: Deliveries, folder: str, *feeds: str) -> list[DataFrame]:
     """Store each feed's usable records under its table's name, which makes ``folder`` a data folder."""
 
     def load(feed: str) -> DataFrame:
-        return write_table(accepted_records(deliveries, feed), files.join(folder, f"{FEEDS[feed]}.parquet"))
+        return write_table(deliveries.accepted(feed), files.join(folder, f"{FEEDS[feed]}.parquet"))
 
-    return in_parallel(deliveries.sparkSession, load, feeds)
+    return in_parallel(deliveries.files.sparkSession, load, feeds)
 
 
 def ingest_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,11 +48,11 @@ def ingest_file_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     status = F.col("status")
     is_faulty = status.isin(WRONG_WIDTH, BAD_NUMBER)
     fault = F.when(is_faulty, F.struct("record_no", "record")).alias("fault")
-    records = parse_deliveries(deliveries, *FEEDS).select("file_id", "status", fault)
+    records = deliveries.parse(*FEEDS).select("file_id", "status", fault)
     # Files are parsed once: sound records shrink to a count, and faulty ones keep their text.
     outcomes = materialize(records.groupBy("file_id", "status", "fault").count(), "record-outcomes")
 
-    known = deliveries.where(F.col("feed").isin(*FEEDS)).select("file_id", "feed")
+    known = deliveries.files.where(F.col("feed").isin(*FEEDS))
     quarantined = outcomes.where(is_faulty).select("file_id", status.alias("reason"), "fault.*")
     write_table(quarantined, files.join(output_folder(spark, output_dir), "quarantine"))
 
@@ -61,3 +61,26 @@ def ingest_file_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         *[F.sum(F.when(status == name, F.col("count"))).alias(f"n_{name}") for name in STATUSES],
     )
     return known.join(counts, "file_id", "left").fillna(0)
+
+
+def load_ragged_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all four feeds into typed tables, filling records that end early with nulls instead of losing them.
+
+    ``n_padded`` counts the fields that were filled in. Records with too many fields or an unreadable number go
+    to ``quarantine`` with their file and the reason.
+    """
+    folder, status = output_folder(spark, output_dir), F.col("status")
+    is_faulty = status.isin(WRONG_WIDTH, BAD_NUMBER)
+    parsed = Tables(spark, data_dir).deliveries.parse(*FEEDS, pad=True)
+    records = materialize(parsed.withColumn("record", F.when(is_faulty, F.col("record"))), "records")
+    faults = records.where(is_faulty).select("file_id", "feed", status.alias("reason"), "record_no", "record")
+    write_table(faults, files.join(folder, "quarantine"))
+
+    def load(feed: str) -> DataFrame:
+        usable = records.where((F.col("feed") == feed) & (status == ACCEPTED))
+        columns = ["file_id", "feed", *TABLES[FEEDS[feed]].names, "n_padded"]
+        return write_table(usable.select(*columns), files.join(folder, f"{FEEDS[feed]}.parquet"))
+
+    loaded = union_all(in_parallel(spark, load, FEEDS))
+    discard(records)
+    return loaded.select(*parsed.drop("record_no", "record", "status").columns)

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.ratings import is_poor
+from shelfscore.functions.text import normalize
 from shelfscore.models.forest import STANDARD_FOREST, ForestSettings, fit_forest
+from shelfscore.models.tuning import out_of_fold_predictions
 from shelfscore.operators.catalog import of_products
 from shelfscore.operators.frames import union_all, with_query
-from shelfscore.operators.rankers import bootstrap_mean_gain, compare_with_live, query_ndcg
+from shelfscore.operators.history import match_as_of
+from shelfscore.operators.joins import skew_join
+from shelfscore.operators.rankers import LIVE_RANKER, bootstrap_mean_gain, compare_with_live, query_ndcg
 from shelfscore.plans.features import model_features
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.sizing import spread
 from shelfscore.sources.tables import Tables
 
+# NDCGs that differ by no more than this are the same.
+NDCG_TOLERANCE = 1e-6
+
 
 def ranker_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each search algorithm by human ratings: the mean NDCG over the top ten of its lists."""
@@ -85,3 +92,46 @@ def unrated_result_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return shown.join(known, keys, "left").fillna(False).where(~F.col("is_rated")).drop("is_rated")
+
+
+def model_rater_agreement(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    """Test whether the model can stand in for raters, by how often both favour the same algorithm on a query.
+
+    The model's NDCGs come from predictions of a forest that never saw the query. ``agreement`` is the share of
+    equal verdicts among the queries on which the raters see a difference between a ranker and the live one.
+    """
+
+    def verdict(trial: str, live: str) -> Column:
+        gain = F.col(trial) - F.col(live)
+        return F.when(gain > NDCG_TOLERANCE, "better").when(gain < -NDCG_TOLERANCE, "worse").otherwise("same")
+
+    tables = Tables(spark, data_dir)
+    keys = ["ranker", "query"]
+    pairs = tables.judged.withColumns({"query": normalize("search_term"), "product": F.col("product_uid")})
+    predicted = out_of_fold_predictions(materialize(model_features(tables, pairs), "features"), settings, key="query")
+    as_ratings = predicted.selectExpr("query AS search_term", "product AS product_uid", "prediction AS relevance")
+    by_model = query_ndcg(tables.search_results, materialize(as_ratings, "predicted"))
+    by_model = materialize(by_model.selectExpr(*keys, "least(greatest(ndcg, 0d), 1d) AS ndcg"), "ndcg")
+    live = by_model.where(F.col("ranker") == LIVE_RANKER).selectExpr("query", "ndcg AS model_live_ndcg")
+
+    by_raters = compare_with_live(tables.search_results, tables.rated).where("trial_ndcg IS NOT NULL")
+    both = by_raters.join(by_model.withColumnRenamed("ndcg", "model_trial_ndcg"), keys).join(live, "query")
+    judged = both.select(
+        *keys,
+        "trial_ndcg",
+        "live_ndcg",
+        "model_trial_ndcg",
+        "model_live_ndcg",
+        verdict("trial_ndcg", "live_ndcg").alias("human_verdict"),
+        verdict("model_trial_ndcg", "model_live_ndcg").alias("model_verdict"),
+    )
+    judged = materialize(judged, "verdicts")
+    decided = judged.where("human_verdict <> 'same'").groupBy("ranker")
+    agreement = decided.agg(F.expr("avg(double(human_verdict = model_verdict))").alias("agreement"))
+    return skew_join(judged, agreement, "ranker")
+
+
+def features_at_search_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every logged result against its product's attributes as they stood when the shopper searched."""
+    tables = Tables(spark, data_dir)
+    return match_as_of(tables.search_results, tables.attributes, tables.attribute_changes)

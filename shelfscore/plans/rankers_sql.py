@@ -1,6 +1,6 @@
 """What the exact reports on search algorithms return, in DuckDB SQL."""
 
-from shelfscore.plans.shared_sql import MEAN_RATINGS, normalized
+from shelfscore.plans.shared_sql import MEAN_RATINGS, joined, match, normalized, words
 
 _LOG = f"""{MEAN_RATINGS},
 log AS (SELECT DISTINCT *, {normalized("search_term")} AS query FROM search_results WHERE query IS NOT NULL)"""
@@ -43,3 +43,23 @@ SELECT query, product_uid, count(*) AS n_shown, count(DISTINCT ranker) AS n_rank
 FROM log ANTI JOIN ratings USING (query, product_uid) LEFT JOIN queued USING (query, product_uid)
 WHERE product_uid IS NOT NULL
 GROUP BY ALL"""
+
+MATCHES_AT_SEARCH_TIME = f"""
+WITH shown AS (SELECT DISTINCT search_id, slot, product_uid, search_term, searched_at FROM search_results),
+earlier AS (
+    SELECT DISTINCT search_id, slot, change_id, name, value, removed, changed_at
+    FROM shown JOIN attribute_changes USING (product_uid) WHERE changed_at <= searched_at),
+standing AS (
+    SELECT search_id, slot, name, if(removed, NULL, value) AS value FROM earlier
+    QUALIFY row_number() OVER (PARTITION BY search_id, slot, name ORDER BY changed_at DESC, change_id DESC) = 1
+    UNION
+    SELECT search_id, slot, name, value FROM shown JOIN product_attributes USING (product_uid)
+    ANTI JOIN earlier USING (search_id, slot, name) WHERE name IS NOT NULL),
+scored AS (
+    SELECT search_id, slot, value, name = 'MFG Brand Name' AS is_brand,
+        {match(words("search_term"), words("value"))} AS score
+    FROM shown LEFT JOIN standing USING (search_id, slot)),
+edits AS (SELECT search_id, slot, count(*) AS n FROM earlier GROUP BY ALL)
+SELECT search_id, slot, coalesce(n, 0) AS n_edits, {joined("value", "is_brand")} AS brand,
+    coalesce(sum(score) FILTER (is_brand), 0)::INT AS brand_match, sum(score)::BIGINT AS attribute_match
+FROM scored LEFT JOIN edits USING (search_id, slot) GROUP BY search_id, slot, n"""

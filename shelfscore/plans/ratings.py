@@ -60,8 +60,9 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far ratings of the same query and product differ, which is the least error any model can reach.
 
-    There is one row per grade of the mean rating. ``noise_rmse`` is the pooled standard deviation
-    within the ``n_repeated`` combinations that were rated more than once.
+    ``noise_rmse`` is the pooled standard deviation within the ``n_repeated`` combinations that were rated more
+    than once. There is one row per grade of the mean rating, and one with a null grade for all of them together,
+    which is the figure to hold against a model's holdout error.
     """
     n = F.col("n")
     by_combination = _ratings(Tables(spark, data_dir)).groupBy("query", "product_uid")
@@ -70,7 +71,7 @@ def rating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.avg("relevance"), 9).alias("mean"),
         F.var_pop("relevance").alias("variance"),
     )
-    by_grade = combinations.where(n > 1).groupBy(grade_of("mean").alias("grade"))
+    by_grade = combinations.where(n > 1).withColumn("grade", grade_of("mean")).rollup("grade")
     return by_grade.agg(
         F.count("*").alias("n_repeated"),
         F.sum(n).alias("n_ratings"),

@@ -25,7 +25,7 @@ WITH repeated AS (
     GROUP BY query, product_uid HAVING n > 1)
 SELECT floor(round(mean, 9) + 0.5)::INT AS grade, count(*) AS n_repeated, sum(n)::BIGINT AS n_ratings,
     sqrt(sum((n - 1) * variance) / sum(n - 1)) AS noise_rmse
-FROM repeated GROUP BY grade"""
+FROM repeated GROUP BY ROLLUP (grade) HAVING n_repeated > 0"""
 
 POORLY_SERVED_QUERIES = f"""
 WITH used AS (

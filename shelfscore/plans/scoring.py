@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,15 @@ from shelfscore.models.forest import STANDARD_FOREST, ForestSettings, fit_forest
 from shelfscore.models.intervals import calibrate_intervals
 from shelfscore.models.relevance import RelevanceModel, saved_versions
 from shelfscore.models.tuning import WIDE_GRID, Candidate, out_of_fold_predictions, tune_forest
+from shelfscore.operators.catalog import of_products
 from shelfscore.operators.features import assemble_features
-from shelfscore.operators.frames import top_k
+from shelfscore.operators.frames import top_k, union_all, with_query
 from shelfscore.operators.lexicon import Lexicon
 from shelfscore.plans.features import model_features
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
 from shelfscore.runtime.session import side_by_side
+from shelfscore.sources.csv_files import write_csv
 from shelfscore.sources.tables import Tables
 
 
@@ -73,7 +74,7 @@ def score_with_tuned_model(spark: SparkSession, data_dir: str, grid: Sequence[Ca
     """Tune the forest on all rated pairs, also trying all eight features, and score with the winner."""
     features = _all_features(spark, data_dir)
     tuned = tune_forest(features, grid)
-    outcome = {**asdict(tuned.winner), "cv_rmse": tuned.cv_rmse}
+    outcome = {**tuned.winner.summary, "cv_rmse": tuned.cv_rmse}
     scored = tuned.forest.predict(_unrated(features))
     return scored.select("id", "prediction", *[F.lit(value).alias(name) for name, value in outcome.items()])
 
@@ -121,6 +122,36 @@ def rerank_candidates(
     return best.join(counts, "query").select("query", "place", "n_candidates", "product_uid", "prediction")
 
 
+def pick_pairs_to_rate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: int = 1000,
+    settings: ForestSettings = STANDARD_FOREST,
+) -> DataFrame:
+    """Spend a rating budget on the pairs whose trees disagree most, and write those as CSV in ``pairs_to_rate``.
+
+    Every query and product without a rating is scored once, by its lowest id. A query nominates only its most
+    doubtful pair, so that the ratings teach the model about many queries. Ties go to the lower id.
+    """
+    tables = Tables(spark, data_dir)
+    keys, by_doubt = ["query", "product_uid"], [F.desc("spread"), "id"]
+    rated = with_query(of_products(tables.judged)).select(*keys).distinct()
+    firsts = top_k(with_query(of_products(tables.unrated)), keys, ["id"], 1).drop("place")
+    open_pairs = materialize(firsts.join(rated, keys, "anti"), "open-pairs")
+
+    pairs = union_all([tables.judged, open_pairs.withColumn("candidate", F.col("product_uid"))])
+    features = materialize(model_features(tables, pairs), "features")
+    measured = fit_forest(features, settings=settings).predict_with_spread(features.where("query IS NOT NULL"))
+    scored = materialize(measured.selectExpr("query", "candidate AS product_uid", "id", "prediction", "spread"), "doubt")
+
+    chosen = materialize(top_k(scored, ["query"], by_doubt, 1).orderBy(*by_doubt).limit(budget).select("id"), "chosen")
+    path = files.join(output_folder(spark, output_dir), "pairs_to_rate")
+    write_csv(open_pairs.join(chosen, "id", "semi").select(*tables.unrated.columns), path)
+    marked = scored.join(chosen.withColumn("is_chosen", F.lit(True)), "id", "left").fillna(False, ["is_chosen"])
+    return marked.select(*scored.columns, "is_chosen")
+
+
 def score_backlog(
     spark: SparkSession,
     data_dir: str,

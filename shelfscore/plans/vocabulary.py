@@ -100,9 +100,9 @@ def learned_related_words(
 ) -> DataFrame:
     """Learn ``word_vectors`` from queries and their titles, and list each query word's closest title words."""
     pairs = with_pair_words(spread(Tables(spark, data_dir).pairs, "source", "id"))
-    worded = materialize(pairs.select("query_words", "title_words"), "sentences")
+    worded = materialize(pairs.select("id", "query_words", "title_words"), "sentences")
     vectors = write_table(
-        fit_word_vectors(worded.select(F.concat("query_words", "title_words").alias("words"))),
+        fit_word_vectors(worded.select("id", F.concat("query_words", "title_words").alias("words"))),
         files.join(output_folder(spark, output_dir), "word_vectors"),
     )
 

@@ -26,3 +26,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to the unused location ``target``."""
+    system, path = resolve(spark, target)
+    system.mkdirs(system.makeQualified(path).getParent())
+    if not system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {target}")

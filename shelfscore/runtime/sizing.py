@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Less stored input than this is not worth a task of its own.
 LEAST_BYTES_PER_TASK = 16 << 10
 
+TRAINING_PARTITIONS_SETTING = "spark.shelfscore.trainingPartitions"
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -43,30 +46,36 @@ def is_stored(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
+def is_costly(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a join, an aggregate, a window or Python, and so should be done only once."""
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return bool(re.search(r"^[ :+-]*(Join|Aggregate|Window|\w*(Arrow|Python)\w*) ", plan, re.MULTILINE))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def spread(rows: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a modest input or a micro-batch out evenly to the cores, ahead of costly per-row work.
 
-    An input with a full split for every core is left alone, so this never shuffles a big table. Files
-    that are not ``splittable`` are one split each.
+    An input with a full split for every core is left alone, so this never shuffles a big table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
         return rows.repartition(cores, *by)
     size = input_bytes(rows)
-    splits = size // _settings(rows).filesMaxPartitionBytes() if splittable else len(rows._jdf.inputFiles())
+    splits = size // _settings(rows).filesMaxPartitionBytes()
     wanted = min(cores, size // LEAST_BYTES_PER_TASK)
     return rows.repartition(wanted, *by) if wanted > max(splits, 1) else rows
 
 
 def training_partitions(spark: SparkSession, amount: int, least: int, most: int) -> int:
-    """How many tasks share a model fit: one per core, each with ``least`` to ``most`` of ``amount``.
+    """How many tasks share a model fit. That shapes the model, so it never depends on the machine.
 
-    Every task builds and ships statistics of the size of the model, so tasks that are too small
-    cost more than they save.
+    Unless ``TRAINING_PARTITIONS_SETTING`` states it, the count grows with the root of ``amount / least``, since
+    every task ships statistics of the size of the model, and faster where a task would get more than ``most``.
     """
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(amount / most))
-    return max(1, min(wanted, math.ceil(amount / least)))
+    if stated := spark.conf.get(TRAINING_PARTITIONS_SETTING, None):
+        return int(stated)
+    return max(1, math.ceil(math.sqrt(amount / least)), math.ceil(amount / most))

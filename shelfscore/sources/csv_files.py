@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfscore.runtime.sizing import spread
-from shelfscore.sources.outputs import check_replaceable
+from shelfscore.sources.csv_records import fields_of, read_records
+from shelfscore.sources.outputs import replacing
 from shelfscore.sources.records import ACCEPTED, BLANK, NULL_MARKS, type_records
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,27 +38,20 @@ def read_input_csv(
     schema: StructType,
     encoding: str = "ISO-8859-1",
     null_marks: Sequence[str] = NULL_MARKS,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Read an input table from a sender's files, naming and typing columns by position.
 
-    Null marks become null, keys may be written as '7.0', and blank records are dropped. As in a stored
-    table, only a pair's id must be filled. A record that cannot be read fails the job: dirty files
-    belong in ``deliveries``, which sets such records aside.
+    Files of any size are split among tasks. Null marks become null, keys may be written as '7.0', a record
+    that ends early is filled with nulls, and blank records are dropped. As in a stored table, only a pair's id
+    must be filled. Any other fault fails the job: dirty files belong in ``deliveries``, which sets it aside.
     """
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, "misshapen"]])
-    reader = spark.read.options(
-        **_DIALECT, encoding=encoding, multiLine=multi_line, columnNameOfCorruptRecord="misshapen"
-    )
-    records = spread(reader.csv(str(path), schema=as_text), splittable=not multi_line).select(
-        F.lit("file").alias("feed"),
-        F.coalesce("misshapen", F.concat_ws(",", *schema.names)).alias("record"),
-        F.when(F.isnull("misshapen"), F.array(*schema.names)).otherwise(F.array()).alias("fields"),
+    records = spread(read_records(spark, path, encoding).where("record_no > 0")).select(
+        F.lit("file").alias("feed"), "record", fields_of("record").alias("fields")
     )
     status = F.col("status")
     complaint = F.concat(F.lit(f"{path}: "), status, F.lit(" in record "), "record")
     usable = F.when(status == ACCEPTED, True).when(status == BLANK, False).otherwise(F.raise_error(complaint))
-    typed = type_records(records, {"file": schema}, needs_key=schema.names[0] == "id", null_marks=null_marks)
+    typed = type_records(records, {"file": schema}, needs_key=schema.names[0] == "id", null_marks=null_marks, pad=True)
     return typed.where(usable).select(*schema.names)
 
 
@@ -67,9 +61,9 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False, encoding: s
     Null and the empty string are both written as a field without content. ``single_file`` sends all
     rows through one task, so it suits only outputs that one machine is going to read.
     """
-    check_replaceable(rows, path)
     observation = Observation()
     laid_out = rows.repartition(1) if single_file else rows
     writer = laid_out.observe(observation, F.count("*").alias("rows")).write
-    writer.options(**_DIALECT, encoding=encoding, emptyValue="").csv(str(path), mode="overwrite")
+    with replacing(rows.sparkSession, path) as staging:
+        writer.options(**_DIALECT, encoding=encoding, emptyValue="").csv(staging)
     return observation.get["rows"]

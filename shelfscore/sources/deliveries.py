@@ -1,4 +1,4 @@
-"""Raw CSV deliveries: whole ISO-8859-1 files held in rows of (file_id, feed, content).
+"""Raw CSV deliveries: headed ISO-8859-1 files, each in the layout of one feed.
 
 Records are cut out with built-in expressions, so the same code serves batches and streams, and a
 record that cannot be read keeps its exact text for the sender to repair.
@@ -6,47 +6,55 @@ record that cannot be read keeps its exact text for the sender to repair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.runtime import files
+from shelfscore.operators.frames import stack
 from shelfscore.runtime.sizing import spread
+from shelfscore.sources.csv_records import fields_of, read_records
 from shelfscore.sources.records import ACCEPTED, type_records
 from shelfscore.sources.schemas import FEEDS, TABLES
 
 PAIR_FEEDS = ("rated", "unrated")
 
-# Possessive quantifiers keep both patterns linear in time and flat on the stack.
+# Possessive quantifiers keep the pattern linear in time and flat on the stack.
 _RECORD = r'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
-
-
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries from files laid out as ``folder/<feed>/<any name>.csv``; ids are path hashes."""
-    delivered = spark.read.format("binaryFile").load(files.join(folder, "*", "*.csv"))
-    feed = F.element_at(F.split("path", "/"), -2)
-    return delivered.select(F.xxhash64("path").alias("file_id"), feed.alias("feed"), "content")
-
-
-def parse_deliveries(deliveries: DataFrame, *feeds: str) -> DataFrame:
-    """Every record of ``feeds`` from one scan: file_id, feed, record_no, its text, typed columns and a status."""
-    lines = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 1)
-    records = (
-        deliveries.where(F.col("feed").isin(*feeds))
-        .select("file_id", "feed", F.posexplode(F.array_remove(lines, "")).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-    )
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD), 1), _unquote)
-    # Records are dealt out, not files, so one large file does not hold up the rest.
-    cut = spread(records, "file_id", "record_no").withColumn("fields", fields)
-    return type_records(cut, {feed: TABLES[FEEDS[feed]] for feed in feeds}, needs_key=True)
-
-
-def accepted_records(deliveries: DataFrame, *feeds: str) -> DataFrame:
-    """The usable records of ``feeds`` with their file_id and feed; columns a feed lacks are null."""
-    return parse_deliveries(deliveries, *feeds).where(F.col("status") == ACCEPTED).drop("record_no", "record", "status")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+class Deliveries(NamedTuple):
+    """``files`` has (file_id, feed), and ``records`` has (file_id, feed, record_no, record) with the header as 0."""
+
+    files: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> Deliveries:
+        """From a table or stream that holds whole files in rows of (file_id, feed, content)."""
+        lines = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(_RECORD), 1)
+        records = rows.select("file_id", "feed", F.posexplode(F.array_remove(lines, "")).alias("record_no", "record"))
+        return cls(rows.select("file_id", "feed"), records)
+
+    @classmethod
+    def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> Deliveries:
+        """From the file, folder or pattern of each feed. Files of any size are split; ids are path hashes."""
+        file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+        listed = {feed: spark.read.format("binaryFile").load(path).select(file_id) for feed, path in paths.items()}
+        records = {feed: read_records(spark, path) for feed, path in paths.items()}
+        return cls(
+            stack("feed", listed).select("file_id", "feed"),
+            stack("feed", records).select("file_id", "feed", "record_no", "record"),
+        )
+
+    def parse(self, *feeds: str, pad: bool = False) -> DataFrame:
+        """Every record of ``feeds`` from one scan, with typed columns and a status; see ``type_records``."""
+        records = self.records.where(F.col("feed").isin(*feeds) & (F.col("record_no") > 0))
+        # Records are dealt out, not files, so one large file does not hold up the rest.
+        cut = spread(records, "file_id", "record_no").withColumn("fields", fields_of("record"))
+        return type_records(cut, {feed: TABLES[FEEDS[feed]] for feed in feeds}, needs_key=True, pad=pad)
+
+    def accepted(self, *feeds: str) -> DataFrame:
+        """The usable records of ``feeds`` with their file_id and feed; columns a feed lacks are null."""
+        return self.parse(*feeds).where(F.col("status") == ACCEPTED).drop("record_no", "record", "status")

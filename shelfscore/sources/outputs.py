@@ -2,23 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.runtime import files
 
+# Earlier outputs go into a folder of this name beside them. Their owner decides when they may be deleted.
+SUPERSEDED = "_superseded"
+
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_SAVED_PIPELINE = ["metadata", "stages"]
 
 
-def check_replaceable(rows: DataFrame, path: str) -> None:
-    """Refuse to put ``rows`` in place of anything but the files of an earlier Spark write."""
-    foreign = [name for name in files.names_in(rows.sparkSession, path) if not name.startswith(_WRITTEN_BY_SPARK)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the block a new folder to write, which takes the place of ``path`` only if the block succeeds.
 
+    So a failed rerun leaves the earlier output as it was. Anything but an earlier output is refused.
+    """
+    names = files.names_in(spark, path)
+    foreign = [name for name in names if not name.startswith(_WRITTEN_BY_SPARK)]
+    if foreign and names != _SAVED_PIPELINE:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
 
-def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Store ``rows`` as Parquet and return them as read back. The path must be new unless ``replace``."""
-    if replace:
-        check_replaceable(rows, path)
-    rows.write.parquet(str(path), mode="overwrite" if replace else "errorifexists")
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    unique = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staging = posixpath.join(folder, f"_unfinished-{unique}")
+    try:
+        yield staging
+    except Exception:
+        system, unfinished = files.resolve(spark, staging)
+        system.delete(unfinished, True)
+        raise
+    if files.exists(spark, path):
+        files.move(spark, path, posixpath.join(folder, SUPERSEDED, unique))
+    files.move(spark, staging, path)
+    spark.catalog.refreshByPath(str(path))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as Parquet in place of an earlier output, and return them as read back."""
+    with replacing(rows.sparkSession, path) as staging:
+        rows.write.parquet(staging)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

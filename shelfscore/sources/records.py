@@ -19,13 +19,17 @@ WRONG_WIDTH, BLANK, BAD_NUMBER, ACCEPTED = STATUSES = ("wrong_width", "blank", "
 
 
 def type_records(
-    records: DataFrame, layouts: Mapping[str, StructType], needs_key: bool, null_marks: Sequence[str] = NULL_MARKS
+    records: DataFrame,
+    layouts: Mapping[str, StructType],
+    needs_key: bool,
+    null_marks: Sequence[str] = NULL_MARKS,
+    pad: bool = False,
 ) -> DataFrame:
     """Replace the text array ``fields`` by typed columns and a ``status``, for all feeds in one pass.
 
     Each record is read by the layout of its ``feed``, and is null in the columns of the others. With
-    ``needs_key``, its first field must be filled. A record that cannot be used only gets another
-    status; it never fails the job.
+    ``needs_key``, its first field must be filled. With ``pad``, a record that ends early gets nulls, which
+    ``n_padded`` counts. A record that cannot be used only gets another status; it never fails the job.
     """
     types = {field.name: field.dataType for layout in layouts.values() for field in layout}
     positions = {name: {} for name in types}
@@ -38,15 +42,17 @@ def type_records(
     for name, data_type in types.items():
         if data_type != StringType():
             unreadable |= texts[name].isNotNull() & F.isnull(name)
+    missing = _by_feed({feed: len(layout) for feed, layout in layouts.items()}) - F.size("texts")
     status = (
-        F.when(F.size("texts") != _by_feed({feed: len(layout) for feed, layout in layouts.items()}), WRONG_WIDTH)
+        F.when(missing < 0 if pad else missing != 0, WRONG_WIDTH)
         .when(F.coalesce(*texts.values()).isNull(), BLANK)
         .when(unreadable, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
     cleared = records.withColumn("texts", F.transform("fields", lambda field: F.when(~field.isin(*null_marks), field)))
     typed = with_computed(cleared, **{name: parse_as(texts[name], data_type) for name, data_type in types.items()})
-    return typed.withColumn("status", status).drop("fields", "texts")
+    added = {"n_padded": missing, "status": status} if pad else {"status": status}
+    return typed.withColumns(added).drop("fields", "texts")
 
 
 def _by_feed(numbers: Mapping[str, int]) -> Column:

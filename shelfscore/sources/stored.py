@@ -20,47 +20,83 @@ from shelfscore.operators.joins import skew_join
 from shelfscore.runtime import files
 from shelfscore.runtime.session import small_frame
 
-_FOLDER = r"(changes|snapshot)-([0-9]{12})-[0-9a-f]{32}"
+_FOLDER = r"(changes|snapshot|merged[0-9]+)-([0-9]{12})-[0-9a-f]{32}"
 
 
 class AppendTable:
-    """A table whose rows are those of all its commits."""
+    """A table whose rows are those of all its commits.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    Every ``compact_every`` commits are merged into one folder, as many of those into one again, and so on. So
+    a read opens few folders, and a row is rewritten only a few times. Folders inside a merged one are never read
+    again and may be expired. The writer remembers what it stores, and lists the table only when it starts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), compact_every: int = 32
+    ):
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.compact_every = compact_every
         self._complete: set[str] = set()
+        self._is_writer = False
 
-    def commits(self) -> set[int]:
-        """The numbers of the finished commits."""
-        return set(self._folders("changes"))
+    def has_commit(self, number: int) -> bool:
+        return any(number in numbers for numbers in self._parts())
 
     def commit(self, rows: DataFrame, number: int) -> None:
         """Store ``rows`` as commit ``number``, unless that commit is already finished."""
-        if number not in self.commits():
+        if not self.has_commit(number):
             self._write(rows, "changes", number)
+            self._merge(number, self.compact_every)
 
     def read(self) -> DataFrame:
-        return self._read(*self._folders("changes").values())
-
-    def _folders(self, kind: str) -> dict[int, str]:
-        found = {}
-        for name in files.names_in(self.spark, self.path):
-            parts = re.fullmatch(_FOLDER, name)
-            folder = files.join(self.path, name)
-            if parts and parts[1] == kind:
-                if name in self._complete or files.exists(self.spark, files.join(folder, "_SUCCESS")):
-                    self._complete.add(name)
-                    found.setdefault(int(parts[2]), folder)
-        return found
+        return self._read(*self._parts().values())
+
+    def _parts(self) -> dict[range, str]:
+        """The folders that together hold every finished commit once, by the numbers of their commits."""
+        covering = {
+            range(first, first + int(kind.removeprefix("merged") if kind != "changes" else 1)): folder
+            for kind, first, folder in self._listing()
+            if kind != "snapshot"
+        }
+        parts, reached = {}, 0
+        for numbers in sorted(covering, key=lambda numbers: (numbers.start, -len(numbers))):
+            if numbers.start >= reached:
+                parts[numbers], reached = covering[numbers], numbers.stop
+        return parts
+
+    def _merge(self, number: int, span: int) -> None:
+        """If commit ``number`` has completed a run of ``span`` commits, put them in one folder and go on upwards."""
+        run = range(number - number % span, number - number % span + span)
+        inside = {numbers: folder for numbers, folder in self._parts().items() if numbers.start in run}
+        if sum(map(len, inside)) == span:
+            self._write(self._read(*inside.values()), f"merged{span}", run.start)
+            self._complete -= {folder.rpartition("/")[2] for folder in inside.values()}
+            self._merge(number, span * self.compact_every)
+
+    def _listing(self) -> list[tuple[str, int, str]]:
+        """(kind, number, folder) of the complete folders."""
+        if not self._is_writer:
+            unchecked = set(files.names_in(self.spark, self.path)) - self._complete
+            self._complete |= {
+                name
+                for name in unchecked
+                if re.fullmatch(_FOLDER, name) and files.exists(self.spark, files.join(self.path, name, "_SUCCESS"))
+            }
+        named = [re.fullmatch(_FOLDER, name) for name in sorted(self._complete)]
+        return [(parts[1], int(parts[2]), files.join(self.path, parts[0])) for parts in named]
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = files.join(self.path, f"{kind}-{number:012d}-{uuid.uuid4().hex}")
-        writer.parquet(folder, partitionBy=self.partition_by)
+        name = f"{kind}-{number:012d}-{uuid.uuid4().hex}"
+        # Should the write fail, only the folder itself can tell how far it came.
+        self._is_writer = False
+        writer.parquet(files.join(self.path, name), partitionBy=self.partition_by)
+        self._complete.add(name)
+        self._is_writer = True
 
     def _read(self, *folders: str) -> DataFrame:
         if not folders:
@@ -78,12 +114,15 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_every: int = 32):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every=compact_every)
         self.keys = keys
-        self.compact_every = compact_every
 
     def is_new(self) -> bool:
-        return not self._folders("snapshot") and not self.commits()
+        return not self._listing()
+
+    def has_commit(self, number: int) -> bool:
+        start, _, recent = self._layout()
+        return number <= max(recent, default=start - 1)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give a new table its first contents, which may hold repeated and null keys."""
@@ -115,7 +154,8 @@ class KeyedTable(AppendTable):
 
     def _layout(self) -> tuple[int, list[str], dict[int, str]]:
         """The first commit that the latest snapshot lacks, its folder if any, and the commits since."""
-        snapshots = self._folders("snapshot")
+        listing = self._listing()
+        snapshots = {number: folder for kind, number, folder in listing if kind == "snapshot"}
         start = max(snapshots, default=0)
-        recent = {number: folder for number, folder in self._folders("changes").items() if number >= start}
+        recent = {number: folder for kind, number, folder in listing if kind == "changes" and number >= start}
         return start, [snapshots[start]] if snapshots else [], recent

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.operators.frames import stack
 from shelfscore.runtime import files
+from shelfscore.runtime.scratch import materialize
 from shelfscore.sources.csv_files import read_input_csv
-from shelfscore.sources.deliveries import read_delivery_folder
-from shelfscore.sources.schemas import TABLES, check_schema
+from shelfscore.sources.deliveries import Deliveries
+from shelfscore.sources.schemas import FEEDS, TABLES, check_schema
 
 # The names under which a table is looked for as CSV, each a file or a folder of files.
 CSV_NAMES = {
@@ -29,7 +30,7 @@ class Tables:
     """Finds each table as ``<name>.parquet`` or, for pairs and catalog, as ISO-8859-1 CSV.
 
     The folders are searched in order. A table is opened on first use, and its columns and types are
-    checked then.
+    checked then. CSV is parsed once, into a stored table.
     """
 
     def __init__(self, spark: SparkSession, *data_dirs: str):
@@ -41,7 +42,7 @@ class Tables:
         if path is None:
             raise FileNotFoundError(f"there is no table {table} in {', '.join(self.data_dirs)}")
         if path.endswith(".csv"):
-            return read_input_csv(self.spark, path, TABLES[table])
+            return materialize(read_input_csv(self.spark, path, TABLES[table]), table)
         return check_schema(self.spark.read.parquet(path), table)
 
     def stream(self, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
@@ -77,11 +78,15 @@ class Tables:
         return self.read("product_attributes")
 
     @cached_property
-    def deliveries(self) -> DataFrame:
-        """The table ``input_files``, or the files in a folder of that name."""
-        if not self._find("input_files.parquet") and (folder := self._find("input_files")):
-            return read_delivery_folder(self.spark, folder)
-        return self.read("input_files")
+    def deliveries(self) -> Deliveries:
+        """The table ``input_files``, or the files ``input_files/<feed>/*.csv``, or else the tables' own CSV."""
+        if not self._find("input_files.parquet"):
+            folders = {feed: self._find(f"input_files/{feed}") for feed in FEEDS}
+            delivered = {feed: files.join(folder, "*.csv") for feed, folder in folders.items() if self._has_csv(folder)}
+            plain = {feed: path for feed, table in FEEDS.items() if (path := self._find(*CSV_NAMES[table]))}
+            if delivered or plain:
+                return Deliveries.from_paths(self.spark, delivered or plain)
+        return Deliveries.from_table(self.read("input_files"))
 
     @cached_property
     def search_results(self) -> DataFrame:
@@ -108,3 +113,6 @@ class Tables:
     def _find(self, *names: str) -> str | None:
         paths = (files.join(folder, name) for folder in self.data_dirs for name in names)
         return next((path for path in paths if files.exists(self.spark, path)), None)
+
+    def _has_csv(self, folder: str | None) -> bool:
+        return bool(folder) and any(name.endswith(".csv") for name in files.names_in(self.spark, folder))

@@ -23,7 +23,7 @@ from shelfscore.plans.scoring import standing_model
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, output_folder
 from shelfscore.runtime.sizing import spread
-from shelfscore.sources.deliveries import PAIR_FEEDS, accepted_records
+from shelfscore.sources.deliveries import PAIR_FEEDS, Deliveries
 from shelfscore.sources.stored import AppendTable, KeyedTable
 from shelfscore.sources.tables import Tables
 from shelfscore.streaming.runner import first_arrivals, store_batches
@@ -38,7 +38,7 @@ def stream_file_ingest(
         files.join(output_folder(spark, output_dir), "pair_records"),
         "feed string, id bigint, product_uid bigint, product_title string, search_term string, relevance double",
     )
-    records = accepted_records(Tables(spark, data_dir).stream("input_files"), *PAIR_FEEDS)
+    records = Deliveries.from_table(Tables(spark, data_dir).stream("input_files")).accepted(*PAIR_FEEDS)
     store_batches(first_arrivals(records.drop("file_id")), table, every=every)
     return table.read()
 
@@ -122,7 +122,7 @@ def stream_ranker_daily_quality(
         "product_uid",
         (match_score(words("search_term"), words("product_title")) == 0).alias("no_match"),
     )
-    store_batches(first_arrivals(log), table, updated_days, every)
+    store_batches(first_arrivals(log, "search_id", "slot"), table, updated_days, every)
     return table.read().withColumn("mean_relevance", F.try_divide("rating_sum", "n_judged")).drop("rating_sum")
 
 

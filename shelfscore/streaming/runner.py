@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.operators.kernels import first_of_each
 from shelfscore.runtime import files
 from shelfscore.runtime.scratch import materialize, temporary_scratch
+from shelfscore.runtime.session import with_settings
 from shelfscore.sources.stored import AppendTable
 
+# The streams never forget a key, so their state lives on disk, unless the session has chosen a store itself.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the micro-batch in which it first arrives.
+_starting = Lock()
 
-    There is no watermark, so a repeat is recognized however late it comes. Unlike ``dropDuplicates``,
-    an aggregate folds copies before the shuffle, so a flood of one row does not land in one task.
-    A row is new for as long as it has been seen at a single batch time.
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each row once, in the micro-batch in which its ``keys`` first arrive; without keys, each distinct row.
+
+    The state holds nothing but the keys, or a 256-bit digest of the row. There is no watermark, so a repeat is
+    recognized however late it comes. Spark does not fold copies ahead of a stream's shuffle, so that is done
+    here, and a flood of one row does not land in one task.
     """
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    times = seen.agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-    return times.where("first_seen = last_seen").select(*stream.columns)
+    if not keys:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*stream.columns)), 256))
+        return first_arrivals(stream.withColumn("_digest", digest), "_digest").drop("_digest")
+    return stream.mapInArrow(partial(first_of_each, keys=list(keys)), stream.schema).dropDuplicates(list(keys))
 
 
 def store_batches(
@@ -39,7 +54,7 @@ def store_batches(
 
     def store(batch: DataFrame, number: int) -> None:
         # Spark commits the stream's state as the batch is computed, so every batch runs exactly once.
-        if number in table.commits():
+        if table.has_commit(number):
             batch.write.format("noop").mode("append").save()
             return
         with temporary_scratch(batch.sparkSession):
@@ -47,7 +62,10 @@ def store_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.join(table.path, "_progress"))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = timed.foreachBatch(store).start()
+    spark = stream.sparkSession
+    # A stream takes a copy of the session's settings as it starts.
+    with _starting, with_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
+        query = timed.foreachBatch(store).start()
     try:
         query.awaitTermination()
     finally:

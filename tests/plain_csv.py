@@ -34,12 +34,17 @@ def read_record(fields: list[str], kinds: str) -> tuple[str, tuple]:
     return ("bad_number", ()) if values[0] is None else ("accepted", tuple(values))
 
 
+def records_of(content: bytes) -> list[list[str]]:
+    """The fields of every record after the header."""
+    return list(filter(None, csv.reader(io.StringIO(content.decode("latin-1"), newline=""))))[1:]
+
+
 def read_files(files) -> list[tuple]:
     """(file_id, feed, status, values) for every record."""
     return [
         (file_id, feed, *read_record(fields, KINDS[feed]))
         for file_id, feed, content in files
-        for fields in list(filter(None, csv.reader(io.StringIO(content.decode("latin-1"), newline=""))))[1:]
+        for fields in records_of(content)
     ]
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscore.operators import rankers as ranker_operators
 from shelfscore.operators.components import connected_components
 from shelfscore.operators.features import FEATURES
 from shelfscore.operators.frames import split_rows
@@ -154,7 +155,24 @@ def test_head_queries_are_found_among_more_than_a_sketch_holds(spark, tmp_path):
         assert total_pairs == total and counts[query] >= 0.0005 * total >= abs(estimate - counts[query])
 
 
-def test_the_bootstrap_agrees_with_the_normal_interval(spark):
+@pytest.mark.parametrize("queries_per_bucket", [1, 100])
+def test_every_resample_draws_exactly_as_many_queries_as_there_are(spark, monkeypatch, queries_per_bucket):
+    """Three draws of -0.1 out of four have a chance of 5%, and four of 0.4%. So the lower bound is 0.05."""
+    monkeypatch.setattr(ranker_operators, "QUERIES_PER_BUCKET", queries_per_bucket)
+    rows = [(ranker, str(query), gain) for ranker in "abcdef" for query, gain in enumerate([0.5, 0.5, 0.5, -0.1])]
+    found = bootstrap_mean_gain(small_frame(spark, rows, "ranker string, query string, gain double"))
+    assert_rows(found, [(ranker, 4, 0.35, 0.05, 0.5) for ranker in "abcdef"])
+
+
+def test_rating_noise_by_hand(spark, tmp_path):
+    grades = {1: [1.0, 1.5], 2: [2.0, 3.0, 3.0, 3.0], 3: [2.0]}
+    rated = [(10 * product + n, product, None, "q", grade) for product in grades for n, grade in enumerate(grades[product])]
+    expected = [(1, 1, 2, math.sqrt(0.125)), (3, 1, 4, 0.5), (None, 2, 6, math.sqrt((0.125 + 0.75) / 4))]
+    assert_rows(ratings.rating_noise(spark, write_tables(tmp_path, rated_pairs=rated)), expected)
+
+
+def test_the_bootstrap_agrees_with_the_normal_interval(spark, monkeypatch):
+    monkeypatch.setattr(ranker_operators, "QUERIES_PER_BUCKET", 100)
     gains = spark.range(900).selectExpr("string(id % 2) AS ranker", "string(id) AS query", "rand(1) - id % 2 AS gain")
     spreads = dict(gains.groupBy("ranker").agg(F.stddev_pop("gain") / math.sqrt(450)).collect())
     for ranker, n_queries, mean, lower, upper in bootstrap_mean_gain(gains).collect():
@@ -183,6 +201,9 @@ def test_query_sizes_are_compared_with_title_and_attributes(spark, tmp_path):
         ((1, "Bolt", "3/4in bolt"), (1, 0, 0, 0, 1, "conflicts")),
         ((2, "1 ft. Ruler", "12in ruler"), (1, 1, 0, 1, 0, "agrees")),
         ((2, "12 Volt 19 mm Drill", "18v 3/4 in drill"), (2, 1, 0, 1, 1, "conflicts")),
+        ((None, "2 in. x 4 in. x 8 ft. Stud", "2 x 4 x 8 ft"), (3, 3, 0, 3, 0, "agrees")),
+        ((None, "4 ft. x 8 ft. Plywood", "4 x 8 ft"), (2, 2, 0, 2, 0, "agrees")),
+        ((None, "2 in. x 6 in. x 8 ft. Stud", "2 x 4 x 8 ft"), (3, 2, 0, 2, 1, "conflicts")),
         ((None, "12 in. Drill", "12 volt drill"), (1, 0, 0, 0, 0, "unknown")),
         ((None, None, "12 volt drill"), (1, 0, 0, 0, 0, "unknown")),
         ((1, "1/2 in. Bolt", "bolt"), (0, 0, 0, 0, 0, "no_size")),

@@ -67,6 +67,7 @@ STATEMENTS = {
     rankers.ranker_ndcg: rankers_sql.RANKER_NDCG,
     rankers.ranker_query_changes: rankers_sql.CHANGES_FROM_LIVE,
     rankers.unrated_result_backlog: rankers_sql.UNRATED_RESULTS,
+    rankers.features_at_search_time: rankers_sql.MATCHES_AT_SEARCH_TIME,
     streams.stream_query_ratings: streams_sql.QUERY_SCOREBOARD,
     streams.stream_ranker_daily_quality: streams_sql.DAILY_RANKER_QUALITY,
     streams.stream_brand_upserts: streams_sql.CURRENT_BRANDS,

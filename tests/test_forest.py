@@ -1,19 +1,24 @@
-"""The node table behaves exactly like the Spark ML model that it was read from."""
+"""Forests of groves, their tuning, and the node table that explains them."""
 
 from __future__ import annotations
 
+import time
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shelfscore.functions.sampling import fold_of
-from shelfscore.models.forest import Forest, ForestSettings, fit_forest, read_nodes
+from shelfscore.models.forest import Forest, ForestSettings, fit_forest
 from shelfscore.models.metrics import rmse
-from shelfscore.models.training import with_ml_vector
-from shelfscore.models.tuning import STANDARD_GRID, WIDE_GRID, Candidate, cross_validate, param_grid
-from shelfscore.operators.features import FEATURES, MATCH_FEATURES
+from shelfscore.models.training import CONCURRENT_FITS_SETTING, fit_in_turn
+from shelfscore.models.tuning import STANDARD_GRID, WIDE_GRID, compare_feature_lists, param_grid
+from shelfscore.operators.features import FEATURES
 from shelfscore.runtime.scratch import materialize
+from shelfscore.runtime.session import in_parallel, with_settings
+from shelfscore.runtime.sizing import TRAINING_PARTITIONS_SETTING
 from tests.support import as_tuples, assert_rows
 
 SMALL = ForestSettings(num_trees=30, max_depth=4)
@@ -34,34 +39,48 @@ def forest(examples):
     return fit_forest(examples, settings=SMALL)
 
 
-def test_predictions_and_importances_equal_spark_ml(spark, examples, tmp_path):
-    vectors = with_ml_vector(examples, FEATURES)
-    model = RandomForestRegressor(numTrees=7, maxDepth=10, seed=1).fit(vectors)
-    model.save(str(tmp_path / "model"))
-    forest = Forest(spark, read_nodes(spark, tmp_path / "model"), FEATURES, ForestSettings(7, 10))
-    expected = as_tuples(model.transform(vectors).select("id", "prediction"))
-    assert_rows(forest.predict(examples).select("id", "prediction"), expected, 1e-12)
-    assert list(forest.importances().values()) == pytest.approx(model.featureImportances.toArray())
+def test_prediction_and_spread_are_those_of_the_single_trees(examples, forest):
+    trees = [tree for grove in forest.groves.values() for tree in grove.trees]
+    for row in forest.predict_with_spread(forest.predict(examples.where("id < 5"), "plain")).collect():
+        votes = [tree.predict(Vectors.dense([row[name] for name in FEATURES])) for tree in trees]
+        assert (row.plain, row.prediction, row.spread) == pytest.approx([*[np.mean(votes)] * 2, np.std(votes)], 1e-12)
+    shares = np.mean([tree.featureImportances.toArray() for tree in trees], axis=0)
+    assert list(forest.importances().values()) == pytest.approx(shares)
+
+
+def test_plain_prediction_stays_in_the_jvm(examples, forest, capsys):
+    forest.predict(examples).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_groves_add_up_to_one_forest_of_different_trees(forest):
-    roots = forest.nodes.to_pandas().query("node == 0")
+    roots = forest.nodes.table.to_pandas().query("node == 0")
     assert list(roots["tree"]) == list(range(30))
     assert roots["value"].nunique() == 30
 
 
-def test_a_cut_off_forest_is_the_forest_grown_that_deep(examples):
-    deep, shallow = (
-        fit_forest(examples, ["title_match"], ForestSettings(trees, depth)) for trees, depth in [(30, 5), (25, 2)]
-    )
-    cut = deep.predict_nested(examples, [(25, 2)]).select("id", F.col("predictions")[0])
-    assert_rows(cut, as_tuples(shallow.predict(examples).select("id", "prediction")))
-    with pytest.raises(ValueError, match="lie within"):
-        shallow.predict_nested(examples, [(25, 3)])
+def test_the_layout_of_the_rows_does_not_change_the_forest(spark, examples):
+    with with_settings(spark, {TRAINING_PARTITIONS_SETTING: "3"}):
+        one, other = (fit_forest(rows, settings=ForestSettings(3, 3)) for rows in (examples, examples.repartition(5)))
+    assert_rows(one.predict(examples), as_tuples(other.predict(examples)))
+
+
+def test_one_setting_bounds_the_fits_that_run_at_once(spark, examples):
+    running = []
+
+    def fit(_) -> int:
+        running.append(None)
+        time.sleep(0.05)
+        together = len(running)
+        running.pop()
+        return together
+
+    with with_settings(spark, {CONCURRENT_FITS_SETTING: "2"}):
+        assert max(in_parallel(spark, lambda _: fit_in_turn(SimpleNamespace(fit=fit), examples), range(8))) <= 2
 
 
 def test_contributions_follow_the_paths_through_the_trees(examples, forest):
-    nodes = {(node["tree"], node["node"]): node for node in forest.nodes.to_pylist()}
+    nodes = {(node["tree"], node["node"]): node for node in forest.nodes.table.to_pylist()}
     some = examples.where("id < 20")
     for row in forest.explain(forest.predict(some, "plain")).collect():
         credit = np.zeros(len(FEATURES))
@@ -96,15 +115,26 @@ def test_unusable_input_is_refused(examples):
         ForestSettings(max_depth=30)
 
 
-def test_cross_validation_equals_fitting_fold_by_fold(examples):
-    errors = cross_validate(examples, param_grid(depths=(1, 4), trees=(10, 30), feature_sets=["lexical"]))
-    by_hand = [
-        fit_forest(examples.where(fold_of("id") != fold), MATCH_FEATURES, SMALL)
-        .predict(examples.where(fold_of("id") == fold))
-        .agg(rmse())
-        .first()[0]
-        for fold in (0, 1)
-    ]
-    assert errors[Candidate(4, 30, "lexical")] == pytest.approx(np.mean(by_hand))
-    assert errors[Candidate(4, 30, "lexical")] < errors[Candidate(1, 30, "lexical")]
-    assert (len(set(errors.values())), len(set(STANDARD_GRID)), len(set(WIDE_GRID))) == (4, 12, 18)
+def test_every_candidates_error_is_that_of_its_own_fit(examples):
+    features = ["title_match", "brand_match", "brand_cosine", "own"]
+    own = examples.select("id", F.col("title_cosine").alias("own"))
+    grid = param_grid(depths=(2, 4), trees=(10, 40), feature_sets={"mine": features})
+    found = compare_feature_lists(examples, own, grid).collect()
+    assert len({row.mean_rmse for row in found}) == 4
+    assert [row for row in found if row.is_best] == [min(found, key=lambda row: row.mean_rmse)]
+
+    rows = materialize(examples.join(own, "id"))
+    for row in found:
+        by_hand = [
+            fit_forest(rows.where(fold_of("id") != fold), features, ForestSettings(row.num_trees, row.max_depth))
+            .predict(rows.where(fold_of("id") == fold))
+            .agg(rmse())
+            .first()[0]
+            for fold in (0, 1)
+        ]
+        assert (row.n_features, row.n_pairs, row.mean_rmse) == pytest.approx((4, 1500, np.mean(by_hand)), 1e-12)
+    assert (len(set(STANDARD_GRID)), len(set(WIDE_GRID))) == (12, 18)
+
+    for faulty in (own.where("id > 0"), own.union(own.limit(1))):
+        with pytest.raises(ValueError, match="exactly one row"):
+            compare_feature_lists(examples, faulty, grid)

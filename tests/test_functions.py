@@ -15,7 +15,7 @@ from shelfscore.functions import text
 from shelfscore.functions.measures import sizes_in
 from shelfscore.functions.numbers import parse_as
 from shelfscore.functions.ratings import grade_of
-from shelfscore.functions.sampling import poisson_count, uniform_draw
+from shelfscore.functions.sampling import uniform_draw
 from shelfscore.functions.vectors import cosine_similarity, euclidean_distance
 from shelfscore.models.metrics import mae, rmse
 from shelfscore.runtime.session import small_frame
@@ -131,12 +131,15 @@ def test_sizes_are_found_in_any_spelling(spark):
         "3 sq. ft. 3sqft 4 cu ft": [("sq ft", 3), ("cu ft", 4)],
         "12,000 BTU 18-Volt (6-Pack)": [("btu", 12000), ("volt", 18), ("pack", 6)],
         'Acme30 in 2"molding': [("in", 30), ("in", 2)],
+        "#8 1/2 in. screw": [("in", 0.5)],
+        "3 m, 5 l, 20a, 15 amp": [("in", 118.110236), ("gal", 1.32086), ("amp", 20), ("amp", 15)],
+        "pack of 4 in white, model 200 w/ stand, 2 a day, 10 m2": [],
         "TH80581 in blue": [],
         "3-in-1 oil, 2 inserts, 5 wall plates, 1/0 in": [],
         None: [],
     }
     found = small_frame(spark, zip(cases), "t string").select("t", sizes_in("t")).collect()
-    assert {raw: list(map(tuple, sizes)) for raw, sizes in found} == cases
+    assert {raw: [size[:2] for size in sizes] for raw, sizes in found} == cases
 
 
 def test_grades_and_error_measures(spark):
@@ -147,6 +150,5 @@ def test_grades_and_error_measures(spark):
 
 def test_draws_are_uniform_and_independent(spark):
     draws = spark.range(100_000).select(uniform_draw("a", "id").alias("a"), uniform_draw("b", "id").alias("b"))
-    count = poisson_count(F.col("a"))
-    moments = draws.agg(F.avg("a"), F.var_pop("a"), F.corr("a", "b"), F.avg(count), F.var_pop(count)).first()
-    assert tuple(moments) == pytest.approx((1 / 2, 1 / 12, 0, 1, 1), abs=0.02)
+    moments = draws.agg(F.avg("a"), F.var_pop("a"), F.corr("a", "b")).first()
+    assert tuple(moments) == pytest.approx((1 / 2, 1 / 12, 0), abs=0.02)

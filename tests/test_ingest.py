@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -12,14 +13,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfscore.operators.frames import apply_schema
-from shelfscore.plans import ingest
+from shelfscore.plans import features, ingest, profiling, vocabulary
 from shelfscore.runtime import sizing
-from shelfscore.runtime.session import small_frame
+from shelfscore.runtime.session import small_frame, with_settings
 from shelfscore.sources.csv_files import read_csv, read_input_csv, write_csv
-from shelfscore.sources.schemas import TABLES, SchemaError
+from shelfscore.sources.csv_records import fields_of, read_records
+from shelfscore.sources.outputs import SUPERSEDED, write_table
+from shelfscore.sources.schemas import FEEDS, TABLES, SchemaError
 from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import FILES
-from tests.plain_csv import STATUSES, accepted_pairs, read_files
+from tests.plain_csv import KINDS, STATUSES, accepted_pairs, read_files, read_record, records_of
 from tests.support import as_tuples, assert_rows, read_rows, rows_of
 
 
@@ -68,14 +71,44 @@ def test_deliveries_may_be_plain_files(spark, tmp_path):
 
 def test_input_csv_is_typed_by_position(spark, tmp_path):
     path = tmp_path / "descriptions.csv"
-    path.write_bytes(b'K,V\n1.0,"caf\xe9 3"" pipe, steel"\n,\n\n2,"two\nlines"\n3,N/A\n4,\n5,"c:\\"\n, spaced ')
+    path.write_bytes(b'K,V\n1.0,"caf\xe9 3"" pipe, steel"\n,\n\n2,"two\nlines"\n3,N/A\n4,\n6\n5,"c:\\"\n, spaced ')
     expected = [(1, 'café 3" pipe, steel'), (2, "two\nlines"), (3, None), (4, None), (5, "c:\\"), (None, " spaced ")]
-    assert_rows(read_input_csv(spark, path, TABLES["product_descriptions"]), expected)
-
-
-@pytest.mark.parametrize(
-    ("record", "fault"), [("12.5,x", "bad_number"), ("1,x,y", "wrong_width"), ("1", "wrong_width")]
-)
+    assert_rows(read_input_csv(spark, path, TABLES["product_descriptions"]), [*expected, (6, None)])
+
+
+def test_a_file_is_cut_alike_wherever_its_splits_fall(spark, tmp_path):
+    draw = random.Random(0)
+    fields = ["", "plain", '3" pipe', '"a,b"', '"""x"""', '"\n"', '"\r\n\n,""\n"', '"' + "caf\xe9\n" * 60 + '"']
+    lines = [",".join(draw.choices(fields, k=draw.randrange(4))) + draw.choice(["\n", "\r\n"]) for _ in range(150)]
+    content = "".join(["header\n", *lines, "last"]).encode("latin-1")
+    (tmp_path / "large.csv").write_bytes(content)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "157"}):
+        records = read_records(spark, tmp_path / "large.csv").where("record_no > 0")
+    assert_rows(records.select("record_no", fields_of("record")), enumerate(records_of(content), start=1))
+
+
+def test_short_records_are_filled_and_faulty_ones_set_aside(spark, data_dir, tmp_path):
+    loaded = ingest.load_ragged_csv(spark, data_dir, tmp_path)
+    expected, faults = [], []
+    for file_id, feed, content in read_rows(data_dir, "input_files"):
+        for fields in records_of(content):
+            n_padded = len(KINDS[feed]) - len(fields)
+            status, values = read_record(fields + [""] * n_padded, KINDS[feed])
+            named = dict(zip(TABLES[FEEDS[feed]].names, values), file_id=file_id, feed=feed, n_padded=n_padded)
+            expected += [tuple(map(named.get, loaded.columns))] * (status == "accepted")
+            faults += [(file_id, status)] * (status in ("wrong_width", "bad_number"))
+    assert_rows(loaded, expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("file_id", "reason"), faults)
+    assert loaded.where("n_padded > 0").count() and Tables(spark, tmp_path).rated.count()
+
+
+def test_plain_table_files_may_be_ragged_too(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("id,product_uid,product_title,search_term,relevance\n1,7,Bolt\nx,7\n")
+    loaded = ingest.load_ragged_csv(spark, tmp_path).drop("file_id")
+    assert_rows(loaded, [("rated", 1, 7, "Bolt", None, None, None, None, None, 2)])
+
+
+@pytest.mark.parametrize(("record", "fault"), [("12.5,x", "bad_number"), ("1,x,y", "wrong_width")])
 def test_input_csv_never_drops_a_record_silently(spark, tmp_path, record, fault):
     (tmp_path / "bad.csv").write_text(f"k,v\n{record}\n")
     with pytest.raises(PySparkException, match=fault):
@@ -113,6 +146,33 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_failed_rerun_keeps_the_earlier_output(spark, tmp_path, write):
+    write(spark.range(3), tmp_path / "out")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(PySparkException):
+        write(spark.range(0, 4, 1, 1).selectExpr("if(id = 3, raise_error('lost'), id) AS id"), tmp_path / "out")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_pair_files,
+        ingest.ingest_description_files,
+        ingest.ingest_attribute_files,
+        ingest.ingest_file_report,
+        features.pair_feature_vectors,
+        profiling.validate_inputs,
+        vocabulary.learned_related_words,
+    ],
+)
+def test_a_job_may_run_again_into_the_same_folder(spark, odd_shop, tmp_path, job):
+    first = as_tuples(job(spark, odd_shop, tmp_path))
+    assert_rows(job(spark, odd_shop, tmp_path), first)
+    assert list((tmp_path / SUPERSEDED).glob("*/_SUCCESS"))
+
+
 def test_schema_faults_are_named(spark, tmp_path):
     spark.range(1).selectExpr("string(id) AS product_uid").write.parquet(str(tmp_path / "product_descriptions.parquet"))
     with pytest.raises(SchemaError, match="product_uid should be bigint but is string; product_description .* missing"):

@@ -42,6 +42,15 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_key, hot_side):
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+def test_a_key_with_few_rows_but_most_of_the_bytes_is_split(spark):
+    left = spark.range(50_000).selectExpr("id % 100 AS key", "id")
+    right = spark.range(100).selectExpr("id AS key", "repeat('x', if(id = 0, 30000, 10)) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        by_task = skew_join(left, right, "key").groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+        sizes = [size for _, size in by_task.collect()]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_small_left_side_needs_no_shuffle_of_a_large_right_side(spark, how, capsys):
     left = small_frame(spark, LEFT, "key bigint, a int")

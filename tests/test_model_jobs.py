@@ -14,7 +14,7 @@ from shelfscore.models.forest import ForestSettings
 from shelfscore.models.relevance import RelevanceModel, saved_versions
 from shelfscore.models.tuning import param_grid
 from shelfscore.operators.features import FEATURE_SETS, FEATURES, MATCH_FEATURES
-from shelfscore.plans import classic, classic_sql, evaluation, features_sql, rankers, ratings, scoring
+from shelfscore.plans import classic, classic_sql, evaluation, features_sql, rankers, rankers_sql, ratings, scoring
 from shelfscore.sources.schemas import FEEDS
 from shelfscore.sources.tables import CSV_NAMES, Tables
 from tests.odd_shop import ODD_SHOP
@@ -223,6 +223,63 @@ def test_a_stopped_run_resumes_with_its_saved_model(spark, shop, vectors, tmp_pa
     assert sorted(tmp_path.rglob("*")) == stored_files and len(saved_versions(spark, tmp_path / "model")) == 1
 
 
+def test_a_stop_during_feature_building_keeps_the_finished_portions(spark, odd_shop, tmp_path, monkeypatch):
+    features, calls = RelevanceModel.features, []
+
+    def fail_once(model, pairs, catalog):
+        calls.append(pairs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return features(model, pairs, catalog)
+
+    monkeypatch.setattr(RelevanceModel, "features", fail_once)
+    with pytest.raises(InterruptedError):
+        scoring.score_backlog(spark, odd_shop, tmp_path, portions=2, settings=TINY_FOREST)
+    scores = scoring.score_backlog(spark, odd_shop, tmp_path)
+    assert_rows(scores.groupBy("attempt").count(), [(1, calls[0]), (2, calls[1])])
+    assert len(calls) == 3 and scores.count() == len(ODD_SHOP["unrated_pairs"])
+
+
+@pytest.mark.slow
+def test_the_rating_budget_goes_to_the_most_doubtful_pair_of_each_query(spark, small_shop, tmp_path):
+    found = scoring.pick_pairs_to_rate(spark, small_shop, tmp_path, budget=40).toPandas()
+    rated = {(query_of(row[3]), row[1]) for row in read_rows(small_shop, "rated_pairs") if row[4] is not None}
+    unrated = sorted(read_rows(small_shop, "unrated_pairs"), reverse=True)
+    lowest = {(query_of(term), product): id_ for id_, product, _, term in unrated if query_of(term) and product is not None}
+    assert_rows(rows_of(found, "query", "product_uid", "id"), [(*key, lowest[key]) for key in lowest.keys() - rated])
+    assert found.eval("0 < spread ** 2 <= (3 - prediction) * (prediction - 1)").all()
+
+    nominees = found.sort_values(["spread", "id"], ascending=[False, True]).drop_duplicates("query")
+    handed_out = pd.concat(map(pd.read_csv, (tmp_path / "pairs_to_rate").glob("*.csv")))
+    assert sorted(found.query("is_chosen")["id"]) == sorted(nominees["id"][:40]) == sorted(handed_out["id"])
+    assert list(handed_out.columns) == ["id", "product_uid", "product_title", "search_term"]
+
+
+@pytest.mark.slow
+def test_the_model_mostly_favours_the_ranker_that_the_raters_do(spark, shop):
+    found = rankers.model_rater_agreement(spark, shop).toPandas()
+    human = ("ranker", "query", "trial_ndcg", "live_ndcg")
+    assert_rows(rows_of(found, *human), rows_of(run_sql(shop, rankers_sql.CHANGES_FROM_LIVE).to_pandas().dropna(), *human))
+    for judge, gain in [("human", "trial_ndcg - live_ndcg"), ("model", "model_trial_ndcg - model_live_ndcg")]:
+        verdicts = np.select([found.eval(gain) > 1e-6, found.eval(gain) < -1e-6], ["better", "worse"], "same")
+        assert list(found[f"{judge}_verdict"]) == list(verdicts)
+    assert found[["model_trial_ndcg", "model_live_ndcg"]].stack(future_stack=True).between(0, 1).all()
+    for _, decided in found.query("human_verdict != 'same'").groupby("ranker"):
+        share = decided.eval("human_verdict == model_verdict").mean()
+        assert list(decided["agreement"].unique()) == [pytest.approx(share)] and share > 0.5
+
+
+@pytest.mark.slow
+def test_own_features_alone_do_not_beat_the_standard_ones(spark, shop, examples):
+    found = evaluation.tune_own_features(spark, shop).toPandas()
+    assert len(set(rows_of(found, "feature_list", "max_depth", "num_trees"))) == len(found) == 18
+    assert set(rows_of(found, "feature_list", "n_features", "n_pairs")) == {
+        (name, size, len(examples)) for name, size in [("standard", 8), ("own", 3), ("combined", 11)]
+    }
+    assert found.query("is_best")["feature_list"].item() != "own"
+    assert found["mean_rmse"].max() < examples["label"].std(ddof=0)
+
+
 def test_candidates_are_ranked_by_their_best_prediction(spark, small_shop, monkeypatch):
     class ScoreByTitleMatch:
         def predict(self, rows):

@@ -40,6 +40,7 @@ def test_clean_features_never_gather_a_products_texts(plan_of, odd_shop):
     "job",
     [
         classic.lexical_features,
+        classic.relevance_features,
         features.clean_pair_features,
         features.measure_match_features,
         features.closest_word_similarity,

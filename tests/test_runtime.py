@@ -12,7 +12,7 @@ from shelfscore.models.forest import ForestSettings
 from shelfscore.models.relevance import RelevanceModel
 from shelfscore.plans import catalog_sql
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import materialize, scratch_path, temporary_scratch
+from shelfscore.runtime.scratch import discard, materialize, scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel
 from tests.odd_shop import UNRATED
 from tests.support import assert_matches_sql
@@ -37,6 +37,22 @@ def test_temporary_scratch_removes_only_what_its_block_made(spark):
     assert earlier.count() == 3
 
 
+def test_only_a_scratch_table_itself_can_be_discarded(spark, odd_shop):
+    stored, given = materialize(spark.range(3)), spark.read.parquet(f"{odd_shop}/rated_pairs.parquet")
+    discard(stored.select("id"), given)
+    assert stored.count() == 3 and given.count()
+    discard(stored)
+    assert not files.exists(spark, stored.inputFiles()[0])
+
+
+def test_the_grid_is_set_from_the_command_line(spark, odd_shop, tmp_path):
+    own, result = str(tmp_path / "own"), str(tmp_path / "result")
+    spark.read.parquet(f"{odd_shop}/rated_pairs.parquet").selectExpr("id", "id % 2 AS parity").write.parquet(own)
+    grid = ["--depths", "2", "--trees", "3", "4", "--feature-lists", "mine=title_match,parity"]
+    cli.main(["tune_own_features", odd_shop, "--own-features", own, "--result", result, *grid])
+    assert sorted(row[:4] for row in spark.read.parquet(result).collect()) == [("mine", 2, 3, 2), ("mine", 2, 4, 2)]
+
+
 def test_a_job_runs_from_the_command_line(spark, odd_shop, tmp_path, capsys):
     cli.main(["product_profiles", odd_shop, "--output-dir", str(tmp_path), "--result", str(tmp_path / "result")])
     for folder in ("product_profiles", "result"):

@@ -22,7 +22,7 @@ def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path):
     failing = spark.range(0, 4, 1, 4).selectExpr("id AS key", "if(id = 3, raise_error('lost'), 'half') AS value")
     with pytest.raises(PySparkException):
         table.commit(failing, 0)
-    assert table.commits() == set()
+    assert not table.has_commit(0)
 
     table.commit(small_frame(spark, [(1, "first")], SCHEMA), 0)
     table.commit(small_frame(spark, [(1, "replayed")], SCHEMA), 0)
@@ -30,6 +30,19 @@ def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path):
     assert_rows(AppendTable(spark, tmp_path / "table", SCHEMA).read(), [(1, "first"), (1, "second")])
 
 
+def test_appended_commits_are_merged_and_still_count_once(spark, tmp_path):
+    def opened() -> AppendTable:
+        return AppendTable(spark, tmp_path / "table", SCHEMA, compact_every=2)
+
+    for numbers in ([0, 1, 2], [1, 2, 3, 4, 0]):
+        table = opened()
+        for number in numbers:
+            table.commit(small_frame(spark, [(number, "x")], SCHEMA), number)
+    for rows in (table.read(), opened().read()):
+        assert_rows(rows, [(number, "x") for number in range(5)])
+        assert {path.split("/")[-2].split("-")[0] for path in rows.inputFiles()} == {"merged4", "changes"}
+
+
 def test_upserts_survive_compaction_and_replay(spark, tmp_path):
     table = KeyedTable(spark, tmp_path / "table", SCHEMA, ["key"], compact_every=3)
     untouched = [(9, "x"), (9, "x"), (None, "y")]

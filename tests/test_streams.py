@@ -49,6 +49,11 @@ def test_late_and_repeated_log_rows_correct_their_day(spark, odd_shop, tmp_path)
     stored = run_in_portions(spark, jobs.stream_ranker_daily_quality, tmp_path, "search_results", portions)
     assert_matches_sql(stored, odd_shop, jobs_sql.DAILY_RANKER_QUALITY)
 
+    progress = tmp_path / "out" / "ranker_daily_quality" / "_progress"
+    assert "RocksDB" in (progress / "offsets" / "0").read_text()
+    state = spark.read.format("statestore").load(str(progress))
+    assert state.schema["key"].dataType.names == ["search_id", "slot"] and len(state.schema["value"].dataType) <= 1
+
 
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_an_older_edit_never_wins(spark, odd_shop, tmp_path, newest_first):

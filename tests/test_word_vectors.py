@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfscore.models import topics, word2vec
 from shelfscore.models.topics import assign_topics
 from shelfscore.models.word2vec import fit_word_vectors
 from shelfscore.operators import neighbours
-from shelfscore.operators.lexicon import Lexicon
+from shelfscore.operators.features import VECTOR_FEATURES
+from shelfscore.operators.lexicon import Lexicon, VectorSpace
 from shelfscore.plans import classic, classic_sql, search, shared_sql, steps, vocabulary
 from shelfscore.runtime.session import small_frame
 from tests.support import as_tuples, assert_rows, cosine_of, query_of, read_rows, run_sql, vector_of, words_of
@@ -56,11 +60,37 @@ def test_texts_are_averaged_alike_by_broadcast_and_by_join(spark, max_broadcast_
     assert_rows(no_vectors.embed(texts, "words", "vector"), [(words, [0.0, 0.0]) for words, _ in cases])
 
 
-@pytest.mark.parametrize("max_trained_words", [100, 3, 1])
-def test_no_word_is_dropped_whatever_the_bound(spark, max_trained_words):
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_are_computed_once_although_three_large_lexicons_are_joined(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted_words(_):
+        computed.add(1)
+        return ["a"]
+
+    schema = "word string, embedding array<float>"
+    space = VectorSpace(*[Lexicon(small_frame(spark, [("a", [n])], schema), 1, 0) for n in (1.0, 2.0, 3.0)])
+    rows = spark.range(50).select(counted_words("id").alias("words"))
+    assert_rows(space.embed(rows, query="words", title="words", brand="words"), [(["a"], [1.0], [2.0], [3.0])] * 50)
+    assert computed.value == 50
+
+
+def test_a_refit_on_another_layout_is_identical(spark):
+    sentences = spark.range(600).selectExpr("id", "array(string(id % 7), string(id % 11), string(id % 200)) AS words")
+    assert_rows(fit_word_vectors(sentences), as_tuples(fit_word_vectors(sentences.repartition(5))), 0)
+
+
+def test_a_model_that_cannot_fit_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(word2vec, "BYTES_PER_WORD", 1 << 40)
+    with pytest.raises(word2vec.VocabularyTooLarge, match="2 words need"):
+        fit_word_vectors(small_frame(spark, [(["red", "bolt"],)], "words array<string>"))
+
+
+def test_no_word_is_dropped_for_being_rare(spark):
     sentences = [["red", "bolt"]] * 20 + [["red", "", "bolt"], ["", "rare"], ["alone"], [], None]
     rows = small_frame(spark, zip(sentences), "words array<string>")
-    learned = fit_word_vectors(rows, max_trained_words=max_trained_words).collect()
+    learned = fit_word_vectors(rows).collect()
     assert_rows([row[:2] for row in learned], Counter(word for words in sentences for word in words or []).items())
     assert all(len(row.embedding) == 10 and np.isfinite(row.embedding).all() and any(row.embedding) for row in learned)
 
@@ -86,17 +116,27 @@ def test_field_vectors_cover_all_tokens_and_bring_neighbours_close(spark, shop):
     assert near > apart
 
 
-def test_equal_tokens_get_equal_learned_vectors(spark, odd_shop):
-    embedded = steps.embed_text(spark, odd_shop).collect()
-    assert_rows(
-        [row[:2] for row in embedded], [row[:2] for row in as_tuples(run_sql(odd_shop, classic_sql.PAIR_TOKENS))]
-    )
-    queries = {row.id: row.query_vec for row in embedded if row.source == "rated"}
-    assert queries[1] == queries[14] != queries[10] == [0.0] * 10
+def test_text_vectors_and_their_features_follow_from_each_fields_own_word_vectors(spark, small_shop):
+    lexicons = {field: {} for field in ("query", "title", "brand")}
+    for field, token, _, embedding in as_tuples(classic.fit_word_vectors(spark, small_shop)):
+        lexicons[field][token] = embedding
+    expected = [
+        (row["source"], row["id"], *[vector_of(row[f"{field}_tokens"], lexicons[field]).tolist() for field in lexicons])
+        for row in run_sql(small_shop, classic_sql.PAIR_TOKENS).to_pylist()
+    ]
+    assert_rows(steps.embed_text(spark, small_shop), expected)
+
+    features = [
+        (id_, *[math.dist(query, other) for other in others], *[cosine_of(query, other) for other in others])
+        for source, id_, query, *others in expected
+        if source == "rated"
+    ]
+    assert_rows(classic.relevance_features(spark, small_shop).select("id", *VECTOR_FEATURES), features)
 
 
 def test_neighbours_are_exact_with_copies_and_split_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbours, "ITEMS_PER_CELL", 30)
     random = np.random.default_rng(0)
     items = dict(enumerate([*random.normal(size=(900, 10)), *[np.ones(10)] * 450, np.zeros(10)]))
     seekers = {
@@ -166,3 +206,16 @@ def test_topics_are_settled_k_means_clusters(spark, shop):
 def test_few_distinct_vectors_are_their_own_topics(spark):
     rows = small_frame(spark, [([1.0, 0.0],), ([1.0, 0.0],), ([0.0, 2.0],)], "vector array<double>")
     assert_rows(assign_topics(rows, 20, size=2), [([0.0, 2.0], 0, 0.0), ([1.0, 0.0], 1, 0.0), ([1.0, 0.0], 1, 0.0)])
+
+
+def test_topics_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(topics, "LEAST_SHARE_AT_HOME", 1.1)
+    monkeypatch.setattr(topics, "ATTEMPTS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        assign_topics(spark.range(9).selectExpr("array(double(id)) AS vector"), 2, size=1)
+
+
+def test_two_plain_topics(spark):
+    rows = small_frame(spark, [([x],) for x in (0.0, 1.0, 2.0, 100.0, 104.0)], "vector array<double>")
+    found = assign_topics(rows, 2, size=1).orderBy("vector").collect()
+    assert [row.distance for row in found] == [1, 0, 1, 2, 2] and {row.topic for row in found} == {0, 1}
