@@ -126,7 +126,8 @@ def _report_documents(doc_ids: pa.Array, index: SuffixArray, items: _Items, wind
     item, start = np.repeat(item, high - low), index.order[ranges(low, high - low)]
     item, start, end = _merge_windows(item, start, start + needed[item])
     origin = index.document_starts[index.document_at(start)]
-    spans = pa.StructArray.from_arrays([start - origin, end - origin, items.ids.take(item)], ["start", "end", "item_id"])
+    fields = {"start": start - origin, "end": end - origin, "item_id": items.ids.take(item)}
+    spans = pa.record_batch(fields).to_struct_array()
     return pa.record_batch(
         {
             "doc_id": doc_ids,

@@ -178,17 +178,21 @@ def _whole_article(best: Element) -> Element:
 
 
 def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
+    """``best`` with the headings before it, loose prose beside it, and containers with a fair share of its points."""
     kept = {best}
     comes_before = True
     for sibling in (element for element in elements if element.parent is best.parent):
         comes_before &= sibling is not best
+        if best.tag in ("article", "main") and sibling.tag != best.tag:
+            # The page itself says where its article ends.
+            continue
         if sibling.tag in HEADINGS:
-            belongs = comes_before and best.tag != "article" and sibling.link_density < 0.25
+            belongs = comes_before
         elif sibling.tag in PARAGRAPHS | GROUPINGS:
-            belongs = sibling.length >= LONG_PARAGRAPH and sibling.link_density < 0.25
+            belongs = sibling.length >= LONG_PARAGRAPH
         else:
-            belongs = sibling.score >= max(SIBLING_SHARE * best.score, 2) and sibling.link_density < 0.5
-        if belongs:
+            belongs = sibling.points >= max(SIBLING_SHARE * best.points, 2)
+        if belongs and sibling.link_density < 0.25:
             kept.add(sibling)
     return kept
 

@@ -49,6 +49,8 @@ RELIABLE_COUNT = 5
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
 
+_CODED_TEXTS = "doc_ids array<long>, lengths array<long>, codes array<int>"
+
 
 class Discounts(NamedTuple):
     """The few numbers of a model that are not in its tables."""
@@ -167,7 +169,8 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     counts_of_counts, n_tokens = _count_counts(unigrams)
     taken = good_turing(counts_of_counts)
     total, unknown = _leave_room(n_tokens, taken @ counts_of_counts)
-    model = KatzModel(vocabulary, {1: unigrams}, {}, Discounts([taken], n_tokens, sum(counts_of_counts), total, unknown))
+    discounts = Discounts([taken], n_tokens, sum(counts_of_counts), total, unknown)
+    model = KatzModel(vocabulary, {1: unigrams}, {}, discounts)
     for grams in higher:
         model.add_order(grams)
     return model
@@ -219,7 +222,7 @@ def _tokenize(docs: DataFrame) -> DataFrame:
                 uses=np.bincount(codes),
             )
 
-    schema = "n_words long, doc_ids array<long>, lengths array<long>, codes array<int>, hashes array<long>, uses array<long>"
+    schema = f"n_words long, {_CODED_TEXTS}, hashes array<long>, uses array<long>"
     blocks = spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, schema)
     return store_blocks(blocks.withColumn("block", F.monotonically_increasing_id()), "words")
 
@@ -248,7 +251,7 @@ def _with_word_ids(tokenized: DataFrame, vocabulary: ShardedTable) -> DataFrame:
             ids=np.append(found["words"]["id"], END),
         )
 
-    schema = "block long, doc_ids array<long>, lengths array<long>, codes array<int>, ids array<long>"
+    schema = f"block long, {_CODED_TEXTS}, ids array<long>"
     lookups = {"words": Lookup(vocabulary, lambda block: [block["hashes"]], ["hashes"])}
     blocks = map_with_lookups(tokenized.drop("uses"), lookups, encode, schema)
     discard(tokenized)

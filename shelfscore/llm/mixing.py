@@ -85,7 +85,8 @@ def _targets(sizes: DataFrame, weight_of: Callable[[Column], Column], share: flo
     """One row per source, with the target min(ceiling, level * weight) at the level that uses up the budget.
 
     Sources reach their ceilings in the order of ceiling per weight. Supposing that just the first few have
-    reached theirs gives a lower bound on the level, and the highest such bound is the level itself.
+    reached theirs gives a lower bound on the level, and the highest such bound is the level itself. One task
+    orders the sources, which by now are a single row each.
     """
     sources = (
         sizes.groupBy(F.col("source").alias("name"))
@@ -107,7 +108,7 @@ def _targets(sizes: DataFrame, weight_of: Callable[[Column], Column], share: flo
 def _reduction_tree(due: DataFrame, most_documents: int, seed: int) -> list[DataFrame]:
     """The stored levels from the leaves to the roots; each node has its rows ``rounded_up`` and one ``open``."""
     mass = (F.col("rate") - F.floor("rate")) * F.col("size")
-    leaf = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("n_documents") / FAN_IN))
+    leaf = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", "row")), F.ceil(F.col("n_documents") / FAN_IN))
     fractions = due.where(mass > 0).select(
         "source", leaf.alias("node"), F.struct("size", "doc_id", "row", mass.alias("mass")).alias("open")
     )

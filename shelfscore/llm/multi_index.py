@@ -168,7 +168,9 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _calibrate(entries: DataFrame, sample: pa.Table, codebooks: Codebooks, sizes: np.ndarray, k: int, recall: float) -> int:
+def _calibrate(
+    entries: DataFrame, sample: pa.Table, codebooks: Codebooks, sizes: np.ndarray, k: int, recall: float
+) -> int:
     """How many entries a query has to take for the sampled queries to meet ``recall`` of their true neighbours."""
     query_ids, queries = sample["vec_id"].to_numpy(), _unit(_matrix(sample["embedding"], codebooks.width))
 
@@ -179,7 +181,7 @@ def _calibrate(entries: DataFrame, sample: pa.Table, codebooks: Codebooks, sizes
             best = np.argsort(-scores, axis=1)[:, :k]
             query, entry = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
             cells = batch.select(["vec_id", "first", "second"]).take(entry)
-            yield pa.record_batch([*cells.columns, query, scores[query, entry]], [*cells.column_names, "query_id", "score"])
+            yield cells.append_column("query_id", query).append_column("score", scores[query, entry])
 
     scored = entries.mapInArrow(brute_force, "vec_id long, first long, second long, query_id long, score double")
     truth = _best(scored.where("score >= -2"), k).groupBy("query_id").agg(F.collect_list(F.array("first", "second")))
@@ -245,7 +247,8 @@ def _rerank_tile(entries: pa.Table, probes: pa.Table, n_centroids: int, width: i
     cell_sizes = np.bincount(entries["second"].to_numpy(), minlength=n_centroids)
     cell_starts = offsets_of(cell_sizes)
     seconds, n_seconds = from_lists(probes["seconds"])
-    asked = zip(probes["vec_id"].to_pylist(), _matrix(probes["embedding"], width), np.split(seconds, n_seconds.cumsum()))
+    queries = _matrix(probes["embedding"], width)
+    asked = zip(probes["vec_id"].to_pylist(), queries, np.split(seconds, n_seconds.cumsum()))
 
     found = {"query_id": [], "vec_id": [], "score": []}
     for query_id, query, cells in asked:

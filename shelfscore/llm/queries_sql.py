@@ -41,14 +41,17 @@ windows AS (
     FROM items, range(1, greatest(len(w) - 8, 2)) AS starts(i) WHERE len(w) > 0
 ),
 runs AS (
-    SELECT doc_id, unnest([w[i:i + 9] FOR i IN range(1, len(w) + 1)]) AS run, generate_subscripts(w, 1) AS place FROM docs
+    SELECT doc_id, unnest([w[i:i + 9] FOR i IN range(1, len(w) + 1)]) AS run, generate_subscripts(w, 1) AS place
+    FROM docs
 ),
 found AS (
     SELECT doc_id, item_id, item, place, len(words) AS width, place - i AS diagonal,
         place - row_number() OVER (PARTITION BY doc_id, item_id, item, place - i ORDER BY place) AS stretch
     FROM runs JOIN windows ON run[1] = words[1] AND run[:len(words)] = words
 ),
-stretches AS (SELECT doc_id, count(*) + max(width) - 1 AS n FROM found GROUP BY doc_id, item_id, item, diagonal, stretch),
+stretches AS (
+    SELECT doc_id, count(*) + max(width) - 1 AS n FROM found GROUP BY doc_id, item_id, item, diagonal, stretch
+),
 hit AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
     FROM (SELECT *, unnest(range(place, place + width)) AS word FROM found) GROUP BY doc_id

@@ -163,14 +163,16 @@ class _Words(NamedTuple):
 
 def _letters_only(tokens: pa.Array) -> pa.Array:
     is_mixed = pc.invert(pc.utf8_is_alpha(tokens))
-    return pc.replace_with_mask(tokens, is_mixed, pc.replace_substring_regex(tokens.filter(is_mixed), r"[^\pL\pM]+", ""))
+    stripped = pc.replace_substring_regex(tokens.filter(is_mixed), r"[^\pL\pM]+", "")
+    return pc.replace_with_mask(tokens, is_mixed, stripped)
 
 
 def _spelled_out(length: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
     """The positions of each run of single letters within one text."""
     single = np.flatnonzero(length == 1)
     _, starts, sizes = np.unique(single + text[single] - np.arange(len(single)), return_index=True, return_counts=True)
-    return [single[start : start + size] for start, size in zip(starts[sizes >= SPELLED_OUT], sizes[sizes >= SPELLED_OUT])]
+    is_long = sizes >= SPELLED_OUT
+    return [single[start : start + size] for start, size in zip(starts[is_long], sizes[is_long])]
 
 
 def _pieces(letters: str) -> list[str]:

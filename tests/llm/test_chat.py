@@ -14,7 +14,13 @@ from shelfscore.runtime.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import read_rows
 
-MEETING = [(1, 0, "system", "Be brief."), (1, 1, "Ann Lee", "Hi 🔨"), (1, 2, "bob", "Yes?"), (1, 3, "cy", "No."), (1, 4, "bob", "Ok")]
+MEETING = [
+    (1, 0, "system", "Be brief."),
+    (1, 1, "Ann Lee", "Hi 🔨"),
+    (1, 2, "bob", "Yes?"),
+    (1, 3, "cy", "No."),
+    (1, 4, "bob", "Ok"),
+]
 
 
 def rotate(spark, rows, **options):

@@ -76,7 +76,8 @@ def test_longest_matches_and_their_places_equal_brute_force(spark, repetitive):
 
 
 def test_odd_rows(spark):
-    docs = corpus(spark, [None, "", "one", "two", "x " * 300_000 + "One-TWO", (5, "three"), (5, "three"), (None, "one two")])
+    long = "x " * 300_000 + "One-TWO"
+    docs = corpus(spark, [None, "", "one", "two", long, (5, "three"), (5, "three"), (None, "one two")])
     benchmark = benchmark_of(spark, [(1, "one two"), (1, "one two"), (None, "three"), (2, None), (3, "?!")])
     found = decontamination.find_contamination(docs, benchmark).select("doc_id", "n_words", "spans")
     hit = [(4, 300_002, [(300_000, 300_002, "1")]), (5, 1, [(0, 1, None)]), (None, 2, [(0, 2, "1")])]

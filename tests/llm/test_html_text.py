@@ -19,12 +19,14 @@ SECOND = "Work starts in May, will last all summer, and is going to cost rather
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "<p>" + "Well, I, for one, think, and always thought, otherwise. " * 5 + "</p>"
 LINKS = "<ul>" + '<li><a href="/">Another story, with commas, that you might like to read</a>' * 9 + "</ul>"
+SCRAPS = "< > </ <p> </p> <div> </div> <a href> </a> <![ <!-- &# 9 x <li> <td> </html> /".split()
 
 
 @pytest.mark.parametrize(
     "page",
     [
         f"<header>{CHATTER}</header><nav>{LINKS}</nav><article>{BODY}</article><footer>{CHATTER}</footer>",
+        f"<div>{SECOND}</div><article>{BODY}</article><article>Next: a teaser</article>",
         f"<div>{LINKS}</div><div>{BODY}</div><div>Imprint</div>",
         f'<div class="post">{BODY}</div><div id="userComments">{CHATTER * 9}</div><div class=sidebar>{CHATTER}</div>',
         f'<article><p>{FIRST}<div class="ad-slot">Buy now</div><form>Sign up</form><p>{SECOND}{LINKS}</article>',
@@ -47,13 +49,13 @@ def test_blocks_keep_their_order_and_inline_markup_disappears():
     assert main_text(page) == f"Fish & chips\nunbelievable, really so é\n{FIRST}\none\ntwo\nQuite.\nThe end"
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <a href> </a> <![ <!-- &# 9 x <li> <td> </html> /".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert all(line == line.strip() for line in main_text("".join(pieces)).split("\n"))
 
 
 def test_odd_rows(spark):
-    cases = [(None, ""), ("", ""), ("plain", "plain"), ("plain", "plain"), (LINKS, ""), ("<div>" * 30_000 + "deep", "deep")]
+    cases = [(None, ""), ("", ""), *[("plain", "plain")] * 2, (LINKS, ""), ("<div>" * 30_000 + "deep", "deep")]
     cases += [(BODY * 5000, "\n".join([FIRST, SECOND] * 5000)), ("<article>a</article><p>b", "a")]
     schema = "page_id bigint, html string, text string"
     pages = small_frame(spark, [(n or None, page, "clash") for n, (page, _) in enumerate(cases)], schema)

@@ -86,7 +86,8 @@ def test_odd_rows(spark):
 
 
 def test_a_model_of_nothing_knows_no_token(spark):
-    assert_rows(katz.fit_katz(corpus(spark, [])).score(corpus(spark, ["a b", None])), [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
+    scores = katz.fit_katz(corpus(spark, [])).score(corpus(spark, ["a b", None]))
+    assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
 
 
 def test_keys_of_huge_ids_stay_apart():

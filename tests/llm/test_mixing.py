@@ -32,7 +32,8 @@ def plain_targets(sizes: dict) -> dict:
 
 def test_every_source_ends_within_half_a_document_of_its_target(spark, shop):
     mix = queries.source_mix(spark, shop).toPandas()
-    assert_rows(rows_of(mix, "doc_id", "size"), [(row[0], len(plain_words(row[1]))) for row in read_rows(shop, "documents")])
+    sizes = [(doc_id, len(plain_words(text))) for doc_id, text, *_ in read_rows(shop, "documents")]
+    assert_rows(rows_of(mix, "doc_id", "size"), sizes)
     targets = plain_targets(mix.groupby("source")["size"].sum().to_dict())
     for source, own in mix.groupby("source"):
         assert list(own["target"].unique()) == [pytest.approx(targets[source])]
@@ -51,10 +52,12 @@ def test_a_deep_tree_keeps_the_sum_and_treats_all_sizes_alike(spark, monkeypatch
 
 
 def test_odd_rows_and_ceilings(spark):
-    rows = [(1, "B", "one"), (2, "a", "w " * 300_000), (3, "é", None), (4, "é", " "), (None, "z", "x y"), *[(5, None, "p q")] * 2]
+    rows = [(1, "B", "one"), (2, "a", "w " * 300_000), (3, "é", None), (4, "é", " ")]
+    rows += [(None, "z", "x y"), (5, None, "p q"), (5, None, "p q")]
     docs = documents(spark, rows)
     mix = mixing.mix_sources(docs, WEIGHTS)
-    assert_rows(mix.select("source", "target").distinct(), plain_targets({"B": 1, "a": 300_000, "é": 0, "z": 2, None: 4}).items())
+    targets = plain_targets({"B": 1, "a": 300_000, "é": 0, "z": 2, None: 4})
+    assert_rows(mix.select("source", "target").distinct(), targets.items())
     assert_rows(mix.select("doc_id", "copies"), [(1, 3), (2, 1), (3, 0), (4, 0), (None, 3), (5, 3), (5, 3)])
     repeated = mixing.repeat_documents(docs, mix)
     assert repeated.columns == [*docs.columns, "copy"]

@@ -27,7 +27,8 @@ def recall_of(found, vectors: dict, query_ids) -> float:
     found, exact = sorted(as_tuples(found)), brute_force(vectors, sorted(query_ids))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([cosine_of(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    cosines = [cosine_of(vectors[query], vectors[other]) for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(cosines, 1e-12)
     return len({row[::2] for row in found} & {row[::2] for row in exact}) / len(exact)
 
 
@@ -49,7 +50,8 @@ def test_recall_holds_beyond_the_calibration_sample_and_with_a_hot_cell(spark, m
     random = np.random.default_rng(0)
     vectors = {id_: np.ones(15) if id_ % 3 == 0 else random.normal(size=15) for id_ in range(2000)}
     rows = table(spark, vectors.items())
-    found = multi_index.nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), training_rows=500, calibration_queries=60)
+    asked = rows.where("vec_id % 10 = 0")
+    found = multi_index.nearest_neighbours(rows, asked, training_rows=500, calibration_queries=60)
     assert recall_of(found, vectors, range(0, 2000, 10)) >= 0.9
     assert [row.vec_id for row in found.where("query_id = 30").orderBy("rank").collect()] == [0, 3, 6, 9, 12]
 

@@ -39,7 +39,8 @@ def spans_of(extraction, is_seed: bool) -> list[tuple]:
 
 
 def test_seeds_equal_the_plain_rules_on_tangled_text(spark):
-    pieces = "a@b.c|_|.|@|-|+| | |\n|🔨|é|1.2.3.4|256|0001|4111 1111-1111 1111|4111111111111112|+1 (555) 010-0199|7|x".split("|")
+    pieces = [*"_.@-+  \n🔨é7x", "a@b.c", "1.2.3.4", "256", "0001"]
+    pieces += ["4111 1111-1111 1111", "4111111111111112", "+1 (555) 010-0199"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(600)]
     assert {span[0] for text in texts for span in plain_seeds(text)} == set(KINDS)

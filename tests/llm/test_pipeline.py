@@ -22,8 +22,12 @@ def prose(seed: int) -> str:
     return " ".join(random.Random(seed).choices(WORDS, k=80))
 
 
+def length_of(text: str | None) -> int | None:
+    return None if text is None else len(text)
+
+
 def data_folder(spark, folder, texts: list, toxic: list[int]) -> str:
-    rows = [(n, text, None, "web" if n % 2 else None, text and len(text) or None) for n, text in enumerate(texts)]
+    rows = [(n, text, None, "web" if n % 2 else None, length_of(text)) for n, text in enumerate(texts)]
     tables = {
         "documents": with_clashing_columns(small_frame(spark, rows, DOCUMENTS)),
         "labels": small_frame(spark, [(n, int(n in toxic)) for n in range(len(texts))], "doc_id bigint, toxic int"),
@@ -47,7 +51,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = kept
     assert gone == [[0, 1], [], [4], [5]]
     expected = [(2, texts[2]), (3, prose(3)), (6, None), (7, ""), (8, texts[8])]
-    assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, text and len(text) or None) for n, text in expected])
+    assert_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, length_of(text)) for n, text in expected])
 
     # "web" weighs 5 against 2 and holds a third of the words, so its one document is taken twice.
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)

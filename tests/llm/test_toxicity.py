@@ -31,7 +31,8 @@ def model(spark):
     draw = random.Random(0)
     sentences = [" ".join(draw.sample(HARMLESS, 5) + [draw.choice(INSULTS)] * (n % 2)) for n in range(120)]
     labels = [*((n, n % 2) for n in range(122)), (1, 1), (None, 1), (122, None)]
-    return toxicity.fit_toxicity(corpus(spark, [*sentences, None, "", "unlabelled"]), labels_of(spark, labels), n_landmarks=64)
+    docs = corpus(spark, [*sentences, None, "", "unlabelled"])
+    return toxicity.fit_toxicity(docs, labels_of(spark, labels), n_landmarks=64)
 
 
 def scores_of(spark, model, texts) -> list[float]:
@@ -49,7 +50,8 @@ def test_the_kernel_equals_its_definition():
     expected = [[sum(w * features(b).get(key, 0) for key, w in features(a).items()) for b in words] for a in words]
     kernel, listed, coefficients = SubsequenceKernel(), pa.array(words), np.arange(6.0)
     assert kernel.gram(listed, listed) == pytest.approx(np.array(expected), abs=1e-5)
-    assert kernel.project(listed, kernel.combine(listed, coefficients)) == pytest.approx(expected @ coefficients, abs=1e-5)
+    projected = kernel.project(listed, kernel.combine(listed, coefficients))
+    assert projected == pytest.approx(expected @ coefficients, abs=1e-5)
 
 
 def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, model):
