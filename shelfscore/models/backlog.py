@@ -24,7 +24,9 @@ class ScoringRun:
             return AppendTable(model.forest.spark, files.join(folder, name), schema, partition_by)
 
         self.model = model
-        self.catalog = table("catalog", "field string, product_uid bigint, words array<string>, brand_vec array<double>")
+        self.catalog = table(
+            "catalog", "field string, product_uid bigint, words array<string>, brand_vec array<double>"
+        )
         self.backlog = table(
             "backlog", "id bigint, product_uid bigint, product_title string, search_term string, portion int", "portion"
         )

@@ -27,7 +27,9 @@ class TreeNodes:
         self.depth = depth
 
     @classmethod
-    def of(cls, spark: SparkSession, models: Sequence[RandomForestRegressionModel], features: Sequence[str]) -> TreeNodes:
+    def of(
+        cls, spark: SparkSession, models: Sequence[RandomForestRegressionModel], features: Sequence[str]
+    ) -> TreeNodes:
         """Spark ML shows its nodes only in a saved model, so each one is saved to scratch and read back."""
         first_trees = np.cumsum([0, *[model.getNumTrees for model in models]])
 

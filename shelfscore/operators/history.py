@@ -43,7 +43,8 @@ def match_as_of(results: DataFrame, attributes: DataFrame, edits: DataFrame, per
     ).withColumnRenamed("period", "origin")
     inherited = (
         skew_join(log.select(*keys).distinct(), handed_on, "product_uid", "inner")
-        .where(F.expr("origin IS NULL OR origin < period") & (F.isnull("until") | (period_of("until") >= F.col("period"))))
+        .where("origin IS NULL OR origin < period")
+        .where(F.isnull("until") | (period_of("until") >= F.col("period")))
         .groupBy(*keys, "name", "value", "until")
         .agg(F.sum("edits").alias("edits"))
     )
@@ -69,7 +70,8 @@ def _edit_spans(edits: DataFrame) -> DataFrame:
     """
     in_period = Window.partitionBy(*ATTRIBUTE_KEY, "period").orderBy("changed_at", "change_id")
     periods = edits.groupBy(*ATTRIBUTE_KEY, "period").agg(F.min("changed_at").alias("first_edit"))
-    following = periods.withColumn("next", F.lead("first_edit").over(Window.partitionBy(*ATTRIBUTE_KEY).orderBy("period")))
+    across_periods = Window.partitionBy(*ATTRIBUTE_KEY).orderBy("period")
+    following = periods.withColumn("next", F.lead("first_edit").over(across_periods))
     return edits.join(following, [*ATTRIBUTE_KEY, "period"]).select(
         *ATTRIBUTE_KEY,
         "period",

@@ -13,7 +13,14 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import small_frame
-from shelfscore.runtime.sizing import input_bytes, is_costly, is_stored, reads_little, shuffle_partitions, will_broadcast
+from shelfscore.runtime.sizing import (
+    input_bytes,
+    is_costly,
+    is_stored,
+    reads_little,
+    shuffle_partitions,
+    will_broadcast,
+)
 
 # A key is hot if it yields more than one cell's worth of the joined bytes. That also bounds the
 # broadcast list of hot keys: there are fewer of them than this many per shuffle partition.

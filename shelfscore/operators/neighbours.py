@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from shelfscore.functions.sampling import uniform_draw
 from shelfscore.functions.vectors import dot
 from shelfscore.operators.frames import top_k, with_computed
-from shelfscore.operators.kernels import best_in_block, cells_in_reach, home_cells, nearest_centre, to_matrix, train_centres
+from shelfscore.operators.kernels import (
+    best_in_block,
+    cells_in_reach,
+    home_cells,
+    nearest_centre,
+    to_matrix,
+    train_centres,
+)
 from shelfscore.operators.lexicon import VECTOR_SIZE
 from shelfscore.runtime.scratch import discard, materialize, materialize_with_totals
 from shelfscore.runtime.session import in_parallel, small_frame
@@ -57,7 +64,9 @@ def nearest_neighbours(
     bounded = seekers.join(floors, "seeker", "left").fillna({"floor": -1.0})
     # The sine of the floor's angle is how far a better item can be from a border through the origin.
     radius = F.when(F.col("floor") > 0, reach * F.expr("sqrt(1 - floor * floor)")).otherwise(1.0)
-    visits = F.arrow_udf(lambda unit, far: cells_in_reach(to_matrix(unit), far.to_numpy(), *centres.value), "array<int>")
+    visits = F.arrow_udf(
+        lambda unit, far: cells_in_reach(to_matrix(unit), far.to_numpy(), *centres.value), "array<int>"
+    )
     routes = materialize(bounded.withColumn("cell", F.array_remove(visits("unit", radius), F.col("cell"))), "routes")
     centres.destroy()
     elsewhere = _search(routes.withColumn("cell", F.explode("cell")), items, k)

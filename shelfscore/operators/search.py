@@ -27,7 +27,8 @@ def search_titles(queries: DataFrame, titles: DataFrame, stop_words: Sequence[st
     """
     needed = F.array_distinct(remove_stop_words(F.split("query", " "), stop_words))
     alike = _alike_titles(titles, k).withColumn("title_id", F.monotonically_increasing_id())
-    stock, queries = in_parallel(queries.sparkSession, materialize, [alike, queries.select("query", needed.alias("needed"))])
+    worded = queries.select("query", needed.alias("needed"))
+    stock, queries = in_parallel(queries.sparkSession, materialize, [alike, worded])
     anchored = materialize(_with_anchors(queries, stock), "anchors")
     asking = anchored.select("query", "needed", F.element_at("prefixes", -1).alias("anchor"))
     answering = _titles_by_anchor(stock, anchored)
@@ -67,7 +68,9 @@ def _with_anchors(queries: DataFrame, stock: DataFrame) -> DataFrame:
     counted = skew_join(queries.select("query", F.explode("needed").alias("word")), rarity, "word")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     no_word = F.lit(0).cast("long")
-    prefixes = F.transform("ids", lambda _, at: F.aggregate(F.slice("ids", 1, at + 1), no_word, lambda a, b: a.bitwiseXOR(b)))
+    prefixes = F.transform(
+        "ids", lambda _, at: F.aggregate(F.slice("ids", 1, at + 1), no_word, lambda a, b: a.bitwiseXOR(b))
+    )
     return (
         counted.groupBy("query")
         .agg(rarest_first.alias("needed"), F.every(F.isnotnull("count")).alias("all_in_stock"))
@@ -85,7 +88,9 @@ def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
     """
     prefixes = anchored.select(F.size("prefixes").alias("length"), F.posexplode("prefixes").alias("level", "anchor"))
     is_whole = F.col("level") + 1 == F.col("length")
-    wanted = prefixes.groupBy("level", "anchor").agg(F.some(is_whole).alias("is_whole"), F.some(~is_whole).alias("goes_on"))
+    wanted = prefixes.groupBy("level", "anchor").agg(
+        F.some(is_whole).alias("is_whole"), F.some(~is_whole).alias("goes_on")
+    )
     wanted = materialize(wanted, "prefixes")
 
     growing = stock.select("title_id", F.lit(0).cast("long").alias("anchor"), _word_ids("title_words").alias("rest"))
@@ -94,7 +99,8 @@ def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
         longer = spread(growing).select("*", F.posexplode("rest").alias("at", "word"))
         longer = longer.selectExpr("title_id", "anchor ^ word AS anchor", "slice(rest, at + 2, size(rest)) AS rest")
         carried = longer.drop("rest") if level + 1 == ANCHOR_WORDS else longer
-        levels.append(materialize(skew_join(carried, wanted.where(F.col("level") == level), "anchor", "inner"), "level"))
+        kept = skew_join(carried, wanted.where(F.col("level") == level), "anchor", "inner")
+        levels.append(materialize(kept, "level"))
         growing = levels[-1].where("goes_on")
     discard(wanted)
     return union_all(level.where("is_whole").select("title_id", "anchor") for level in levels)

@@ -143,7 +143,8 @@ def pick_pairs_to_rate(
     pairs = union_all([tables.judged, open_pairs.withColumn("candidate", F.col("product_uid"))])
     features = materialize(model_features(tables, pairs), "features")
     measured = fit_forest(features, settings=settings).predict_with_spread(features.where("query IS NOT NULL"))
-    scored = materialize(measured.selectExpr("query", "candidate AS product_uid", "id", "prediction", "spread"), "doubt")
+    scored = measured.selectExpr("query", "candidate AS product_uid", "id", "prediction", "spread")
+    scored = materialize(scored, "doubt")
 
     chosen = materialize(top_k(scored, ["query"], by_doubt, 1).orderBy(*by_doubt).limit(budget).select("id"), "chosen")
     path = files.join(output_folder(spark, output_dir), "pairs_to_rate")

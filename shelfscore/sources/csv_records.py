@@ -30,7 +30,8 @@ def read_records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -
     )
     in_split = Window.partitionBy("path", "split").orderBy("position")
     line = F.col("line")
-    effects = {"from_outside": line.rlike(_ENDS_IN_QUOTES), "from_inside": F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)}
+    reopened = F.concat(F.lit('"'), line)
+    effects = {"from_outside": line.rlike(_ENDS_IN_QUOTES), "from_inside": reopened.rlike(_ENDS_IN_QUOTES)}
     lines = _chained(lines.withColumns(effects), in_split).withColumn("is_empty", line.isin("", "\r"))
     closed = {f"closed_{case}": F.count_if(~F.col(case) & ~F.col("is_empty")).over(in_split) for case in effects}
     lines = materialize(lines.withColumns(closed), "lines")

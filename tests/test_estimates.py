@@ -166,7 +166,7 @@ def test_every_resample_draws_exactly_as_many_queries_as_there_are(spark, monkey
 
 def test_rating_noise_by_hand(spark, tmp_path):
     grades = {1: [1.0, 1.5], 2: [2.0, 3.0, 3.0, 3.0], 3: [2.0]}
-    rated = [(10 * product + n, product, None, "q", grade) for product in grades for n, grade in enumerate(grades[product])]
+    rated = [(10 * uid + n, uid, None, "q", grade) for uid in grades for n, grade in enumerate(grades[uid])]
     expected = [(1, 1, 2, math.sqrt(0.125)), (3, 1, 4, 0.5), (None, 2, 6, math.sqrt((0.125 + 0.75) / 4))]
     assert_rows(ratings.rating_noise(spark, write_tables(tmp_path, rated_pairs=rated)), expected)
 

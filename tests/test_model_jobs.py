@@ -245,7 +245,7 @@ def test_the_rating_budget_goes_to_the_most_doubtful_pair_of_each_query(spark, s
     found = scoring.pick_pairs_to_rate(spark, small_shop, tmp_path, budget=40).toPandas()
     rated = {(query_of(row[3]), row[1]) for row in read_rows(small_shop, "rated_pairs") if row[4] is not None}
     unrated = sorted(read_rows(small_shop, "unrated_pairs"), reverse=True)
-    lowest = {(query_of(term), product): id_ for id_, product, _, term in unrated if query_of(term) and product is not None}
+    lowest = {(query_of(term), uid): id_ for id_, uid, _, term in unrated if query_of(term) and uid is not None}
     assert_rows(rows_of(found, "query", "product_uid", "id"), [(*key, lowest[key]) for key in lowest.keys() - rated])
     assert found.eval("0 < spread ** 2 <= (3 - prediction) * (prediction - 1)").all()
 
@@ -259,7 +259,8 @@ def test_the_rating_budget_goes_to_the_most_doubtful_pair_of_each_query(spark, s
 def test_the_model_mostly_favours_the_ranker_that_the_raters_do(spark, shop):
     found = rankers.model_rater_agreement(spark, shop).toPandas()
     human = ("ranker", "query", "trial_ndcg", "live_ndcg")
-    assert_rows(rows_of(found, *human), rows_of(run_sql(shop, rankers_sql.CHANGES_FROM_LIVE).to_pandas().dropna(), *human))
+    changes = run_sql(shop, rankers_sql.CHANGES_FROM_LIVE).to_pandas().dropna()
+    assert_rows(rows_of(found, *human), rows_of(changes, *human))
     for judge, gain in [("human", "trial_ndcg - live_ndcg"), ("model", "model_trial_ndcg - model_live_ndcg")]:
         verdicts = np.select([found.eval(gain) > 1e-6, found.eval(gain) < -1e-6], ["better", "worse"], "same")
         assert list(found[f"{judge}_verdict"]) == list(verdicts)
