@@ -24,6 +24,7 @@ SYMBOLS = 64
 WORD_START, WORD_END, FIRST_SHARED = 26, 27, 28
 N_FEATURES = SYMBOLS**3
 
+_WORDS_AT_ONCE = 1 << 16
 _FEATURES_PER_CHUNK = 1 << 17
 
 
@@ -56,8 +57,9 @@ class SubsequenceKernel:
     def project(self, words: pa.Array, direction: np.ndarray) -> np.ndarray:
         """For a ``direction`` from ``combine``, this equals ``gram @ coefficients`` at the cost of one landmark."""
         projections = np.empty(len(words))
-        for chunk, codes, weights, norms in self._chunks(words):
-            projections[chunk] = np.einsum("t,tw->w", weights, direction.take(codes), dtype=float) / norms
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            for chunk, codes, weights, norms in self._chunks(words.slice(start, _WORDS_AT_ONCE)):
+                projections[start + chunk] = np.einsum("t,tw->w", weights, direction.take(codes), dtype=float) / norms
         return projections
 
     def _sparse(self, words: pa.Array) -> list[np.ndarray]:

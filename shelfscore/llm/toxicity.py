@@ -28,12 +28,18 @@ LONGEST_WORD = 24
 # So many single letters in a row are also read as one word that is spelled out.
 SPELLED_OUT = 4
 SLICE_BYTES = 8 << 20
+TRAINING_SLICE_BYTES = 2 << 20
 
 # Words are suspected by their beginnings of these lengths too, so that the forms of one stem back each other.
 STEM_LENGTHS = range(4, 9)
 MINING_PASSES = 5
 NEW_NEGATIVES = 800
+
+# The correction looks at this many next worst words, and moves only for texts within this margin of the border.
 RUNNERS_UP = 2
+TEXT_MARGIN = 0.5
+
+# The slope of the logistic curve that turns a margin into a score.
 SHARPNESS = 4.0
 
 
@@ -67,18 +73,12 @@ class ToxicityModel(NamedTuple):
         return scored.where(F.col("score") < threshold).select("document.*")
 
     def _scores(self, texts: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
-        worst, context = self._evidence(_Words.of(texts), kernel)
+        words = _Words.of(texts)
+        worst, context = words.evidence(self._margins(words.distinct, kernel))
         return (1 + np.tanh(SHARPNESS / 2 * (worst + (context * self.correction).sum(axis=1)))) / 2
 
-    def _evidence(self, words: _Words, kernel: SubsequenceKernel) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's worst margin, and the inputs of the correction: the next worst ones, its length, and 1."""
-        margins = (kernel.project(words.distinct, self.direction) + self.bias)[words.word]
-        ranked = [words.highest(margins)]
-        for _ in range(RUNNERS_UP):
-            margins[margins == ranked[-1][words.text]] = -np.inf
-            ranked.append(words.highest(margins))
-        length = np.log10(np.bincount(words.text, minlength=words.n_texts) + 1)
-        return ranked[0], np.column_stack([*(np.clip(ranked[1:], -1, 1) + 1), length, np.ones_like(length)])
+    def _margins(self, words: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
+        return kernel.project(words, self.direction) + self.bias
 
 
 def fit_toxicity(
@@ -99,12 +99,13 @@ def fit_toxicity(
     Null ids, labels and texts are skipped, and copies of a text count once. Without examples of both kinds
     there is nothing to tell apart, and the model finds nothing toxic.
     """
-    sample = _labelled_sample(docs, labels, max_rows, max_bytes, seed)
-    return _train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), n_landmarks, cost, seed)
+    toxic, clean = _into_sentences(_labelled_sample(docs, labels, max_rows, max_bytes, seed))
+    pa.default_memory_pool().release_unused()
+    return _train(toxic, clean, n_landmarks, cost, seed)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """(text, toxic) in a fixed order. The chosen ids are broadcast, so that no other text is shuffled."""
+    """Distinct (text, toxic). The chosen ids are broadcast, so that no other text is shuffled."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     draw = F.xxhash64(F.lit(seed), "doc_id")
     toxic, clean = (known.where(F.col("toxic") == kind).orderBy(draw).limit(max_rows) for kind in (True, False))
@@ -118,8 +119,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
             room[kind] -= size
             chosen.append((doc_id, kind))
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, known.schema))
-    sample = texts.join(wanted, "doc_id").select("text", "toxic").distinct().toArrow()
-    return sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
+    return texts.join(wanted, "doc_id").select("text", "toxic").distinct().toArrow()
 
 
 class _Words(NamedTuple):
@@ -160,6 +160,24 @@ class _Words(NamedTuple):
         np.maximum.at(highest, self.text, values)
         return highest
 
+    def once_per_text(self) -> _Words:
+        uses = np.sort(self.text.astype(np.int64) * len(self.distinct) + self.word)
+        text, word = np.divmod(uses[starts_run(uses)], max(len(self.distinct), 1))
+        return self._replace(word=word, text=text)
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.word, minlength=len(self.distinct))
+
+    def evidence(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's worst margin, and the inputs of the correction: the next worst ones, its length, and 1."""
+        occurring = margins[self.word]
+        ranked = [self.highest(occurring)]
+        for _ in range(RUNNERS_UP):
+            occurring[occurring == ranked[-1][self.text]] = -np.inf
+            ranked.append(self.highest(occurring))
+        length = np.log10(np.bincount(self.text, minlength=self.n_texts) + 1)
+        return ranked[0], np.column_stack([*(np.clip(ranked[1:], -1, 1) + 1), length, np.ones_like(length)])
+
 
 def _letters_only(tokens: pa.Array) -> pa.Array:
     is_mixed = pc.invert(pc.utf8_is_alpha(tokens))
@@ -180,21 +198,56 @@ def _pieces(letters: str) -> list[str]:
     return [letters[start : start + LONGEST_WORD] for start in range(0, max(len(letters) - stride, 1), stride)]
 
 
-def _train(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, cost: float, seed: int) -> ToxicityModel:
-    sentences = pc.split_pattern_regex(texts, r"[.!?]\s+|\n")
-    by_sentence = _Words.of(pc.list_flatten(sentences))
-    source = pc.list_parent_indices(sentences).to_numpy()[by_sentence.text]
-    by_text = by_sentence._replace(text=source, n_texts=len(texts))
-    clean = by_sentence._replace(word=by_sentence.word[~is_toxic[source]], text=by_sentence.text[~is_toxic[source]])
-    witnesses, weights = _witnesses(by_text, is_toxic, 4 * n_landmarks)
-    if not len(witnesses) or not len(clean.word):
-        return ToxicityModel(np.zeros(N_FEATURES, np.float32), -1.0)
+class _Sentences(NamedTuple):
+    """A slice of the training texts: the words of each sentence, and the ``source`` text of each sentence."""
+
+    words: _Words
+    source: np.ndarray
+
+    def by_text(self) -> _Words:
+        return self.words._replace(text=self.source[self.words.text], n_texts=self.source[-1] + 1)
+
+
+def _into_sentences(sample: pa.Table) -> tuple[list[_Sentences], list[_Sentences]]:
+    """The toxic and the clean texts in slices of a fixed order, which all share one vocabulary."""
+    order = pc.sort_indices(sample["text"])
+    parts = {True: [], False: []}
+    for kind, own in parts.items():
+        rows = order.filter(pc.equal(sample["toxic"].take(order), kind).combine_chunks())
+        for piece in slices(rows, pc.binary_length(sample["text"]).take(rows).to_numpy(), TRAINING_SLICE_BYTES):
+            texts = pa.array([sample["text"][row].as_py() for row in piece.to_pylist()])
+            sentences = pc.split_pattern_regex(texts, r"[.!?]\s+|\n")
+            words = _Words.of(sentences.flatten())
+            narrow = words._replace(word=words.word.astype(np.int32), text=words.text.astype(np.int32))
+            own.append(_Sentences(narrow, pc.list_parent_indices(sentences).to_numpy()))
+
+    everything = [*parts[True], *parts[False]]
+    vocabulary = pa.chunked_array([part.words.distinct for part in everything], pa.string()).combine_chunks()
+    vocabulary = vocabulary.dictionary_encode()
+    places = np.split(vocabulary.indices.to_numpy(), np.cumsum([len(part.words.distinct) for part in everything]))
+    for part, own_places in zip(everything, places):
+        part.words.word[:] = own_places[part.words.word]
+    shared = [part._replace(words=part.words._replace(distinct=vocabulary.dictionary)) for part in everything]
+    return shared[: len(parts[True])], shared[len(parts[True]) :]
+
+
+def _train(toxic: list[_Sentences], clean: list[_Sentences], n_landmarks: int, cost: float, seed: int) -> ToxicityModel:
+    untaught = ToxicityModel(np.zeros(N_FEATURES, np.float32), -1.0)
+    if not toxic or not any(len(part.words.word) for part in clean):
+        return untaught
+    witnesses, weights = _witnesses(toxic, clean, 4 * n_landmarks)
+    if not len(witnesses):
+        return untaught
 
     kernel = SubsequenceKernel()
-    model = _fit_sentences(kernel, witnesses, weights, clean, n_landmarks, cost, seed)
-    worst, context = model._evidence(by_text, kernel)
-    signs, worded = np.where(is_toxic, 1.0, -1.0), np.isfinite(worst)
-    signed, wanted = (context * signs[:, None])[worded], (0.5 - signs * worst)[worded]
+    model = _fit_sentences(kernel, witnesses, weights, [part.words for part in clean], n_landmarks, cost, seed)
+    margins = model._margins(clean[0].words.distinct, kernel)
+    signed, wanted = [], []
+    for sign, parts in ((1, toxic), (-1, clean)):
+        for worst, context in (part.by_text().evidence(margins) for part in parts):
+            signed.append(sign * context[np.isfinite(worst)])
+            wanted.append(TEXT_MARGIN - sign * worst[np.isfinite(worst)])
+    signed, wanted = np.concatenate(signed), np.concatenate(wanted)
     return model._replace(correction=tuple(_minimise_squared_hinge(signed, np.ones(len(signed)), wanted)))
 
 
@@ -202,7 +255,7 @@ def _fit_sentences(
     kernel: SubsequenceKernel,
     witnesses: pa.Array,
     weights: np.ndarray,
-    clean: _Words,
+    clean: list[_Words],
     n_landmarks: int,
     cost: float,
     seed: int,
@@ -211,47 +264,53 @@ def _fit_sentences(
 
     The landmarks are the weightiest witnesses and the hardest negatives, which is where the border runs.
     """
+
+    def hardest_first(words: np.ndarray) -> np.ndarray:
+        return words[np.argsort(-margins[words], kind="stable")]
+
+    def inside_margin(sentences: _Words) -> np.ndarray:
+        occurring = margins[sentences.word]
+        return sentences.word[(occurring == sentences.highest(occurring)[sentences.text]) & (occurring > -1)]
+
     disguised, disguised_weights = _with_inserted_letters(witnesses, weights, n_landmarks, seed)
     positives, weights = pa.concat_arrays([witnesses, disguised]), np.append(weights, disguised_weights)
-    uses = np.bincount(clean.word)
+    vocabulary, uses = clean[0].distinct, sum(sentences.counts() for sentences in clean)
     pool = np.flatnonzero(uses)
     negatives = pool[np.argsort(-uses[pool], kind="stable")[:NEW_NEGATIVES]]
-    margins = np.zeros(len(clean.distinct))
+    margins = np.zeros(len(vocabulary))
     for _ in range(MINING_PASSES):
-        hardest = clean.distinct.take(negatives[np.argsort(-margins[negatives], kind="stable")])
+        hardest = vocabulary.take(hardest_first(negatives))
         landmarks = pa.concat_arrays([witnesses[: n_landmarks // 2], hardest])[:n_landmarks]
         signs = np.repeat([1.0, -1.0], [len(positives), len(hardest)])
         costs = cost * np.append(weights, np.ones(len(hardest)))
         model = _fit_machine(kernel, landmarks, pa.concat_arrays([positives, hardest]), signs, costs)
 
         margins[:] = -np.inf
-        margins[pool] = kernel.project(clean.distinct.take(pool), model.direction) + model.bias
-        occurring = margins[clean.word]
-        is_worst = (occurring == clean.highest(occurring)[clean.text]) & (occurring > -1)
-        violators = np.setdiff1d(clean.word[is_worst], negatives)
+        margins[pool] = model._margins(vocabulary.take(pool), kernel)
+        violators = np.setdiff1d(np.concatenate(list(map(inside_margin, clean))), negatives)
         if not len(violators):
             break
-        negatives = np.append(negatives, violators[np.argsort(-margins[violators], kind="stable")[:NEW_NEGATIVES]])
-        pool = pool[np.argsort(-margins[pool], kind="stable")[: max(len(pool) // 2, 20 * NEW_NEGATIVES)]]
+        negatives = np.append(negatives, hardest_first(violators)[:NEW_NEGATIVES])
+        pool = hardest_first(pool)[: max(len(pool) // 2, 20 * NEW_NEGATIVES)]
     return model
 
 
-def _witnesses(words: _Words, is_toxic: np.ndarray, most: int) -> tuple[pa.Array, np.ndarray]:
+def _witnesses(toxic: list[_Sentences], clean: list[_Sentences], most: int) -> tuple[pa.Array, np.ndarray]:
     """Up to ``most`` words that stand for the toxic sentences, the weightiest first, and their weights.
 
     Each toxic text shares a weight of 1 among the words that are nearly as telling as its best one.
     """
-    n_words = len(words.distinct)
-    uses = np.sort(words.text * n_words + words.word)
-    text, word = np.divmod(uses[starts_run(uses)], max(n_words, 1))
-    in_toxic, in_clean = (np.bincount(word[is_toxic[text] == kind], minlength=n_words) for kind in (True, False))
-    odds = _odds(words.distinct, in_toxic, in_clean)
-    is_telling = odds[word] >= 0.5 * words.highest(odds[words.word])[text]
-    is_suspect = is_toxic[text] & is_telling & (in_toxic > in_clean)[word]
-    text, word = text[is_suspect], word[is_suspect]
-    weights = np.bincount(word, 1 / np.bincount(text)[text])
-    order = np.argsort(-weights, kind="stable")[: min(np.count_nonzero(weights), most)]
-    return words.distinct.take(order), weights[order]
+    vocabulary = toxic[0].words.distinct
+    in_toxic, in_clean = (sum(part.by_text().once_per_text().counts() for part in parts) for parts in (toxic, clean))
+    odds, weights = _odds(vocabulary, in_toxic, in_clean), np.zeros(len(vocabulary))
+    for words in (part.by_text().once_per_text() for part in toxic):
+        is_telling = odds[words.word] >= 0.5 * words.highest(odds[words.word])[words.text]
+        is_suspect = is_telling & (in_toxic[words.word] > in_clean[words.word])
+        text = words.text[is_suspect]
+        np.add.at(weights, words.word[is_suspect], 1 / np.bincount(text)[text])
+    suspects = np.flatnonzero(weights)
+    suspects = suspects[np.argsort(-weights[suspects], kind="stable")[:most]]
+    return vocabulary.take(suspects), weights[suspects]
 
 
 def _odds(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
