@@ -4,8 +4,8 @@
    reach the threshold with anything; that bound is exact, and leaves the index only the sets that matter.
 2. ``pigeonhole`` indexes the sets and gives each the lists in which all its partners must be.
 3. Candidates are verified exactly, but never listed as pairs, of which a large group would have too many. Sets
-   with the same lowest candidate are verified in blocks of bounded size, which connects most of each group.
-   Then only sets that share a list with another component visit the blocks of those candidates.
+   whose lowest candidates lead to the same set are verified in blocks of bounded size, which connects most of
+   each group. Then a set visits only the blocks that hold a candidate of it in a larger component.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import from_lists, offsets_of
@@ -30,7 +30,9 @@ from shelfscore.runtime.scratch import discard
 from shelfscore.runtime.session import with_settings
 from shelfscore.runtime.sizing import spread
 
+# One task holds about this many shingles, and compares them with about this many visiting sets.
 SHINGLES_PER_BLOCK = 40_000
+GUESTS_PER_TASK = 1_000
 
 # Private shingles are counted in this many times the share of the hash range that could just rule a set out.
 CENSUS_MARGIN = 1.6
@@ -112,63 +114,66 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     candidates = find_candidates(sets, threshold)
     places = _in_blocks(sets, candidates.probes)
 
-    # A block's sets meet each other, and the lowest candidate that they have in common.
+    # A block's sets meet each other, and the lowest candidate of each.
     hosts = places.selectExpr("set_id", "set_id AS component", "block", "true AS is_host")
-    guests = places.selectExpr("home", "home", "block", "false").distinct()
-    first = _merge(places.withColumn("component", F.col("set_id")), hosts.union(guests), sets, threshold, True)
-
-    guests = _open_candidates(candidates, first)
-    hosts = first.join(guests.select("block").distinct(), "block", "semi").withColumn("is_host", F.lit(True))
-    meetings = hosts.unionByName(guests.withColumn("is_host", F.lit(False)))
-    final = _merge(first, meetings, sets, threshold, False)
-    discard(*candidates, places, first, guests)
+    guests = places.where("lowest <> set_id").selectExpr("lowest", "lowest", "block", "false")
+    meetings = hosts.union(guests).groupBy("set_id", "component", "block").agg(F.bool_or("is_host").alias("is_host"))
+    first = _merge(places.withColumn("component", F.col("set_id")), meetings, sets, threshold, hosts_meet=True)
+
+    visits = _open_candidates(candidates, first)
+    final = _merge(first, _in_sittings(visits, first), sets, threshold, hosts_meet=False)
+    discard(*candidates, places, first, visits)
     return final.select("set_id", "component")
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    with with_settings(edges.sparkSession, STEP_SETTINGS):
+        return connected_components(edges)
+
+
+def _part_of(whole: str, parts: str) -> Column:
+    return F.xxhash64(whole, F.pmod(F.xxhash64("set_id"), parts))
+
+
 def _in_blocks(sets: DataFrame, probes: DataFrame) -> DataFrame:
-    """(set_id, home, block): a set's home is its lowest candidate, and a large home has many blocks."""
-    lowest = probes.groupBy("set_id").agg(F.min("first").alias("first"))
-    homed = sets.join(lowest, "set_id", "left").selectExpr("set_id", "size", "least(set_id, first) AS home")
-    homed = store(homed, "homes")
+    """(set_id, lowest, block). Following lowest candidates leads to a set's home, and a large home has many blocks."""
+    lowest = store(probes.groupBy("set_id").agg(F.min(F.least("first", "set_id")).alias("lowest")), "lowest")
+    homes = _roots(lowest.toDF("a", "b")).toDF("set_id", "home")
+    homed = sets.join(lowest, "set_id", "left").join(homes, "set_id", "left")
+    homed = store(homed.selectExpr("set_id", "size", "lowest", "coalesce(home, set_id) AS home"), "homes")
     widths = store(homed.groupBy("home").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("blocks")), "widths")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks"))
-    places = store(homed.join(widths, "home").select("set_id", "home", block.alias("block")), "blocks")
-    discard(homed, widths)
+    places = homed.join(widths, "home").select("set_id", "lowest", _part_of("home", "blocks").alias("block"))
+    places = store(places, "blocks")
+    discard(lowest, homed, widths)
     return places
 
 
 def _open_candidates(candidates: Candidates, places: DataFrame) -> DataFrame:
-    """(set_id, component, block) for each set and every block with a candidate of it in another component.
+    """(set_id, component, block) for each set and every other block with a candidate of it that ranks higher.
 
-    Of two such candidates at least one is outside the main component of their list, and that one travels.
+    Components rank by their size. Either end of a link finds the other, so it is enough that the lower one
+    travels, and the members of a large group stay where they are.
     """
-    sides = candidates.index.selectExpr("list", "set_id", "false AS probes").union(
-        candidates.probes.selectExpr("list", "set_id", "true")
-    )
-    entries = sides.join(places, "set_id")
-    mixed = store(
-        entries.groupBy("list", "component")
-        .agg(F.count("*").alias("entries"), F.bool_or("probes").alias("probes"))
-        .groupBy("list")
-        .agg(F.max_by("component", "entries").alias("main"), (F.bool_or("probes") & (F.count("*") > 1)).alias("open"))
-        .where("open"),
-        "mixed-lists",
-    )
-    listed = store(entries.join(mixed, "list"), "mixed-entries")
-    held = store(
-        listed.groupBy("list", (~F.col("probes")).alias("probes"), F.col("block").alias("visited")).agg(
-            F.min("component").alias("lowest"), F.max("component").alias("highest")
-        ),
-        "held-lists",
-    )
-    visits = (
-        listed.where("component <> main")
-        .join(held, ["list", "probes"])
-        .where("block <> visited AND (component <> lowest OR component <> highest)")
-    )
-    guests = store(visits.selectExpr("set_id", "component", "visited AS block").distinct(), "visits")
-    discard(mixed, listed, held)
-    return guests
+    rank = F.expr("CAST(count(*) AS decimal(17, 0)) * 18446744073709551616BD - component").alias("rank")
+    ranks = store(places.groupBy("component").agg(rank), "ranks")
+    ranked = store(places.join(ranks, "component"), "ranked")
+    held = candidates.index.join(ranked, "set_id").groupBy("list", F.col("block").alias("visited"))
+    held = store(held.agg(F.max("rank").alias("highest")), "held-lists")
+    tops = store(held.groupBy("list").agg(F.max("highest").alias("top")), "tops")
+    outranked = store(candidates.probes.join(ranked, "set_id").join(tops, "list").where("rank < top"), "outranked")
+    visits = outranked.join(held, "list").where("rank < highest AND block <> visited")
+    visits = store(visits.selectExpr("set_id", "component", "visited AS block").distinct(), "visits")
+    discard(ranks, ranked, held, tops, outranked)
+    return visits
+
+
+def _in_sittings(visits: DataFrame, places: DataFrame) -> DataFrame:
+    """The meetings of guests and hosts. A block with many guests receives them in several tasks."""
+    demand = store(visits.groupBy("block").agg(F.ceil(F.count("*") / GUESTS_PER_TASK).alias("sittings")), "demand")
+    guests = visits.join(demand, "block").select("set_id", "component", _part_of("block", "sittings"), F.lit(False))
+    hosts = places.join(demand, "block").withColumn("sitting", F.expr("explode(sequence(0L, sittings - 1))"))
+    sitting = F.xxhash64("block", "sitting").alias("block")
+    return hosts.select("set_id", "component", sitting, F.lit(True).alias("is_host")).union(guests)
 
 
 def _merge(places: DataFrame, meetings: DataFrame, sets: DataFrame, threshold: Fraction, hosts_meet: bool) -> DataFrame:
@@ -184,9 +189,7 @@ def _merge(places: DataFrame, meetings: DataFrame, sets: DataFrame, threshold: F
         yield _as_edges(links)
 
     in_order = meetings.join(sets, "set_id").repartition("block").sortWithinPartitions("block", F.desc("is_host"))
-    edges = in_order.select(*_Attendee._fields).mapInArrow(verify, "a long, b long")
-    with with_settings(sets.sparkSession, STEP_SETTINGS):
-        roots = connected_components(edges)
+    roots = _roots(in_order.select(*_Attendee._fields).mapInArrow(verify, "a long, b long"))
     merged = places.join(roots, F.col("component") == F.col("node"), "left")
     return store(merged.selectExpr("set_id", "coalesce(root, component) AS component", "block"), "components")
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import from_lists, mix, offsets_of, owners_of, slices
@@ -31,9 +31,10 @@ TOKENS_PER_SLICE = 200_000
 
 
 class Candidates(NamedTuple):
-    """Two stored tables that meet on ``list``; of any two similar sets, the larger probes a list of the other.
+    """Two stored tables that meet on ``list``; of any two similar sets, each probes a list of the other.
 
-    ``index`` has (list, set_id). ``probes`` has (list, set_id, first), where ``first`` is the list's lowest set.
+    ``probes`` has (list, set_id, first), where ``first`` is the list's lowest set. ``index`` has (list, set_id) for
+    the lists that are probed.
     """
 
     index: DataFrame
@@ -48,41 +49,35 @@ def find_candidates(sets: DataFrame, threshold: Fraction) -> Candidates:
     known = store(subsets.select("signature").distinct(), "signatures")
     neighbours = store(_signatures(banded, less_one=True).join(known, "signature", "semi"), "neighbours")
 
-    whole, less_one = F.col("signature"), F.bitwise_not("signature")
-    index = store(
-        subsets.where("is_own_band")
-        .select(whole.alias("list"), "set_id")
-        .union(neighbours.where("is_own_band").select(less_one, "set_id")),
-        "index",
+    entries = subsets.withColumn("is_whole", F.lit(True)).unionByName(neighbours.withColumn("is_whole", F.lit(False)))
+    indexed, is_whole = entries.where("is_own_band"), F.col("is_whole")
+    lists = indexed.groupBy("signature").agg(
+        F.count_if(is_whole).alias("n_whole"),
+        F.count_if(~is_whole).alias("n_less_one"),
+        F.min(F.when(is_whole, F.col("set_id"))).alias("first_whole"),
+        F.min(F.when(~is_whole, F.col("set_id"))).alias("first_less_one"),
     )
-    lists = store(index.groupBy("list").agg(F.count("*").alias("length"), F.min("set_id").alias("first")), "lists")
-
-    def option(rows: DataFrame, step: int, list_id: Column, own_entries: Column) -> DataFrame:
-        return rows.select(
-            list_id.alias("list"), "set_id", "band", "steps", "segment", F.lit(step).alias("step"), own_entries
-        )
-
-    options = (
-        option(subsets, 1, whole, F.col("is_own_band").cast("int").alias("own_entries"))
-        .union(option(subsets, 2, less_one, F.lit(0)))
-        .union(option(neighbours, 2, whole, F.lit(0)))
-    )
-    probes = store(_cheapest_steps(options.join(lists, "list", "left")), "probes")
-    discard(subsets, known, neighbours, lists)
+    lists = store(lists, "lists")
+    probes = store(_cheapest_steps(entries.join(lists, "signature", "left")), "probes")
+    index = indexed.selectExpr("if(is_whole, signature, ~signature) AS list", "set_id")
+    probed = store(probes.select("list").distinct(), "probed-lists")
+    index = store(index.join(probed, "list", "semi"), "index")
+    discard(subsets, known, neighbours, lists, probed)
     return Candidates(index, probes)
 
 
 def _in_bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set once for every band that can hold a partner no larger than itself. Band b has sizes of b bits."""
+    """Each set once for every band that can hold a partner of it. Band b has the sizes of b bits."""
     num, den = threshold.as_integer_ratio()
-    own_band, lowest_band = "length(bin(size))", f"length(bin((size * {num} + {den} - 1) DIV {den}))"
-    largest = "(shiftleft(1L, band) - 1)"
-    return sets.withColumn("band", F.explode(F.expr(f"sequence({lowest_band}, {own_band})"))).selectExpr(
+    smallest_partner, largest_partner = f"(size * {num} + {den} - 1) DIV {den}", f"size * {den} DIV {num}"
+    bands = F.expr(f"sequence(length(bin({smallest_partner})), length(bin({largest_partner})))")
+    top = "(shiftleft(1L, band) - 1)"
+    return sets.withColumn("band", F.explode(bands)).selectExpr(
         "set_id",
         "band",
-        f"band = {own_band} AS is_own_band",
-        f"{den - num} * (size + least(size, {largest})) DIV {den + num} + 1 AS steps",
-        f"ceil({SEGMENTS_PER_STEP}D * ({den - num} * {largest} DIV {num} + 1)) AS segments",
+        "band = length(bin(size)) AS is_own_band",
+        f"{den - num} * (size + least({largest_partner}, {top})) DIV {den + num} + 1 AS steps",
+        f"ceil({SEGMENTS_PER_STEP}D * ({den - num} * {top} DIV {num} + 1)) AS segments",
         "shingles",
     )
 
@@ -116,13 +111,21 @@ def _signatures(banded: DataFrame, less_one: bool) -> DataFrame:
     return banded.mapInArrow(sign_all, schema)
 
 
-def _cheapest_steps(options: DataFrame) -> DataFrame:
-    """Take each set's cheapest steps. A second step's price includes the first's, so it never comes alone."""
+def _cheapest_steps(entries: DataFrame) -> DataFrame:
+    """Take each set's cheapest steps. A second step's price includes the first's, so it never comes alone.
+
+    The first step looks up the whole subset among whole subsets. The second looks it up among those less one
+    token, and looks up its own subsets less one token among the whole ones.
+    """
+    among_whole = "if(is_whole, 1, 2), signature, first_whole, coalesce(n_whole - int(is_whole AND is_own_band), 0)"
+    among_less_one = "2, ~signature, first_less_one, if(is_whole, coalesce(n_less_one, 0), NULL)"
+    lookups = entries.repartition("set_id", "band").selectExpr(
+        "set_id", "band", "steps", "segment", f"stack(2, {among_whole}, {among_less_one}) AS (step, list, first, cost)"
+    )
     probing = Window.partitionBy("set_id", "band")
     segment = Window.partitionBy("set_id", "band", "segment")
     return (
-        options.selectExpr("* EXCEPT (length, own_entries)", "coalesce(length - own_entries, 0) AS cost")
-        .repartition("set_id", "band")
+        lookups.where("cost IS NOT NULL")
         .withColumn("price", F.sum("cost").over(segment.orderBy("step")))
         .withColumn("choice", F.dense_rank().over(probing.orderBy("price", "step", "segment")))
         .where("choice <= steps AND cost > 0")

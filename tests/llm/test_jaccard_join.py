@@ -53,6 +53,7 @@ def families(seed):
 @pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (1, "0.4")])
 def test_groups_equal_brute_force(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 150)
+    monkeypatch.setattr(jaccard_join, "GUESTS_PER_TASK", 2)
     texts = families(width)
     found = jaccard_join.near_duplicate_groups(corpus(spark, texts), width, float(threshold))
     assert_rows(found, brute_force(texts, width, Fraction(threshold)))
@@ -66,14 +67,16 @@ def test_every_link_is_a_candidate_and_boilerplate_makes_few(spark, threshold):
     sets = shingle_sets(corpus(spark, texts), 1).withColumnRenamed("doc_id", "set_id")
     index, probes = find_candidates(sets, threshold)
     met = as_tuples(probes.select("list", "set_id").join(index.toDF("list", "other"), "list"))
-    candidates = {(min(a, b), max(a, b)) for _, a, b in met if a != b}
-    assert set(links_of([shingles_of(text, 1) for text in texts], threshold)) <= candidates
-    assert sum(b < len(unrelated) for _, b in candidates) < len(unrelated)
+    candidates = {(a, b) for _, a, b in met if a != b}
+    links = links_of([shingles_of(text, 1) for text in texts], threshold)
+    assert links and all({(a, b), (b, a)} <= candidates for a, b in links)
+    assert sum(max(pair) < len(unrelated) for pair in candidates) < len(unrelated)
 
 
 def test_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
-    texts = [None, None, "", " \t\n", "A b", "a\x0bB ", "É", "é", "a b c d e f g h", "a b c d e f g h i", long, long + " x"]
+    texts = [None, None, "", " \t\n", "A b", "a\x0bB ", "É", "é"]
+    texts += ["a b c d e f g h", "a b c d e f g h i", long, long + " x"]
     rows = [*enumerate(texts), (4, "A b"), (9, "short"), (None, "A b")]
     expected = brute_force(texts, 5, Fraction(4, 5))
     assert [row[2] for row in expected] == [0, 1, 2, 3, 4, 4, 6, 7, 8, 8, 10, 10]
