@@ -53,7 +53,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    members, linkable = _distinct_sets(texts, width, ratio)
+    members, distinct = _distinct_sets(texts, width, ratio)
+    may_link = ratio.denominator * (F.col("size") - F.col("n_private")) >= ratio.numerator * F.col("size")
+    linkable = distinct.where(may_link).selectExpr("set_id AS doc_id", "fingerprint")
     reread = shingle_sets(spread(texts.join(linkable, "doc_id", "semi")), width)
     sets = store(
         reread.join(linkable, ["doc_id", "fingerprint"], "semi")
@@ -62,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
         "sets",
     )
     components = _connect(sets, ratio)
-    discard(linkable, sets)
+    discard(distinct, sets)
     grouped = members.join(components, "set_id", "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, set_id) AS component_id")
 
@@ -75,7 +77,10 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
 
 
 def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Every document's (doc_id, size, set_id), and the (doc_id, fingerprint) of the sets that may have a partner."""
+    """Every document's (doc_id, size, set_id), and every set's (fingerprint, set_id, size, n_private).
+
+    ``n_private`` is a lower bound on the number of its shingles that no other set has.
+    """
     census = store(shingle_sets(spread(texts), width, CENSUS_MARGIN * (1 - threshold)), "census")
     tag = F.xxhash64("fingerprint").alias("tag")
     private = (
@@ -89,24 +94,20 @@ def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     )
     largest = census.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("largest"))
     documents = largest.select("doc_id", "largest.*")
-    num, den = threshold.as_integer_ratio()
     # Should two sets ever have the same tag, their count proves nothing about either.
-    is_alone = (F.count("*").over(Window.partitionBy("tag")) == 1) & (
-        den * F.coalesce("n_private", F.lit(0)) > (den - num) * F.col("size")
-    )
+    proven = F.when(F.count("*").over(Window.partitionBy("tag")) == 1, F.col("n_private"))
     distinct = store(
         documents.where("size > 0")
         .groupBy("fingerprint", "size")
         .agg(F.min("doc_id").alias("set_id"), tag)
         .join(private, "tag", "left")
-        .select("fingerprint", "set_id", is_alone.alias("is_alone")),
+        .select("fingerprint", "set_id", "size", F.coalesce(proven, F.lit(0)).alias("n_private")),
         "distinct-sets",
     )
-    members = documents.join(distinct, "fingerprint", "left")
+    members = documents.join(distinct.select("fingerprint", "set_id"), "fingerprint", "left")
     members = store(members.selectExpr("doc_id", "size", "coalesce(set_id, doc_id) AS set_id"), "members")
-    linkable = store(distinct.where("NOT is_alone").selectExpr("set_id AS doc_id", "fingerprint"), "linkable")
-    discard(census, distinct)
-    return members, linkable
+    discard(census)
+    return members, distinct
 
 
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -13,6 +13,9 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where few rows of a large table have a partner, a Bloom filter of fixed size keeps the rest out of the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     # Once a step is stored, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
