@@ -2,21 +2,31 @@
 
 Each step is a minimum per node and a join, so no node's neighbours are ever gathered. The number of
 edges never grows, and the number of steps grows only with the logarithm of the longest chain.
+Before the first step, every task shortens the chains within its own bounded share of the edges.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.joins import skew_join
-from shelfscore.runtime.scratch import discard, materialize
+from shelfscore.operators.kernels import as_stars
+from shelfscore.runtime.scratch import discard, materialize, materialize_with_totals
+
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From integer edges (a, b): (node, root) for every node but the roots, the lowest of each component."""
     oriented = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    current = materialize(oriented.distinct(), "edges")
+    given, totals = materialize_with_totals(oriented, "edges", edges=F.count("*"))
+    shares = given.coalesce(math.ceil(totals["edges"] / EDGES_PER_TASK) or 1)
+    current = materialize(shares.mapInArrow(partial(as_stars, most_edges=EDGES_PER_TASK), given.schema), "edges")
+    discard(given)
     while not _is_forest_of_stars(current):
         current = _small_star(_large_star(current))
     return current.selectExpr("high AS node", "low AS root")

@@ -45,6 +45,29 @@ def first_of_each(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
 
 
+def as_stars(batches: Iterator[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
+    """Replace each run of about ``most_edges`` (high, low) by edges from every node to the lowest that it reaches."""
+    waiting = []
+    for batch in batches:
+        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if sum(edges.shape[1] for edges in waiting) >= most_edges:
+            yield _stars(np.hstack(waiting))
+            waiting = []
+    if waiting:
+        yield _stars(np.hstack(waiting))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, root = ends.reshape(edges.shape), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = nodes[root] != nodes
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+
 def leaves_reached(nodes: dict[str, np.ndarray], depth: int, rows: np.ndarray) -> Iterator[np.ndarray]:
     """For each tree, the node of every row after ``depth`` steps down. Leaves lead to themselves."""
     values = rows.ravel()

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscore.operators import components
 from shelfscore.operators import rankers as ranker_operators
-from shelfscore.operators.components import connected_components
 from shelfscore.operators.features import FEATURES
 from shelfscore.operators.frames import split_rows
 from shelfscore.operators.rankers import bootstrap_mean_gain
@@ -90,12 +90,15 @@ def test_intent_groups_follow_every_chain(spark, data_dir):
     assert_rows(ratings.query_intent_groups(spark, data_dir), expected)
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 10_000])
+def test_components_of_long_chains_and_a_hub(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     scrambled = random.Random(0).sample(range(-300, 0), 300)
     edges = [
         *zip(range(200), range(1, 201)), *zip(scrambled, scrambled[1:]), *[(2**63 - 1, n) for n in range(500, 900)]
     ]
-    found = connected_components(small_frame(spark, [*edges, *edges[:9], (1000, 1000)], "a bigint, b bigint"))
+    rows = small_frame(spark, [*edges, *edges[:9], (1000, 1000)], "a bigint, b bigint")
+    found = components.connected_components(rows.repartition(4))
     assert_rows(found, [(node, min(group)) for node, group in components_of(edges).items() if node != min(group)])
 
 
