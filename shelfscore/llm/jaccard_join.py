@@ -111,7 +111,7 @@ def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
 
 
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, component) for all ``sets``."""
+    """(set_id, component) for the ``sets`` that have a candidate."""
     candidates = find_candidates(sets, threshold)
     places = _in_blocks(sets, candidates.probes)
 
@@ -137,10 +137,13 @@ def _part_of(whole: str, parts: str) -> Column:
 
 
 def _in_blocks(sets: DataFrame, probes: DataFrame) -> DataFrame:
-    """(set_id, lowest, block). Following lowest candidates leads to a set's home, and a large home has many blocks."""
+    """(set_id, lowest, block) for the sets with a candidate; no other set has a partner, whoever may find it.
+
+    Following lowest candidates leads to a set's home, and a large home has many blocks.
+    """
     lowest = store(probes.groupBy("set_id").agg(F.min(F.least("first", "set_id")).alias("lowest")), "lowest")
     homes = _roots(lowest.toDF("a", "b")).toDF("set_id", "home")
-    homed = sets.join(lowest, "set_id", "left").join(homes, "set_id", "left")
+    homed = sets.join(lowest, "set_id").join(homes, "set_id", "left")
     homed = store(homed.selectExpr("set_id", "size", "lowest", "coalesce(home, set_id) AS home"), "homes")
     widths = store(homed.groupBy("home").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("blocks")), "widths")
     places = homed.join(widths, "home").select("set_id", "lowest", _part_of("home", "blocks").alias("block"))
