@@ -32,7 +32,7 @@ def search_titles(queries: DataFrame, titles: DataFrame, stop_words: Sequence[st
     anchored = materialize(_with_anchors(queries, stock), "anchors")
     asking = anchored.select("query", "needed", F.element_at("prefixes", -1).alias("anchor"))
     answering = _titles_by_anchor(stock, anchored)
-    offered = skew_join(spread(answering), stock, "title_id", "inner", left_keys=answering)
+    offered = skew_join(answering, stock, "title_id", "inner", left_keys=answering)
     candidates = skew_join(offered, asking, "anchor", "inner", left_keys=answering)
 
     # Hits are never stored or shuffled: each task sends on only its best ones and its counts.
@@ -93,10 +93,11 @@ def _titles_by_anchor(stock: DataFrame, anchored: DataFrame) -> DataFrame:
     )
     wanted = materialize(wanted, "prefixes")
 
-    growing = stock.select("title_id", F.lit(0).cast("long").alias("anchor"), _word_ids("title_words").alias("rest"))
+    no_word = F.lit(0).cast("long").alias("anchor")
+    growing = spread(stock).select("title_id", no_word, _word_ids("title_words").alias("rest"))
     levels = []
     for level in range(ANCHOR_WORDS):
-        longer = spread(growing).select("*", F.posexplode("rest").alias("at", "word"))
+        longer = growing.select("*", F.posexplode("rest").alias("at", "word"))
         longer = longer.selectExpr("title_id", "anchor ^ word AS anchor", "slice(rest, at + 2, size(rest)) AS rest")
         carried = longer.drop("rest") if level + 1 == ANCHOR_WORDS else longer
         kept = skew_join(carried, wanted.where(F.col("level") == level), "anchor", "inner")
