@@ -49,7 +49,8 @@ RELIABLE_COUNT = 5
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
 
-_CODED_TEXTS = "doc_ids array<long>, lengths array<long>, codes array<int>"
+# The codes are 32-bit integers. As bytes they cost the JVM one copy, and not one step for each word.
+_CODED_TEXTS = "doc_ids array<long>, lengths array<long>, codes binary"
 
 
 class Discounts(NamedTuple):
@@ -91,8 +92,12 @@ class KatzModel:
         """
         discounts, order = self.discounts, len(self.grams)
         base_total = discounts.train_tokens + pseudo_count * (discounts.distinct_tokens + 1)
+        # What depends on a single word, a token or the one before it, is looked up for the block's distinct words.
+        by_word = ["grams1", "contexts2"][:order]
 
         def sum_by_document(block: Arrays, found: dict[str, Arrays]) -> pa.RecordBatch:
+            for name, codes in zip(by_word, _coded_ngrams(block, 2)[::-1]):
+                found[name] = {column: values[codes] for column, values in found[name].items()}
             starts, counts = offsets_of(block["lengths"])[:-1], found["grams1"]["count"]
             per_token = {
                 "n_known": np.sign(counts),
@@ -105,6 +110,7 @@ class KatzModel:
         blocks = _with_word_ids(_tokenize(docs.where("doc_id IS NOT NULL")), self.vocabulary)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         lookups = self._lookups(order, lambda block: _ngrams(block, order), ["lengths", "codes", "ids"])
+        lookups |= {name: Lookup(lookups[name].table, lambda block: [block["ids"]], ["ids"]) for name in by_word}
         scores = map_with_lookups(blocks, lookups, sum_by_document, schema, store)
         discard(blocks)
         return scores
@@ -217,7 +223,7 @@ def _tokenize(docs: DataFrame) -> DataFrame:
                 n_words=len(words),
                 doc_ids=batch["doc_id"].to_numpy(),
                 lengths=lengths,
-                codes=codes,
+                codes=codes.tobytes(),
                 hashes=coded.dictionary.to_numpy(),
                 uses=np.bincount(codes),
             )
@@ -247,8 +253,8 @@ def _with_word_ids(tokenized: DataFrame, vocabulary: ShardedTable) -> DataFrame:
             block=block["block"],
             doc_ids=block["doc_ids"],
             lengths=block["lengths"] + 1,
-            codes=np.insert(block["codes"], np.cumsum(block["lengths"]), len(block["hashes"])),
-            ids=np.append(found["words"]["id"], END),
+            codes=np.insert(_codes_of(block), np.cumsum(block["lengths"]), len(block["hashes"])).tobytes(),
+            ids=np.append(found["words"]["id"], [END, START]),
         )
 
     schema = f"block long, {_CODED_TEXTS}, ids array<long>"
@@ -258,19 +264,28 @@ def _with_word_ids(tokenized: DataFrame, vocabulary: ShardedTable) -> DataFrame:
     return blocks
 
 
-def _ngrams(block: Arrays, order: int) -> Keys:
-    """The n-gram that ends at each token of a block. ``START`` stands for whatever precedes a text."""
-    tokens, starts = block["ids"][block["codes"]], offsets_of(block["lengths"])[:-1]
-    columns = [tokens]
+def _codes_of(block: Arrays) -> np.ndarray:
+    return np.frombuffer(block["codes"], np.int32)
+
+
+def _coded_ngrams(block: Arrays, order: int) -> Keys:
+    """The n-gram that ends at each token of a block. The code of ``START`` stands for whatever precedes a text."""
+    columns, starts = [_codes_of(block)], offsets_of(block["lengths"])[:-1]
     for _ in range(order - 1):
         columns.insert(0, np.roll(columns[0], 1))
-        columns[0][starts] = START
+        columns[0][starts] = len(block["ids"]) - 1
     return columns
 
 
+def _ngrams(block: Arrays, order: int) -> Keys:
+    return [block["ids"][codes] for codes in _coded_ngrams(block, order)]
+
+
 def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> ShardedTable:
     def occurrences(block: Arrays) -> tuple[Keys, Arrays]:
-        return _ngrams(block, order), {"count": np.ones(len(block["codes"]), np.int64)}
+        if order == 1:
+            return [block["ids"][:-1]], {"count": np.bincount(_codes_of(block))}
+        return _ngrams(block, order), {"count": np.ones(block["lengths"].sum(), np.int64)}
 
     return sum_by_key(blocks, occurrences, order, {"count": "long"}, n_shards).stored("ngrams")
 

@@ -76,10 +76,13 @@ def store_blocks(blocks: DataFrame, label: str) -> DataFrame:
     return store(blocks, label, maxRecordsPerFile=LARGE_ROWS_PER_FILE, **{"parquet.enable.dictionary": False})
 
 
-def one_row(**columns: np.ndarray | int) -> pa.RecordBatch:
-    """A row of numbers and arrays."""
+def one_row(**columns: np.ndarray | bytes | int) -> pa.RecordBatch:
+    """A row of plain values and arrays."""
     return pa.record_batch(
-        {name: to_lists(value, [0, len(value)]) if np.ndim(value) else [value] for name, value in columns.items()}
+        {
+            name: to_lists(value, [0, len(value)]) if isinstance(value, np.ndarray) else [value]
+            for name, value in columns.items()
+        }
     )
 
 
