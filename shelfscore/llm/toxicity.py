@@ -56,14 +56,15 @@ class ToxicityModel(NamedTuple):
         Only the text counts, and all of it. One that is null or has no letters scores 0. Each row is scored
         by itself, repeated or not; other columns come through, and one called ``output`` is replaced.
         """
-        model = self
+        # Only the numbers travel to the tasks, which could not load the rest of this class without the library.
+        numbers = tuple(self)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kernel = SubsequenceKernel()
             for texts in batches:
                 pieces = slices(texts, pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
-                yield pa.array(np.concatenate([np.empty(0), *(model._scores(piece, kernel) for piece in pieces)]))
+                yield pa.array(np.concatenate([np.empty(0), *(_scores(piece, kernel, *numbers) for piece in pieces)]))
 
         return spread(docs).withColumn(output, toxicity("text"))
 
@@ -72,15 +73,18 @@ class ToxicityModel(NamedTuple):
         scored = self.score(docs.select("text", F.struct("*").alias("document")))
         return scored.where(F.col("score") < threshold).select("document.*")
 
-    def _scores(self, texts: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
-        words = _Words.of(texts)
-        worst, context = words.evidence(self._margins(words.distinct, kernel))
-        return (1 + np.tanh(SHARPNESS / 2 * (worst + (context * self.correction).sum(axis=1)))) / 2
-
     def _margins(self, words: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
         return kernel.project(words, self.direction) + self.bias
 
 
+def _scores(
+    texts: pa.Array, kernel: SubsequenceKernel, direction: np.ndarray, bias: float, correction: tuple[float, ...]
+) -> np.ndarray:
+    words = _Words.of(texts)
+    worst, context = words.evidence(kernel.project(words.distinct, direction) + bias)
+    return (1 + np.tanh(SHARPNESS / 2 * (worst + (context * correction).sum(axis=1)))) / 2
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
