@@ -26,6 +26,7 @@ from shelfscore.llm.pigeonhole import Candidates, find_candidates
 from shelfscore.llm.shingles import shingle_sets
 from shelfscore.llm.steps import STEP_SETTINGS, store
 from shelfscore.operators.components import connected_components
+from shelfscore.operators.frames import union_all
 from shelfscore.runtime.scratch import discard
 from shelfscore.runtime.session import with_settings
 from shelfscore.runtime.sizing import spread
@@ -36,6 +37,8 @@ GUESTS_PER_TASK = 1_000
 
 # Private shingles are counted in this many times the share of the hash range that could just rule a set out.
 CENSUS_MARGIN = 1.6
+# That is the largest shuffle of the join, so it is done in parts, of which only one is on disk at a time.
+CENSUS_PARTS = 2
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -83,15 +86,10 @@ def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     """
     census = store(shingle_sets(spread(texts), width, CENSUS_MARGIN * (1 - threshold)), "census")
     tag = F.xxhash64("fingerprint").alias("tag")
-    private = (
-        census.select(tag, "shingles")
-        .select("tag", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("tag").alias("tag"), F.max("tag").alias("other_tag"))
-        .where("tag = other_tag")
-        .groupBy("tag")
-        .agg(F.count("*").alias("n_private"))
-    )
+    listed = census.select(tag, "shingles").select("tag", F.explode("shingles").alias("shingle"))
+    part_of = F.pmod("shingle", F.lit(CENSUS_PARTS))
+    counted = [store(_count_private(listed.where(part_of == part)), "private") for part in range(CENSUS_PARTS)]
+    private = union_all(counted).groupBy("tag").agg(F.sum("count").alias("n_private"))
     largest = census.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("largest"))
     documents = largest.select("doc_id", "largest.*")
     # Should two sets ever have the same tag, their count proves nothing about either.
@@ -106,10 +104,16 @@ def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     )
     members = documents.join(distinct.select("fingerprint", "set_id"), "fingerprint", "left")
     members = store(members.selectExpr("doc_id", "size", "coalesce(set_id, doc_id) AS set_id"), "members")
-    discard(census)
+    discard(census, *counted)
     return members, distinct
 
 
+def _count_private(listed: DataFrame) -> DataFrame:
+    """From (tag, shingle): for each tag, the ``count`` of the shingles that no other tag has."""
+    holders = listed.groupBy("shingle").agg(F.min("tag").alias("tag"), F.max("tag").alias("other_tag"))
+    return holders.where("tag = other_tag").groupBy("tag").count()
+
+
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(set_id, component) for the ``sets`` that have a candidate."""
     candidates = find_candidates(sets, threshold)
