@@ -21,14 +21,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in its first document. Every row stays, and one that loses nothing is unchanged."""
-    shortened = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    """Leave each shared line only in its first document. Every row stays, and one that loses nothing is unchanged.
+
+    Where the documents have a column ``n_chars``, it follows the shortened text.
+    """
+    shortened = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     document = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("document"))
     return line_dedup.drop_repeated_lines(docs).select(F.inline(F.array(document)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near duplicates. A text without words is in no group."""
+    """Keep the lowest doc_id of each group of near duplicates, once. A text without words is in no group."""
     return jaccard_join.keep_one_per_group(docs)
 
 
