@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from shelfscore.runtime.scratch import materialize
 from shelfscore.runtime.session import small_frame
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import corpus, with_clashing_columns
 from tests.support import assert_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -58,6 +58,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(mixed.select("source", "copy"), [("web", 1), ("web", 2), (None, 1)])
 
 
+def test_the_line_stage_needs_no_length_column(spark):
+    docs = corpus(spark, [NOTICE, f"{NOTICE}\nown words", None])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [(0, NOTICE), (1, "own words"), (2, None)])
+
+
 @pytest.mark.parametrize(("texts", "n_rows"), [([], 0), ([prose(0), None, prose(0)], 1)])
 def test_the_whole_run(spark, tmp_path, texts, n_rows):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, texts, toxic=[])).count() == n_rows
