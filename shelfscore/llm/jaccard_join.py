@@ -69,14 +69,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     components = _connect(sets, ratio)
     discard(distinct, sets)
     grouped = members.join(components, "set_id", "left")
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, set_id) AS component_id")
+    groups = store(
+        grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, set_id) AS component_id"), "groups"
+    )
+    discard(members, components)
+    return groups
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are not near duplicates of a lower doc_id."""
-    copies = near_duplicate_groups(docs, width, threshold).where("doc_id <> component_id").select("doc_id")
-    copies = store(copies, "copies")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    """The rows of ``docs``, with all their columns, that are not near duplicates of a lower doc_id.
+
+    Rows that repeat both a doc_id and a text stay once; if their other columns differ, the first in the order of
+    their JSON wins. Rows without doc_id are in no group, and all stay. No rows give no rows.
+    """
+    groups = near_duplicate_groups(docs, width, threshold)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = store(repeated.join(copies, "doc_id", "anti"), "repeated-ids")
+    set_aside = store(copies.union(repeated), "copies")
+    discard(groups)
+
+    # Only the texts of repeated ids are compared with each other.
+    rows = docs.select("doc_id", F.struct("*").alias("document"))
+    alike = rows.join(repeated, "doc_id", "semi").groupBy("doc_id", "document.text")
+    once = alike.agg(F.min_by("document", F.to_json("document")).alias("document")).select("document.*")
+    return docs.join(set_aside, docs["doc_id"] == set_aside["doc_id"], "anti").union(once)
 
 
 def _distinct_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -115,7 +132,7 @@ def _count_private(listed: DataFrame) -> DataFrame:
 
 
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, component) for the ``sets`` that have a candidate."""
+    """A stored table with the (set_id, component) of the ``sets`` that have a candidate."""
     candidates = find_candidates(sets, threshold)
     places = _in_blocks(sets, candidates.probes)
 
@@ -128,7 +145,7 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     visits = _open_candidates(candidates, first)
     final = _merge(first, _in_sittings(visits, first), sets, threshold, hosts_meet=False)
     discard(*candidates, places, first, visits)
-    return final.select("set_id", "component")
+    return final
 
 
 def _roots(edges: DataFrame) -> DataFrame:

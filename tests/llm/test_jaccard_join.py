@@ -11,7 +11,8 @@ import pytest
 from shelfscore.llm import jaccard_join, queries, queries_sql
 from shelfscore.llm.pigeonhole import find_candidates
 from shelfscore.llm.shingles import shingle_sets
-from tests.llm.corpus import corpus, plain_words
+from shelfscore.runtime.session import small_frame
+from tests.llm.corpus import corpus, plain_words, with_clashing_columns
 from tests.support import as_tuples, assert_matches_sql, assert_rows
 
 
@@ -91,6 +92,16 @@ def test_a_large_group_of_near_copies_keeps_its_lowest_id(spark, monkeypatch):
     assert_rows(jaccard_join.keep_one_per_group(docs), as_tuples(docs.where("doc_id IN (0, 1500)")))
 
 
+def test_a_repeated_row_stays_once(spark):
+    rows = [(1, "a b", "web"), (1, "a b", "books"), (1, "a b", "web"), *[(2, "A b", None)] * 2]
+    rows += [*[(3, None, None)] * 2, *[(None, "a b", "web")] * 2, (4, "c d", "web")]
+    docs = with_clashing_columns(small_frame(spark, rows, "doc_id bigint, text string, source string").coalesce(2))
+    kept = jaccard_join.keep_one_per_group(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = [(1, "a b", "books"), (3, None, None), *[(None, "a b", "web")] * 2, (4, "c d", "web")]
+    assert_rows(kept.select("doc_id", "text", "source"), expected)
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicate_groups(corpus(spark, [])).count() == 0
 
