@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.llm.arrays import owners_of, slices, starts_run
+from shelfscore.llm.arrays import offsets_of, owners_of, ranges, slices, starts_run
 from shelfscore.llm.subsequences import N_FEATURES, SubsequenceKernel
 from shelfscore.runtime.session import small_frame
 from shelfscore.runtime.sizing import spread
@@ -27,6 +27,8 @@ from shelfscore.runtime.sizing import spread
 LONGEST_WORD = 24
 # So many single letters in a row are also read as one word that is spelled out.
 SPELLED_OUT = 4
+# Where punctuation joins words without a space, each part of at least this many letters is also read by itself.
+SHORTEST_PART = 3
 SLICE_BYTES = 8 << 20
 TRAINING_SLICE_BYTES = 2 << 20
 
@@ -139,10 +141,11 @@ class _Words(NamedTuple):
         """A word is what lies between white space, in lower case and without anything but its letters."""
         tokens = pc.utf8_split_whitespace(texts.cast(pa.string()))
         coded = pc.dictionary_encode(pc.list_flatten(tokens))
-        cleaned = pc.dictionary_encode(_letters_only(pc.utf8_lower(coded.dictionary)))
+        owners = owners_of(pc.list_value_length(tokens).fill_null(0).to_numpy())
+        spellings, token, text = _with_joined_parts(pc.utf8_lower(coded.dictionary), coded.indices.to_numpy(), owners)
+        cleaned = pc.dictionary_encode(_letters_only(spellings))
         distinct, lengths = cleaned.dictionary, pc.utf8_length(cleaned.dictionary).to_numpy()
-        word = cleaned.indices.to_numpy()[coded.indices.to_numpy()]
-        text = owners_of(pc.list_value_length(tokens).fill_null(0).to_numpy())
+        word = cleaned.indices.to_numpy()[token]
 
         length = lengths[word]
         runs = [(text[at], distinct[word[at]].as_py()) for at in np.flatnonzero(length > LONGEST_WORD)]
@@ -189,6 +192,28 @@ def _letters_only(tokens: pa.Array) -> pa.Array:
     return pc.replace_with_mask(tokens, is_mixed, stripped)
 
 
+def _with_joined_parts(
+    spellings: pa.Array, token: np.ndarray, text: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Append the parts of tokens like "you,fool" to the distinct ``spellings`` and to their occurrences."""
+    mixed = pc.indices_nonzero(pc.invert(pc.utf8_is_alpha(spellings)))
+    joined = mixed.filter(pc.match_substring_regex(spellings.take(mixed), r"[\pL\pM][\pP\pS]+\pL")).to_numpy()
+    cut = pc.split_pattern_regex(spellings.take(joined), r"[\pP\pS]+")
+    parts = _letters_only(cut.flatten())
+    is_word = pc.greater_equal(pc.utf8_length(parts), SHORTEST_PART)
+    parents = joined[pc.list_parent_indices(cut).filter(is_word).to_numpy()].astype(np.int64)
+    n_parts = np.bincount(parents, minlength=len(spellings))
+
+    uses = np.flatnonzero((n_parts > 0)[token])
+    counts = n_parts[token[uses]]
+    added = len(spellings) + ranges(offsets_of(n_parts)[token[uses]], counts)
+    return (
+        pa.concat_arrays([spellings, parts.filter(is_word)]),
+        np.append(token, added.astype(token.dtype)),
+        np.append(text, np.repeat(text[uses], counts)),
+    )
+
+
 def _spelled_out(length: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
     """The positions of each run of single letters within one text."""
     single = np.flatnonzero(length == 1)

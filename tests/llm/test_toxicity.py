@@ -60,6 +60,13 @@ def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, model):
     assert max(scores_of(spark, model, ["what a kind student", "my idiom", "unheard of vocabulary"])) < 0.5
 
 
+def test_an_insult_is_caught_where_punctuation_joins_it_to_other_words(spark, model):
+    joined = ["morning,idiot,what", "the weather...stupid...weather", "student/moron/student", "very_stuupid_story"]
+    harmless = ["morning,student,what", "the weather...kind...weather", "story/idiom/motor", "it's"]
+    scores = scores_of(spark, model, [text for pair in zip(joined, harmless) for text in pair])
+    assert [score >= 0.5 for score in scores] == [True, False] * len(joined)
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 !", "z" * 100_000, "the weather " * 100_000 + "idiot", (5, "moron"), (5, "moron")]
     scores = scores_of(spark, model, texts)
