@@ -99,10 +99,8 @@ def train_and_score(
     settings: ForestSettings = STANDARD_FOREST,
 ) -> DataFrame:
     """Learn relevance from all rated pairs, and write it for every unrated pair as CSV in ``predictions``."""
-    tables = Tables(spark, data_dir)
-    rated, space = _rated_features(tables)
-    folder = output_folder(spark, output_dir)
-    return _score_unrated(tables, materialize(rated, "features"), space, settings, folder, single_file)
+    rated, unrated = _rated_and_unrated_features(Tables(spark, data_dir))
+    return _score_unrated(rated, unrated, settings, output_folder(spark, output_dir), single_file)
 
 
 def tune_and_evaluate(
@@ -129,14 +127,11 @@ def run_from_files(
     loaded = scratch_path(spark, "loaded")
     folder = output_folder(spark, output_dir)
     load_feeds(Tables(spark, data_dir).deliveries, loaded, *FEEDS)
-    tables = Tables(spark, loaded, data_dir)
-
-    features, space = _rated_features(tables)
-    rated = materialize(features, "features")
+    rated, unrated = _rated_and_unrated_features(Tables(spark, loaded, data_dir))
     tested, scored = side_by_side(
         spark,
         lambda: _tune_and_test(rated, grid, folder, single_file),
-        lambda: _score_unrated(tables, rated, space, settings, folder, single_file),
+        lambda: _score_unrated(rated, unrated, settings, folder, single_file),
     )
     both = stack("source", {"rated": tested, "unrated": scored.withColumn("side", F.lit("scored"))})
     holdout_rmse = tested.agg(rmse(label="relevance")).scalar().alias("holdout_rmse")
@@ -151,24 +146,40 @@ def field_sentences(tokens: DataFrame) -> dict[str, DataFrame]:
     return {field: tokens.selectExpr("id", f"{field}_tokens AS words") for field in classic.EMBEDDED_FIELDS}
 
 
-def _rated_features(tables: Tables) -> tuple[DataFrame, VectorSpace]:
-    """The rated rows with features and label, and the word vectors that were learned from them."""
-    matched = materialize(classic.with_match_scores(tokenized(tables, tables.rated)), "tokens")
+def _matched(tables: Tables, pairs: DataFrame) -> DataFrame:
+    return materialize(classic.with_match_scores(tokenized(tables, pairs)), "tokens")
+
+
+def _with_learned_vectors(matched: DataFrame) -> tuple[DataFrame, VectorSpace]:
     space = word2vec.fit_per_field_space(field_sentences(matched))
     return derive_label(classic.with_vector_features(matched, space)), space
 
 
+def _rated_features(tables: Tables) -> tuple[DataFrame, VectorSpace]:
+    """The rated rows with features and label, and the word vectors that were learned from them."""
+    return _with_learned_vectors(_matched(tables, tables.rated))
+
+
+def _rated_and_unrated_features(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Unrated pairs use the rated pairs' word vectors, so the forest meets the features it learned on.
+
+    Learning the vectors takes only a few tasks, so the unrated pairs meet their descriptions meanwhile.
+    """
+    matched = _matched(tables, tables.rated)
+    (rated, space), unrated = side_by_side(
+        tables.spark, lambda: _with_learned_vectors(matched), lambda: _matched(tables, tables.unrated)
+    )
+    return materialize(rated, "features"), classic.with_vector_features(unrated, space)
+
+
 def _score_unrated(
-    tables: Tables, rated: DataFrame, space: VectorSpace, settings: ForestSettings, folder: str, single_file: bool
+    rated: DataFrame, unrated: DataFrame, settings: ForestSettings, folder: str, single_file: bool
 ) -> DataFrame:
-    """Unrated pairs use the rated pairs' word vectors, so the forest meets the features it learned on."""
-    forest = fit_forest(rated, settings=settings)
     path = files.join(folder, "predictions")
-    unrated = classic.with_vector_features(classic.with_match_scores(tokenized(tables, tables.unrated)), space)
-    predictions = forest.predict(unrated).select("id", "prediction")
+    predictions = fit_forest(rated, settings=settings).predict(unrated).select("id", "prediction")
     n_written = write_csv(predictions, path, single_file)
     log.info("wrote %d predictions to %s", n_written, path)
-    return read_csv(tables.spark, path, predictions.schema, multi_line=False)
+    return read_csv(rated.sparkSession, path, predictions.schema, multi_line=False)
 
 
 def _tune_and_test(rated: DataFrame, grid: Sequence[Candidate], folder: str, single_file: bool) -> DataFrame:
