@@ -8,12 +8,23 @@ Chronopoulos and Gear (1989): one job per iteration, with all vectors held as ta
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.joins import skew_join
 from shelfscore.runtime.scratch import discard, materialize, materialize_with_totals
 
+CELLS_PER_TASK = 2_000_000
+
+# A query or product with more cells than this is dealt out to several tasks.
+CELLS_PER_PART = 50_000
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def fit_effects(
     ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8, max_iterations: int = 1000
@@ -27,11 +38,14 @@ def fit_effects(
         ratings.groupBy("query", "product_uid").agg(F.count("*").alias("n"), F.sum("relevance").alias("total")),
         "rating-cells",
         mean=F.try_divide(F.sum("total"), F.sum("n")),
+        cells=F.count("*"),
     )
     mean = totals["mean"] or 0.0
     n = F.col("n")
     excess = F.col("total") - n * mean
     queries = cells.groupBy("query").agg((F.sum(n) + penalty).alias("mass"), F.sum(excess).alias("query_excess"))
+    # The iterations send a number in place of the query's text. It is stored, so every reader sees the same one.
+    queries = materialize(queries.withColumn("query_no", F.monotonically_increasing_id()), "queries")
     cells = materialize(skew_join(cells, queries, "query", "inner"), "rating-cells")
 
     start = cells.groupBy("product_uid").agg(
@@ -39,7 +53,19 @@ def fit_effects(
         (F.sum(n * (1 - n / F.col("mass"))) + penalty).alias("diagonal"),
         F.sum(excess - n * F.col("query_excess") / F.col("mass")).alias("residual"),
     )
-    products = _solve(cells, materialize(start, "effects"), tolerance * penalty, max_iterations)
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(totals["cells"] / CELLS_PER_TASK))
+    with (
+        _weighted_sums(cells, "product_uid", "query_no", n / F.col("mass"), tasks) as to_queries,
+        _weighted_sums(cells, "query_no", "product_uid", n, tasks) as to_products,
+    ):
+
+        def multiply(state: DataFrame) -> DataFrame:
+            """Add ``image``, the system's matrix times ``scaled``: out to the queries and back to the products."""
+            back = to_products(to_queries(state.selectExpr("product_uid", "scaled AS value")))
+            joined = state.join(back.hint("shuffle_hash"), "product_uid")
+            return joined.selectExpr(*state.columns, "weight * scaled - value AS image")
+
+        products = _solve(multiply, materialize(start, "effects"), tolerance * penalty, max_iterations)
     query_effects = _by_query(cells, products, (excess - n * F.col("effect")) / F.col("mass"), "query_effect")
     joined = skew_join(skew_join(ratings, products, "product_uid"), query_effects, "query", left_keys=ratings)
     return joined.select(
@@ -54,21 +80,44 @@ def _by_query(cells: DataFrame, products: DataFrame, term: Column, name: str) ->
     return skew_join(cells, products, "product_uid", "inner").groupBy("query").agg(F.sum(term).alias(name))
 
 
-def _multiply(cells: DataFrame, state: DataFrame) -> DataFrame:
-    """Add ``image``, the system's matrix times ``scaled``: out to the queries and back to the products."""
-    n = F.col("n")
-    pulls = _by_query(cells, state.select("product_uid", "scaled"), n * F.col("scaled") / F.col("mass"), "pull")
-    back = skew_join(cells, pulls, "query", "inner").groupBy("product_uid").agg(F.sum(n * F.col("pull")).alias("back"))
-    return state.join(back, "product_uid").selectExpr(*state.columns, "weight * scaled - back AS image")
+@contextmanager
+def _weighted_sums(cells: DataFrame, source: str, target: str, weight: Column, tasks: int) -> Iterator[Step]:
+    """A step from (``source``, value) to (``target``, value), the sum of ``weight`` times value over its cells.
+
+    The cells are dealt out once and cached for as long as the block lasts, so a step shuffles only values and sums.
+    """
+    parts = cells.groupBy(source).agg(F.ceil(F.count("*") / CELLS_PER_PART).alias("parts"))
+    hot, totals = materialize_with_totals(parts.where("parts > 1"), "hot-keys", keys=F.count("*"))
+    keys = [source, "part"] if totals["keys"] else [source]
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        if totals["keys"]:
+            rows = rows.join(F.broadcast(hot), source, "left").fillna({"parts": 1})
+            rows = rows.withColumn("part", part).drop("parts")
+        return rows.repartition(tasks, *keys)
+
+    links = dealt(cells.select(source, target, weight.alias("weight")), F.pmod(F.xxhash64(target), "parts")).persist()
+
+    def step(values: DataFrame) -> DataFrame:
+        copies = dealt(values, F.expr("explode(sequence(0L, parts - 1))"))
+        terms = links.join(copies.hint("shuffle_hash"), keys)
+        return terms.groupBy(target).agg(F.expr("sum(weight * value) AS value"))
+
+    try:
+        links.count()
+        yield step
+    finally:
+        links.unpersist()
+        discard(hot)
 
 
-def _solve(cells: DataFrame, start: DataFrame, largest_residual: float, max_iterations: int) -> DataFrame:
+def _solve(multiply: Step, start: DataFrame, largest_residual: float, max_iterations: int) -> DataFrame:
     """(product_uid, effect), once no residual exceeds ``largest_residual``."""
     state = start.selectExpr("*", "0d AS effect", "0d AS direction", "0d AS direction_image")
     stored, step, last_energy = start, None, None
     for _ in range(max_iterations):
         state, sums = materialize_with_totals(
-            _multiply(cells, state.withColumn("scaled", F.expr("residual / diagonal"))),
+            multiply(state.withColumn("scaled", F.expr("residual / diagonal"))),
             "effects",
             energy=F.expr("sum(residual * scaled)"),
             curvature=F.expr("sum(image * scaled)"),
