@@ -30,14 +30,17 @@ def _total(term: Column) -> Column:
     return F.coalesce(F.sum(term), F.lit(0))
 
 
-def tfidf_similarity(pairs: DataFrame, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
+def tfidf_similarity(pairs: DataFrame, keys: Sequence[str] = PAIR_KEY, titled: DataFrame | None = None) -> DataFrame:
     """shared_words, and the cosine ``similarity`` between the TF-IDF weights of query and title.
 
     The documents are the distinct titles, and a word weighs its count times ln((N + 1) / (df + 1)).
     Words meet their frequencies once per distinct text, and the pairs then look up whole texts.
+
+    ``titled`` are the rows whose titles are the documents. They must include the pairs, which are the default.
     """
+    titled = pairs if titled is None else titled
     titles, corpus = materialize_with_totals(
-        spread(pairs.select("product_title").dropna().distinct()), "titles", size=F.count("*")
+        spread(titled.select("product_title").dropna().distinct()), "titles", size=F.count("*")
     )
     title_words = titles.select(F.explode(F.array_distinct(words("product_title"))).alias("word"))
     frequencies = materialize(title_words.groupBy("word").agg(F.count("*").alias("df")), "title-frequencies")
