@@ -50,4 +50,5 @@ def test_a_level_sums_every_drawn_row_at_its_own_node(level, most_copies):
         for attempt, asked in enumerate(tried[:, node]):
             expected[:, attempt, node, row[asked]] += [weight, weight * label, weight * label * label]
     tree = {"seed": seed, "depth": level + 1, "feature": feature, "cut": cut}
-    assert np.array_equal(split_sums._tree_sums([block], tree, level, n_features, quantiles), expected)
+    found = split_sums._tree_sums([block], tree, level, n_features, quantiles)
+    assert np.array_equal(found, expected.reshape(3, len(tried), -1))
