@@ -56,7 +56,7 @@ def ranker_predicted_relevance(
 ) -> DataFrame:
     """Judge search algorithms without new ratings, by the predicted relevance of what they show per slot."""
     tables = Tables(spark, data_dir)
-    shown = tables.search_results.drop("searched_at", "received_at").distinct()
+    shown = materialize(tables.search_results.drop("searched_at", "received_at").distinct(), "shown")
     features = materialize(model_features(tables, union_all([tables.rated, shown])), "features")
     scored = fit_forest(features, settings=settings).predict(features.where(F.isnotnull("search_id")))
     return scored.groupBy("ranker", "slot").agg(
