@@ -135,7 +135,8 @@ def pick_pairs_to_rate(
     doubtful pair, so that the ratings teach the model about many queries. Ties go to the lower id.
     """
     tables = Tables(spark, data_dir)
-    keys, by_doubt = ["query", "product_uid"], [F.desc("spread"), "id"]
+    # The product leads, as a sort by a number seldom has to compare the texts.
+    keys, by_doubt = ["product_uid", "query"], [F.desc("spread"), "id"]
     rated = with_query(of_products(tables.judged)).select(*keys).distinct()
     firsts = top_k(with_query(of_products(tables.unrated)), keys, ["id"], 1).drop("place")
     open_pairs = materialize(firsts.join(rated, keys, "anti"), "open-pairs")
