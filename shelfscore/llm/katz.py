@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,7 @@ from shelfscore.llm.ngram_tables import (
 from shelfscore.llm.steps import store
 from shelfscore.llm.words import hash_words, text_slices
 from shelfscore.runtime.scratch import discard
+from shelfscore.runtime.session import small_frame
 from shelfscore.runtime.sizing import shuffle_partitions, spread
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
@@ -49,6 +51,9 @@ RELIABLE_COUNT = 5
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
 
+# Word ids are most of what is shuffled, so they take 64 bits only in a vocabulary that goes beyond this id.
+HIGHEST_INT_ID = np.iinfo(np.int32).max
+
 # The codes are 32-bit integers. As bytes they cost the JVM one copy, and not one step for each word.
 _CODED_TEXTS = "doc_ids array<long>, lengths array<long>, codes binary"
 
@@ -92,12 +97,16 @@ class KatzModel:
         """
         discounts, order = self.discounts, len(self.grams)
         base_total = discounts.train_tokens + pseudo_count * (discounts.distinct_tokens + 1)
-        # What depends on a single word, a token or the one before it, is looked up for the block's distinct words.
-        by_word = ["grams1", "contexts2"][:order]
+        lookups = self._lookups(order, lambda block: _ngrams(block, order), ["lengths", "codes", "ids"])
+        # What depends on a single word, a token or the one before it, is looked up once per distinct word of a block.
+        by_word = {name: lookups.pop(name).table for name in ["grams1", "contexts2"][:order]}
+        word_columns = {name: list(table.value_types) for name, table in by_word.items()}
+        words = reduce(ShardedTable.merged, by_word.values()).stored("word-values")
+        lookups["words"] = Lookup(words, lambda block: [block["ids"]], ["ids"])
 
         def sum_by_document(block: Arrays, found: dict[str, Arrays]) -> pa.RecordBatch:
-            for name, codes in zip(by_word, _coded_ngrams(block, 2)[::-1]):
-                found[name] = {column: values[codes] for column, values in found[name].items()}
+            for name, codes in zip(word_columns, _coded_ngrams(block, 2)[::-1]):
+                found[name] = {column: found["words"][column][codes] for column in word_columns[name]}
             starts, counts = offsets_of(block["lengths"])[:-1], found["grams1"]["count"]
             per_token = {
                 "n_known": np.sign(counts),
@@ -109,10 +118,8 @@ class KatzModel:
 
         blocks = _with_word_ids(_tokenize(docs.where("doc_id IS NOT NULL")), self.vocabulary)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        lookups = self._lookups(order, lambda block: _ngrams(block, order), ["lengths", "codes", "ids"])
-        lookups |= {name: Lookup(lookups[name].table, lambda block: [block["ids"]], ["ids"]) for name in by_word}
         scores = map_with_lookups(blocks, lookups, sum_by_document, schema, store)
-        discard(blocks)
+        discard(blocks, words.shards)
         return scores
 
     def _lookups(self, order: int, ngrams_of: Callable[[Arrays], Keys], reads: Sequence[str]) -> dict[str, Lookup]:
@@ -146,10 +153,15 @@ class KatzModel:
             grams.shards.withColumnRenamed("shard", "block"),
             self._lookups(order - 1, lambda shard: [shard[name] for name in names], names),
             by_context,
-            array_schema(order - 1, sum_types),
+            array_schema(order - 1, grams.key_type, sum_types),
         )
         sums = sum_by_key(
-            partial, lambda part: ([part.pop(name) for name in names[:-1]], part), order - 1, sum_types, grams.n_shards
+            partial,
+            lambda part: ([part.pop(name) for name in names[:-1]], part),
+            order - 1,
+            grams.key_type,
+            sum_types,
+            grams.n_shards,
         )
         self.grams[order] = grams
         self.contexts[order] = sums.with_values(normalise, {"total": "long", "backoff": "double"}).stored("contexts")
@@ -165,11 +177,13 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     if order < 1:
         raise ValueError("order must be at least 1")
     tokenized = _tokenize(docs.select(F.lit(0).alias("doc_id"), "text"))
-    n_words = tokenized.agg(F.sum("n_words")).first()[0] or 0
+    n_words, n_texts = (total or 0 for total in tokenized.agg(F.sum("n_words"), F.sum(F.size("lengths"))).first())
     n_shards = max(math.ceil(n_words / TOKENS_PER_SHARD), shuffle_partitions(docs))
-    vocabulary = _number_words(tokenized, n_shards)
+    words = _number_words(tokenized, n_shards)
+    unigrams = _count_tokens(words, n_texts)
+    vocabulary = words._replace(shards=words.shards.drop("count"))
     blocks = _with_word_ids(tokenized, vocabulary)
-    unigrams, *higher = [_count_ngrams(blocks, n, n_shards) for n in range(1, order + 1)]
+    higher = [_count_ngrams(blocks, n, unigrams.key_type, n_shards) for n in range(2, order + 1)]
     discard(blocks)
 
     counts_of_counts, n_tokens = _count_counts(unigrams)
@@ -238,26 +252,30 @@ def _number_words(tokenized: DataFrame, n_shards: int) -> ShardedTable:
 
     def number(shard: Arrays) -> Arrays:
         rank = np.argsort(np.argsort(-shard["uses"], kind="stable"))
-        return {"id": FIRST_WORD + rank * n_shards + shard["shard"]}
+        return {"id": FIRST_WORD + rank * n_shards + shard["shard"], "count": shard["uses"]}
 
     words = tokenized.select("hashes", "uses")
-    uses = sum_by_key(words, lambda block: ([block.pop("hashes")], block), 1, {"uses": "long"}, n_shards)
-    return uses.with_values(number, {"id": "long"}).stored("vocabulary")
+    uses = sum_by_key(words, lambda block: ([block.pop("hashes")], block), 1, "long", {"uses": "long"}, n_shards)
+    numbered = uses.with_values(number, {"id": "long", "count": "long"}).stored("vocabulary")
+    if (numbered.shards.agg(F.max(F.array_max("id"))).first()[0] or 0) > HIGHEST_INT_ID:
+        return numbered
+    return numbered._replace(shards=numbered.shards.withColumn("id", F.col("id").cast("array<int>")))
 
 
 def _with_word_ids(tokenized: DataFrame, vocabulary: ShardedTable) -> DataFrame:
     """Replace the stored blocks by ones whose ``codes`` point to ``ids``, with an end token after every text."""
 
     def encode(block: Arrays, found: dict[str, Arrays]) -> pa.RecordBatch:
+        ids = found["words"]["id"]
         return one_row(
             block=block["block"],
             doc_ids=block["doc_ids"],
             lengths=block["lengths"] + 1,
             codes=np.insert(_codes_of(block), np.cumsum(block["lengths"]), len(block["hashes"])).tobytes(),
-            ids=np.append(found["words"]["id"], [END, START]),
+            ids=np.concatenate([ids, [END, START]], dtype=ids.dtype),
         )
 
-    schema = f"block long, {_CODED_TEXTS}, ids array<long>"
+    schema = f"block long, {_CODED_TEXTS}, ids array<{vocabulary.value_types['id']}>"
     lookups = {"words": Lookup(vocabulary, lambda block: [block["hashes"]], ["hashes"])}
     blocks = map_with_lookups(tokenized.drop("uses"), lookups, encode, schema)
     discard(tokenized)
@@ -281,13 +299,20 @@ def _ngrams(block: Arrays, order: int) -> Keys:
     return [block["ids"][codes] for codes in _coded_ngrams(block, order)]
 
 
-def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> ShardedTable:
+def _count_tokens(words: ShardedTable, n_texts: int) -> ShardedTable:
+    """The unigrams: the words as they were counted for their numbering, and the end of every text."""
+    counted, id_type = words.shards.select("id", "count"), words.value_types["id"]
+    ends = small_frame(counted.sparkSession, [([END], [n_texts])] if n_texts else [], counted.schema)
+    return sum_by_key(
+        counted.union(ends), lambda part: ([part.pop("id")], part), 1, id_type, {"count": "long"}, words.n_shards
+    ).stored("ngrams")
+
+
+def _count_ngrams(blocks: DataFrame, order: int, id_type: str, n_shards: int) -> ShardedTable:
     def occurrences(block: Arrays) -> tuple[Keys, Arrays]:
-        if order == 1:
-            return [block["ids"][:-1]], {"count": np.bincount(_codes_of(block))}
         return _ngrams(block, order), {"count": np.ones(block["lengths"].sum(), np.int64)}
 
-    return sum_by_key(blocks, occurrences, order, {"count": "long"}, n_shards).stored("ngrams")
+    return sum_by_key(blocks, occurrences, order, id_type, {"count": "long"}, n_shards).stored("ngrams")
 
 
 def _count_counts(grams: ShardedTable) -> tuple[list[int], int]:

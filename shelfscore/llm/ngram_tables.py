@@ -3,6 +3,8 @@
 A corpus has about as many distinct n-grams as words, so a row for each would make the rows the main cost.
 Instead a row holds a *block* of work, or a *shard* of a table, as parallel arrays. A block sends each of its
 distinct keys once, so a hot word or phrase weighs no more than one entry per block, in one shard.
+
+Blocks and shards are stored in buckets and are read where they lie. A lookup shuffles only its keys and the answers.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import mix, starts_run, to_lists
-from shelfscore.llm.steps import store
+from shelfscore.llm.steps import store, store_in_buckets
 from shelfscore.runtime.scratch import discard
+from shelfscore.runtime.sizing import bucket_count, known_input_bytes
 
 # One array for each word of the key, and arrays of the same length by name.
 Keys = Sequence[np.ndarray]
@@ -27,6 +30,10 @@ Arrays = dict[str, np.ndarray]
 
 # Spark reads thousands of rows of a file at a time, so files of such large rows must hold only a few.
 LARGE_ROWS_PER_FILE = 4
+_LARGE_ROW_OPTIONS = {"maxRecordsPerFile": LARGE_ROWS_PER_FILE, "parquet.enable.dictionary": False}
+
+# A bucket is read by one task. This much compressed input makes about one block.
+INPUT_BYTES_PER_BUCKET = 4 << 20
 
 
 class ShardedTable(NamedTuple):
@@ -36,6 +43,14 @@ class ShardedTable(NamedTuple):
     width: int
     n_shards: int
 
+    @property
+    def key_type(self) -> str:
+        return self.shards.schema["w0"].dataType.elementType.simpleString()
+
+    @property
+    def value_types(self) -> dict[str, str]:
+        return {field.name: field.dataType.elementType.simpleString() for field in self.shards.schema[1 + self.width :]}
+
     def entries(self) -> DataFrame:
         """The same table with one row per key."""
         return self.shards.select(F.inline(F.arrays_zip(*self.shards.columns[1:])))
@@ -48,11 +63,27 @@ class ShardedTable(NamedTuple):
             for shard in rows_of(batches):
                 yield one_row(**{name: shard[name] for name in kept}, **compute(shard))
 
-        schema = f"shard long, {array_schema(self.width, value_types)}"
+        schema = f"shard long, {array_schema(self.width, self.key_type, value_types)}"
         return self._replace(shards=self.shards.mapInArrow(revalue, schema))
 
+    def merged(self, other: ShardedTable) -> ShardedTable:
+        """The keys and values of two tables that are sharded alike, with 0 where one of them lacks a key."""
+        names = key_names(self.width)
+
+        def merge(shard: tuple[pa.Scalar], own: pa.Table, others: pa.Table) -> pa.Table:
+            upper, lower = _concatenated(own), _concatenated(others)
+            keys = [np.concatenate([upper.pop(name), lower.pop(name)]) for name in names]
+            values = {name: np.pad(column, (0, len(keys[0]) - len(column))) for name, column in upper.items()}
+            values |= {name: np.pad(column, (len(keys[0]) - len(column), 0)) for name, column in lower.items()}
+            return pa.table(one_row(shard=shard[0].as_py(), **summed(keys, values)))
+
+        schema = f"shard long, {array_schema(self.width, self.key_type, self.value_types | other.value_types)}"
+        both = self.shards.groupBy("shard").cogroup(other.shards.groupBy("shard"))
+        return self._replace(shards=both.applyInArrow(merge, schema))
+
     def stored(self, label: str) -> ShardedTable:
-        return self._replace(shards=store_blocks(self.shards, label))
+        n_buckets = bucket_count(self.shards, self.n_shards)
+        return self._replace(shards=store_in_buckets(self.shards, label, "shard", n_buckets, **_LARGE_ROW_OPTIONS))
 
 
 class Lookup(NamedTuple):
@@ -67,13 +98,17 @@ def key_names(width: int) -> list[str]:
     return [f"w{place}" for place in range(width)]
 
 
-def array_schema(width: int, value_types: Mapping[str, str]) -> str:
-    columns = dict.fromkeys(key_names(width), "long") | dict(value_types)
+def array_schema(width: int, key_type: str, value_types: Mapping[str, str]) -> str:
+    columns = dict.fromkeys(key_names(width), key_type) | dict(value_types)
     return ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
 
 
 def store_blocks(blocks: DataFrame, label: str) -> DataFrame:
-    return store(blocks, label, maxRecordsPerFile=LARGE_ROWS_PER_FILE, **{"parquet.enable.dictionary": False})
+    """Blocks with a number in ``block`` are stored in buckets by it, so that lookups need not move them."""
+    if "block" not in blocks.columns:
+        return store(blocks, label, **_LARGE_ROW_OPTIONS)
+    n_buckets = bucket_count(blocks, known_input_bytes(blocks) // INPUT_BYTES_PER_BUCKET)
+    return store_in_buckets(blocks, label, "block", n_buckets, **_LARGE_ROW_OPTIONS)
 
 
 def one_row(**columns: np.ndarray | bytes | int) -> pa.RecordBatch:
@@ -90,12 +125,13 @@ def sum_by_key(
     blocks: DataFrame,
     entries_of: Callable[[Arrays], tuple[Keys, Arrays]],
     width: int,
+    key_type: str,
     value_types: Mapping[str, str],
     n_shards: int,
 ) -> ShardedTable:
     """Add up the values that ``entries_of`` gives for each block by key, first within the block. Not yet stored."""
     names = key_names(width)
-    schema = f"shard long, {array_schema(width, value_types)}"
+    schema = f"shard long, {array_schema(width, key_type, value_types)}"
 
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
@@ -106,8 +142,8 @@ def sum_by_key(
         keys = [arrays.pop(name) for name in names]
         return pa.table(one_row(shard=parts["shard"][0].as_py(), **summed(keys, arrays)))
 
-    shards = blocks.mapInArrow(sum_blocks, schema).groupBy("shard").applyInArrow(sum_shard, schema)
-    return ShardedTable(shards, width, n_shards)
+    parts = blocks.mapInArrow(sum_blocks, schema).repartition(bucket_count(blocks, n_shards), "shard")
+    return ShardedTable(parts.groupBy("shard").applyInArrow(sum_shard, schema), width, n_shards)
 
 
 def map_with_lookups(
@@ -169,7 +205,8 @@ def _answer(blocks: DataFrame, lookup: Lookup) -> DataFrame:
         values = {name: to_lists(np.pad(held[name], (0, 1))[at], offsets) for name, _ in value_types}
         return pa.table({"block": requests["block"], "shard": requests["shard"], **values})
 
-    requests = blocks.select("block", *reads).mapInArrow(ask, f"shard long, {array_schema(width, {})}, block long")
+    key_schema = array_schema(width, lookup.table.key_type, {})
+    requests = blocks.select("block", *reads).mapInArrow(ask, f"shard long, {key_schema}, block long")
     schema = ", ".join(["block long", "shard long", *map(" ".join, value_types)])
     # The table may also be where the blocks come from, so its columns get identities of their own.
     table = shards.toDF(*shards.columns)
@@ -194,7 +231,7 @@ def _concatenated(rows: pa.Table) -> Arrays:
 
 def _codes(keys: Keys) -> np.ndarray:
     """One integer per key that sorts as the keys do. Where ids would overflow it, their ranks stand in."""
-    codes = keys[0]
+    codes = keys[0].astype(np.int64, copy=False)
     for column in keys[1:]:
         if (int(codes.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
             codes, column = (np.unique(numbers, return_inverse=True)[1] for numbers in (codes, column))
@@ -217,7 +254,7 @@ def summed(keys: Keys, values: Arrays) -> Arrays:
 
 
 def _shard_of(keys: Keys, n_shards: int) -> np.ndarray:
-    hashes = reduce(lambda mixed, column: mix(mixed + column.view(np.uint64)), keys, np.uint64(1))
+    hashes = reduce(lambda mixed, column: mix(mixed + column.astype(np.uint64)), keys, np.uint64(1))
     return (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
 
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfscore.llm import katz, queries
+from shelfscore.llm import katz, queries, steps
 from shelfscore.llm.ngram_tables import summed
 from tests.llm.corpus import corpus, plain_words
 from tests.support import assert_rows, read_rows, rows_of
@@ -85,6 +85,43 @@ def test_odd_rows(spark):
     assert model.score(corpus(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("order", "highest_int_id", "id_type"), [(1, 1000, "int"), (2, 3, "bigint")])
+def test_ids_are_as_wide_as_the_vocabulary_needs(spark, monkeypatch, order, highest_int_id, id_type):
+    monkeypatch.setattr(katz, "HIGHEST_INT_ID", highest_int_id)
+    rows = [(0, None), (1, ""), (2, "a b a"), (2, "a b a"), (3, "b c"), (None, "c")]
+    model, plain = katz.fit_katz(corpus(spark, rows), order), PlainKatz([text for _, text in rows], order)
+    assert {table.key_type for table in model.grams.values()} == {id_type}
+    rows.append((4, "c unheard a"))
+    expected = [(doc_id, plain.score(text)) for doc_id, text in rows if doc_id is not None]
+    assert_rows(model.score(corpus(spark, rows)).select("doc_id", "score"), expected)
+
+
+def test_lookups_shuffle_neither_the_blocks_nor_the_tables(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(write):
+        def explain_and_write(rows, *args, **options):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            return write(rows, *args, **options)
+
+        return explain_and_write
+
+    for name in ("materialize", "materialize_in_buckets"):
+        monkeypatch.setattr(steps, name, explained(getattr(steps, name)))
+    docs, listed = corpus(spark, ["a b", "b c"]), spark.catalog.listTables()
+    katz.fit_katz(docs).score(docs)
+    assert max(plan.count("Exchange") for plan in plans if "FlatMapCoGroups" in plan) == 1
+    assert spark.catalog.listTables() == listed
+
+
+def test_a_model_of_texts_without_words_knows_only_their_end(spark):
+    # An RDD does not tell the planner its size.
+    blank = spark.createDataFrame(spark.sparkContext.parallelize([(None,), (" ",)], 1), "text string")
+    scores, plain = katz.fit_katz(blank).score(corpus(spark, ["a", None])), PlainKatz([None, " "], 2)
+    assert_rows(scores.select("doc_id", "n_known", "score"), [(0, 1, plain.score("a")), (1, 1, plain.score(None))])
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     scores = katz.fit_katz(corpus(spark, [])).score(corpus(spark, ["a b", None]))
     assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
