Join pairs to their description once for BM25

Symptom: bm25_description_scores shuffled about eleven times its input.
Evidence: 1.4 million pairs (0.06 GB) were dealt out three times (137 MB) and cut into 5.3 million query words, which were shuffled to count keys (147 MB), to join (104 MB) and to add up (64 MB); all description words were shuffled too (63 MB).
Fix: A pair is joined once to its product's text and its words are counted there. Only products with a long text or several texts are still joined word by word, and their postings are kept from being broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 824 s, shuffle 6.11 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.64 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 587 -> 203 MB; at 6 GB of input CPU 7448 -> 2897 s, shuffle 35.63 -> 9.62 GB, spill 3.69 -> 0.00 GB, read 12.56 -> 10.26 GB, longest task 93 -> 24 s, peak JVM execution memory of a task 839 -> 810 MB; with hot keys, at 1 GB of input CPU 1268 -> 764 s, shuffle 5.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.60 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 587 -> 203 MB.

@@ -17,10 +17,13 @@ from shelfscore.operators.frames import union_all
 from shelfscore.operators.joins import skew_join
 from shelfscore.operators.lexicon import VECTOR_SIZE
 from shelfscore.runtime.scratch import materialize, materialize_with_totals
-from shelfscore.runtime.sizing import spread
+from shelfscore.runtime.sizing import spread, will_broadcast
 
 PAIR_KEY = ("source", "id")
 
+# The longest description that each of its product's pairs scans for query words.
+MOST_SCANNED_WORDS = 1_000
+
 
 def _uses_of(word: Column, among: str) -> Column:
     return F.size(among) - F.size(F.array_remove(among, word))
@@ -82,33 +85,84 @@ def bm25_scores(
 
     A product's document is all words of its distinct descriptions, less the stop words.
     """
-    uses = description_words(descriptions, stop_words).select("product_uid", F.explode("words").alias("word"))
-    postings = materialize(uses.groupBy("product_uid", "word").agg(F.count("*").alias("tf")), "postings")
+    # Words are kept as one text with single spaces, which is less than half the size of an array in a shuffle.
+    worded = description_words(descriptions, stop_words).select(
+        "product_uid", F.array_join("words", " ").alias("text"), F.size("words").alias("length")
+    )
+    texts = materialize(worded, "description-words").where("length > 0")
     lengths, corpus = materialize_with_totals(
-        postings.groupBy("product_uid").agg(F.sum("tf").alias("length")),
+        texts.groupBy("product_uid").agg(F.count("*").alias("n_texts"), F.sum("length").alias("length")),
         "lengths",
         documents=F.count("*"),
         mean_length=F.coalesce(F.avg("length"), F.lit(1.0)),
     )
-    query_words = pairs.select("search_term").distinct().select(F.explode(words("search_term")).alias("word"))
-    frequencies = postings.groupBy("word").agg(F.count("*").alias("df")).join(query_words.distinct(), "word", "semi")
-    sought = skew_join(postings, frequencies, "word", "inner")
+    documents, postings = _documents_and_postings(texts, lengths)
+    frequencies = _document_frequencies(pairs, documents, postings)
 
     tf = F.col("tf")
     df = F.col("df")
     idf = F.log1p((corpus["documents"] - df + 0.5) / (df + 0.5))
     saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / corpus["mean_length"]))
-    weights = skew_join(sought, lengths, "product_uid", left_keys=postings).select(
-        "product_uid", "word", (idf * saturation).alias("weight")
-    )
-    asked = spread(pairs, *keys).select(
-        *keys, "product_uid", F.explode_outer(F.array_distinct(words("search_term"))).alias("word")
-    )
     return (
-        skew_join(asked, weights, ["product_uid", "word"])
+        skew_join(_term_frequencies(pairs, documents, postings, keys), frequencies, "word")
         .groupBy(*keys)
-        .agg(F.count("weight").cast("int").alias("matched_words"), _total(F.col("weight")).alias("bm25"))
+        .agg(F.count("tf").cast("int").alias("matched_words"), _total(idf * saturation).alias("bm25"))
+    )
+
+
+def _documents_and_postings(texts: DataFrame, lengths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One (product_uid, text, length) per product, and the (indexed_uid, word, tf) of those whose text is null.
+
+    Only a product with one short text keeps it. The others are indexed by word, so that a product's texts are
+    never gathered and a long one is not scanned again for each of its pairs.
+    """
+    indexed = lengths.where((F.col("n_texts") > 1) | (F.col("length") > MOST_SCANNED_WORDS))
+    indexed = materialize(indexed.select("product_uid", "length"), "indexed-products")
+    documents = union_all([skew_join(texts, indexed, "product_uid", "anti"), indexed])
+    uses = skew_join(texts, indexed, "product_uid", "semi").select(
+        F.col("product_uid").alias("indexed_uid"), F.explode(F.split("text", " ")).alias("word")
+    )
+    postings = uses.groupBy("indexed_uid", "word").agg(F.count("*").alias("tf"))
+    return materialize(documents, "documents"), materialize(postings, "postings")
+
+
+def _document_frequencies(pairs: DataFrame, documents: DataFrame, postings: DataFrame) -> DataFrame:
+    """(word, df) for the words that are in some document and in some query."""
+    scanned = documents.select(F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    sought = pairs.select(F.explode(words("search_term")).alias("word"), F.lit(True).alias("is_sought"))
+    counts = (
+        union_all([scanned, postings.select("word"), sought])
+        .groupBy("word")
+        .agg(F.count_if(F.isnull("is_sought")).alias("df"), F.some("is_sought").alias("is_sought"))
+    )
+    return materialize(counts.where("is_sought AND df > 0").select("word", "df"), "description-frequencies")
+
+
+def _term_frequencies(pairs: DataFrame, documents: DataFrame, postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, word, tf, length) for each distinct query word in the pair's document.
+
+    Every pair has at least one row; in rows that match nothing, ``tf`` is null.
+    """
+    asking = pairs.select(*dict.fromkeys([*keys, "product_uid", "search_term"]))
+    if will_broadcast(documents):
+        # Otherwise the join's own shuffle deals the pairs out.
+        asking = spread(asking, *keys)
+    joined = skew_join(asking, documents, "product_uid").withColumn("words", F.split("text", " "))
+    is_indexed = F.isnull("text") & F.isnotnull("length")
+    query = words("search_term")
+    sought = F.when(is_indexed, F.array_distinct(query)).otherwise(F.array_intersect("words", query))
+    terms = joined.withColumn("word", F.explode_outer(sought)).select(
+        *keys,
+        "word",
+        F.when(F.isnotnull("word") & ~is_indexed, _uses_of(F.col("word"), "words")).alias("tf"),
+        "length",
+        F.when(is_indexed, F.col("product_uid")).alias("indexed_uid"),
     )
+    terms = materialize(terms, "terms")
+    # Postings grow with the catalog and are far larger in memory than on disk, so they are not to be broadcast.
+    unanswered = terms.where("indexed_uid IS NOT NULL").drop("tf")
+    looked_up = skew_join(unanswered, postings.hint("merge"), ["indexed_uid", "word"])
+    return union_all([terms.where("indexed_uid IS NULL"), looked_up]).drop("indexed_uid")
 
 
 def closest_words(
