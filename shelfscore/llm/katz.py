@@ -30,6 +30,7 @@ from shelfscore.llm.ngram_tables import (
     Lookup,
     ShardedTable,
     array_schema,
+    distinct_keys,
     key_names,
     map_with_lookups,
     one_row,
@@ -310,7 +311,8 @@ def _count_tokens(words: ShardedTable, n_texts: int) -> ShardedTable:
 
 def _count_ngrams(blocks: DataFrame, order: int, id_type: str, n_shards: int) -> ShardedTable:
     def occurrences(block: Arrays) -> tuple[Keys, Arrays]:
-        return _ngrams(block, order), {"count": np.ones(block["lengths"].sum(), np.int64)}
+        ngrams, counts = distinct_keys(_ngrams(block, order))
+        return ngrams, {"count": counts}
 
     return sum_by_key(blocks, occurrences, order, id_type, {"count": "long"}, n_shards).stored("ngrams")
 

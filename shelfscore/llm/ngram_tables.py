@@ -9,6 +9,7 @@ Blocks and shards are stored in buckets and are read where they lie. A lookup sh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfscore.llm.arrays import mix, starts_run, to_lists
 from shelfscore.llm.steps import store, store_in_buckets
 from shelfscore.runtime.scratch import discard
-from shelfscore.runtime.sizing import bucket_count, known_input_bytes
+from shelfscore.runtime.sizing import bucket_count, in_full_splits, known_input_bytes
 
 # One array for each word of the key, and arrays of the same length by name.
 Keys = Sequence[np.ndarray]
@@ -142,7 +143,7 @@ def sum_by_key(
         keys = [arrays.pop(name) for name in names]
         return pa.table(one_row(shard=parts["shard"][0].as_py(), **summed(keys, arrays)))
 
-    parts = blocks.mapInArrow(sum_blocks, schema).repartition(bucket_count(blocks, n_shards), "shard")
+    parts = in_full_splits(blocks).mapInArrow(sum_blocks, schema).repartition(bucket_count(blocks, n_shards), "shard")
     return ShardedTable(parts.groupBy("shard").applyInArrow(sum_shard, schema), width, n_shards)
 
 
@@ -192,7 +193,7 @@ def _answer(blocks: DataFrame, lookup: Lookup) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            requests = _deal(summed(keys_of(block), {}), names, n_shards)
+            requests = _deal(dict(zip(names, distinct_keys(keys_of(block))[0])), names, n_shards)
             yield requests.append_column("block", pa.array(np.full(len(requests), block["block"])))
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
@@ -205,8 +206,8 @@ def _answer(blocks: DataFrame, lookup: Lookup) -> DataFrame:
         values = {name: to_lists(np.pad(held[name], (0, 1))[at], offsets) for name, _ in value_types}
         return pa.table({"block": requests["block"], "shard": requests["shard"], **values})
 
-    key_schema = array_schema(width, lookup.table.key_type, {})
-    requests = blocks.select("block", *reads).mapInArrow(ask, f"shard long, {key_schema}, block long")
+    request_schema = f"shard long, {array_schema(width, lookup.table.key_type, {})}, block long"
+    requests = in_full_splits(blocks.select("block", *reads)).mapInArrow(ask, request_schema)
     schema = ", ".join(["block long", "shard long", *map(" ".join, value_types)])
     # The table may also be where the blocks come from, so its columns get identities of their own.
     table = shards.toDF(*shards.columns)
@@ -241,10 +242,21 @@ def _codes(keys: Keys) -> np.ndarray:
 
 def _sorted_runs(keys: Keys) -> tuple[np.ndarray, np.ndarray]:
     codes = _codes(keys)
-    order = np.argsort(codes)
+    order = np.arange(len(codes)) if (codes[:-1] <= codes[1:]).all() else np.argsort(codes)
     return order, starts_run(codes[order])
 
 
+def distinct_keys(keys: Keys) -> tuple[Keys, np.ndarray]:
+    """The distinct keys in sorted order, and how often each occurs. Without values to carry, sorting is quicker."""
+    sizes = [int(column.max(initial=0)) + 1 for column in keys]
+    if math.prod(sizes) >= 1 << 63:
+        *columns, counts = summed(keys, {"count": np.ones(len(keys[0]), np.int64)}).values()
+        return columns, counts
+    codes, counts = np.unique(_codes(keys), return_counts=True)
+    columns = np.unravel_index(codes, sizes) if len(keys) > 1 else [codes]
+    return [column.astype(keys[0].dtype) for column in columns], counts
+
+
 def summed(keys: Keys, values: Arrays) -> Arrays:
     """The distinct keys in sorted order, with the sums of their values."""
     order, is_first = _sorted_runs(keys)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfscore.llm import katz, queries, steps
-from shelfscore.llm.ngram_tables import summed
+from shelfscore.llm.ngram_tables import distinct_keys, summed
 from tests.llm.corpus import corpus, plain_words
 from tests.support import assert_rows, read_rows, rows_of
 
@@ -132,6 +132,14 @@ def test_keys_of_huge_ids_stay_apart():
     assert summed([first, second], {"count": np.ones(4, int)})["count"].tolist() == [1, 2, 1]
 
 
+@pytest.mark.parametrize(
+    "columns", [[[], []], [[-5, 2**63 - 2, -5]], [[7, 2, 7, 7], [1, 9, 1, 0]], [[2**40, 1, 2**40], [2**40, 5, 2**40]]]
+)
+def test_distinct_keys_are_sorted_and_counted(columns):
+    keys, counts = distinct_keys([np.array(column, np.int64) for column in columns])
+    assert list(zip(zip(*keys), counts)) == sorted(Counter(zip(*columns)).items())
+
+
 def test_the_job_beats_its_yardstick_on_held_out_documents(spark, shop):
     tokens = {doc_id: [*plain_words(text), END] for doc_id, text, *_ in read_rows(shop, "documents")}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}

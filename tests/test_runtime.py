@@ -12,8 +12,9 @@ from shelfscore.models.forest import ForestSettings
 from shelfscore.models.relevance import RelevanceModel
 from shelfscore.plans import catalog_sql
 from shelfscore.runtime import files
-from shelfscore.runtime.scratch import discard, materialize, scratch_path, temporary_scratch
+from shelfscore.runtime.scratch import discard, materialize, materialize_in_buckets, scratch_path, temporary_scratch
 from shelfscore.runtime.session import in_parallel
+from shelfscore.runtime.sizing import in_full_splits
 from tests.odd_shop import UNRATED
 from tests.support import assert_matches_sql
 
@@ -45,6 +46,16 @@ def test_only_a_scratch_table_itself_can_be_discarded(spark, odd_shop):
     assert not files.exists(spark, stored.inputFiles()[0])
 
 
+def test_small_buckets_share_a_task_and_go_with_their_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = materialize_in_buckets(spark.range(0, 100 * cores, 1, 1), "numbers", "id", 4 * cores)
+    streamed = in_full_splits(stored).mapInArrow(lambda batches: batches, "id long")
+    tasks = streamed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(tasks) <= cores and sum(n_rows for _, n_rows in tasks) == 100 * cores
+    discard(stored)
+    assert not files.exists(spark, stored.inputFiles()[0])
+
+
 def test_the_grid_is_set_from_the_command_line(spark, odd_shop, tmp_path):
     own, result = str(tmp_path / "own"), str(tmp_path / "result")
     spark.read.parquet(f"{odd_shop}/rated_pairs.parquet").selectExpr("id", "id % 2 AS parity").write.parquet(own)
